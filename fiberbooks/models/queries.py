@@ -1,0 +1 @@
+"""The models as queries, over a folder of extracts."""

@@ -1,0 +1,29 @@
+"""Running Spark actions: several at once, and counting rows as they are written."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+MAX_CONCURRENT_ACTIONS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit an independent action per item side by side, so that the tail of one does not idle the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def write_counting(rows: DataFrame, path: str, partition_by: Iterable[str] = (), counted: Column | None = None) -> int:
+    """Write Parquet to a path that must be new; return the number of rows, or of those for which `counted` holds."""
+    observation = Observation()
+    observed = rows.observe(observation, (F.count("*") if counted is None else F.count_if(counted)).alias("rows"))
+    observed.write.partitionBy(*partition_by).parquet(path)
+    return observation.get["rows"]
