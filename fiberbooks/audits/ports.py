@@ -79,7 +79,7 @@ def unbilled_ports(
 
 
 def cross_tenant_codes(ports: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
-    """List the codes on ports that both tenants bill, with the ports and history rows that either run could overwrite."""
+    """List the codes that both tenants bill, with the ports and history rows that either run could overwrite."""
     tenant = F.col("tenant")
     in_each = [F.bool_or(tenant == name) for name in rules.TENANTS]
     shared = account_codes(accounts).groupBy("code").agg(F.least(*in_each).alias("shared")).where("shared")

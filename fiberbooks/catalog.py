@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "works", "network", "customers", "rates", "ledger", "audits", "streaming", "models")
+PACKAGES = ("plans", "works", "network", "customers", "rates", "ledger", "audits", "streaming")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -96,7 +96,8 @@ def restate_amounts(
 ) -> DataFrame:
     """Show the history with the run date's amounts replaced by a tenant's ledger totals."""
     stored, ports, billing, ledger = read_tables(spark, data_dir, HISTORY, PORTS, ACCOUNTS, LEDGER)
-    sums = totals.account_totals(ledger.where(F.col("tenant") == tenant), billing, totals.earliest_starts(ports, stored))
+    own = F.col("tenant") == tenant
+    sums = totals.account_totals(ledger.where(own), billing.where(own), totals.earliest_starts(ports, stored))
     return history.restate_amounts(stored, history.amount_changes(sums), run_date)
 
 

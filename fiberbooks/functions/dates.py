@@ -1,5 +1,6 @@
 """Month arithmetic. A month number counts months since year 0, so ranges of months are ranges of integers."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -38,3 +39,9 @@ def closing_day(day: ColumnOrName) -> Column:
 def last_whole_month(day: ColumnOrName) -> Column:
     """The number of the latest month that has ended by the end of the date."""
     return month_number(F.date_add(day, 1)) - 1
+
+
+def shift_months(day: date, months: int) -> date:
+    """A plain date moved by whole months, to the month's last day if it is too short."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))

@@ -1,4 +1,7 @@
-"""Tests and clean-ups for hand-typed text."""
+"""Tests and clean-ups for hand-typed text and missing values."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this test is pushed down into scans."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def is_digits(text: ColumnOrName) -> Column:
     """True for one or more ASCII digits and nothing else."""
     return as_column(text).rlike(_ALL_DIGITS)

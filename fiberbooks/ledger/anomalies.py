@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.functions.billing import is_ordinary_bill, money, or_zero
+from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups
@@ -20,7 +21,7 @@ MIN_BILLS_FOR_MEDIAN = 5
 
 def double_postings(ledger: DataFrame) -> DataFrame:
     """Return the rows recorded within 15 minutes after an otherwise equal one, with that one's id."""
-    complete = ledger.where(F.isnotnull("customer_id") & F.isnotnull("entry_date") & F.isnotnull("amount"))
+    complete = ledger.where(all_present("customer_id", "entry_date", "amount"))
     twins = OrderedGroups(complete, TWIN_COLUMNS, ["recorded_at", "entry_id"]).with_previous("previous")
     return twins.where(F.col("recorded_at") <= F.col("previous.recorded_at") + DOUBLE_POSTING_GAP).select(
         "tenant",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.functions.billing import is_ordinary_bill, is_payment
 from fiberbooks.functions.dates import day_of_month_number, month_number, month_start
+from fiberbooks.functions.text import all_present
 from fiberbooks.operators.merge import union_all
 
 # 2^14 registers give a standard error of 0.8%.
@@ -29,7 +30,7 @@ def paying_accounts(ledger: DataFrame) -> DataFrame:
 
     The yearly figure merges twelve monthly sketches, so the ledger is read only once.
     """
-    payments = ledger.where(is_payment() & (F.col("amount") > 0) & F.isnotnull("customer_id") & F.isnotnull("entry_date"))
+    payments = ledger.where(is_payment() & (F.col("amount") > 0) & all_present("customer_id", "entry_date"))
     monthly = payments.groupBy("tenant", month_number("entry_date").alias("month")).agg(
         F.count("*").alias("payments"), F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("payers")
     )
@@ -45,7 +46,7 @@ def paying_accounts(ledger: DataFrame) -> DataFrame:
 
 def bill_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimate per tenant and month the median and upper quantiles of bill amounts, credit notes aside."""
-    bills = ledger.where(is_ordinary_bill() & F.isnotnull("amount") & F.isnotnull("entry_date"))
+    bills = ledger.where(is_ordinary_bill() & all_present("amount", "entry_date"))
     monthly = bills.groupBy("tenant", month_start("entry_date").alias("month_start")).agg(
         F.count("*").alias("bills"),
         F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes, customer_ports
 from fiberbooks.functions.billing import effect, money, money_sum, or_zero
+from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups, with_sorted_count
@@ -83,14 +84,14 @@ def top_debtors(ports: DataFrame, accounts: DataFrame, ledger: DataFrame, run_da
 
 
 def _postings(ledger: DataFrame) -> DataFrame:
-    placed = ledger.where(F.isnotnull("customer_id") & F.isnotnull("entry_date"))
+    placed = ledger.where(all_present("customer_id", "entry_date"))
     return placed.select(*ENTRY_COLUMNS, money(or_zero(effect())).alias("effect"))
 
 
 def _credit_steps(postings: DataFrame) -> DataFrame:
     """Return per account its `credit_days` in order, and the total `credited` by the end of each."""
     daily = postings.where(F.col("effect") < 0).groupBy(*ACCOUNT, "entry_date").agg(F.sum("effect").alias("effect"))
-    so_far = Window.partitionBy(*ACCOUNT).orderBy("entry_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = daily.withColumn("credited", -F.sum("effect").over(so_far))
-    steps = running.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list(F.struct("entry_date", "credited"))).alias("steps"))
+    credited = -F.sum("effect").over(Window.partitionBy(*ACCOUNT).orderBy("entry_date"))
+    running = daily.withColumn("step", F.struct("entry_date", credited.alias("credited")))
+    steps = running.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return steps.select(*ACCOUNT, F.col("steps.entry_date").alias("credit_days"), "steps.credited")

@@ -18,6 +18,7 @@ from fiberbooks.functions.billing import (
     signed_amount,
 )
 from fiberbooks.functions.dates import closing_day, month_start
+from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import entries_of, entries_since
 from fiberbooks.operators.merge import pick_winner
 from fiberbooks.rates.conversion import with_rate
@@ -28,7 +29,7 @@ COMPARED_DAYS = 90
 
 def monthly_revenue(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     """Total bills and payments per tenant and month, also in dollars; each row is converted at its own day's rate."""
-    entries = ledger.where(F.isnotnull("entry_date") & F.isnotnull("amount"))
+    entries = ledger.where(all_present("entry_date", "amount"))
     converted = with_rate(entries, rates, F.col("entry_date")).withColumn("local", signed_amount())
     per_kind = converted.groupBy("tenant", month_start("entry_date").alias("month_start"), "kind").agg(
         F.sum("local").alias("local"),
@@ -75,9 +76,9 @@ def work_payback(
     so_far = F.sum("usd").over(Window.partitionBy("card_id").orderBy("entry_date"))
     return (
         budgets.join(daily, "card_id", "left")
-        .withColumn("reached", so_far >= F.col("budget_usd"))
+        .withColumn("reached_on", F.when(so_far >= F.col("budget_usd"), F.col("entry_date")))
         .groupBy("card_id", "budget_usd")
-        .agg(money_sum("usd").alias("paid_usd"), F.min(F.when(F.col("reached"), F.col("entry_date"))).alias("payback_on"))
+        .agg(money_sum("usd").alias("paid_usd"), F.min("reached_on").alias("payback_on"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import union_all
-from fiberbooks.sources.scratch import materialize, materialize_counting
+from fiberbooks.sources.scratch import materialize
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     start = nodes.select(
         "id", F.coalesce("parent", "id").alias("end"), (~ended).cast("bigint").alias("steps"), ended.alias("ended")
     )
-    latest, still_open = materialize_counting(start, ~F.col("ended"))
+    latest = materialize(start)
     finished: list[DataFrame] = []
     open_before = None
-    while still_open not in (0, open_before):
+    while (still_open := latest.where(~F.col("ended")).count()) not in (0, open_before):
         targets = union_all([*finished, latest]).select(
             F.col("id").alias("end"), F.struct("end", "steps", "ended").alias("target")
         )
@@ -36,8 +36,7 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
             (F.col("steps") + F.coalesce("target.steps", F.lit(0))).alias("steps"),
             F.coalesce("target.ended", F.lit(True)).alias("ended"),
         )
-        open_before = still_open
-        latest, still_open = materialize_counting(jumped, ~F.col("ended"))
+        latest, open_before = materialize(jumped), still_open
     return union_all([*finished, latest]).select(
         "id", *(F.when(F.col("ended"), F.col(column)).alias(column) for column in ("end", "steps"))
     )
@@ -50,16 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The merges
     are then composed from the last to the first, so that the small ones are joined first.
     """
-    edges, remaining = materialize_counting(_simple(edges))
-    if not remaining:
-        return edges.toDF("node", "component")
+    edges = materialize(_simple(edges))
     merges: list[DataFrame] = []
-    while remaining:
+    while not edges.isEmpty():
         merge = materialize(_smallest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         moved = _renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)
-        edges, remaining = materialize_counting(_simple(moved))
-    components = merges.pop()
+        edges = materialize(_simple(moved))
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         components = _renamed(merge, "component", components, merge)
     return components

@@ -96,11 +96,12 @@ class SourceAudit(Job):
     name = "source-audit"
 
     def __init__(self, workspace: Workspace):
-        self._checks = integrity_checks({table: workspace.source(table) for table in AUDITED_TABLES})
+        self._checks = integrity_checks(dict(zip(AUDITED_TABLES, workspace.sources(*AUDITED_TABLES))))
 
     def write(self, draft: Draft | Rehearsal) -> None:
         """Write the failing rows in a folder per check, then the number checked and failed per check."""
         failures = draft.replace(AUDIT_FAILURES, failing_rows(self._checks))
         failed = failures.groupBy("check_name").agg(F.count("*").alias("failed"))
-        checked = count_table({(name,): {"checked": check.examined} for name, check in self._checks.items()}, ["check_name"])
+        examined = {(name,): {"checked": check.examined} for name, check in self._checks.items()}
+        checked = count_table(examined, ["check_name"])
         draft.replace(AUDIT_SUMMARY, checked.join(failed, "check_name", "left").fillna(0))

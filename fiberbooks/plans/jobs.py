@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiberbooks.operators.preview import PendingRows
+from fiberbooks.concurrency import concurrently
+from fiberbooks.operators.preview import PendingRows, count_each
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import HISTORY, PORTS, STATE_TABLES, Table
@@ -62,8 +63,8 @@ class Job(ABC):
     def write(self, draft: Draft | Rehearsal) -> None:
         """Hand the job's new tables to the draft."""
 
-    def counts(self) -> dict[str, int]:
-        """Return the figures that the job reports besides the rows written."""
+    def tallies(self) -> dict[str, DataFrame]:
+        """Return the rows whose numbers the job reports, besides those it writes."""
         return {}
 
     def pending(self) -> dict[str, PendingRows]:
@@ -92,7 +93,7 @@ class Workspace:
         self.dry_run = dry_run
         self.output = Store(spark, locations.output)
         self._previous = Store(spark, locations.previous) if locations.previous else self.output
-        self._extracts = Store(spark, locations.source)
+        self.extracts = Store(spark, locations.source)
         self._opened: dict[Table, DataFrame] = {}
         self._rehearsed: dict[Table, DataFrame] = {}
         if self._starts_elsewhere() and not self._previous.folder.exists(""):
@@ -101,9 +102,13 @@ class Workspace:
     def source(self, table: Table) -> DataFrame:
         """Return an extract, checked against its declared schema."""
         if table not in self._opened:
-            self._opened[table] = self._extracts.read(table)
+            self._opened[table] = self.extracts.read(table)
         return self._opened[table]
 
+    def sources(self, *tables: Table) -> list[DataFrame]:
+        """Return several extracts, in the order given."""
+        return concurrently(self.spark, self.source, tables)
+
     def state(self, table: Table, required: bool = False) -> DataFrame:
         """Return a table as the previous job left it; empty if no job has written it yet and it is not required.
 
@@ -134,16 +139,23 @@ class Workspace:
             self.output = Draft(Store(self.spark, self.output.folder.uri)).publish(outcome)
         return outcome
 
+    def done(self, job: str, run_date: date) -> Outcome | None:
+        """Return the job's latest outcome if that is a success for this run date."""
+        outcome = self.output.outcomes.get(job)
+        return outcome if outcome and outcome.succeeded and outcome.run == run_date.isoformat() else None
+
     def resume_from_output(self) -> None:
         """Take the output's latest release as the previous state, because it holds the work of earlier jobs."""
         self._previous = self.output
 
     def _publish(self, job: Job, run: str | None) -> JobResult:
         draft = Draft(self.output)
+        # The release also points at the extracts it was made from, so reports find everything in one store.
+        draft.carry_over(self.extracts, self._opened)
         draft.carry_over(self._previous, STATE_TABLES)
         job.write(draft)
-        written = {f"{table}_written": rows for table, rows in sorted(draft.rows_written.items())}
-        outcome = Outcome(job.name, run, {**job.counts(), **written})
+        written = {f"{table.name}_written": rows for table, rows in draft.written.items()}
+        outcome = Outcome(job.name, run, count_each({**job.tallies(), **written}))
         self.output = draft.publish(outcome)
         self.resume_from_output()
         return JobResult(outcome, self)
@@ -153,7 +165,7 @@ class Workspace:
         job.write(rehearsal)
         self._rehearsed.update(rehearsal.tables)
         whole_tables = {table.name: PendingRows(rows, table.columns) for table, rows in rehearsal.tables.items()}
-        return JobResult(Outcome(job.name, run, job.counts()), self, job.pending() or whole_tables)
+        return JobResult(Outcome(job.name, run, count_each(job.tallies())), self, job.pending() or whole_tables)
 
     def _starts_elsewhere(self) -> bool:
         return self._previous.folder.uri != self.output.folder.uri

@@ -8,15 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiberbooks.concurrency import concurrently
 from fiberbooks.operators.merge import union_all
-from fiberbooks.plans import intake, loads
+from fiberbooks.plans import intake, loads, modelling
 from fiberbooks.plans.contract_run import ContractRun, SnapshotLoad, run_contracts
 from fiberbooks.plans.dollar_rate import RateBackfill, run_daily_rate
 from fiberbooks.plans.jobs import Job, JobResult, Locations, Workspace
 from fiberbooks.plans.monthly_close import run_monthly_close
 from fiberbooks.plans.rollout import Rollout, run_rollout
 from fiberbooks.rules import BWA, DEFAULT_RUN_DATE, MAIN, TENANTS
-from fiberbooks.sources.actions import concurrently
 from fiberbooks.sources.scratch import scratch_path
 from fiberbooks.sources.tables import CARDS, DESCRIPTIONS, HISTORY, PORTS, RATES, WORK_NAPS
 
@@ -85,7 +85,7 @@ def append_contract_history(
     spark: SparkSession, data_dir: str, tenant: str = MAIN, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Add a tenant's snapshot to the history and return the history."""
-    return _run(spark, data_dir, lambda workspace: SnapshotLoad(workspace, tenant, run_date)).read(HISTORY)
+    return _run(spark, data_dir, SnapshotLoad, tenant, run_date).read(HISTORY)
 
 
 def fx_daily_job(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -118,13 +118,34 @@ def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, intake.SourceAudit).read(intake.AUDIT_SUMMARY)
 
 
+def churn_risk_model(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Score how likely each account was to lose all contracts in the last six months, beside whether it did."""
+    return _run(spark, data_dir, modelling.ChurnRisk, run_date).read(modelling.ChurnRisk.predictions)
+
+
+def work_budget_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each work's budget from the other works, to fill missing quotes and question odd ones."""
+    return _run(spark, data_dir, modelling.WorkBudgets).read(modelling.WorkBudgets.predictions)
+
+
+def payment_behaviour_segments(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Segment the accounts by how fully and how regularly they paid last year."""
+    return _run(spark, data_dir, modelling.PaymentSegments, run_date).read(modelling.PaymentSegments.predictions)
+
+
+def collections_forecast(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Forecast each account's payments of last month from what was known before, beside what it did pay."""
+    result = _run(spark, data_dir, modelling.CollectionsForecast, run_date)
+    return result.read(modelling.CollectionsForecast.predictions)
+
+
 def _trial(spark: SparkSession, data_dir: str) -> Locations:
     return Locations(source=data_dir, previous=data_dir, output=scratch_path(spark, "output"))
 
 
-def _run(spark: SparkSession, data_dir: str, job: Callable[[Workspace], Job]) -> JobResult:
+def _run(spark: SparkSession, data_dir: str, job: Callable[..., Job], *arguments: object) -> JobResult:
     workspace = Workspace(spark, _trial(spark, data_dir))
-    return workspace.run(job(workspace))
+    return workspace.run(job(workspace, *arguments))
 
 
 def _previewed(job: Rollout | ContractRun) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.network import activation, inventory, ports, wholesale, work_naps
 from fiberbooks.operators.merge import update_by_key
-from fiberbooks.operators.preview import PendingRows, changed_rows, count_each, count_table
+from fiberbooks.operators.preview import PendingRows, changed_rows, count_table
 from fiberbooks.plans.jobs import Job, JobResult, Locations, Rehearsal, Workspace
 from fiberbooks.rules import BWA, MAIN
 from fiberbooks.sources.scratch import materialize, materialize_all
@@ -49,16 +49,15 @@ class Rollout(Job):
 
     def __init__(self, workspace: Workspace, run_date: date | None = None):
         self.run_date = run_date
-        self._exports = workspace.source(TASK_EXPORTS)
-        self._network = workspace.source(DEVICES), workspace.source(DEVICE_PORTS)
-        self._registrations = workspace.source(REGISTRATIONS)
-        billing = workspace.source(ACCOUNTS), workspace.source(ACCOUNT_LOG)
+        self._exports, self._registrations, accounts, log, *self._network = workspace.sources(
+            TASK_EXPORTS, REGISTRATIONS, ACCOUNTS, ACCOUNT_LOG, DEVICES, DEVICE_PORTS
+        )
         self._stored = {table: workspace.state(table) for table in (CARDS, DESCRIPTIONS, PORTS, WORK_NAPS)}
 
         self._versions, self._totals, dates = materialize_all(
             descriptions.finished_versions(self._exports),
             inventory.nap_totals(*self._network),
-            activation.activation_dates(*billing),
+            activation.activation_dates(accounts, log),
         )
         self._descriptions = descriptions.sync_descriptions(self._stored[DESCRIPTIONS], self._versions)
         self._occupancy = ports.listed_totals(self._totals, self._descriptions)
@@ -82,15 +81,13 @@ class Rollout(Job):
             }
         )
 
-    def counts(self) -> dict[str, int]:
-        """Count all tasks, the finished ones, and those of them that had no description yet."""
-        return count_each(
-            {
-                "tasks": records.task_ids(self._exports),
-                "finished_tasks": descriptions.known_card_ids(self._versions),
-                "new_tasks": descriptions.new_works(self._versions, self._stored[DESCRIPTIONS]),
-            }
-        )
+    def tallies(self) -> dict[str, DataFrame]:
+        """Return all tasks, the finished ones, and those of them that had no description yet."""
+        return {
+            "tasks": records.task_ids(self._exports),
+            "finished_tasks": descriptions.known_card_ids(self._versions),
+            "new_tasks": descriptions.new_works(self._versions, self._stored[DESCRIPTIONS]),
+        }
 
     def pending(self) -> dict[str, PendingRows]:
         """Return the rows submitted to the works' tables and by each port step."""

@@ -4,9 +4,9 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fiberbooks.sources.actions import concurrently, write_counting
+from fiberbooks.concurrency import concurrently
 from fiberbooks.sources.files import Folder
 
 
@@ -33,7 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns they
     need, and they know the table's true size when they decide whether to broadcast it.
     """
-    return materialize_counting(rows)[0]
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -41,13 +43,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
-def materialize_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize the rows, and count them, or those for which `counted` holds, on the way."""
-    path = scratch_path(rows.sparkSession, "rows")
-    count = write_counting(rows, path, counted=counted)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
-
-
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     return Folder(spark, parent).make_temporary(f"fiberbooks-{uuid.uuid4().hex}")

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fiberbooks.sources.actions import concurrently, write_counting
+from fiberbooks.concurrency import concurrently
 from fiberbooks.sources.files import Folder
 from fiberbooks.sources.tables import Table
 
@@ -95,7 +95,7 @@ class Draft:
         self.store = store
         self._folder = store.folder
         self._parts = dict(store.parts)
-        self.rows_written: Counter[str] = Counter()
+        self.written: dict[Table, DataFrame] = {}
 
     def carry_over(self, previous: Store, tables: Iterable[Table]) -> None:
         """Start from another store's tables, by pointing at their files rather than copying them."""
@@ -154,10 +154,11 @@ class Draft:
         if table.partition_by:
             # Rebalancing gives each folder few files, and still divides a large folder among many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-        self.rows_written[table.name] += write_counting(rows, self._folder.path(name), table.partition_by)
+        rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(name))
         written = self._folder.glob(name + "".join(f"/{column}=*" for column in table.partition_by))
         self._parts[table.name] = keep + written
-        return self._read(table, written)
+        self.written[table] = self._read(table, written)
+        return self.written[table]
 
     def _read(self, table: Table, parts: list[str]) -> DataFrame:
         return _scan(self.store.spark, table, [self._folder.path(part) for part in parts])
@@ -165,8 +166,7 @@ class Draft:
 
 def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
     """Read several tables of one folder, in the order given."""
-    store = Store(spark, root)
-    return [store.read(table) for table in tables]
+    return concurrently(spark, Store(spark, root).read, tables)
 
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:

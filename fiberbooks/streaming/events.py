@@ -107,7 +107,7 @@ def _matches(ticket_side: DataFrame, move_side: DataFrame) -> DataFrame:
     moment, closed = F.col("moment"), F.col("fecha_cierre")
     weeks = F.explode(F.sequence(week(moment - MATCH_WINDOW), week(moment + MATCH_WINDOW)))
     tickets = ticket_side.where("is_ticket").select(*CUSTOMER, weeks.alias("week"), moment.alias("fecha_cierre"))
-    moves = move_side.where(~F.col("is_ticket")).select(*CUSTOMER, week(moment).alias("week"), moment.alias("logged_at"))
+    moves = move_side.where("not is_ticket").select(*CUSTOMER, week(moment).alias("week"), moment.alias("logged_at"))
     close_enough = F.col("logged_at").between(closed - MATCH_WINDOW, closed + MATCH_WINDOW)
     return salted_join(moves, tickets, [*CUSTOMER, "week"]).where(close_enough)
 

@@ -53,7 +53,7 @@ class Feed:
             last = draft.store.outcomes.get(name)
             if last is None or int(last.run) < number:
                 absorb(batch, draft)
-                draft.publish(Outcome(name, str(number), dict(draft.rows_written)))
+                draft.publish(Outcome(name, str(number)))
 
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(commit).trigger(**trigger)
@@ -91,7 +91,8 @@ def append(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Add, once each, the rows that the table does not hold yet, and return those. Null equals null."""
-    stored = stored_months(draft.store, table, rows) if MONTH in table.partition_by else draft.store.read_or_empty(table)
+    store = draft.store
+    stored = stored_months(store, table, rows) if MONTH in table.partition_by else store.read_or_empty(table)
     return append(draft, table, table.conform(rows).subtract(stored))
 
 

@@ -47,6 +47,7 @@ def nearby_pairs(descriptions: DataFrame, radius_m: float = 500.0) -> DataFrame:
     distance = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(dx * dx + dy * dy + dz * dz) / (2 * EARTH_RADIUS_M))
     return (
         salted_join(filed, reaching, cubes)
-        .select(F.col("a.card_id").alias("card_id_a"), F.col("b.card_id").alias("card_id_b"), distance.alias("distance_m"))
+        .select("a.card_id", "b.card_id", distance)
+        .toDF("card_id_a", "card_id_b", "distance_m")
         .where((F.col("card_id_a") < F.col("card_id_b")) & (F.col("distance_m") <= radius_m))
     )
