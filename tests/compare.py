@@ -20,11 +20,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Assert equal column names, types and rows, in any order; floating-point values may differ slightly."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
