@@ -52,7 +52,8 @@ def reclaimable_ports(
     return lookup(lookup(in_use, gone, CUSTOMER), labels, DEVICE, "left", skewed_like=device_ports).select(
         F.col("id").alias("port_id"),
         "nap",
-        *CUSTOMER,
+        "tenant",
+        "code",
         "ended_on",
         F.datediff(F.lit(run_date), "ended_on").alias("idle_days"),
     )
@@ -75,7 +76,7 @@ def unbilled_ports(
         .where(F.col("billable") & (F.isnull("last_bill_on") | (F.col("last_bill_on") < first_day)))
     )
     occupied = customer_ports(device_ports.where(F.upper("estado") == rules.OCCUPIED_STATE), "id")
-    return lookup(occupied, unbilled, CUSTOMER).select(F.col("id").alias("port_id"), *CUSTOMER, "last_bill_on")
+    return lookup(occupied, unbilled, CUSTOMER).select(F.col("id").alias("port_id"), "tenant", "code", "last_bill_on")
 
 
 def cross_tenant_codes(ports: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:

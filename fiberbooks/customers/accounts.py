@@ -16,7 +16,7 @@ CATEGORY_ID = "customer_category_id"
 
 def customer_ports(ports: DataFrame, *columns: str) -> DataFrame:
     """Return `tenant`, `code` and the given columns of the ports that have a seal and a numeric code."""
-    return ports.select(port_tenant().alias("tenant"), port_code().alias("code"), *columns).dropna(subset=CUSTOMER)
+    return ports.select(port_code().alias("code"), port_tenant().alias("tenant"), *columns).dropna(subset=CUSTOMER)
 
 
 def tenant_customers(ports: DataFrame) -> DataFrame:
@@ -42,15 +42,15 @@ def customer_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def with_distinct_categories(accounts: DataFrame) -> DataFrame:
     """Reduce each account's `categories` to one per id, null too, with its greatest name and its latest time.
 
-    The list is sorted once by id and name, and once by id and time. Both orders start an id's run at the same
-    place, so the first pair of each run holds both maxima, and no shuffle is needed.
+    A list of several is sorted once by id and name, and once by id and time. Both orders start an id's run at the
+    same place, so the first pair of each run holds both maxima, and no shuffle is needed.
     """
 
     def descending(field: str) -> Column:
         pairs = F.transform(
             F.array_compact("categories"), lambda c: F.struct(c[CATEGORY_ID].alias(CATEGORY_ID), c[field].alias(field))
         )
-        return F.sort_array(pairs, asc=False)
+        return F.when(F.size("categories") > 1, F.sort_array(pairs, asc=False))
 
     def run_start(named: Column, index: Column) -> Column:
         repeats = (index > 0) & F.get("_by_name", index - 1)[CATEGORY_ID].eqNullSafe(named[CATEGORY_ID])
@@ -60,7 +60,7 @@ def with_distinct_categories(accounts: DataFrame) -> DataFrame:
     return (
         # The generator keeps the optimizer from sorting the lists anew for every element.
         accounts.select("*", F.inline(F.array(orders)))
-        .withColumn("categories", F.array_compact(F.transform("_by_name", run_start)))
+        .withColumn("categories", F.array_compact(F.coalesce(F.transform("_by_name", run_start), "categories")))
         .select(accounts.columns)
     )
 
@@ -72,7 +72,7 @@ def account_categories(accounts: DataFrame) -> DataFrame:
     return (
         with_distinct_categories(accounts.select(*ACCOUNT, identified.alias("categories")))
         .withColumn("current_id", F.array_max(recency)["id"])
-        .select(*ACCOUNT, F.inline("categories"), "current_id")
+        .select("tenant", "customer_id", F.inline("categories"), "current_id")
         .withColumn("is_current", F.col(CATEGORY_ID) == F.col("current_id"))
         .drop("current_id")
     )

@@ -14,18 +14,18 @@ from fiberbooks.sources.tables import (
     ACCOUNT_LOG,
     ACCOUNTS,
     CONTRACTS,
-    CUSTOMER,
     HISTORY,
     LEDGER,
     PORTS,
     RATE_RESPONSES,
     TICKETS,
+    tenant_first,
 )
 
 
 def tenant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tenant's customer codes on the stored ports."""
-    return accounts.tenant_customers(read_table(spark, data_dir, PORTS))
+    return tenant_first(accounts.tenant_customers(read_table(spark, data_dir, PORTS)))
 
 
 def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +71,19 @@ def effective_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bills and payments that enter each customer's totals."""
     entries = totals.rows_since(*_ledger_accounts_starts(spark, data_dir))
-    return entries.select(*CUSTOMER, "fecha_inicio", "kind", "entry_id", "bill_type_id", "entry_date", "amount")
+    return entries.select("tenant", "code", "fecha_inicio", "kind", "entry_id", "bill_type_id", "entry_date", "amount")
 
 
 def paid_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments of each customer who has paid since its start, billed or not."""
     sums = totals.totals_since(*_ledger_accounts_starts(spark, data_dir))
-    return sums.where(F.col("payments") > 0).select(*CUSTOMER, "payments", "pagado")
+    return sums.where(F.col("payments") > 0).select("tenant", "code", "payments", "pagado")
 
 
 def billed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the bills, less credit notes, of each customer who was billed since its start, paid or not."""
     sums = totals.totals_since(*_ledger_accounts_starts(spark, data_dir))
-    return sums.where(F.col("bills") > 0).select(*CUSTOMER, "bills", "facturado")
+    return sums.where(F.col("bills") > 0).select("tenant", "code", "bills", "facturado")
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:

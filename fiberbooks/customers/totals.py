@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes
-from fiberbooks.functions.billing import billed_amount, is_bill, is_payment, money, money_sum, paid_amount
+from fiberbooks.functions.billing import billed_amount, is_bill, is_payment, money_sum, money_sum_or_null, paid_amount
 from fiberbooks.functions.ports import port_code
 from fiberbooks.ledger.entries import entries_since
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import union_all
-from fiberbooks.sources.tables import CUSTOMER
 
 
 def effective_starts(ports: DataFrame, history: DataFrame) -> DataFrame:
@@ -60,11 +59,11 @@ def totals_since(ledger: DataFrame, accounts: DataFrame, starts: DataFrame) -> D
     `pagado` is 0 without any amount, whereas `facturado` is then null.
     """
     entries = rows_since(ledger.drop("entry_id", "recorded_at"), accounts, starts)
-    return entries.groupBy(*CUSTOMER, "fecha_inicio").agg(
+    return entries.groupBy("tenant", "code", "fecha_inicio").agg(
         F.count_if(is_bill()).alias("bills"),
         F.count_if(is_payment()).alias("payments"),
         money_sum(paid_amount()).alias("pagado"),
-        money(F.sum(billed_amount())).alias("facturado"),
+        money_sum_or_null(billed_amount()).alias("facturado"),
     )
 
 

@@ -11,7 +11,7 @@ from fiberbooks.functions.billing import in_dollars, is_active, is_terminated, m
 from fiberbooks.functions.ports import port_tenant
 from fiberbooks.rates.conversion import with_rate
 
-HISTORY_CUSTOMER = ["tenant", "codigo_cliente"]
+HISTORY_CUSTOMER = ["codigo_cliente", "tenant"]
 ABSENT = "absent"
 
 
@@ -34,7 +34,8 @@ def monthly_deltas(history: DataFrame) -> DataFrame:
     """Return each customer's totals per run, and their change since its previous run, however long ago."""
     runs = Window.partitionBy(*HISTORY_CUSTOMER).orderBy("fecha")
     return customer_runs(history).select(
-        *HISTORY_CUSTOMER,
+        "tenant",
+        "codigo_cliente",
         "fecha",
         F.lag("fecha").over(runs).alias("previous_fecha"),
         "paid",
@@ -46,7 +47,8 @@ def monthly_deltas(history: DataFrame) -> DataFrame:
 def totals_in_dollars(history: DataFrame, rates: DataFrame) -> DataFrame:
     """Return each customer's totals per run in dollars, at the last rate quoted before the run date."""
     return with_rate(customer_runs(history), rates, F.date_sub("fecha", 1)).select(
-        *HISTORY_CUSTOMER,
+        "tenant",
+        "codigo_cliente",
         "fecha",
         "quote_date",
         "venta",
@@ -101,7 +103,7 @@ def status_spans(history: DataFrame) -> DataFrame:
         .withColumn("span", span)
         .groupBy(*contract, "cont_estado", "span")
         .agg(F.min("fecha").alias("first_run"), F.max("fecha").alias("last_run"), F.count("*").alias("runs"))
-        .select(*contract, "first_run", "last_run", "cont_estado", "runs")
+        .select("tenant", "codigo_cliente", "inicio_contrato", "first_run", "last_run", "cont_estado", "runs")
     )
 
 

@@ -1,5 +1,7 @@
 """What ledger rows, contracts, log rows and tickets mean in money and time."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from fiberbooks.functions.text import ColumnOrName, as_column, contains_ignoring
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(18,4)"
+_CENT = Decimal("0.01")
+_RATE_UNITS = 10**4
+_INTEGER_DIVISION_LIMIT = 10**12
 
 
 def is_bill() -> Column:
@@ -56,14 +61,36 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Money as a 64-bit number of cents, which holds any amount exactly and adds far faster than a decimal."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """A number of cents as money."""
+    return money(as_column(cents) * F.lit(_CENT))
+
+
+def money_sum_or_null(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum as money, null when nothing contributes."""
+    return from_cents(F.sum(to_cents(amount)))
+
+
 def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the sum as money, 0 when nothing contributes."""
-    return money(or_zero(F.sum(amount)))
+    return or_zero(money_sum_or_null(amount))
 
 
 def in_dollars(amount: ColumnOrName, rate: ColumnOrName = "venta") -> Column:
-    """A local amount divided by the price of a dollar, rounded half up to cents."""
-    return money(as_column(amount) / as_column(rate))
+    """A local amount divided by the positive price of a dollar, rounded half up to cents.
+
+    Integer division gives the same result several times faster, for every amount that cannot overflow it.
+    """
+    amount, rate = as_column(amount), as_column(rate)
+    price = (rate * _RATE_UNITS).cast("bigint")
+    away_from_zero = F.when(amount < 0, -price).otherwise(price)
+    cents = F.call_function("div", to_cents(amount) * (2 * _RATE_UNITS) + away_from_zero, 2 * price)
+    return F.when(F.abs(amount) < _INTEGER_DIVISION_LIMIT, from_cents(cents)).otherwise(money(amount / rate))
 
 
 def is_active(status: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups
 from fiberbooks.sources.scratch import materialize
-from fiberbooks.sources.tables import ACCOUNT
+from fiberbooks.sources.tables import ACCOUNT, tenant_first
 
 TWIN_COLUMNS = ("tenant", "kind", "customer_id", "entry_date", "amount", "bill_type_id")
 DOUBLE_POSTING_GAP = timedelta(minutes=15)
@@ -62,4 +62,4 @@ def balance_gaps(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
         money(or_zero("owed")).alias("ledger_owed"),
     )
     gaps = compared.withColumn("gap", money(F.col("cached_owed") - F.col("ledger_owed")))
-    return gaps.where(~F.col("gap").eqNullSafe(0))
+    return tenant_first(gaps.where(~F.col("gap").eqNullSafe(0)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes, customer_ports
-from fiberbooks.functions.billing import effect, money, money_sum, or_zero
+from fiberbooks.functions.billing import effect, from_cents, money_sum, or_zero, to_cents
 from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
@@ -24,8 +24,10 @@ TOP_DEBTORS = 5
 def statements(ledger: DataFrame) -> DataFrame:
     """Return each account's dated rows in order, with `line_no`, `effect` and the `balance` after each."""
     lines = OrderedGroups(_postings(ledger), ACCOUNT, STATEMENT_ORDER)
-    summed = lines.running_sums(line_no=F.lit(1), balance=F.col("effect"))
-    return summed.select(*ENTRY_COLUMNS, "line_no", "effect", money("balance").alias("balance"))
+    summed = lines.running_sums(line_no=F.lit(1), balance=F.col("cents"))
+    return summed.select(
+        *ENTRY_COLUMNS, "line_no", from_cents("cents").alias("effect"), from_cents("balance").alias("balance")
+    )
 
 
 def settlements(ledger: DataFrame) -> DataFrame:
@@ -35,16 +37,16 @@ def settlements(ledger: DataFrame) -> DataFrame:
     summed per day, so an account's list of them is bounded by the calendar, and each debt searches that list.
     """
     postings = _postings(ledger)
-    debts = OrderedGroups(postings.where(F.col("effect") > 0), ACCOUNT, STATEMENT_ORDER)
-    owing = debts.attach(debts.running_sums(due=F.col("effect")), _credit_steps(postings))
+    debts = OrderedGroups(postings.where(F.col("cents") > 0), ACCOUNT, STATEMENT_ORDER)
+    owing = debts.attach(debts.running_sums(due=F.col("cents")), _credit_steps(postings))
     due = F.col("due")
     searched = with_sorted_count(owing, "too_low", "credited", lambda credited: credited < due, CALENDAR_DAYS)
     uncovered = due - or_zero(F.try_element_at("credited", F.lit(-1)))
     covered_on = F.get("credit_days", F.col("too_low"))
     return searched.select(
         *ENTRY_COLUMNS,
-        F.col("effect").alias("debt"),
-        money(F.greatest(F.least("effect", uncovered), F.lit(0))).alias("open_amount"),
+        from_cents("cents").alias("debt"),
+        from_cents(F.greatest(F.least("cents", uncovered), F.lit(0))).alias("open_amount"),
         F.when(covered_on.isNotNull(), F.greatest(covered_on, "entry_date")).alias("settled_on"),
     )
 
@@ -56,15 +58,16 @@ def aging(ledger: DataFrame, run_date: date) -> DataFrame:
     per account first, which bounds the window by the calendar.
     """
     postings = _postings(ledger).where(F.col("entry_date") <= run_date)
-    debt_day = F.when(F.col("effect") > 0, F.col("entry_date"))
-    daily = postings.groupBy(*ACCOUNT, debt_day.alias("day")).agg(F.sum("effect").alias("amount"))
+    debt_day = F.when(F.col("cents") > 0, F.col("entry_date"))
+    daily = postings.groupBy(*ACCOUNT, debt_day.alias("day")).agg(F.sum("cents").alias("cents"))
     # The credits have no day and so come first: the running sum is what remains of the debts up to each day.
     so_far = Window.partitionBy(*ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    uncovered = daily.withColumn("open", F.least("amount", F.sum("amount").over(so_far))).where(F.col("open") > 0)
+    uncovered = daily.withColumn("open", F.least("cents", F.sum("cents").over(so_far))).where(F.col("open") > 0)
     age = F.datediff(F.lit(run_date), "day")
-    return uncovered.groupBy(*ACCOUNT).agg(
-        money_sum("open").alias("owed"),
-        *(money_sum(F.when(age.between(*days), F.col("open"))).alias(band) for band, days in AGE_BANDS.items()),
+    bands = {band: F.when(age.between(*days), F.col("open")).otherwise(0) for band, days in AGE_BANDS.items()}
+    return uncovered.groupBy("tenant", "customer_id").agg(
+        from_cents(F.sum("open")).alias("owed"),
+        *(from_cents(F.sum(cents)).alias(band) for band, cents in bands.items()),
         F.min("day").alias("oldest_open"),
     )
 
@@ -75,23 +78,24 @@ def top_debtors(ports: DataFrame, accounts: DataFrame, ledger: DataFrame, run_da
     debtors = balances.groupBy(*CUSTOMER).agg(money_sum("owed").alias("owed")).where(F.col("owed") > 0)
     linked = customer_ports(ports, "card_id").where(F.isnotnull("card_id"))
     # Spark applies a limit on a row number within each task before the shuffle, so a large work sends few rows.
-    rank = F.row_number().over(Window.partitionBy("card_id").orderBy(F.desc("owed"), *CUSTOMER))
+    rank = F.row_number().over(Window.partitionBy("card_id").orderBy(F.desc("owed"), "tenant", "code"))
     return (
         lookup(linked.distinct(), debtors, CUSTOMER, skewed_like=linked)
-        .select("card_id", rank.alias("debt_rank"), *CUSTOMER, "owed")
+        .select("card_id", rank.alias("debt_rank"), "tenant", "code", "owed")
         .where(F.col("debt_rank") <= TOP_DEBTORS)
     )
 
 
 def _postings(ledger: DataFrame) -> DataFrame:
+    """Return the rows that have an account and a date, with their effect in `cents`."""
     placed = ledger.where(all_present("customer_id", "entry_date"))
-    return placed.select(*ENTRY_COLUMNS, money(or_zero(effect())).alias("effect"))
+    return placed.select(*ENTRY_COLUMNS, or_zero(to_cents(effect())).alias("cents"))
 
 
 def _credit_steps(postings: DataFrame) -> DataFrame:
     """Return per account its `credit_days` in order, and the total `credited` by the end of each."""
-    daily = postings.where(F.col("effect") < 0).groupBy(*ACCOUNT, "entry_date").agg(F.sum("effect").alias("effect"))
-    credited = -F.sum("effect").over(Window.partitionBy(*ACCOUNT).orderBy("entry_date"))
+    daily = postings.where(F.col("cents") < 0).groupBy(*ACCOUNT, "entry_date").agg(F.sum("cents").alias("cents"))
+    credited = -F.sum("cents").over(Window.partitionBy(*ACCOUNT).orderBy("entry_date"))
     running = daily.withColumn("step", F.struct("entry_date", credited.alias("credited")))
     steps = running.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return steps.select(*ACCOUNT, F.col("steps.entry_date").alias("credit_days"), "steps.credited")

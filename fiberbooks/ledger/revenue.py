@@ -22,7 +22,7 @@ from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import entries_of, entries_since
 from fiberbooks.operators.merge import pick_winner
 from fiberbooks.rates.conversion import with_rate
-from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
+from fiberbooks.sources.tables import ACCOUNT, CUSTOMER, tenant_first
 
 COMPARED_DAYS = 90
 
@@ -32,8 +32,8 @@ def monthly_revenue(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     entries = ledger.where(all_present("entry_date", "amount"))
     converted = with_rate(entries, rates, F.col("entry_date")).withColumn("local", signed_amount())
     per_kind = converted.groupBy("tenant", month_start("entry_date").alias("month_start"), "kind").agg(
-        F.sum("local").alias("local"),
-        F.sum(in_dollars("local")).alias("usd"),
+        money_sum("local").alias("local"),
+        money_sum(in_dollars("local")).alias("usd"),
         F.count_if(F.isnull("venta")).alias("unconverted"),
     )
     return per_kind.groupBy("tenant", "month_start").agg(
@@ -71,7 +71,7 @@ def work_payback(
     payments = ledger.where(is_payment() & F.isnotnull("amount")).select(*ACCOUNT, "entry_date", "amount")
     attributed = entries_since(payments, customer_accounts(accounts, customers), "fecha_alta")
     converted = with_rate(attributed, rates, F.col("entry_date")).where(F.isnotnull("venta"))
-    daily = converted.groupBy("card_id", "entry_date").agg(F.sum(in_dollars("amount")).alias("usd"))
+    daily = converted.groupBy("card_id", "entry_date").agg(money_sum(in_dollars("amount")).alias("usd"))
     budgets = descriptions.select("card_id", F.col("valor_presupuesto").try_cast(MONEY).alias("budget_usd"))
     so_far = F.sum("usd").over(Window.partitionBy("card_id").orderBy("entry_date"))
     return (
@@ -85,7 +85,7 @@ def work_payback(
 def tech_change_effect(tickets: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Return what each customer was billed and paid in the 90 days before its latest technology change, and from it."""
     closed = resolved_tickets(tickets).where(F.isnotnull("fecha_cambio_tec"))
-    changes = closed.groupBy("tenant", F.col("codigo_cliente").alias("code")).agg(
+    changes = closed.groupBy(F.col("codigo_cliente").alias("code"), "tenant").agg(
         F.max("fecha_cambio_tec").cast("date").alias("changed_on")
     )
     entries = ledger.select(*ACCOUNT, "entry_date", billed_amount().alias("billed"), paid_amount().alias("paid"))
@@ -94,9 +94,9 @@ def tech_change_effect(tickets: DataFrame, accounts: DataFrame, ledger: DataFram
         offset.between(-COMPARED_DAYS, COMPARED_DAYS - 1)
     )
     sums = {
-        f"{amount}_{period}": F.sum(F.when(within, F.col(amount)))
+        f"{amount}_{period}": money_sum(F.when(within, F.col(amount)))
         for amount in ("billed", "paid")
         for period, within in (("before", offset < 0), ("after", offset >= 0))
     }
     totals = around.groupBy(*CUSTOMER).agg(*(total.alias(name) for name, total in sums.items()))
-    return changes.join(totals, CUSTOMER, "left").withColumns({name: money(or_zero(name)) for name in sums})
+    return tenant_first(changes.join(totals, CUSTOMER, "left").withColumns({name: or_zero(name) for name in sums}))

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiberbooks.functions.billing import contract_end, is_ordinary_bill, is_payment, or_zero
+from fiberbooks.functions.billing import contract_end, is_ordinary_bill, is_payment, or_zero, to_cents
 from fiberbooks.functions.dates import shift_months
 from fiberbooks.operators.joins import lookup
 from fiberbooks.sources.scratch import materialize_all
@@ -98,7 +98,7 @@ def _payment_habits(ledger: DataFrame, day: date) -> DataFrame:
 
     spans = {"quarter": age <= QUARTER_DAYS, "year": F.lit(True)}
     return known.groupBy(*ACCOUNT).agg(
-        *(ratio(F.col("amount"), within).alias(f"share_{span}") for span, within in spans.items()),
+        *(ratio(to_cents("amount"), within).alias(f"share_{span}") for span, within in spans.items()),
         *(ratio(F.lit(1), within).alias(f"rate_{span}") for span, within in spans.items()),
         F.coalesce(F.min(F.when(is_payment(), age)), F.max(age)).alias("silent_days"),
         F.avg(F.when(is_payment(), F.dayofmonth("entry_date"))).alias("pay_day"),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.functions.billing import is_bill, is_ordinary_bill, is_payment, money, or_zero
+from fiberbooks.functions.billing import is_bill, is_ordinary_bill, is_payment, money_sum
 from fiberbooks.functions.dates import month_number, shift_months
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import ACCOUNT
@@ -40,8 +40,8 @@ def forecast_collections(ledger: DataFrame, month: date) -> DataFrame:
         .join(F.broadcast(factors), _BEHAVIOUR, "left")
         .select(
             *ACCOUNT,
-            money("paid_1").alias("previous_paid"),
-            money("paid_0").alias("actual_paid"),
+            F.col("paid_1").alias("previous_paid"),
+            F.col("paid_0").alias("actual_paid"),
             (F.col("usual") * F.coalesce("factor", F.lit(1.0))).alias("predicted_paid"),
         )
     )
@@ -65,7 +65,7 @@ def _monthly_sums(ledger: DataFrame, month: date) -> DataFrame:
     entries = ledger.where(in_range & known_or_target & F.isnotnull("customer_id") & F.isnotnull("amount"))
 
     def total(kind: Column, months: int) -> Column:
-        return or_zero(F.sum(F.when((ago == months) & kind, F.col("amount"))))
+        return money_sum(F.when((ago == months) & kind, F.col("amount")))
 
     return (
         entries.withColumn("ago", month_number(month) - month_number(day))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.concurrency import concurrently
-from fiberbooks.functions.billing import billed_amount, is_bill, is_payment, or_zero, paid_amount
+from fiberbooks.functions.billing import billed_amount, is_bill, is_payment, money_sum, paid_amount
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import ACCOUNT
 
@@ -24,8 +24,8 @@ def payment_behaviour(ledger: DataFrame, year: int) -> DataFrame:
     in_year = F.col("entry_date").between(date(year, 1, 1), date(year, 12, 31))
     entries = ledger.where(in_year & F.isnotnull("customer_id") & F.isnotnull("amount"))
     totals = entries.groupBy(*ACCOUNT).agg(
-        F.sum(billed_amount()).cast("double").alias("billed"),
-        or_zero(F.sum(paid_amount())).cast("double").alias("paid"),
+        money_sum(billed_amount()).cast("double").alias("billed"),
+        money_sum(paid_amount()).cast("double").alias("paid"),
         _months_with(is_bill()).alias("billed_months"),
         _months_with(is_payment()).alias("paid_months"),
     )

@@ -17,6 +17,7 @@ from fiberbooks.sources.tables import (
     REGISTRATIONS,
     TASK_EXPORTS,
     WORK_NAPS,
+    tenant_first,
 )
 from fiberbooks.works.descriptions import describe_works, finished_versions, latest_descriptions, listed_naps
 
@@ -95,12 +96,12 @@ def fiber_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer the day of its latest move to fiber."""
-    return activation.activation_dates(*read_tables(spark, data_dir, ACCOUNTS, ACCOUNT_LOG))
+    return tenant_first(activation.activation_dates(*read_tables(spark, data_dir, ACCOUNTS, ACCOUNT_LOG)))
 
 
 def pending_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tenant's customers who have an undated port."""
-    return activation.pending_activation(read_table(spark, data_dir, PORTS))
+    return tenant_first(activation.pending_activation(read_table(spark, data_dir, PORTS)))
 
 
 def pending_activation_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = materialize(_smallest_neighbours(edges, seed=len(merges)))
+        merge = _smallest_neighbours(edges, seed=len(merges))
         merges.append(merge)
         moved = _renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)
         edges = materialize(_simple(moved))

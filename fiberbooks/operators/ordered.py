@@ -14,24 +14,26 @@ from fiberbooks.operators.skew import SAMPLE_SEED, find_hot_keys, shuffle_partit
 from fiberbooks.sources.scratch import materialize
 
 BLOCK = "_block"
+# A hash of group and block. As the first sort key, it spares most comparisons a look at the rows.
+_CELL = "_cell"
 _BLOCKS_PER_TASK = 16
 
 
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, which must tell the rows of a group apart.
 
-    Results carry the extra column `_block`. They are the same wherever the cuts happen to fall.
+    Results carry helper columns, such as `_block`; apart from those they are the same wherever the cuts happen to fall.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._position = F.struct(*order)
-        self._within_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+        self._within_block = Window.partitionBy(_CELL, *keys, BLOCK).orderBy(*order)
         self._hot = find_hot_keys(rows, keys)
         # Cuts are drawn at random, so their number varies around the target; twice the target bounds it.
         self._max_cuts = 2 * _BLOCKS_PER_TASK * shuffle_partitions(rows)
         self._cuts = self._draw_cuts(rows) if self._hot else None
-        self._rows = self._with_blocks(rows)
+        self._rows = self._with_cell(self._with_blocks(rows))
 
     def running_sums(self, **values: Column) -> DataFrame:
         """Add, under each keyword's name, the sum of that non-null value up to and including the row."""
@@ -53,17 +55,20 @@ class OrderedGroups:
         last_block = F.coalesce(F.array_size("_cuts"), F.lit(0)) if self._hot else F.lit(0)
         blocks = F.explode(F.sequence(F.lit(0), last_block)).alias(BLOCK)
         copies = self._with_cuts(per_group).select(*per_group.columns, blocks)
-        return result.join(copies, [*self._keys, BLOCK], "left")
+        return result.join(self._with_cell(copies), [_CELL, *self._keys, BLOCK], "left")
 
     def _draw_cuts(self, rows: DataFrame) -> DataFrame:
         """Pick rows of the hot groups to start new blocks. They are stored, so every task sees the same ones."""
         fraction = min(1.0, self._max_cuts / 2 / self._hot.estimated_rows)
-        hot_rows = rows.where(self._hot.match()).select(self._group().alias("_group"), self._position.alias("_cut"))
-        drawn = hot_rows.sample(fraction, SAMPLE_SEED).limit(self._max_cuts)
-        return materialize(drawn.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
+        drawn = rows.sample(fraction, SAMPLE_SEED).where(self._hot.match())
+        cuts = drawn.select(F.xxhash64(*self._keys).alias("_group"), self._position.alias("_cut")).limit(self._max_cuts)
+        return materialize(cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return self._join_bounded(rows, self._cuts, self._group() == F.col("_group")) if self._hot else rows
+        return self._join_bounded(rows, self._cuts, F.xxhash64(*self._keys)) if self._hot else rows
+
+    def _with_cell(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_CELL, F.hash(*self._keys, BLOCK))
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         if not self._hot:
@@ -90,22 +95,19 @@ class OrderedGroups:
         )
         before = Window.partitionBy(*self._keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.struct(*(aggregate(name).over(before).alias(name) for name in values))
+        # Structs are equal also where their fields are null.
         block = F.struct(*self._keys, BLOCK)
         carried = per_block.select(block.alias("_group"), earlier.alias("_earlier"))
         return (
-            self._join_bounded(windowed, carried, block == F.col("_group"))
+            self._join_bounded(windowed, carried, F.when(F.col(BLOCK) > 0, block))
             .withColumns({name: combine(F.col(name), F.col(f"_earlier.{name}")) for name in values})
             .drop("_earlier")
         )
 
-    def _group(self) -> Column:
-        """The keys as one value; structs are equal also where their fields are null."""
-        return F.struct(*self._keys)
-
     @staticmethod
-    def _join_bounded(rows: DataFrame, per_cut: DataFrame, condition: Column) -> DataFrame:
+    def _join_bounded(rows: DataFrame, per_cut: DataFrame, group: Column) -> DataFrame:
         """Broadcast a table with an entry per cut or hot key. Neither number grows with the data."""
-        return rows.join(F.broadcast(per_cut), condition, "left").drop("_group")
+        return rows.join(F.broadcast(per_cut), group == F.col("_group"), "left").drop("_group")
 
 
 def with_sorted_count(

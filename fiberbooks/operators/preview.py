@@ -45,4 +45,7 @@ def count_table(cells: Mapping[tuple, Mapping[str, DataFrame]], labels: Sequence
 
 def count_each(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """Return the number of rows of each frame."""
-    return count_table({(): frames}, []).first().asDict() if frames else {}
+    if not frames:
+        return {}
+    named = union_all([rows.select(F.lit(name).alias("name")) for name, rows in frames.items()])
+    return dict.fromkeys(frames, 0) | dict(named.groupBy("name").count().collect())

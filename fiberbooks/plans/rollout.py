@@ -10,7 +10,7 @@ from fiberbooks.network import activation, inventory, ports, wholesale, work_nap
 from fiberbooks.operators.merge import update_by_key
 from fiberbooks.operators.preview import PendingRows, changed_rows, count_table
 from fiberbooks.plans.jobs import Job, JobResult, Locations, Rehearsal, Workspace
-from fiberbooks.rules import BWA, MAIN
+from fiberbooks.rules import TENANTS
 from fiberbooks.sources.scratch import materialize, materialize_all
 from fiberbooks.sources.store import Draft
 from fiberbooks.sources.tables import (
@@ -57,7 +57,7 @@ class Rollout(Job):
         self._versions, self._totals, dates = materialize_all(
             descriptions.finished_versions(self._exports),
             inventory.nap_totals(*self._network),
-            activation.activation_dates(accounts, log),
+            activation.account_activations(accounts, log),
         )
         self._descriptions = descriptions.sync_descriptions(self._stored[DESCRIPTIONS], self._versions)
         self._occupancy = ports.listed_totals(self._totals, self._descriptions)
@@ -65,12 +65,12 @@ class Rollout(Job):
         self._synced = ports.sync_ports(self._stored[PORTS], self._current)
         # The remaining steps derive their changes from this table and then apply them to it.
         self._reserved = materialize(wholesale.apply_reservations(self._synced, self._registrations))
-        self._activations = activation.activation_changes(self._reserved, dates)
+        self._decisions = activation.activation_decisions(self._reserved, dates)
         self._links = ports.card_changes(self._reserved, self._descriptions)
 
     def write(self, draft: Draft | Rehearsal) -> None:
         """Write the four tables."""
-        dated = update_by_key(self._reserved, _BY_CODE, *self._activations.values())
+        dated = update_by_key(self._reserved, _BY_CODE, activation.activation_changes(self._decisions))
         registered = work_naps.register_work_naps(self._stored[WORK_NAPS], self._versions)
         draft.replace_all(
             {
@@ -103,7 +103,7 @@ class Rollout(Job):
     def preview(self) -> DataFrame:
         """Count per port step the rows it submits, the ports it adds, and the ports already there that it changes."""
         stored, reserved = self._stored[PORTS], self._reserved
-        main, bwa = self._activations[MAIN], self._activations[BWA]
+        main, bwa = (self._port_steps[f"activation_{tenant}"].rows for tenant in TENANTS)
         changed = {
             "ports": changed_rows(stored, self._current.select("id", *ports.REFRESHED_COLUMNS), _BY_ID),
             "reservations": changed_rows(self._synced, wholesale.reservation_changes(self._registrations), _BY_ID),
@@ -124,10 +124,12 @@ class Rollout(Job):
     def _port_steps(self) -> dict[str, PendingRows]:
         listed = inventory.port_inventory(*self._network, self._occupancy)
         reservations = wholesale.installed_reservations(self._registrations, self._reserved)
+        decisions = materialize(self._decisions)
+        dates = {tenant: activation.activation_changes(decisions, [tenant]) for tenant in TENANTS}
         return {
             "ports": PendingRows(listed.where(F.isnotnull("id")), _BY_ID),
             "reservations": PendingRows(reservations, ["external_connector_id"]),
-            **{f"activation_{tenant}": PendingRows(rows, _BY_CODE) for tenant, rows in self._activations.items()},
+            **{f"activation_{tenant}": PendingRows(rows, _BY_CODE) for tenant, rows in dates.items()},
             "cards": PendingRows(ports.nap_card_links(self._reserved, self._descriptions), _BY_NAP),
             "occupancy": PendingRows(listed.select("nap", "ocupacion", "bocas"), _BY_NAP),
         }

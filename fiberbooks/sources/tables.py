@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from fiberbooks.functions.billing import MONEY, RATE
 
 # Ids and codes repeat between the tenants, so both keys include the tenant. Several accounts may share a code.
-ACCOUNT = ["tenant", "customer_id"]
-CUSTOMER = ["tenant", "code"]
+# The tenant comes second because Spark sorts fastest when the first key already tells most rows apart.
+ACCOUNT = ["customer_id", "tenant"]
+CUSTOMER = ["code", "tenant"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +49,11 @@ def declare(name: str, /, partition_by: tuple[str, ...] = (), **types: str) -> T
     return Table(name, types, partition_by)
 
 
+def tenant_first(rows: DataFrame) -> DataFrame:
+    """Return the rows with `tenant` as their first column, which is how reports show it."""
+    return rows.select("tenant", *(column for column in rows.columns if column != "tenant"))
+
+
 # Extracts of the operational systems.
 
 TASK_EXPORTS = declare(

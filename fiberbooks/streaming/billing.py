@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fiberbooks.customers.accounts import customer_accounts, customer_ports
-from fiberbooks.functions.billing import MONEY, billed_amount, is_bill, is_payment, money_sum, paid_amount
+from fiberbooks.functions.billing import (
+    MONEY,
+    billed_amount,
+    is_bill,
+    is_payment,
+    money_sum,
+    money_sum_or_null,
+    paid_amount,
+)
 from fiberbooks.operators.joins import lookup
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft
@@ -20,7 +28,7 @@ def _add_customer_totals(rows: DataFrame) -> DataFrame:
         F.min("fecha_alta").alias("fecha_alta"),
         F.sum("entries").alias("entries"),
         money_sum("pagado").alias("pagado"),
-        F.sum("facturado").alias("facturado"),
+        money_sum_or_null("facturado").alias("facturado"),
     )
 
 

@@ -21,7 +21,7 @@ from fiberbooks.streaming.sinks import MONTH, Feed, RollingTable, append, append
 MATCH_WINDOW = timedelta(days=14)
 EPISODE_GAP = timedelta(days=7)
 _MATCH_BUCKET_DAYS = 7
-_CALLER = ["tenant", "codigo_cliente"]
+_CALLER = ["codigo_cliente", "tenant"]
 
 LANDED_LOG = declare("landed_log", partition_by=("tenant", MONTH), **ACCOUNT_LOG.types, month_start="date")
 REJECTED_LOG = declare("rejected_log", **ACCOUNT_LOG.types, reason="string")

@@ -35,7 +35,9 @@ def finished_versions(exports: DataFrame) -> DataFrame:
     A row describes its work if it has a usable property. Where a label repeats, the greatest value wins,
     compared as text. Repeated export rows stay repeated.
     """
-    return records.finished_records(exports).select(
+    labels = F.transform("properties", lambda prop: F.when(_is_usable(prop), F.lower(prop["prop_label"])))
+    finished = records.finished_records(exports).withColumn("usable_labels", labels)
+    return finished.select(
         "exported_on",
         records.card_id(),
         F.col("task_name").alias("nombre_obra"),
@@ -101,7 +103,7 @@ def _is_usable(prop: Column) -> Column:
 
 
 def _greatest_value(label: str, text: Callable[[Column], Column]) -> Column:
-    def value(prop: Column) -> Column:
-        return F.when(equals_ignoring_case(prop["prop_label"], label) & _is_usable(prop), text(prop))
+    def value(prop: Column, its_label: Column) -> Column:
+        return F.when(its_label == label.lower(), text(prop))
 
-    return F.array_max(F.transform("properties", value))
+    return F.array_max(F.zip_with("properties", "usable_labels", value))

@@ -63,6 +63,8 @@ def test_credit_notes_and_payments_reduce_the_debt():
 
 def test_dollars_round_halves_away_from_zero():
     cases = {Decimal("0.04"): Decimal("0.01"), Decimal("-0.04"): Decimal("-0.01"), Decimal("0.03"): 0, None: None}
+    cases[Decimal("999999999999.96")] = Decimal("125000000000.00")
+    cases[Decimal("-8000000000000000.04")] = Decimal("-1000000000000000.01")
     check(billing.in_dollars("value", F.lit(Decimal(8))), cases, billing.MONEY)
 
 
