@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes, customer_ports
-from fiberbooks.functions.billing import effect, from_cents, money_sum, or_zero, to_cents
+from fiberbooks.functions.billing import effect, from_cents, is_ordinary_bill, money_sum, or_zero, to_cents
 from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
@@ -36,9 +36,10 @@ def settlements(ledger: DataFrame) -> DataFrame:
     A debt is settled on the first day by which the credits reach the sum of all debts up to it. Credits are
     summed per day, so an account's list of them is bounded by the calendar, and each debt searches that list.
     """
-    postings = _postings(ledger)
-    debts = OrderedGroups(postings.where(F.col("cents") > 0), ACCOUNT, STATEMENT_ORDER)
-    owing = debts.attach(debts.running_sums(due=F.col("cents")), _credit_steps(postings))
+    effective = ledger.where(F.col("amount") != 0)
+    is_debt = is_ordinary_bill() == (F.col("amount") > 0)
+    debts = OrderedGroups(_postings(effective.where(is_debt)), ACCOUNT, STATEMENT_ORDER)
+    owing = debts.attach(debts.running_sums(due=F.col("cents")), _credit_steps(_postings(effective.where(~is_debt))))
     due = F.col("due")
     searched = with_sorted_count(owing, "too_low", "credited", lambda credited: credited < due, CALENDAR_DAYS)
     uncovered = due - or_zero(F.try_element_at("credited", F.lit(-1)))
@@ -92,9 +93,9 @@ def _postings(ledger: DataFrame) -> DataFrame:
     return placed.select(*ENTRY_COLUMNS, or_zero(to_cents(effect())).alias("cents"))
 
 
-def _credit_steps(postings: DataFrame) -> DataFrame:
+def _credit_steps(credits: DataFrame) -> DataFrame:
     """Return per account its `credit_days` in order, and the total `credited` by the end of each."""
-    daily = postings.where(F.col("cents") < 0).groupBy(*ACCOUNT, "entry_date").agg(F.sum("cents").alias("cents"))
+    daily = credits.groupBy(*ACCOUNT, "entry_date").agg(F.sum("cents").alias("cents"))
     credited = -F.sum("cents").over(Window.partitionBy(*ACCOUNT).orderBy("entry_date"))
     running = daily.withColumn("step", F.struct("entry_date", credited.alias("credited")))
     steps = running.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_list("step")).alias("steps"))
