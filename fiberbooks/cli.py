@@ -16,7 +16,7 @@ from fiberbooks.plans.database_close import run_database_close
 from fiberbooks.plans.dollar_rate import DailyRate, RateBackfill
 from fiberbooks.plans.jobs import JobResult, Locations, Workspace
 from fiberbooks.plans.monthly_close import run_monthly_close
-from fiberbooks.plans.rollout import Rollout
+from fiberbooks.plans.rollout import run_rollout
 from fiberbooks.session import build_session
 from fiberbooks.sources.jdbc import load_databases
 from fiberbooks.sources.store import SourceError
@@ -26,7 +26,6 @@ from fiberbooks.streaming.sinks import Feed
 log = logging.getLogger(__name__)
 
 JOBS = {
-    "rollout": Rollout,
     "contracts": ContractRun,
     "daily-rate": DailyRate,
     "rate-backfill": RateBackfill,
@@ -96,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add("monthly-close", "Runs works, both tenants' contracts and the dollar rate.", _close, *_JOB_OPTIONS, "run_date")
     from_databases = ("databases", "source", "output", "run_date", "dry_run", "review")
     add("database-close", "Extracts the databases, runs the close and publishes it.", _database_close, *from_databases)
+    add("rollout", "Registers finished works and updates their ports.", _rollout, *_JOB_OPTIONS, "run_date")
     for name, job in JOBS.items():
         add(name, inspect.getdoc(job).splitlines()[0], _job, *_JOB_OPTIONS, *_settings_of(job))
     stream = add("stream", "Keeps a table current.", _stream, "source", "output", "files_per_batch", "poll_seconds")
@@ -121,6 +121,10 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> int:
     return _finish(run_monthly_close(spark, _locations(options), options.run_date, options.dry_run), options)
 
 
+def _rollout(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _finish([run_rollout(spark, _locations(options), options.run_date, options.dry_run)], options)
+
+
 def _database_close(spark: SparkSession, options: argparse.Namespace) -> int:
     databases = load_databases(options.databases)
     results = run_database_close(spark, databases, options.source, options.output, options.run_date, options.dry_run)

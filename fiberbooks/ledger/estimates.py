@@ -23,6 +23,8 @@ QUANTILE_ACCURACY = 1000
 HEAVY_COUNTERS = 2048
 HEAVY_SHARE = 0.0075
 MAX_HEAVY_HOLDERS = 200
+# Every task makes a sketch. They are merged in two levels, so that no one task has to read them all.
+_MERGE_TASKS = 256
 
 
 def paying_accounts(ledger: DataFrame) -> DataFrame:
@@ -61,8 +63,14 @@ def heavy_holders(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def _heavy_holders(name: str, rows: DataFrame) -> DataFrame:
     holders = rows.where(F.isnotnull("holder_id")).select(F.concat_ws(":", "tenant", "holder_id").alias("holder"))
-    top = F.call_function("approx_top_k", F.col("holder"), F.lit(MAX_HEAVY_HOLDERS), F.lit(HEAVY_COUNTERS))
-    counted = holders.agg(F.count("*").alias("total"), top.alias("top")).select("total", F.inline("top"))
+    counters = F.lit(HEAVY_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("holder"), counters)
+    shares = holders.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS).groupBy("merger")
+    partial = shares.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(MAX_HEAVY_HOLDERS))
+    whole = partial.groupBy(F.lit(name)).agg(F.sum("rows").alias("total"), top.alias("top"))
+    counted = whole.select("total", F.inline("top"))
     return counted.where(F.col("count") >= HEAVY_SHARE * F.col("total")).select(
         F.lit(name).alias("source_table"),
         F.substring_index("item", ":", 1).alias("tenant"),

@@ -14,10 +14,10 @@ from fiberbooks.functions.billing import or_zero
 from fiberbooks.functions.dates import day_of_month_number, month_number
 from fiberbooks.functions.ports import port_tenant
 from fiberbooks.functions.text import digits_or_null
+from fiberbooks.operators.lists import key_list
 from fiberbooks.operators.merge import union_all
 
 PACE_DAYS = 180
-CODE_SEPARATOR = ", "
 
 
 def work_take_up(ports: DataFrame) -> DataFrame:
@@ -116,21 +116,9 @@ def days_to_full(ports: DataFrame, run_date: date) -> DataFrame:
 
 
 def customer_lists(ports: DataFrame) -> DataFrame:
-    """Return per tenant and access point its customer codes as one text, in text order and with repeats.
-
-    Repeats are counted before the shuffle, so a house code on many ports travels as a single row.
-    """
-    counted = _sealed_codes(ports, "nap").groupBy("tenant", "nap", "codigo_cliente").count()
-    runs = F.sort_array(F.collect_list(F.struct("codigo_cliente", F.col("count").cast("int").alias("times"))))
-    texts = F.transform(runs, _repeated_code)
-    return counted.groupBy("tenant", "nap").agg(
-        F.sum("count").alias("ports"), F.array_join(texts, CODE_SEPARATOR).alias("codes")
-    )
-
-
-def _repeated_code(run: Column) -> Column:
-    code = run["codigo_cliente"]
-    return F.concat(F.repeat(F.concat(code, F.lit(CODE_SEPARATOR)), run["times"] - 1), code)
+    """Return per tenant and access point its customer codes as one text, in text order and with repeats."""
+    lists = key_list(_sealed_codes(ports, "nap"), "codigo_cliente", by=["nap", "tenant"])
+    return lists.select("tenant", "nap", F.col("count").alias("ports"), F.col("list").alias("codes"))
 
 
 def _sealed_codes(ports: DataFrame, group: str) -> DataFrame:

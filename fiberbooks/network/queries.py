@@ -34,7 +34,7 @@ def port_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List those ports once each, as they would enter the port table."""
+    """List each port of a listed access point once, as it would enter the port table."""
     exports, devices, device_ports = read_tables(spark, data_dir, TASK_EXPORTS, DEVICES, DEVICE_PORTS)
     totals = ports.listed_totals(inventory.nap_totals(devices, device_ports), describe_works(exports))
     return ports.port_rows(devices, device_ports, totals)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.skew import find_hot_keys, fits_broadcast, shuffle_partitions
+from fiberbooks.concurrency import concurrently
+from fiberbooks.operators.skew import HotKeys, find_hot_keys, fits_broadcast
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALTS_PER_TASK = 4
@@ -56,13 +57,42 @@ def salted_join(
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A {how} join would return the copies of unmatched partners.")
-    if any(rows.schema[key].dataType != partners.schema[key].dataType for key in keys):
-        raise ValueError(f"The key columns {list(keys)} differ in type between the two sides.")
+    _require_same_types(rows, partners, keys)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(partners, list(keys), how)
-    salts = F.when(hot.match(), _SALTS_PER_TASK * shuffle_partitions(rows)).otherwise(1)
+    return _spread(rows, hot, "_salt").join(_copied(partners, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two sides that may both have many rows per key, spreading the hot keys of either over all tasks."""
+    _require_same_types(left, right, keys)
+    hot_left, hot_right = concurrently(left.sparkSession, lambda side: find_hot_keys(side, keys), (left, right))
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys))
+    only_right = hot_right.without(hot_left)
+    salted_keys = [*keys, "_left_salt", "_right_salt"]
+    left = _copied(_spread(left, hot_left, "_left_salt"), only_right, "_right_salt")
+    right = _copied(_spread(right, only_right, "_right_salt"), hot_left, "_left_salt")
+    # The pairs can far outnumber the rows, so Spark must not merge tasks by the size of their input.
+    fixed = left.repartition(hot_left.tasks, *salted_keys)
+    return fixed.join(right, salted_keys).drop("_left_salt", "_right_salt")
+
+
+def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # The salt does not depend on row order, so a retried task repeats it. The partition id parts equal rows.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _salts(hot)))
+
+
+def _copied(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _salts(hot) - 1)))
+
+
+def _salts(hot: HotKeys) -> Column:
+    return F.when(hot.match(), _SALTS_PER_TASK * hot.tasks).otherwise(1)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Hot keys are recognized by their hash, which differs between types."""
+    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
+        raise ValueError(f"The key columns {list(keys)} differ in type between the two sides.")

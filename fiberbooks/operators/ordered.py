@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.skew import SAMPLE_SEED, find_hot_keys, shuffle_partitions
+from fiberbooks.operators.skew import SAMPLE_SEED, find_hot_keys
 from fiberbooks.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -31,7 +31,7 @@ class OrderedGroups:
         self._within_block = Window.partitionBy(_CELL, *keys, BLOCK).orderBy(*order)
         self._hot = find_hot_keys(rows, keys)
         # Cuts are drawn at random, so their number varies around the target; twice the target bounds it.
-        self._max_cuts = 2 * _BLOCKS_PER_TASK * shuffle_partitions(rows)
+        self._max_cuts = 2 * _BLOCKS_PER_TASK * self._hot.tasks
         self._cuts = self._draw_cuts(rows) if self._hot else None
         self._rows = self._with_cell(self._with_blocks(rows))
 

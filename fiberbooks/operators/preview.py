@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import union_all
 
+WEIGHT = "weight"
+
 
 @dataclass(frozen=True)
 class PendingRows:
@@ -29,14 +31,23 @@ def changed_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return paired.where(F.col("before") != F.col("after"))
 
 
+def touched_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return, counted per key in the column `weight`, the target rows that `update_by_key` would write to."""
+    return target.groupBy(*keys).agg(F.count("*").alias(WEIGHT)).join(changes, list(keys), "left_semi")
+
+
 def count_table(cells: Mapping[tuple, Mapping[str, DataFrame]], labels: Sequence[str]) -> DataFrame:
     """Count many frames in one query: a row per key of `cells`, in the columns `labels`, and a column per name.
 
-    Every row is present, and a cell without frame or without rows is 0.
+    Every row is present, and a cell without frame or without rows is 0. A row counts as its `weight` if it has one.
     """
+
+    def size(rows: DataFrame) -> Column:
+        return F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
+
     names = list(dict.fromkeys(name for frames in cells.values() for name in frames))
     counts = [
-        rows.select(*(F.lit(value).alias(label) for label, value in zip(labels, key)), F.count("*").alias(name))
+        rows.select(*(F.lit(value).alias(label) for label, value in zip(labels, key)), size(rows).alias(name))
         for key, frames in cells.items()
         for name, rows in frames.items()
     ]

@@ -1,7 +1,7 @@
 """Measuring a table before it is shuffled: is it small, and do a few keys hold much of it?"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ class HotKeys:
     keys: Sequence[str]
     hashes: list[int]
     estimated_rows: float
+    tasks: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -29,6 +30,10 @@ class HotKeys:
         """True for rows with a hot key."""
         return F.xxhash64(*self.keys).isin(self.hashes)
 
+    def without(self, other: "HotKeys") -> "HotKeys":
+        """Return the keys that are not also hot in another table."""
+        return replace(self, hashes=sorted(set(self.hashes) - set(other.hashes)))
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find, from a sample of the key columns, the keys that hold over half of what one shuffle task should get."""
@@ -36,13 +41,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sightings = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS + 1)
     counts = {row["key_hash"]: row["count"] for row in sightings.collect()}
     total = counts.pop(None, 0)
-    limit = max(MIN_SIGHTINGS, total / shuffle_partitions(rows) / 2)
-    return HotKeys(keys, [key for key, count in counts.items() if count >= limit], total / SAMPLE_FRACTION)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Return the number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [key for key, count in counts.items() if count >= max(MIN_SIGHTINGS, total / tasks / 2)]
+    return HotKeys(keys, hot, total / SAMPLE_FRACTION, tasks)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

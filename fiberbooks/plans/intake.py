@@ -38,7 +38,7 @@ TASK_RECORDS = declare(
     stage_name="string",
 )
 REJECTED_TASK_RECORDS = declare("rejected_task_records", id="bigint", exported_on="date", payload="string")
-AUDIT_FAILURES = declare("audit_failures", partition_by=("check_name",), check_name="string", source_row="string")
+AUDIT_FAILURES = declare("audit_failures", check_name="string", source_row="string")
 AUDIT_SUMMARY = declare("audit_summary", check_name="string", checked="bigint", failed="bigint")
 
 
@@ -99,7 +99,7 @@ class SourceAudit(Job):
         self._checks = integrity_checks(dict(zip(AUDITED_TABLES, workspace.sources(*AUDITED_TABLES))))
 
     def write(self, draft: Draft | Rehearsal) -> None:
-        """Write the failing rows in a folder per check, then the number checked and failed per check."""
+        """Write the failing rows with the name of their check, then the number checked and failed per check."""
         failures = draft.replace(AUDIT_FAILURES, failing_rows(self._checks))
         failed = failures.groupBy("check_name").agg(F.count("*").alias("failed"))
         examined = {(name,): {"checked": check.examined} for name, check in self._checks.items()}

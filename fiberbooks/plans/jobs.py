@@ -96,7 +96,7 @@ class Workspace:
         self.extracts = Store(spark, locations.source)
         self._opened: dict[Table, DataFrame] = {}
         self._rehearsed: dict[Table, DataFrame] = {}
-        if self._starts_elsewhere() and not self._previous.folder.exists(""):
+        if self.starts_elsewhere() and not self._previous.folder.exists(""):
             raise SourceError(f"The previous state {self._previous.folder.uri} does not exist")
 
     def source(self, table: Table) -> DataFrame:
@@ -116,7 +116,7 @@ class Workspace:
         """
         if table in self._rehearsed:
             return materialize(self._rehearsed[table])
-        hand_made = self._starts_elsewhere() and not self._previous.release
+        hand_made = self.starts_elsewhere() and not self._previous.release
         if required or (hand_made and table in (PORTS, HISTORY)):
             return self._previous.read(table)
         return self._previous.read_or_empty(table)
@@ -144,9 +144,15 @@ class Workspace:
         outcome = self.output.outcomes.get(job)
         return outcome if outcome and outcome.succeeded and outcome.run == run_date.isoformat() else None
 
-    def resume_from_output(self) -> None:
-        """Take the output's latest release as the previous state, because it holds the work of earlier jobs."""
+    def skip(self, earlier: Outcome) -> JobResult:
+        """Pass over a job that is done; the output, which holds its work, becomes the previous state."""
+        log.info("%s is already done for %s", earlier.job, earlier.run)
         self._previous = self.output
+        return JobResult(earlier, self)
+
+    def starts_elsewhere(self) -> bool:
+        """Tell whether the previous state lies in another folder than the output."""
+        return self._previous.folder.uri != self.output.folder.uri
 
     def _publish(self, job: Job, run: str | None) -> JobResult:
         draft = Draft(self.output)
@@ -156,8 +162,7 @@ class Workspace:
         job.write(draft)
         written = {f"{table.name}_written": rows for table, rows in draft.written.items()}
         outcome = Outcome(job.name, run, count_each({**job.tallies(), **written}))
-        self.output = draft.publish(outcome)
-        self.resume_from_output()
+        self.output = self._previous = draft.publish(outcome)
         return JobResult(outcome, self)
 
     def _rehearse(self, job: Job, run: str | None) -> JobResult:
@@ -166,6 +171,3 @@ class Workspace:
         self._rehearsed.update(rehearsal.tables)
         whole_tables = {table.name: PendingRows(rows, table.columns) for table, rows in rehearsal.tables.items()}
         return JobResult(Outcome(job.name, run, count_each(job.tallies())), self, job.pending() or whole_tables)
-
-    def _starts_elsewhere(self) -> bool:
-        return self._previous.folder.uri != self.output.folder.uri

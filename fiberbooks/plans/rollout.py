@@ -33,8 +33,14 @@ _BY_ID, _BY_CODE, _BY_NAP = ["id"], ["codigo_cliente"], ["nap"]
 def run_rollout(
     spark: SparkSession, locations: Locations, run_date: date | None = None, dry_run: bool = False
 ) -> JobResult:
-    """Publish cards, descriptions, ports and access points per work. The run date only labels the outcome."""
+    """Publish cards, descriptions, ports and access points per work.
+
+    The run date only names the run. A restart that would read its own result as the previous state finds that
+    name in the output and does nothing, since a second application could change activation dates.
+    """
     workspace = Workspace(spark, locations, dry_run)
+    if run_date and not workspace.starts_elsewhere() and (earlier := workspace.done(Rollout.name, run_date)):
+        return workspace.skip(earlier)
     return workspace.run(Rollout(workspace, run_date))
 
 

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark keeps only average block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # No session here adds jars of its own, and isolating them makes executors look up classes remotely when compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The close repeats stages, such as one tenant's for the other, beyond the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fiberbooks.customers.accounts import account_codes
 from fiberbooks.functions.billing import is_fiber_move, is_resolved_tech_change
 from fiberbooks.functions.dates import month_start
-from fiberbooks.operators.joins import lookup, salted_join
+from fiberbooks.operators.joins import lookup, pair_join
 from fiberbooks.operators.merge import union_all
 from fiberbooks.sources.store import Draft, Store
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNT_LOG, ACCOUNTS, CUSTOMER, TICKETS, declare
@@ -109,7 +109,7 @@ def _matches(ticket_side: DataFrame, move_side: DataFrame) -> DataFrame:
     tickets = ticket_side.where("is_ticket").select(*CUSTOMER, weeks.alias("week"), moment.alias("fecha_cierre"))
     moves = move_side.where("not is_ticket").select(*CUSTOMER, week(moment).alias("week"), moment.alias("logged_at"))
     close_enough = F.col("logged_at").between(closed - MATCH_WINDOW, closed + MATCH_WINDOW)
-    return salted_join(moves, tickets, [*CUSTOMER, "week"]).where(close_enough)
+    return pair_join(moves, tickets, [*CUSTOMER, "week"]).where(close_enough)
 
 
 def merge_episodes(pieces: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.functions.text import without
-from fiberbooks.operators.joins import salted_join
+from fiberbooks.operators.joins import pair_join
 from fiberbooks.sources.scratch import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -46,7 +46,7 @@ def nearby_pairs(descriptions: DataFrame, radius_m: float = 500.0) -> DataFrame:
     dx, dy, dz = (F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in _AXES)
     distance = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(dx * dx + dy * dy + dz * dz) / (2 * EARTH_RADIUS_M))
     return (
-        salted_join(filed, reaching, cubes)
+        pair_join(filed, reaching, cubes)
         .select("a.card_id", "b.card_id", distance)
         .toDF("card_id_a", "card_id_b", "distance_m")
         .where((F.col("card_id_a") < F.col("card_id_b")) & (F.col("distance_m") <= radius_m))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.joins import exclude_keys, lookup, restrict_to_keys, salted_join
+from fiberbooks.operators.joins import exclude_keys, lookup, pair_join, restrict_to_keys, salted_join
 from fiberbooks.operators.ordered import BLOCK, OrderedGroups, with_sorted_count
 from fiberbooks.operators.skew import find_hot_keys, fits_broadcast
 from tests.builders import bag, frame, mapping, physical_plan
@@ -59,6 +59,19 @@ def test_equal_rows_are_spread_too(skewed, table, no_broadcast, fixed_partitions
     assert largest_share(lookup(skewed.select("key"), table, ["key"], "left")) < 0.2
 
 
+def test_a_pair_join_spreads_the_hot_keys_of_both_sides(spark, skewed, no_broadcast, fixed_partitions):
+    key = F.expr("case when id % 3 = 0 then 2 when id % 1000 = 1 then 1 else id end")
+    others = spark.range(0, ROWS // 4, 1, 8).select(F.col("id").alias("other"), key.alias("key"))
+    paired = pair_join(skewed, others, ["key"])
+    assert bag(paired) == bag(skewed.join(others, "key"))
+    assert largest_share(paired) < 0.15
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
+    left, right = (spark.range(900).select(F.lit(1).alias("key"), F.col("id").alias(name)) for name in "ab")
+    assert tuple(pair_join(left, right, ["key"]).agg(F.count("*"), F.count_distinct("a", "b")).first()) == (900**2,) * 2
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, table, ["key"]))
     assert not fits_broadcast(spark.range(10**9).groupBy(F.col("id") % 10).count())

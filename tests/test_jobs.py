@@ -69,15 +69,18 @@ def quote(asked: date, hour: int, venta: float, status: int = 200) -> tuple:
 def test_a_stopped_works_run_publishes_nothing_and_a_restart_is_an_unbroken_run(spark, locations, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_after_writing(patch, Rollout, "rollout")
-        run_rollout(spark, locations)
+        run_rollout(spark, locations, RUN_DATE)
     assert not any(map(Store(spark, locations.output).has, tables.STATE_TABLES))
 
-    result = run_rollout(spark, locations)
+    result = run_rollout(spark, locations, RUN_DATE)
     assert_matches_sql(result.read(tables.PORTS), statement("rollout_job"), locations.source)
     counts, cards = result.outcome.counts, result.read(tables.CARDS).count()
     assert counts["tasks"] == len(connect(locations.source).sql(statement("task_ids")))
     assert counts["finished_tasks"] == counts["new_tasks"] == counts["cards_written"] == cards
 
+    assert run_rollout(spark, Locations(locations.source, locations.output), RUN_DATE).outcome == result.outcome
+    assert Store(spark, locations.output).release == 1
+
 
 def test_the_close_resumes_at_the_first_unfinished_job(spark, locations, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
