@@ -73,9 +73,8 @@ class OrderedGroups:
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         if not self._hot:
             return rows.withColumn(BLOCK, F.lit(0))
-        located = with_sorted_count(
-            self._with_cuts(rows), BLOCK, "_cuts", lambda cut: cut <= self._position, self._max_cuts
-        )
+        placed = self._with_cuts(rows).withColumn("_position", self._position)
+        located = with_sorted_count(placed, BLOCK, "_cuts", lambda cut: cut <= F.col("_position"), self._max_cuts)
         return located.select(*rows.columns, BLOCK)
 
     def _carry(
@@ -122,4 +121,6 @@ def with_sorted_count(
     for bit in reversed(range(max_size.bit_length())):
         further = found + 2**bit
         rows = rows.withColumn(name, F.when(holds(F.get(array, further - 1)), further).otherwise(found))
-    return rows
+    # Each step uses the one before it three times. The generator keeps the optimizer from inlining them into a
+    # later filter or join key, which would take exponential time.
+    return rows.withColumn(name, F.explode(F.array(found)))

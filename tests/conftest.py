@@ -14,8 +14,8 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, for which the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests run thousands of tiny stages, each with generated code of its own.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Any join without a condition is an error.
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, since no result may depend on the session's zone.

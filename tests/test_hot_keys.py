@@ -115,6 +115,14 @@ def test_a_group_row_reaches_every_block(skewed, table):
     assert bag(attached, "id", "value") == bag(skewed.join(table, "key", "left"), "id", "value")
 
 
+def test_blocks_work_with_as_many_partitions_as_a_cluster_has(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(0, 3000, 1, 2).withColumn("key", F.lit(1))
+    numbered = OrderedGroups(rows, ["key"], ["id"]).numbered("line")
+    assert mapping(numbered, "id", "line") == {n: n + 1 for n in range(3000)}
+
+
 def test_sorted_count_is_a_binary_search():
     rows = frame("bound int, items array<int>", *((n, [1, 2, 2, 4, 5]) for n in range(7)), (7, []), (8, None))
     counted = with_sorted_count(rows, "below", "items", lambda item: item < F.col("bound"), max_size=5)
