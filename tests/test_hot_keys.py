@@ -118,9 +118,9 @@ def test_a_group_row_reaches_every_block(skewed, table):
 def test_blocks_work_with_as_many_partitions_as_a_cluster_has(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "20000")
-    rows = session.range(0, 3000, 1, 2).withColumn("key", F.lit(1))
+    rows = session.range(0, 3000, 1, 2).withColumn("key", F.col("id") % 2)
     numbered = OrderedGroups(rows, ["key"], ["id"]).numbered("line")
-    assert mapping(numbered, "id", "line") == {n: n + 1 for n in range(3000)}
+    assert mapping(numbered, "id", "line") == {n: n // 2 + 1 for n in range(3000)}
 
 
 def test_sorted_count_is_a_binary_search():
