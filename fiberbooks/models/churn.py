@@ -20,7 +20,7 @@ from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
 
 HORIZON_MONTHS = 6
 QUARTER_DAYS, YEAR_DAYS = 90, 365
-FEATURES = ["share_quarter", "share_year", "rate_quarter", "rate_year", "silence", "pay_day", "tickets"]
+FEATURES = ["share_quarter", "share_year", "pace", "silence", "pay_day", "pay_day_spread", "ticket_rate"]
 _REGULARIZATION = 0.01
 _RISK_DIGITS = 4
 
@@ -47,21 +47,13 @@ def examples(accounts: DataFrame, contracts: DataFrame, ledger: DataFrame, ticke
     lives = contracts.groupBy(*ACCOUNT).agg(
         _is_live(day).alias("live"), (~_is_live(shift_months(day, HORIZON_MONTHS))).alias("churned")
     )
-    return (
+    facts = (
         lookup(accounts.select(*ACCOUNT, "code"), _ticket_counts(tickets, day), CUSTOMER, "left")
         .join(lives.where("live"), ACCOUNT)
         .join(_payment_habits(ledger, day), ACCOUNT, "left")
-        .select(
-            *ACCOUNT,
-            "churned",
-            # An account with nothing to pay yet counts as a middling payer.
-            *(F.coalesce(f"share_{span}", F.lit(0.8)).alias(f"share_{span}") for span in ("quarter", "year")),
-            *(F.coalesce(f"rate_{span}", F.lit(0.8)).alias(f"rate_{span}") for span in ("quarter", "year")),
-            F.log1p(or_zero("silent_days")).alias("silence"),
-            F.coalesce("pay_day", F.lit(15.0)).alias("pay_day"),
-            F.log1p(or_zero("tickets")).alias("tickets"),
-        )
+        .fillna(0)
     )
+    return facts.withColumns(_features()).select(*ACCOUNT, "churned", *FEATURES)
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -86,22 +78,43 @@ def _is_live(day: date) -> Column:
     return F.count_if((F.col("from_date") <= day) & (end.isNull() | (end > day))) > 0
 
 
+def _features() -> dict[str, Column]:
+    """The constants describe a middling payer, which is what an account with little history is taken for."""
+    payments, day_sum, months = F.col("payments"), F.col("day_sum"), F.col("known_days") / 30
+    some_payments = F.greatest(payments, F.lit(1))
+    return {
+        "share_quarter": _paid_share("quarter"),
+        "share_year": _paid_share("year"),
+        "pace": F.least((payments + 1.5) / (months + 2), F.lit(1.0)),
+        "silence": F.log1p("silent_days"),
+        "pay_day": (day_sum + 15) / (payments + 1),
+        "pay_day_spread": F.sqrt((F.col("day_squares") - day_sum**2 / some_payments + 36) / some_payments),
+        "ticket_rate": F.log((F.col("tickets") + 0.5) / (months + 6)),
+    }
+
+
+def _paid_share(span: str) -> Column:
+    return F.least(F.coalesce(F.try_divide(f"paid_{span}", f"billed_{span}"), F.lit(0.8)), F.lit(1.0))
+
+
 def _payment_habits(ledger: DataFrame, day: date) -> DataFrame:
-    """Per account: the share of the billed amount and the rate of bills paid, days without payment, usual pay day."""
+    """Sum up each account's last year: cents paid and billed, its payments, and their days of the month."""
     age = F.datediff(F.lit(day), "entry_date")
     last_year = F.col("entry_date").between(F.date_sub(F.lit(day), YEAR_DAYS), F.date_sub(F.lit(day), 1))
     known = ledger.where(last_year & (F.col("recorded_at").cast("date") < day) & (F.col("amount") > 0))
-
-    def ratio(total: Column, within: Column) -> Column:
-        paid, billed = (F.sum(F.when(within & kind, total)) for kind in (is_payment(), is_ordinary_bill()))
-        return F.when(billed > 0, F.least(or_zero(paid).cast("double") / billed, F.lit(1.0)))
-
-    spans = {"quarter": age <= QUARTER_DAYS, "year": F.lit(True)}
+    kinds = {"paid": is_payment(), "billed": is_ordinary_bill()}
+    pay_day = F.when(is_payment(), F.dayofmonth("entry_date"))
     return known.groupBy(*ACCOUNT).agg(
-        *(ratio(to_cents("amount"), within).alias(f"share_{span}") for span, within in spans.items()),
-        *(ratio(F.lit(1), within).alias(f"rate_{span}") for span, within in spans.items()),
+        *(
+            F.sum(F.when(kind & (age <= days), to_cents("amount"))).alias(f"{name}_{span}")
+            for name, kind in kinds.items()
+            for span, days in (("quarter", QUARTER_DAYS), ("year", YEAR_DAYS))
+        ),
+        F.count(pay_day).alias("payments"),
+        F.sum(pay_day).alias("day_sum"),
+        F.sum(pay_day * pay_day).alias("day_squares"),
+        F.max(age).alias("known_days"),
         F.coalesce(F.min(F.when(is_payment(), age)), F.max(age)).alias("silent_days"),
-        F.avg(F.when(is_payment(), F.dayofmonth("entry_date"))).alias("pay_day"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fiberbooks.functions.billing import is_fiber_move
 from fiberbooks.network import activation, capacity, inventory, ports, wholesale, work_naps
 from fiberbooks.rules import DEFAULT_RUN_DATE, FIRST_REPORTED_MONTH
+from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import read_table, read_tables
 from fiberbooks.sources.tables import (
     ACCOUNT_LOG,
@@ -127,7 +128,7 @@ def work_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total current capacity and occupancy by work type and quote year, with subtotals."""
     exports, devices, device_ports = read_tables(spark, data_dir, TASK_EXPORTS, DEVICES, DEVICE_PORTS)
-    versions = finished_versions(exports)
+    versions = materialize(finished_versions(exports))
     registered = work_naps.register_work_naps(WORK_NAPS.empty(spark), versions)
     current = work_naps.refresh_work_occupancy(registered, inventory.nap_totals(devices, device_ports))
     return capacity.occupancy_rollup(current, latest_descriptions(versions))

@@ -159,6 +159,8 @@ class Workspace:
         # The release also points at the extracts it was made from, so reports find everything in one store.
         draft.carry_over(self.extracts, self._opened)
         draft.carry_over(self._previous, STATE_TABLES)
+        if self.starts_elsewhere():
+            draft.forget_outcomes()
         job.write(draft)
         written = {f"{table.name}_written": rows for table, rows in draft.written.items()}
         outcome = Outcome(job.name, run, count_each({**job.tallies(), **written}))

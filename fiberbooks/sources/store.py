@@ -95,14 +95,19 @@ class Draft:
         self.store = store
         self._folder = store.folder
         self._parts = dict(store.parts)
+        self._outcomes = dict(store.outcomes)
         self.written: dict[Table, DataFrame] = {}
 
     def carry_over(self, previous: Store, tables: Iterable[Table]) -> None:
-        """Start from another store's tables, by pointing at their files rather than copying them."""
+        """Take over another store's tables, by pointing at their files rather than copying them."""
         for table in tables:
             if previous.has(table):
                 self._parts[table.name] = [self._folder.relative(path) for path in previous.paths(table)]
 
+    def forget_outcomes(self) -> None:
+        """Drop the records of earlier jobs, because the tables no longer hold their work."""
+        self._outcomes.clear()
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
         return self._write(table, rows, keep=[])
@@ -141,7 +146,7 @@ class Draft:
     def publish(self, outcome: Outcome) -> Store:
         """Make everything written visible at once; raise `FileExistsError` if another writer came first."""
         number = self.store.release + 1
-        outcomes = {**self.store.outcomes, outcome.job: outcome}
+        outcomes = {**self._outcomes, outcome.job: outcome}
         release = {"number": number, "tables": self._parts, "outcomes": [asdict(o) for o in outcomes.values()]}
         pending = f"_releases/{uuid.uuid4().hex}.pending"
         self._folder.create_text(pending, json.dumps(release, indent=1))

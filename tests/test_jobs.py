@@ -165,6 +165,14 @@ def test_a_repeated_snapshot_rewrites_only_its_own_folder(spark, locations):
     assert_matches_sql(again.read(tables.HISTORY), statement("append_contract_history"), locations.source)
 
 
+def test_starting_over_from_the_previous_state_forgets_which_jobs_were_done(spark, locations):
+    run(spark, locations, SnapshotLoad, "main", RUN_DATE)
+    run_daily_rate(spark, locations, RUN_DATE)
+    restarted = Store(spark, locations.output)
+    assert restarted.paths(tables.HISTORY) == Store(spark, locations.previous).paths(tables.HISTORY)
+    assert list(restarted.outcomes) == ["daily-rate"]
+
+
 def test_a_tenant_without_customers_changes_nothing(spark, tmp_path):
     entries = [(1, "bwa", kind, 1, None, RUN_DATE, Decimal(9), datetime(2024, 1, 28)) for kind in ("bill", "payment")]
     rows = {
