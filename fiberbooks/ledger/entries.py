@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from fiberbooks.functions.billing import effect, money_sum
 from fiberbooks.operators.joins import lookup
-from fiberbooks.operators.skew import fits_broadcast
-from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import ACCOUNT
 
 
@@ -16,12 +14,8 @@ def account_balances(ledger: DataFrame) -> DataFrame:
 
 
 def entries_of(ledger: DataFrame, per_account: DataFrame) -> DataFrame:
-    """Join the ledger with a table that has one row per wanted account.
-
-    Such a table is often far smaller than what it is derived from. Storing it first reveals its true size, and
-    if that allows a broadcast the ledger is not shuffled at all.
-    """
-    return lookup(ledger, per_account if fits_broadcast(per_account) else materialize(per_account), ACCOUNT)
+    """Join the ledger with a table that has one row per wanted account."""
+    return lookup(ledger, per_account, ACCOUNT, measure=True)
 
 
 def entries_since(ledger: DataFrame, per_account: DataFrame, start: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.concurrency import concurrently
 from fiberbooks.operators.skew import HotKeys, find_hot_keys, fits_broadcast
+from fiberbooks.sources.scratch import materialize
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALTS_PER_TASK = 4
@@ -18,14 +19,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    measure: bool = False,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with a table that has one row, or very few, per key.
 
-    The table is broadcast if its size allows; otherwise the join shuffles and hot keys are salted. Finding them
-    reads the key columns of `rows` once more. If that is costly, pass as `skewed_like` a stored table whose keys
-    are spread alike.
+    The table is broadcast if its size allows. Pass `measure` if it may be far smaller than what it is derived
+    from: it is then stored first, which reveals its true size and can spare the rows their shuffle.
+
+    Otherwise the join shuffles and hot keys are salted. Finding them reads the key columns of `rows` once more.
+    If that is costly, pass as `skewed_like` a stored table whose keys are spread alike.
     """
+    if measure and not fits_broadcast(table) and not fits_broadcast(rows):
+        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if fits_broadcast(rows):

@@ -77,7 +77,7 @@ def update_by_key(
     if unique:
         updated = target.join(combined, list(keys), "left")
     else:
-        updated = lookup(target, combined, keys, "left", skewed_like=skewed_like)
+        updated = lookup(target, combined, keys, "left", measure=True, skewed_like=skewed_like)
     for name, changes in named.items():
         changed = F.isnotnull(name)
         updated = updated.withColumns(

@@ -78,6 +78,12 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key int"))
 
 
+def test_a_small_table_from_large_inputs_is_broadcast_once_measured(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 10).alias("key"))
+    assert "BroadcastHashJoin" not in physical_plan(lookup(rows, rows.distinct(), ["key"]))
+    assert "BroadcastHashJoin" in physical_plan(lookup(rows, rows.distinct(), ["key"], measure=True))
+
+
 def test_nothing_is_broadcast_when_the_session_forbids_it(skewed, table, no_broadcast):
     assert "Broadcast" not in physical_plan(lookup(skewed, table, ["key"]))
 
