@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.concurrency import concurrently
-from fiberbooks.operators.skew import HotKeys, find_hot_keys, fits_broadcast
-from fiberbooks.sources.scratch import materialize
+from fiberbooks.operators.skew import HotKeys, find_hot_keys, find_hot_pairs, fits_broadcast, shuffle_tasks
+from fiberbooks.sources.scratch import materialize, require_scratch
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
-_SALTS_PER_TASK = 4
 
 
 def lookup(
@@ -30,8 +28,10 @@ def lookup(
     Otherwise the join shuffles and hot keys are salted. Finding them reads the key columns of `rows` once more.
     If that is costly, pass as `skewed_like` a stored table whose keys are spread alike.
     """
-    if measure and not fits_broadcast(table) and not fits_broadcast(rows):
-        table = materialize(table)
+    if measure:
+        require_scratch(rows.sparkSession)
+        if not fits_broadcast(table) and not fits_broadcast(rows):
+            table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if fits_broadcast(rows):
@@ -57,7 +57,7 @@ def salted_join(
     *,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join so that the rows of each hot key spread over all tasks, with that key's partners copied to each.
+    """Join so that the rows of each hot key spread over several tasks, with that key's partners copied to each.
 
     The result is that of a plain join. Key columns must have the same types on both sides.
     """
@@ -71,31 +71,30 @@ def salted_join(
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join two sides that may both have many rows per key, spreading the hot keys of either over all tasks."""
+    """Inner-join two sides that may both have many rows per key.
+
+    A key is hot by its rows and its pairs together. Its pairs are then formed in the cells of a grid.
+    """
     _require_same_types(left, right, keys)
-    hot_left, hot_right = concurrently(left.sparkSession, lambda side: find_hot_keys(side, keys), (left, right))
-    if not hot_left and not hot_right:
+    across, down = find_hot_pairs(left, right, keys)
+    if not across:
         return left.join(right, list(keys))
-    only_right = hot_right.without(hot_left)
     salted_keys = [*keys, "_left_salt", "_right_salt"]
-    left = _copied(_spread(left, hot_left, "_left_salt"), only_right, "_right_salt")
-    right = _copied(_spread(right, only_right, "_right_salt"), hot_left, "_left_salt")
+    left = _copied(_spread(left, across, "_left_salt"), down, "_right_salt")
+    right = _copied(_spread(right, down, "_right_salt"), across, "_left_salt")
     # The pairs can far outnumber the rows, so Spark must not merge tasks by the size of their input.
-    fixed = left.repartition(hot_left.tasks, *salted_keys)
-    return fixed.join(right, salted_keys).drop("_left_salt", "_right_salt")
+    left, right = (side.repartition(shuffle_tasks(side), *salted_keys) for side in (left, right))
+    return left.join(right, salted_keys).drop("_left_salt", "_right_salt")
 
 
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # The salt does not depend on row order, so a retried task repeats it. The partition id parts equal rows.
-    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _salts(hot)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.piece_count()))
 
 
 def _copied(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _salts(hot) - 1)))
-
-
-def _salts(hot: HotKeys) -> Column:
-    return F.when(hot.match(), _SALTS_PER_TASK * hot.tasks).otherwise(1)
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

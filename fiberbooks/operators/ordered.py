@@ -2,7 +2,8 @@
 
 A window sends each group to one task, which fails when a house account holds a third of the ledger. Here a hot
 group is cut, along its order, into blocks that are windowed in parallel. What a block needs from the blocks
-before it is one row, which a small aggregate provides. The rows themselves are shuffled once.
+before it is one row, which a small aggregate provides. The input is read twice: for a sample that gives both the
+hot groups and their cuts, and for the one shuffle that feeds the window as well as that aggregate.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.skew import SAMPLE_SEED, find_hot_keys
+from fiberbooks.operators.skew import SAMPLE_FRACTION, SAMPLE_SEED, hot_keys_of_sample, shuffle_tasks
 from fiberbooks.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -23,17 +24,19 @@ class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, which must tell the rows of a group apart.
 
     Results carry helper columns, such as `_block`; apart from those they are the same wherever the cuts happen to fall.
+    All columns of `rows` go through the shuffle, so select the needed ones first.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._position = F.struct(*order)
         self._within_block = Window.partitionBy(_CELL, *keys, BLOCK).orderBy(*order)
-        self._hot = find_hot_keys(rows, keys)
+        sample = materialize(rows.select(*keys, *order).sample(SAMPLE_FRACTION, SAMPLE_SEED))
+        self._hot = hot_keys_of_sample(sample, keys)
         # Cuts are drawn at random, so their number varies around the target; twice the target bounds it.
-        self._max_cuts = 2 * _BLOCKS_PER_TASK * self._hot.tasks
-        self._cuts = self._draw_cuts(rows) if self._hot else None
-        self._rows = self._with_cell(self._with_blocks(rows))
+        self._max_cuts = 2 * _BLOCKS_PER_TASK * shuffle_tasks(rows)
+        self._cuts = self._draw_cuts(sample) if self._hot else None
+        self._rows = self._shuffled(self._with_blocks(rows))
 
     def running_sums(self, **values: Column) -> DataFrame:
         """Add, under each keyword's name, the sum of that non-null value up to and including the row."""
@@ -57,10 +60,10 @@ class OrderedGroups:
         copies = self._with_cuts(per_group).select(*per_group.columns, blocks)
         return result.join(self._with_cell(copies), [_CELL, *self._keys, BLOCK], "left")
 
-    def _draw_cuts(self, rows: DataFrame) -> DataFrame:
+    def _draw_cuts(self, sample: DataFrame) -> DataFrame:
         """Pick rows of the hot groups to start new blocks. They are stored, so every task sees the same ones."""
-        fraction = min(1.0, self._max_cuts / 2 / self._hot.estimated_rows)
-        drawn = rows.sample(fraction, SAMPLE_SEED).where(self._hot.match())
+        fraction = min(1.0, self._max_cuts / 2 / (self._hot.estimated_rows * SAMPLE_FRACTION))
+        drawn = sample.sample(fraction, SAMPLE_SEED).where(self._hot.match())
         cuts = drawn.select(F.xxhash64(*self._keys).alias("_group"), self._position.alias("_cut")).limit(self._max_cuts)
         return materialize(cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
 
@@ -70,6 +73,10 @@ class OrderedGroups:
     def _with_cell(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CELL, F.hash(*self._keys, BLOCK))
 
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        # No filter or projection is pushed through the generator, so all readers share the shuffle below it.
+        return self._with_cell(rows).repartition(_CELL).select(F.inline(F.array(F.struct(*rows.columns))), _CELL)
+
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         if not self._hot:
             return rows.withColumn(BLOCK, F.lit(0))

@@ -1,49 +1,83 @@
-"""Measuring a table before it is shuffled: is it small, and do a few keys hold much of it?"""
+"""Measuring a table before it is shuffled: is it small, and do a few keys hold much of it?
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+These measures steer where rows go, never which rows are kept.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 28
-# Fewer sightings in the sample say nothing about a key, and stand for a few hundred rows at most.
-MIN_SIGHTINGS = 4
-# Any key beyond the heaviest thousand holds under 0.1% of the rows. It is processed like all others.
-MAX_HOT_KEYS = 1000
+# A key with fewer rows or pairs is not worth splitting, and the sample says nothing about it.
+MIN_HOT_ROWS = 400
+# Pieces land on tasks by their hash, so they must be several times smaller than a task's share to even out.
+_PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that would overload a task. They steer where rows go, never which rows are kept."""
+    """The keys of a table that would overload a task, by their hash, with the number of pieces that each needs."""
 
     keys: Sequence[str]
-    hashes: list[int]
+    pieces: Mapping[int, int]
     estimated_rows: float
-    tasks: int
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def match(self) -> Column:
         """True for rows with a hot key."""
-        return F.xxhash64(*self.keys).isin(self.hashes)
+        return F.xxhash64(*self.keys).isin(list(self.pieces))
+
+    def piece_count(self) -> Column:
+        """The number of pieces of the row's key, 1 unless it is hot. Only powers of two occur, so cases are few."""
+        count = F.lit(1)
+        for number in sorted(set(self.pieces.values()) - {1}):
+            hashes = [key for key, pieces in self.pieces.items() if pieces == number]
+            count = F.when(F.xxhash64(*self.keys).isin(hashes), number).otherwise(count)
+        return count
 
-    def without(self, other: "HotKeys") -> "HotKeys":
-        """Return the keys that are not also hot in another table."""
-        return replace(self, hashes=sorted(set(self.hashes) - set(other.hashes)))
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Return the number of tasks that a shuffle of the rows has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find, from a sample of the key columns, the keys that hold over half of what one shuffle task should get."""
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, SAMPLE_SEED)
-    sightings = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS + 1)
-    counts = {row["key_hash"]: row["count"] for row in sightings.collect()}
-    total = counts.pop(None, 0)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [key for key, count in counts.items() if count >= max(MIN_SIGHTINGS, total / tasks / 2)]
-    return HotKeys(keys, hot, total / SAMPLE_FRACTION, tasks)
+    """Find, from a sample of the key columns, the keys that hold over half of what one shuffle task should get.
+
+    Recent answers are remembered, so the steps of a job sample each table and key once.
+    """
+    key_rows = rows.select(*keys)
+    return _sample_once(_Question(key_rows.semanticHash(), tuple(keys), shuffle_tasks(rows), key_rows))
+
+
+def hot_keys_of_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys of a table, given `SAMPLE_FRACTION` of its rows."""
+    loads = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).agg((F.count("*") / SAMPLE_FRACTION).alias("load"))
+    heavy, total = _overloads(loads)
+    return HotKeys(keys, {row.key_hash: pieces for row, pieces in heavy}, total)
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """Find the keys whose rows and pairs overload a task of an inner join, and how to cut each side.
+
+    The pieces of the two sides form a grid of nearly square cells, which keeps the copying of rows lowest.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    left_keys = left.dropna(subset=list(keys)).select(key_hash, F.lit(True).alias("is_left"))
+    both = left_keys.union(right.dropna(subset=list(keys)).select(key_hash, F.lit(False)))
+    lefts, rights = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left")).cast("double")
+    load, ratio = lefts + rights + lefts * rights, (lefts + 1) / (rights + 1)
+    heavy, total = _overloads(both.groupBy("key_hash").agg(load.alias("load"), ratio.alias("ratio")))
+    across = {row.key_hash: min(cells, _power_of_two(math.sqrt(cells * row.ratio))) for row, cells in heavy}
+    down = {row.key_hash: cells // across[row.key_hash] for row, cells in heavy}
+    return HotKeys(keys, across, total), HotKeys(keys, down, total)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -60,3 +94,33 @@ def fits_broadcast(rows: DataFrame) -> bool:
         if size > threshold:
             return False
     return True
+
+
+@dataclass(frozen=True)
+class _Question:
+    plan_hash: int
+    keys: tuple[str, ...]
+    tasks: int
+    key_rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _sample_once(question: _Question) -> HotKeys:
+    return hot_keys_of_sample(question.key_rows.sample(SAMPLE_FRACTION, SAMPLE_SEED), question.keys)
+
+
+def _overloads(loads: DataFrame) -> tuple[list[tuple[Row, int]], float]:
+    """Return the rows whose `load` is over half a task's share, each with its number of pieces, and the total load.
+
+    At most two keys per task can be that heavy, so none is missed and the collected rows are bounded.
+    """
+    tasks = shuffle_tasks(loads)
+    sums = loads.rollup("key_hash").agg(*(F.sum(column).alias(column) for column in loads.columns[1:]))
+    top = sums.orderBy(F.desc("load"), "key_hash").limit(2 * tasks + 1).collect()
+    total = top[0].load if top else 0.0
+    heavy = [row for row in top[1:] if row.load >= max(MIN_HOT_ROWS, total / tasks / 2)]
+    return [(row, _power_of_two(_PIECES_PER_TASK * tasks * row.load / total)) for row in heavy], total
+
+
+def _power_of_two(at_least: float) -> int:
+    return 1 << (math.ceil(at_least) - 1).bit_length()

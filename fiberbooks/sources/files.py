@@ -49,9 +49,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small text file that must not exist yet."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

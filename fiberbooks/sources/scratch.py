@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,20 @@ from fiberbooks.concurrency import concurrently
 from fiberbooks.sources.files import Folder
 
 
+def require_scratch(spark: SparkSession) -> None:
+    """Fail now if there is no scratch space, so that a step that needs it only when large fails at any size."""
+    shared_folder(spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """Return the session's checkpoint folder. Only a single-process session may fall back to the temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fiberbooks-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -59,6 +59,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_nodes(rows: DataFrame) -> str:
+    """Run the query and return the plan that it ended up with."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
 def prop(label: str, prop_type: str | None = "char", **values: object) -> dict:
     return {"prop_label": label, "prop_type": prop_type, **values}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fiberbooks.operators.joins import exclude_keys, lookup, pair_join, restrict_to_keys, salted_join
 from fiberbooks.operators.ordered import BLOCK, OrderedGroups, with_sorted_count
 from fiberbooks.operators.skew import find_hot_keys, fits_broadcast
-from tests.builders import bag, frame, mapping, physical_plan
+from tests.builders import bag, executed_nodes, frame, mapping, physical_plan
 
 ROWS = 12_000
 
@@ -72,6 +72,24 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
     assert tuple(pair_join(left, right, ["key"]).agg(F.count("*"), F.count_distinct("a", "b")).first()) == (900**2,) * 2
 
 
+def test_a_key_with_few_rows_but_most_pairs_is_spread(spark, no_broadcast, fixed_partitions):
+    key = F.when(F.col("id") < 300, -1).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(0, 30_000, 1, 8).select(key, F.col("id").alias(name)) for name in "ab")
+    assert largest_share(left.join(right, "key")) > 0.7
+    assert largest_share(pair_join(left, right, ["key"])) < 0.1
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(0, 6_000_000, 1, 2).select((F.col("id") % 1500).alias("key"))
+    assert len(find_hot_keys(rows, ["key"]).pieces) == 1500
+
+
+def test_a_table_is_sampled_once_per_key(skewed):
+    assert find_hot_keys(skewed, ["key"]) is find_hot_keys(skewed, ["key"])
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, table):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, table, ["key"]))
     assert not fits_broadcast(spark.range(10**9).groupBy(F.col("id") % 10).count())
@@ -109,6 +127,11 @@ def test_running_sums_equal_a_window_and_split_the_hot_groups(skewed):
     assert max(bag(summed, "key", BLOCK).values()) < ROWS / 10
 
 
+def test_window_and_block_sums_share_one_pass_over_the_rows(skewed):
+    summed = OrderedGroups(skewed, ["key"], ["rank", "id"]).running_sums(total=F.col("id"))
+    assert executed_nodes(summed).count("Range") == 1
+
+
 def test_predecessors_cross_block_boundaries(skewed):
     expected = skewed.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("rank", "id")))
     lagged = OrderedGroups(skewed, ["key"], ["rank", "id"]).with_previous("previous")
@@ -133,3 +156,15 @@ def test_sorted_count_is_a_binary_search():
     rows = frame("bound int, items array<int>", *((n, [1, 2, 2, 4, 5]) for n in range(7)), (7, []), (8, None))
     counted = with_sorted_count(rows, "below", "items", lambda item: item < F.col("bound"), max_size=5)
     assert mapping(counted, "bound", "below") == {0: 0, 1: 0, 2: 1, 3: 3, 4: 3, 5: 4, 6: 5, 7: 0, 8: 0}
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_scratch_space_fails_even_on_small_tables(spark, table, monkeypatch, master):
+    setting = spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: None if "checkpoint" in key else setting(key, *rest))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        lookup(table, table.select("key"), ["key"], measure=True)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        OrderedGroups(table, ["key"], ["value"])
