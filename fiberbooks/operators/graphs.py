@@ -3,6 +3,8 @@
 Each pass is stored in shared scratch space, which keeps plans short and survives the loss of executors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,37 +45,35 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` of the edges `(a, b)`, self-loops aside, the `component` it lies in, named by a member.
+    """Give every `node` of the edges `(a, b)`, self-loops aside, the `component` it lies in: its greatest member.
 
-    Each pass merges every node into the neighbour with the smallest hash, which shrinks any graph by a constant
-    factor on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The merges
+    Each pass hooks every node to its greatest neighbour, if that is greater, and contracts the resulting trees. A
+    node that takes part in no merge does so in the next pass, so two passes at least halve any graph. The merges
     are then composed from the last to the first, so that the small ones are joined first.
     """
     edges = materialize(_simple(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = _smallest_neighbours(edges, seed=len(merges))
+        hooks = edges.groupBy(F.col("a").alias("id")).agg(F.max("b").alias("parent"))
+        merge = follow_chains(hooks).select(F.col("id").alias("node"), F.col("end").alias("component"))
         merges.append(merge)
-        moved = _renamed(_renamed(edges, "a", merge, edges), "b", merge, edges)
-        edges = materialize(_simple(moved))
-    components = merges.pop() if merges else edges.toDF("node", "component")
+        edges = materialize(_simple(relabel(edges, ["a", "b"], merge)))
+    merged = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        components = _renamed(merge, "component", components, merge)
-    return components
+        merged = materialize(relabel(merge, ["component"], merged).union(merged))
+    return merged.union(merged.select("component").distinct().select("component", "component"))
+
+
+def relabel(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns of stored rows by their components; a node without one stays."""
+    relabelled = rows
+    for column in columns:
+        names = components.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+        joined = lookup(relabelled, names, [column], "left", skewed_like=rows)
+        relabelled = joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+    return relabelled
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _renamed(rows: DataFrame, column: str, merge: DataFrame, skewed_like: DataFrame) -> DataFrame:
-    names = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    joined = lookup(rows, names, [column], "left", skewed_like=skewed_like)
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
