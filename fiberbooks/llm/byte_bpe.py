@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.llm.corpus import whole_text, with_fields
+from fiberbooks.llm.corpus import valid_text, with_fields
 from fiberbooks.llm.tasks import python_column
 
 # The split pattern of the rank files. Its matches, the pieces, are encoded separately.
@@ -92,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = np.frombuffer(coder.packed_ids(text), _ID_TYPE)
         return ids, len(ids)
 
-    return _with_coder(docs, vocabulary, encode_text, _valid_text(), "ids array<int>, n_tokens bigint")
+    return _with_coder(docs, vocabulary, encode_text, valid_text(), "ids array<int>, n_tokens bigint")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,6 +100,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_coder(rows, vocabulary, lambda coder, ids: (coder.decode(ids or []),), F.col("ids"), "decoded binary")
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `encode`, but decode the ids in the same pass, and tell in `round_trips` whether that gives the text."""
+
+    def encode_text(coder: _Coder, text: str) -> tuple:
+        ids = np.frombuffer(coder.packed_ids(text), _ID_TYPE)
+        return ids, len(ids), coder.decode(ids.tolist()) == text.encode()
+
+    returns = "ids array<int>, n_tokens bigint, round_trips boolean"
+    return _with_coder(docs, vocabulary, encode_text, valid_text(), returns)
+
+
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode in one pass: add `packed_ids` (little-endian, 32 bits each) and their `decoded` bytes."""
 
@@ -107,12 +118,12 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed = coder.packed_ids(text)
         return packed, coder.decode(np.frombuffer(packed, _ID_TYPE).tolist())
 
-    return _with_coder(docs, vocabulary, there_and_back, _valid_text(), "packed_ids binary, decoded binary")
+    return _with_coder(docs, vocabulary, there_and_back, valid_text(), "packed_ids binary, decoded binary")
 
 
 def encode_editable(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, and `last_tokens` with an entry per byte of the text, which `edit` and `append` build on."""
-    return _spliced(docs, vocabulary, F.lit(""), F.lit(None), F.lit(0), F.lit(0), _valid_text())
+    return _spliced(docs, vocabulary, F.lit(""), F.lit(None), F.lit(0), F.lit(0), valid_text())
 
 
 def edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, replacement: Column) -> DataFrame:
@@ -121,7 +132,7 @@ def edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, re
     Bounds are clamped to the text; a null bound is its end, and a null replacement is empty. A row whose
     `last_tokens` are null is encoded from scratch.
     """
-    return _spliced(rows, vocabulary, _valid_text(), F.col("last_tokens"), start, end, replacement)
+    return _spliced(rows, vocabulary, valid_text(), F.col("last_tokens"), start, end, replacement)
 
 
 def append(rows: DataFrame, vocabulary: Vocabulary, suffix: Column) -> DataFrame:
@@ -218,7 +229,3 @@ def _with_coder(
         return lambda item: compute(coder, item)
 
     return with_fields(rows, python_column(rows.sparkSession, prepare, value, returns))
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(whole_text())

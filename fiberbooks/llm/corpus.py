@@ -22,6 +22,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The whole text with any bytes that are not UTF-8 replaced, as Python needs it."""
+    return F.make_valid_utf8(whole_text())
+
+
 def word_count(text: Column) -> Column:
     """The number of words of a text."""
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
@@ -42,6 +47,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element of an array with all before it, in a logarithmic number of passes."""
+
+    def widen(partial: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            partial, lambda own, at: F.when(at >= reach, combine(F.get(partial, at - reach), own)).otherwise(own)
+        )
+
+    def of_array(array: Column) -> Column:
+        passes = F.floor(F.log2(F.greatest(F.size(array), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), passes), array, widen)
+
+    return let(values, of_array)
+
+
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """Return all rows, or the `size` rows that a hash of the `by` columns puts first.
 

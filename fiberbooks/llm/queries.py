@@ -1,18 +1,22 @@
 """The text operators with their production settings, each applied to the whole `documents` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiberbooks.llm import byte_bpe, mixing, quality
+from fiberbooks.llm import byte_bpe, mixing, pii, quality
 from fiberbooks.llm.corpus import read_table
+from fiberbooks.llm.line_dedup import delete_repeated_runs
+from fiberbooks.llm.near_dedup import near_duplicate_classes
 from fiberbooks.llm.tasks import tokenizer_file
 from fiberbooks.llm.token_counts import count_tokens, load_ranked_pieces
+from fiberbooks.llm.toxicity import fit_toxicity, score_toxicity
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MIX_MAX_COPIES = 2
+TOXIC_FROM = 0.7
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,5 +53,41 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     return count_tokens(_texts(spark, folder), model).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document for toxicity. A third of the ids are `held_out`: their `labels` are not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _texts(spark, folder)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's base spans by kind, give their digest, and list all its spans of personal data."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.base & (span.kind == kind))).cast("bigint")
+
+    return pii.find_personal_data(_texts(spark, folder), pii.default_span_model(spark)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Return each document without its later copies of repeated line runs, and tell which lines went."""
+    return delete_repeated_runs(_texts(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its class of near duplicates, and tell whether it is the one to keep."""
+    return near_duplicate_classes(_texts(spark, folder))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

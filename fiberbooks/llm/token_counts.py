@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fiberbooks.llm.corpus import whole_text, with_fields
+from fiberbooks.llm.corpus import valid_text, with_fields
 from fiberbooks.llm.tasks import python_column
 
 # SentencePiece writes a space as ▁. No piece has one after another character, so no token crosses a pre-token.
@@ -73,8 +72,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel, max_trie_nodes: int = MAX
 
         return count
 
-    text = F.make_valid_utf8(whole_text())
-    return with_fields(docs, python_column(docs.sparkSession, prepare, text, "n_pre_tokens bigint, n_tokens bigint"))
+    returns = "n_pre_tokens bigint, n_tokens bigint"
+    return with_fields(docs, python_column(docs.sparkSession, prepare, valid_text(), returns))
 
 
 class ScoreTrie:
