@@ -34,10 +34,11 @@ _SPACE, _OTHER_LETTER, _DIGIT, _SIGN = 0, 27, 28, 29
 _CLASSES, _ORDER = 30, 4
 _CONTEXTS = _CLASSES ** (_ORDER - 1)
 
-_SWAPPED = f"[{re.escape(''.join(LOOK_ALIKES))}]"
-_PART = r"(?:[^\W_]|[!$+@])"
+# Exclamation marks at the end of a word are punctuation.
+_SWAPPED = rf"(?:[{re.escape(''.join(LOOK_ALIKES).replace('!', ''))}]|!{{1,3}}(?=[^\W_]))"
+_PART = rf"(?:[^\W_]|{_SWAPPED})"
 _SUSPECT = re.compile(
-    rf"(?<!{_PART})(?:{_PART}(?:[{re.escape(SPACERS)}]{_PART}(?!{_PART})){{2,}}+"
+    rf"(?<![^\W_])(?:{_PART}(?:[{re.escape(SPACERS)}](?:{_PART}|!)(?!{_PART})){{2,}}+"
     rf"|[^\W_]*?(?:{_SWAPPED}|([^\W_])\1\1){_PART}*+)"
 )
 _REMEMBERED_STRETCHES = 1 << 16

@@ -1,12 +1,13 @@
 """Running Python on the values of a column inside Spark tasks, through Arrow and in bounded memory."""
 
 import io
+import math
 import os
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -21,6 +22,8 @@ from fiberbooks.sources.scratch import scratch_path
 # Python objects take many times the room of Arrow data, so a batch is worked off in slices of about this size.
 SLICE_BYTES = 1 << 20
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 def python_column(
     spark: SparkSession, prepare: Callable[[], Callable[[Any], Any]], value: Column, returns: str
@@ -29,24 +32,37 @@ def python_column(
 
     `prepare` makes that function once per task, so it may hold caches. A struct is returned as a tuple.
     """
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def prepare_for_arrays() -> Callable[[pa.Array], pa.Array]:
+        function = prepare()
+        return lambda values: pa.array([function(item) for item in values.to_pylist()], arrow_type)
+
+    return arrow_column(spark, prepare_for_arrays, value, returns, SLICE_BYTES)
+
+
+def arrow_column(
+    spark: SparkSession,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    value: Column,
+    returns: str,
+    slice_bytes: int,
+) -> Column:
+    """Like `python_column`, for a function from an Arrow array of about `slice_bytes` to one of the same length."""
     ship_package(spark.sparkContext)
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
+    @F.arrow_udf(DataType.fromDDL(returns))
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for part in slices(batches):
-            yield pa.array([function(item) for item in part.to_pylist()], arrow_type)
+        return map(prepare(), slices(batches, slice_bytes))
 
     # Otherwise the optimizer copies the call into each filter on its result.
     return compute.asNondeterministic()(value)
 
 
-def slices(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Cut batches into slices of about `SLICE_BYTES`, and of one row at least."""
-    for batch in batches:
-        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+def slices(batches: Iterator[Batch], slice_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
+    """Cut batches into slices of equally many rows, one at least, that hold up to `slice_bytes` on average."""
+    for batch in filter(len, batches):
+        step = math.ceil(len(batch) / (1 + batch.nbytes // slice_bytes))
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
 

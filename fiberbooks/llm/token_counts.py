@@ -1,29 +1,29 @@
 """Token counts under a unigram vocabulary, by dynamic programming that is shared through a trie.
 
 The best segmentation of a prefix does not depend on what follows it. So each task inserts the distinct pre-tokens
-that it meets into a trie and computes a node's forward score once, however many pre-tokens run through it. The
-node where a pre-token ends stores its count. Frequent words thus cost one lookup, and nothing is shuffled.
+of a batch of texts into a trie and computes a node's forward score once, however many pre-tokens run through it.
+The counts at the terminal nodes are stored, and a text's count is their sum over its pre-tokens. Nothing is shuffled.
 """
 
 import math
 import re
-from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from fiberbooks.llm.corpus import valid_text, with_fields
-from fiberbooks.llm.tasks import python_column
+from fiberbooks.llm.segments import BATCH_BYTES, Segments, common_prefix
+from fiberbooks.llm.tasks import arrow_column
 
 # SentencePiece writes a space as ▁. No piece has one after another character, so no token crosses a pre-token.
 PRE_TOKEN = re.compile("▁*[^▁]+|▁+")
 # How much less likely than the rarest piece a character outside the vocabulary is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie beyond this many nodes, about 100 MB. That bounds memory and changes no count.
-MAX_TRIE_NODES = 500_000
 
 
 @dataclass(frozen=True)
@@ -55,79 +55,71 @@ def load_ranked_pieces(path: str) -> UnigramModel:
     return UnigramModel(scores, processor.Normalize, byte_fallback=any(map(processor.is_byte, ids)))
 
 
-def count_tokens(docs: DataFrame, model: UnigramModel, max_trie_nodes: int = MAX_TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, model: UnigramModel, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add `n_pre_tokens` and `n_tokens`, the length of each text's most likely segmentation.
 
     Of equally likely segmentations, that with the longest last token wins. A null or empty text has no tokens,
-    and repeated rows get equal counts.
+    and repeated rows get equal counts. About `batch_bytes` of text share a trie; that changes no count.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def prepare() -> Callable[[str], tuple[int, int]]:
-        trie, normalize = ScoreTrie(shared.value, max_trie_nodes), shared.value.normalize
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        trie, normalize = ScoreTrie(shared.value), shared.value.normalize
 
-        def count(text: str) -> tuple[int, int]:
-            pre_tokens = PRE_TOKEN.findall(normalize(text))
-            return len(pre_tokens), trie.count(pre_tokens)
+        def count(texts: pa.Array) -> pa.Array:
+            normalized = pa.array((normalize(text.as_py()) for text in texts), pa.string())
+            pre_tokens = Segments(normalized, _pre_token_cuts)
+            counts = pre_tokens.counts(), pre_tokens.sums([trie.insert(each) for each in pre_tokens.distinct])
+            return pa.StructArray.from_arrays(counts, ["n_pre_tokens", "n_tokens"])
 
         return count
 
     returns = "n_pre_tokens bigint, n_tokens bigint"
-    return with_fields(docs, python_column(docs.sparkSession, prepare, valid_text(), returns))
+    return with_fields(docs, arrow_column(docs.sparkSession, prepare, valid_text(), returns, batch_bytes))
 
 
 class ScoreTrie:
-    """A trie of pre-tokens. Each node holds the score and the length of the best segmentation of its prefix."""
+    """A trie of pre-tokens. Each node holds the score and the length of the best segmentation of its prefix.
 
-    def __init__(self, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES):
+    Pre-tokens that come in sorted order never return to a branch that they have left. So only the branch to the
+    latest terminal is kept, as a list of its nodes from the root.
+    """
+
+    def __init__(self, model: UnigramModel):
         # With every ending of a piece listed, the search for pieces that end at a node stops at the first miss.
         endings = {piece[start:]: -math.inf for piece in model.scores for start in range(1, len(piece))}
         self._scores = endings | dict(model.scores)
         self._unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
-        self._max_nodes = max_nodes
-        self._terminal_counts: dict[str, int] = {}
-        self._start_over()
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def count(self, pre_tokens: list[str]) -> int:
-        """Return the number of tokens of all the pre-tokens, inserting those that are new."""
-        stored = self._terminal_counts.get
-        return sum([stored(pre_token) or self._insert(pre_token) for pre_token in pre_tokens])
-
-    def _start_over(self) -> None:
-        # Nodes are numbered from the root, 0. An edge is its node's number followed by the 21 bits of a code point.
-        self._children: dict[int, int] = {}
-        self._forward, self._tokens = array("d", [0.0]), array("q", [0])
-        self._terminal_counts.clear()
-
-    def _insert(self, pre_token: str) -> int:
-        if len(self) > self._max_nodes:
-            self._start_over()
-        children, path = self._children, [0]
-        for character in pre_token:
-            edge = path[-1] << 21 | ord(character)
-            if edge not in children:
-                children[edge] = self._add_node(pre_token, path)
-            path.append(children[edge])
-        count = self._terminal_counts[pre_token] = self._tokens[path[-1]]
-        return count
-
-    def _add_node(self, pre_token: str, ancestors: list[int]) -> int:
-        """Score the next prefix of a pre-token from the nodes of its shorter prefixes."""
-        end, score_of, forward = len(ancestors), self._scores.get, self._forward
-        character = pre_token[end - 1]
-        score, added = score_of(character, -math.inf), 1
-        if score == -math.inf:
-            score, added = self._unknown_score, len(character.encode()) if self._byte_fallback else 1
-        best, origin = forward[ancestors[-1]] + score, ancestors[-1]
-        for start in range(end - 2, -1, -1):
-            if (score := score_of(pre_token[start:end])) is None:
-                break
-            if (total := forward[ancestors[start]] + score) >= best:
-                best, origin, added = total, ancestors[start], 1
-        forward.append(best)
-        self._tokens.append(self._tokens[origin] + added)
-        return len(forward) - 1
+        self._latest, self._forward, self._tokens = "", [0.0], [0]
+        self.nodes = 0
+
+    def insert(self, pre_token: str) -> int:
+        """Add the nodes that a pre-token does not share with the one before it; return the count at its terminal."""
+        score_of, forward, tokens = self._scores.get, self._forward, self._tokens
+        shared = common_prefix(self._latest, pre_token)
+        del forward[shared + 1 :], tokens[shared + 1 :]
+        for end, character in enumerate(pre_token[shared:], start=shared + 1):
+            score, added = score_of(character, -math.inf), 1
+            if score == -math.inf:
+                score, added = self._unknown_score, len(character.encode()) if self._byte_fallback else 1
+            best, count = forward[-1] + score, tokens[-1] + added
+            for start in range(end - 2, -1, -1):
+                if (score := score_of(pre_token[start:end])) is None:
+                    break
+                if (total := forward[start] + score) >= best:
+                    best, count = total, tokens[start] + 1
+            forward.append(best)
+            tokens.append(count)
+        self._latest = pre_token
+        self.nodes += len(pre_token) - shared
+        return tokens[-1]
+
+
+def _pre_token_cuts(data: np.ndarray) -> np.ndarray:
+    """A pre-token starts at each ▁ that does not follow another."""
+    mark = "▁".encode()
+    padded = np.pad(data, (0, len(mark)))
+    starts = np.logical_and.reduce([padded[shift : shift + len(data)] == byte for shift, byte in enumerate(mark)])
+    starts[len(mark) :] &= ~starts[: -len(mark)]
+    return starts[1:]

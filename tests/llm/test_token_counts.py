@@ -16,20 +16,20 @@ def model():
     return load_ranked_pieces(tokenizer_file(queries.PIECE_MODEL))
 
 
-@pytest.mark.parametrize("max_trie_nodes", [50, 500_000])
-def test_counts_equal_those_of_a_library_that_segments_whole_texts(model, max_trie_nodes):
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 20])
+def test_counts_equal_those_of_a_library_that_segments_whole_texts(model, batch_bytes):
     lowest = min(model.scores.values())
     fallback = [("<unk>", lowest), *((f"<0x{byte:02X}>", lowest) for byte in range(256))]
     plain = Unigram([*fallback, *model.scores.items()], unk_id=0, byte_fallback=True)
     texts = [*ODD_TEXTS, *map(prose, range(30)), prose(0, 20_000).replace(" ", "")]
     expected = [len(plain.tokenize(model.normalize(text or ""))) for text in texts]
-    assert mapping(count_tokens(numbered(texts), model, max_trie_nodes), "doc_id", "n_tokens") == dict(enumerate(expected))
+    assert mapping(count_tokens(numbered(texts), model, batch_bytes), "doc_id", "n_tokens") == dict(enumerate(expected))
 
 
 def test_a_shared_prefix_is_scored_once_and_ties_go_to_the_longest_last_token():
     trie = ScoreTrie(UnigramModel({"a": -1.0, "b": -1.0, "ab": -2.0, "abc": -9.0, "c": -1.0}, str))
-    assert [trie.count([word]) for word in ("abc", "ab", "abb", "abé", "abc")] == [2, 1, 2, 3, 2]
-    assert len(trie) == 5
+    assert [trie.insert(word) for word in ("ab", "abb", "abc", "abé")] == [1, 2, 2, 3]
+    assert trie.nodes == 5
 
 
 def test_pieces_that_span_words_are_refused():
