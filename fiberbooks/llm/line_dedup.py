@@ -24,7 +24,7 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
 
     One long line is such a run, whereas a short one goes only as part of a longer repeat. The corpus is ordered by
     `doc_id`, nulls first, and then by line, so repeats within a document count too. Lines are compared and measured
-    without the white space around them. Blank lines neither break a run nor count, and go with a run around them.
+    without the white space around them. Blank lines neither break a run nor count; those between deleted lines go.
 
     Every row is returned, with its shortened `text`, the maximal `removed_runs` as line numbers from 0, their
     `n_removed_lines`, and the number of lines in the `longest_repeat` that it holds, be it the first copy or not.
@@ -89,16 +89,16 @@ def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
         lambda last: F.struct((last.number - F.col("number") + 1).alias("depth"), last.line.alias("last_line")),
     )
     return placed.withColumns({"ahead": ahead, "offset": F.row_number().over(along) - 1}).select(
-        F.struct("key", "stretch").alias("sequence"), "offset", "symbol", "line", runs.alias("runs")
+        F.struct("key", "stretch").alias("sequence"), "offset", "symbol", "number", "line", runs.alias("runs")
     )
 
 
 def _later_copies(suffixes: DataFrame) -> DataFrame:
-    """Return `key`, `line` and `last_line` of every run but the earliest in its interval of the suffix array."""
-    runs = suffixes.select("symbol", *SUFFIX_ORDER, "lcp", "line", F.inline("runs"))
+    """Return the place of every run but the earliest in its interval of the suffix array."""
+    runs = suffixes.select("symbol", *SUFFIX_ORDER, "lcp", "number", "line", F.inline("runs"))
     opens_interval = (F.col("lcp") < F.col("depth")).cast("int")
     intervals = OrderedGroups(runs, ["symbol", "depth"], SUFFIX_ORDER).running_sums(interval=opens_interval)
-    place = F.struct("sequence.key", "line", "last_line")
+    place = F.struct("sequence.key", "number", "depth", "line", "last_line")
     earliest = intervals.groupBy("symbol", "depth", "interval").agg(F.min(place).alias("place"))
     # Joined by place and not by interval, a run that a third of all documents hold is no hot key.
     return runs.select(place.alias("place")).join(earliest, "place", "left_anti").select("place.*")
@@ -106,11 +106,11 @@ def _later_copies(suffixes: DataFrame) -> DataFrame:
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Merge each document's overlapping and adjacent runs into one ordered list."""
-    in_order = Window.partitionBy("key").orderBy("line", "last_line")
-    reached = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = copies.withColumn("apart", F.coalesce(F.col("line") > reached + 1, F.lit(True)))
+    in_order = Window.partitionBy("key").orderBy("number", "depth")
+    reached = F.max(F.col("number") + F.col("depth")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = copies.withColumn("apart", F.col("number") > reached).withColumn("part", F.count_if("apart").over(in_order))
     run = F.struct(F.min("line").alias("first_line"), F.max("last_line").alias("last_line"))
-    runs = marked.withColumn("number", F.count_if("apart").over(in_order)).groupBy("key", "number").agg(run.alias("run"))
+    runs = marked.groupBy("key", "part").agg(run.alias("run"))
     return runs.groupBy("key").agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 

@@ -64,7 +64,8 @@ def _with_lcp(neighbours: DataFrame) -> DataFrame:
     earlier are neighbours as well, it is one less than theirs. The other values sum to O(n log n).
     """
     along = Window.partitionBy("sequence").orderBy("offset")
-    differs_at = F.array_position(F.zip_with("ranks", "previous.ranks", lambda own, other: own == other), False)
+    equal_ranks = F.zip_with("ranks", "previous.ranks", lambda own, other: own.eqNullSafe(other))
+    differs_at = F.array_position(equal_ranks, False)
     evident = F.when(F.isnull("previous"), 0).when(differs_at == 0, F.col("length")).when(differs_at == 2, 1)
     diagonal = F.struct("previous.sequence", (F.col("previous.offset") - F.col("offset")).alias("shift"))
     to_compare = evident.isNull() & ~F.lag(diagonal).over(along).eqNullSafe(diagonal)

@@ -15,15 +15,16 @@ def deleted_naively(texts: dict, min_chars: int) -> dict:
     """Try every run of every text against all runs that start earlier."""
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
-        lines, gone = (text or "").split("\n"), set()
+        lines, copied = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
         filled = tuple(lines[number].strip(WHITE_SPACE) for number in numbers)
         for start in range(len(filled)):
             for end in range(start, len(filled)):
                 run = filled[start : end + 1]
                 if run in seen and sum(map(len, run)) >= min_chars:
-                    gone.update(range(numbers[start], numbers[end] + 1))
+                    copied.update(range(start, end + 1))
                 seen.add(run)
+        gone = {number for at in copied for number in range(numbers[at], numbers[at + (at + 1 in copied)] + 1)}
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         result[doc_id] = (kept if gone else text, len(gone))
     return result
