@@ -24,6 +24,8 @@ from fiberbooks.llm.tasks import arrow_column
 PRE_TOKEN = re.compile("▁*[^▁]+|▁+")
 # How much less likely than the rarest piece a character outside the vocabulary is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
+# Mandelbrot's correction to Zipf's law. Without it, two of the very first pieces would beat many a whole word.
+RANK_OFFSET = 300
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ def load_ranked_pieces(path: str) -> UnigramModel:
     ids = range(processor.get_piece_size())
     special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
     pieces = [processor.id_to_piece(piece) for piece in ids if not any(is_kind(piece) for is_kind in special)]
-    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
-    scores = {piece: -math.log(rank * total) for rank, piece in enumerate(pieces, start=1)}
+    total = sum(1 / rank for rank in range(RANK_OFFSET, RANK_OFFSET + len(pieces)))
+    scores = {piece: -math.log(rank * total) for rank, piece in enumerate(pieces, start=RANK_OFFSET)}
     return UnigramModel(scores, processor.Normalize, byte_fallback=any(map(processor.is_byte, ids)))
 
 
