@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.functions.billing import contract_end, is_ordinary_bill, is_payment, or_zero, to_cents
 from fiberbooks.functions.dates import shift_months
 from fiberbooks.operators.joins import lookup
+from fiberbooks.operators.ordered import OrderedGroups
 from fiberbooks.sources.scratch import materialize_all
 from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
 
@@ -22,7 +23,6 @@ HORIZON_MONTHS = 6
 QUARTER_DAYS, YEAR_DAYS = 90, 365
 FEATURES = ["share_quarter", "share_year", "pace", "silence", "pay_day", "pay_day_spread", "ticket_rate"]
 _REGULARIZATION = 0.01
-_RISK_DIGITS = 4
 
 
 def churn_risk(
@@ -57,16 +57,14 @@ def examples(accounts: DataFrame, contracts: DataFrame, ledger: DataFrame, ticke
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """Return the `accounts`, how many `churned`, and the area under the ROC curve, null with a single outcome.
-
-    Risks are rounded to four digits, which leaves at most 10,001 rows to put in order.
-    """
-    levels = scored.groupBy(F.round("risk", _RISK_DIGITS).alias("risk")).agg(
+    """Return the `accounts`, how many `churned`, and the area under the ROC curve, null with a single outcome."""
+    levels = scored.groupBy(F.lit(0).alias("all"), "risk").agg(
         F.count_if("churned").alias("lost"), F.count_if(~F.col("churned")).alias("kept")
     )
-    outranked = F.sum("kept").over(Window.orderBy("risk")) - F.col("kept") / 2
+    ranked = OrderedGroups(levels, ["all"], ["risk"]).running_sums(kept_so_far=F.col("kept"))
+    outranked = F.col("kept_so_far") - F.col("kept") / 2
     lost, kept = or_zero(F.sum("lost")), or_zero(F.sum("kept"))
-    return levels.withColumn("wins", F.col("lost") * outranked).agg(
+    return ranked.withColumn("wins", F.col("lost") * outranked).agg(
         (lost + kept).alias("accounts"),
         lost.alias("churned"),
         F.try_divide(F.try_divide(F.sum("wins"), lost), kept).alias("roc_area"),

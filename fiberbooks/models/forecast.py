@@ -19,7 +19,6 @@ RECENT_MONTHS = 3
 HABIT_MONTHS = 6
 # From this many payments a month, their total is steady enough to serve as the usual amount itself.
 BUSY_PAYMENTS = 10
-_MAX_FACTOR = 5.0
 _BEHAVIOUR = ["busy", "just_billed", "just_paid", "habit"]
 
 
@@ -31,9 +30,8 @@ def forecast_collections(ledger: DataFrame, month: date) -> DataFrame:
     """
     accounts = materialize(_monthly_sums(ledger, month))
     training = _situations(accounts, months_ago=1).where(F.col("usual") > 0)
-    # Rounding leaves the exact median at most 5,001 distinct values per behaviour.
-    factor = F.round(F.least(F.greatest(F.col("paid_1") / F.col("usual"), F.lit(0.0)), F.lit(_MAX_FACTOR)), 3)
-    factors = training.groupBy(*_BEHAVIOUR).agg(F.median(factor).alias("factor"))
+    ratio = F.col("paid_1") / F.col("usual")
+    factors = training.groupBy(*_BEHAVIOUR).agg(F.percentile_approx(ratio, 0.5).alias("factor"))
     return (
         # Three flags and four habits make at most 32 factors.
         _situations(accounts, months_ago=0)
@@ -42,7 +40,7 @@ def forecast_collections(ledger: DataFrame, month: date) -> DataFrame:
             *ACCOUNT,
             F.col("paid_1").alias("previous_paid"),
             F.col("paid_0").alias("actual_paid"),
-            (F.col("usual") * F.coalesce("factor", F.lit(1.0))).alias("predicted_paid"),
+            F.greatest(F.col("usual") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("predicted_paid"),
         )
     )
 

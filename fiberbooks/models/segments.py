@@ -14,7 +14,8 @@ from fiberbooks.sources.tables import ACCOUNT
 
 SEGMENTS = 4
 MEASURES = ["paid_share", "regularity"]
-_GRID_STEPS = 200
+# K-means stops once no centre moves by more than this share of the spread of the points.
+_TOLERANCE = 0.005
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 
@@ -39,20 +40,17 @@ def payment_behaviour(ledger: DataFrame, year: int) -> DataFrame:
 def segment_accounts(ledger: DataFrame, year: int) -> DataFrame:
     """Add to `payment_behaviour` the `segment` of the nearest k-means centre, numbered from the worst payers up.
 
-    The centres are learned from a weighted grid of at most 201 by 201 points, so the passes of k-means cost the
-    same for any number of accounts.
+    The centres are learned from all distinct points, each weighted by its number of accounts.
     """
     points = materialize(payment_behaviour(ledger, year))
-    if points.isEmpty():
+    distinct = materialize(points.groupBy(*MEASURES).agg(F.count("*").alias("accounts")))
+    (spread,) = distinct.agg(F.hypot(*map(F.stddev_pop, MEASURES))).first()
+    if not spread:
         return points.withColumn("segment", F.lit(0))
-    cells = points.groupBy(*(F.floor(F.col(measure) * _GRID_STEPS) for measure in MEASURES))
-    grid = cells.agg(F.count("*").alias("accounts"), *(F.avg(measure).alias(measure) for measure in MEASURES))
-    # One sorted file makes the seeded starts independent of how the cluster happened to divide the work.
-    ordered = materialize(grid.select("accounts", *MEASURES).repartition(1).sortWithinPartitions(*MEASURES))
-    features = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(ordered)
+    features = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(distinct)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=SEGMENTS, seed=seed, weightCol="accounts", tol=1 / _GRID_STEPS).fit(features)
+        return KMeans(k=SEGMENTS, seed=seed, weightCol="accounts", tol=_TOLERANCE * spread).fit(features)
 
     best = min(concurrently(ledger.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())

@@ -1,13 +1,13 @@
 """The models beat their baselines on data they have not seen, and nothing they may not know changes them."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fiberbooks.models import budget, churn, forecast
+from fiberbooks.models import budget, churn, forecast, segments
 from fiberbooks.plans import modelling
 from fiberbooks.plans.jobs import Locations, Workspace
 from fiberbooks.sources.store import read_table, read_tables
@@ -49,7 +49,7 @@ def test_churn_risk_ranks_the_later_period_well(run, sample):
     lost, kept = scores.risk[scores.churned].to_numpy(), scores.risk[~scores.churned].to_numpy()
     area = (np.sign(lost[:, None] - kept).mean() + 1) / 2
     assert area > 0.75
-    assert report.roc_area.item() == pytest.approx(area, abs=0.005)
+    assert report.roc_area.item() == pytest.approx(area)
 
 
 def test_churn_features_ignore_all_that_happened_after_the_cutoff(spark, small_data):
@@ -99,6 +99,23 @@ def test_segments_explain_most_of_the_spread(run, sample):
     assert profile.accounts.sum() == len(accounts)
 
 
+def test_points_that_lie_close_together_still_fill_four_segments():
+    day, billed = date(2023, 5, 1), Decimal(10_000)
+    bills = [(n, "main", "bill", n, None, day, billed) for n in range(400)]
+    payments = [(n, "main", "payment", n, None, day, billed - Decimal("0.20") * n) for n in range(400)]
+    accounts = segments.segment_accounts(frame(LEDGER, *bills, *payments), 2023).toPandas()
+    shares = accounts.paid_share
+    assert set(accounts.segment) == {0, 1, 2, 3}
+    assert (shares - shares.groupby(accounts.segment).transform("mean")).var() < 0.15 * shares.var()
+
+
+def test_the_forecast_learns_any_factor():
+    days = [date(2023, month, 1) for month in range(4, 12)]
+    amounts = {"bill": Decimal(10_000), "payment": Decimal("71234.56")}
+    rows = [(n, "main", kind, 1, None, day, amounts[kind], datetime(2023, 1, 1)) for n, day in enumerate(days) for kind in amounts]
+    assert forecast.forecast_collections(frame(LEDGER, *rows), DECEMBER).first().predicted_paid == pytest.approx(71234.56)
+
+
 def test_the_forecast_beats_repeating_the_previous_month(run, sample):
     accounts, report = run(sample, "collected_amounts", modelling.CollectionsForecast, RUN_DATE)
     actual = accounts.actual_paid.astype(float)
