@@ -24,6 +24,12 @@ def tenant_customers(ports: DataFrame) -> DataFrame:
     return customer_ports(ports).distinct()
 
 
+def typed_codes(ports: DataFrame) -> DataFrame:
+    """Return each tenant's all-digit codes as typed, beside their number `code`; that is null beyond 64 bits."""
+    coded = ports.where(is_digits("codigo_cliente") & F.isnotnull("precinto"))
+    return coded.select(port_tenant().alias("tenant"), "codigo_cliente", port_code().alias("code")).distinct()
+
+
 def has_customers(ports: DataFrame, tenant: str) -> bool:
     """Tell whether any port of the tenant has an all-digit code, be it too long to match an account."""
     return not ports.where((port_tenant() == tenant) & is_digits("codigo_cliente")).isEmpty()

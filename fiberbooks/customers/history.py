@@ -48,14 +48,15 @@ def append_snapshot(history: DataFrame, snapshot: DataFrame, tenant: str, run_da
 
 def resolved_tickets(tickets: DataFrame) -> DataFrame:
     """Return the resolved technology changes as `tenant`, `codigo_cliente` and close time `fecha_cambio_tec`."""
-    resolved = tickets.where(is_resolved_tech_change() & F.isnotnull("codigo_cliente"))
+    resolved = tickets.where(is_resolved_tech_change())
     return resolved.select("tenant", "codigo_cliente", F.col("fecha_cierre").alias("fecha_cambio_tec"))
 
 
 def latest_ticket(resolved: DataFrame) -> DataFrame:
     """Keep each customer's latest technology change. One without a close time counts as later than any other."""
     latest = F.when(F.bool_and(F.isnotnull("fecha_cambio_tec")), F.max("fecha_cambio_tec"))
-    return resolved.groupBy("tenant", "codigo_cliente").agg(latest.alias("fecha_cambio_tec"))
+    customers = resolved.where(F.isnotnull("codigo_cliente")).groupBy("tenant", "codigo_cliente")
+    return customers.agg(latest.alias("fecha_cambio_tec"))
 
 
 def tech_changes(tickets: DataFrame, customers: DataFrame) -> DataFrame:

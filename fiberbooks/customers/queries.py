@@ -10,22 +10,12 @@ from fiberbooks.functions.billing import contract_end, last_service_end
 from fiberbooks.rates.quotes import rate_series
 from fiberbooks.rules import DEFAULT_RUN_DATE, FIRST_REPORTED_MONTH, MAIN
 from fiberbooks.sources.store import read_table, read_tables
-from fiberbooks.sources.tables import (
-    ACCOUNT_LOG,
-    ACCOUNTS,
-    CONTRACTS,
-    HISTORY,
-    LEDGER,
-    PORTS,
-    RATE_RESPONSES,
-    TICKETS,
-    tenant_first,
-)
+from fiberbooks.sources.tables import ACCOUNT_LOG, ACCOUNTS, CONTRACTS, HISTORY, LEDGER, PORTS, RATE_RESPONSES, TICKETS
 
 
 def tenant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each tenant's customer codes on the stored ports."""
-    return tenant_first(accounts.tenant_customers(read_table(spark, data_dir, PORTS)))
+    """List each tenant's customer codes on the stored ports, as typed and as numbers."""
+    return accounts.typed_codes(read_table(spark, data_dir, PORTS))
 
 
 def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +37,7 @@ def contract_snapshot(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 
 def resolved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the resolved technology-change tickets."""
+    """List the resolved technology-change tickets, with or without a customer code."""
     return history.resolved_tickets(read_table(spark, data_dir, TICKETS))
 
 

@@ -3,6 +3,6 @@ SELECT
     total_payed AS monto_abonado, total_credit AS monto_facturado, status AS cont_estado, fin_contrato,
     category_name AS cus_categoria
 FROM billing_customer
-JOIN (${tenant_customers}) USING (tenant, code)
+JOIN (${numbered_customers}) USING (tenant, code)
 LEFT JOIN (${contract_terms}) USING (tenant, customer_id)
 LEFT JOIN (${category_assignments}) USING (tenant, customer_id)

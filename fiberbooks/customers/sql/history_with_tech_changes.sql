@@ -1,7 +1,7 @@
 -- The history with the technology changes of the tenant in `run`.
 WITH winners AS (
     SELECT t.* FROM (${latest_ticket}) t JOIN run USING (tenant)
-    JOIN (${tenant_customers}) c ON c.tenant = t.tenant AND c.code = t.codigo_cliente
+    JOIN (${numbered_customers}) c ON c.tenant = t.tenant AND c.code = t.codigo_cliente
 )
 SELECT h.* REPLACE (
     if(w.tenant IS NULL, h.cambio_tecnologia, true) AS cambio_tecnologia,

@@ -1 +1 @@
-SELECT DISTINCT tenant, code FROM (${coded_ports}) WHERE tenant IS NOT NULL AND code IS NOT NULL
+SELECT DISTINCT tenant, codigo_cliente, code FROM (${coded_ports}) WHERE tenant IS NOT NULL AND all_digits

@@ -84,7 +84,7 @@ def work_payback(
 
 def tech_change_effect(tickets: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Return what each customer was billed and paid in the 90 days before its latest technology change, and from it."""
-    closed = resolved_tickets(tickets).where(F.isnotnull("fecha_cambio_tec"))
+    closed = resolved_tickets(tickets).where(all_present("codigo_cliente", "fecha_cambio_tec"))
     changes = closed.groupBy(F.col("codigo_cliente").alias("code"), "tenant").agg(
         F.max("fecha_cambio_tec").cast("date").alias("changed_on")
     )

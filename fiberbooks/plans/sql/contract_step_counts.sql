@@ -2,7 +2,7 @@
 WITH appended AS (${history_with_snapshot}), ticketed AS (
     SELECT c.code::VARCHAR
     FROM (${latest_ticket}) t JOIN run USING (tenant)
-    JOIN (${tenant_customers}) c ON c.tenant = t.tenant AND c.code = t.codigo_cliente
+    JOIN (${numbered_customers}) c ON c.tenant = t.tenant AND c.code = t.codigo_cliente
 ), totalled AS (
     WITH stored_history AS (FROM appended) SELECT code::VARCHAR FROM (${account_totals}) JOIN run USING (tenant)
 )

@@ -1 +1 @@
-SELECT fecha, compra, venta FROM (${read_fx_quotes}) WHERE requested_for = DATE '2024-01-27'
+SELECT fecha, compra, venta FROM (${valid_answers}) WHERE requested_for = DATE '2024-01-27'

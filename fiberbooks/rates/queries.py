@@ -8,5 +8,5 @@ from fiberbooks.sources.tables import RATE_RESPONSES
 
 
 def read_fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the rate service finally answered for each day it was asked about."""
-    return quotes.answers(read_table(spark, data_dir, RATE_RESPONSES))
+    """Show what the rate service finally answered for each day it was asked about, or why it gave no quote."""
+    return quotes.outcomes(read_table(spark, data_dir, RATE_RESPONSES))

@@ -1,3 +1,7 @@
-SELECT requested_for, fecha, compra, venta
-FROM (${valid_quotes})
-QUALIFY row_number() OVER (PARTITION BY requested_for ORDER BY fetched_at DESC, venta DESC, compra DESC, fecha DESC) = 1
+SELECT requested_for, fecha, compra, venta, CASE WHEN fecha IS NULL THEN last_reason END AS reason
+FROM (
+    SELECT requested_for, first(reason ORDER BY fetched_at DESC, reason DESC) AS last_reason
+    FROM (${parsed_responses})
+    GROUP BY ALL
+)
+LEFT JOIN (${valid_answers}) USING (requested_for)

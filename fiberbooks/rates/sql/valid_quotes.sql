@@ -1,16 +1 @@
--- The quotes of the valid responses.
-WITH answered AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM fx_records WHERE http_status < 400
-), parsed AS (
-    SELECT
-        requested_for,
-        fetched_at,
-        CASE WHEN regexp_full_match(doc ->> 'fecha', '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(doc ->> 'fecha' AS DATE) END
-            AS fecha,
-        CASE WHEN json_type(doc, 'compra') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try_cast(doc ->> 'compra' AS DECIMAL(18, 4)) END
-            AS compra,
-        CASE WHEN json_type(doc, 'venta') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try_cast(doc ->> 'venta' AS DECIMAL(18, 4)) END
-            AS venta
-    FROM answered
-)
-SELECT * FROM parsed WHERE fecha IS NOT NULL AND compra IS NOT NULL AND venta IS NOT NULL
+SELECT * EXCLUDE (reason) FROM (${parsed_responses}) WHERE reason IS NULL

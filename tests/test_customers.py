@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from fiberbooks.customers import accounts, history, totals
+from fiberbooks.network.activation import pending_activation
 from fiberbooks.sources.tables import ACCOUNTS, CONTRACTS, HISTORY, LEDGER, PORTS, TICKETS
 from tests.builders import RUN_DATE, bag, frame, mapping
 
@@ -77,4 +78,9 @@ def test_a_code_too_long_for_billing_still_counts_as_a_customer():
     ports = frame(PORTS, {"precinto": "BWA", "codigo_cliente": "9" * 30}, {"precinto": "x", "codigo_cliente": "s/d"})
     assert accounts.has_customers(ports, "bwa")
     assert not accounts.has_customers(ports, "main")
-    assert accounts.tenant_customers(ports).isEmpty()
+    assert bag(accounts.typed_codes(ports)) == bag(pending_activation(ports)) == bag([("bwa", "9" * 30, None)])
+
+
+def test_a_resolved_ticket_without_code_is_listed_but_flags_nobody():
+    resolved = history.resolved_tickets(frame(TICKETS, (None, "main", 137, "cerrado (resuelto)")))
+    assert (resolved.count(), history.latest_ticket(resolved).count()) == (1, 0)
