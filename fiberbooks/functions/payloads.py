@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from fiberbooks.functions.text import ColumnOrName, as_text
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# Spark reads a wanted field recursively, so nesting must stay within what a task's stack can hold.
+MAX_NESTING = 2500
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": str(MAX_NESTING),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -16,7 +25,10 @@ def with_json_object(rows: DataFrame, name: str, payload: str, fields: Sequence[
 
     Spark stops reading after the first JSON value and would accept `{...} junk`. The payload is therefore parsed
     inside an envelope that ends with its own hash, which is only reached if the whole text was well-formed.
+
+    JSON allows a key to repeat. Variants do so only by a setting of the session, which this function turns on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(payload)
     text = F.concat(F.lit('{"items":['), F.col(payload), F.lit('],"seal":'), as_text(seal), F.lit("}"))
     item = ", ".join(f"{field}: variant" for field in fields)

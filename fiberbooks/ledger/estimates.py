@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiberbooks.functions.billing import is_ordinary_bill, is_payment
+from fiberbooks.functions.billing import from_cents, is_ordinary_bill, is_payment, to_cents
 from fiberbooks.functions.dates import day_of_month_number, month_number, month_start
 from fiberbooks.functions.text import all_present
 from fiberbooks.operators.merge import union_all
@@ -15,8 +15,8 @@ DISTINCT_SKETCH_BITS = 14
 TRAILING_MONTHS = 12
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 1000
+# With a sketch of this size, a quantile's rank is off by less than 0.15% of the rows 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2048
 
 # A frequent-items sketch with 2,048 counters overstates a count by at most 0.17% of the rows. Reporting from 0.75%
 # therefore includes every holder of 1% and none below 0.5%, and fewer than 200 holders can qualify.
@@ -47,13 +47,17 @@ def paying_accounts(ledger: DataFrame) -> DataFrame:
 
 
 def bill_quantiles(ledger: DataFrame) -> DataFrame:
-    """Estimate per tenant and month the median and upper quantiles of bill amounts, credit notes aside."""
+    """Estimate per tenant and month the median and upper quantiles of bill amounts, credit notes aside.
+
+    The sketch holds whole cents, so each estimate is exactly one of the amounts.
+    """
     bills = ledger.where(is_ordinary_bill() & all_present("amount", "entry_date"))
     monthly = bills.groupBy("tenant", month_start("entry_date").alias("month_start")).agg(
         F.count("*").alias("bills"),
-        F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.kll_sketch_agg_bigint(to_cents("amount"), QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    return monthly.withColumns({name: F.get("quantiles", i) for i, name in enumerate(QUANTILES)}).drop("quantiles")
+    cents = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return monthly.withColumns({name: from_cents(value) for name, value in cents.items()}).drop("sketch")
 
 
 def heavy_holders(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,20 +1,33 @@
-"""Finding the rate in force on a day, without shuffling or sorting the rows that need it."""
+"""Finding the rate in force on a day, without sorting the rows that need it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiberbooks.operators.joins import lookup
+from fiberbooks.operators.ordered import with_sorted_count
+
+# The days of a leap year, and the quote that is carried into it.
+_MOST_QUOTES_IN_A_YEAR = 367
+
+
+def positive_quotes(rates: DataFrame) -> DataFrame:
+    """Return `quote_date` and `venta` of the quotes that amounts can be converted with."""
+    return rates.where(F.col("venta") > 0).select(F.col("fecha").alias("quote_date"), "venta")
+
 
 def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     """Add `quote_date` and `venta` of the latest positive quote on or before the day; null if there is none.
 
-    The series is filled in to one row per day, which turns "latest before" into an equality join. Its size is
-    bounded by the calendar, so it can be ordered in one place and broadcast.
+    Each row is joined to the sorted quotes in force during its year, and searches those. That table is hardly larger
+    than the series, however far apart its dates are, and is broadcast if the size of the series allows.
     """
-    quotes = rates.where(F.col("venta") > 0).select(F.col("fecha").alias("quote_date"), "venta")
-    last_day = F.coalesce(F.date_sub(F.lead("quote_date").over(Window.orderBy("quote_date")), 1), "quote_date")
-    daily = quotes.withColumn("last_day", last_day).select(
-        "quote_date", "venta", F.explode(F.sequence("quote_date", "last_day")).alias("rate_day")
-    )
+    quotes = positive_quotes(rates)
+    until = F.coalesce(F.lead("quote_date").over(Window.orderBy("quote_date")), "quote_date")
+    years = F.explode(F.sequence(F.year("quote_date"), F.year("until"))).alias("_year")
+    in_force = quotes.withColumn("until", until).select(years, F.struct("quote_date", "venta").alias("quote"))
+    yearly = in_force.groupBy("_year").agg(F.sort_array(F.collect_list("quote")).alias("_quotes"))
     latest = quotes.select(F.max("quote_date")).scalar()
-    rate_day = F.when(day > latest, latest).otherwise(day)
-    return rows.withColumn("rate_day", rate_day).join(F.broadcast(daily), "rate_day", "left").drop("rate_day")
+    joined = lookup(rows.withColumn("_year", F.year(F.least(day, latest))), yearly, ["_year"], "left")
+    found = with_sorted_count(joined, "_past", "_quotes", lambda quote: quote.quote_date <= day, _MOST_QUOTES_IN_A_YEAR)
+    quote = F.get("_quotes", F.col("_past") - 1)
+    return found.select(*rows.columns, quote.quote_date.alias("quote_date"), quote.venta.alias("venta"))

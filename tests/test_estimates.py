@@ -1,11 +1,14 @@
 """Estimates stay within their stated bounds of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from fiberbooks.ledger import queries
+from fiberbooks.ledger import estimates, queries
+from fiberbooks.sources.tables import LEDGER
 from tests.awkward import AwkwardTables
+from tests.builders import RUN_DATE, frame, mapping
 from tests.compare import connect
 
 
@@ -52,6 +55,12 @@ def test_bill_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
             assert first - slack <= quantile * row.bills <= last + slack
 
 
+def test_bill_quantiles_keep_every_cent_of_extreme_amounts():
+    amounts = {"main": Decimal("1234567890123456.78"), "bwa": Decimal("9999999999999999.99")}
+    ledger = frame(LEDGER, *((1, tenant, "bill", 1, None, RUN_DATE, amount) for tenant, amount in amounts.items()))
+    assert mapping(estimates.bill_quantiles(ledger), "tenant", "p50") == amounts
+
+
 def test_heavy_holders_are_all_reported_and_light_ones_never(spark, folder):
     reported = {tuple(row[:3]): row.row_estimate for row in queries.approx_heavy_accounts(spark, folder).collect()}
     holders = {"billing_ledger": "customer_id", "customer_log": "customer_id", "helpdesk_ticket": "codigo_cliente"}

@@ -85,6 +85,12 @@ def test_a_payload_must_be_exactly_one_json_object():
     assert [row.payload for row in parsed.where(F.isnotnull("record")).select("payload").collect()] == sound
 
 
+def test_repeated_keys_long_numbers_and_deep_nesting_are_sound():
+    oddities = ['{"a": 1, "a": 2}', "7" * 1200, "[" * 1100 + "]" * 1100, "[" * 2400 + "]" * 2400]
+    cases = [form % oddity for oddity in oddities for form in ('[9, %s]', '[9], "other": %s')]
+    check_json(lambda value: payloads.json_integer(payloads.json_element(value, 0)), dict.fromkeys(cases, 9))
+
+
 def test_json_values_are_never_coerced():
     check_json(payloads.json_is_false, {"false": True, '"false"': False, "0": False, "null": False, "true": False})
     check_json(payloads.json_string, {'"a\\u00f1\\t"': "añ\t", "5": None, "false": None, '["a"]': None})

@@ -9,7 +9,7 @@ from fiberbooks.ledger import anomalies, queries, receivables
 from fiberbooks.rates import quotes
 from fiberbooks.rates.conversion import with_rate
 from fiberbooks.sources.tables import LEDGER, RATE_RESPONSES, RATES
-from tests.builders import RUN_DATE, bag, frame, mapping, physical_plan
+from tests.builders import RUN_DATE, bag, executed_nodes, frame, mapping, physical_plan
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -89,3 +89,24 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_data):
     plan = physical_plan(queries.receivables_aging(session, small_data))
     assert "LessThanOrEqual(entry_date,2024-01-28)" in plan
     assert "recorded_at" not in plan and "entry_id" not in plan
+
+
+def test_a_quote_from_the_far_future_forces_no_broadcast(no_broadcast):
+    rates = frame(RATES, (ago(400), None, Decimal(2)), (date.max, None, Decimal(3)))
+    converted = with_rate(frame("day date", (ago(401),), (RUN_DATE,), (date.max,), (None,)), rates, F.col("day"))
+    assert mapping(converted, "day", "venta") == {ago(401): None, RUN_DATE: 2, date.max: 3, None: None}
+    assert "Broadcast" not in physical_plan(converted)
+
+
+def test_a_day_without_a_valid_answer_is_shown_with_its_last_reason():
+    answer = '{"fecha": "2024-01-26", "compra": 1, "venta": 2}'
+    later = NOON + timedelta(hours=1)
+    responses = [(ago(2), NOON, 200, answer), (ago(2), later, 500), (ago(1), NOON, None), (ago(1), later, 500, answer)]
+    shown = quotes.outcomes(frame(RATE_RESPONSES, *responses))
+    assert bag(shown) == bag([(ago(2), ago(2), 1, 2, None), (ago(1), None, None, None, "error status")])
+
+
+def test_after_their_sample_statements_read_the_ledger_once_and_settlements_twice(spark, data_root, no_broadcast):
+    reports = (query(spark, str(data_root / "sf0.01")) for query in (queries.account_running_balance, queries.bill_settlement_dates))
+    scans = [[line for line in executed_nodes(rows).splitlines() if "FileScan" in line and "amount" in line] for rows in reports]
+    assert list(map(len, scans)) == [1, 2]
