@@ -11,7 +11,7 @@ from fiberbooks import rules
 from fiberbooks.functions.billing import or_zero
 from fiberbooks.functions.ports import port_in_use
 from fiberbooks.functions.text import digits_or_null
-from fiberbooks.operators.joins import exclude_keys, lookup, restrict_to_keys
+from fiberbooks.operators.joins import lookup, restrict_to_keys
 from fiberbooks.operators.merge import union_all
 from fiberbooks.sources.scratch import materialize
 
@@ -65,14 +65,17 @@ def ports_of(naps: DataFrame, device_ports: DataFrame) -> DataFrame:
 def port_inventory(devices: DataFrame, device_ports: DataFrame, labels: DataFrame) -> DataFrame:
     """List each port of the access points with a wanted label `nap`, once per occupancy group of that label.
 
-    An access point without ports has one row with a null port, and a label without groups counts 0.
+    An access point without ports has one row with a null port, and a label without groups counts 0. Devices and
+    ports are each read once, and only those with a wanted label go on.
     """
-    wanted = restrict_to_keys(access_points(devices), labels, ["nap"])
-    groups = nap_occupancy(devices, device_ports).select("nap", "ocupacion")
-    naps = lookup(wanted, groups, ["nap"], "left", skewed_like=access_points(devices)).fillna({"ocupacion": 0})
-    naps = materialize(naps)
-    portless = exclude_keys(naps, device_ports, DEVICE)
-    return union_all([ports_of(naps, device_ports), portless]).select(INVENTORY_COLUMNS)
+    wanted = materialize(restrict_to_keys(labelled_devices(devices), labels, ["nap"]))
+    ports = materialize(lookup(device_ports, wanted.select(*DEVICE), DEVICE, "left_semi"))
+    usage = ports.groupBy(*DEVICE).agg(F.count("estado").alias("stated"), F.count_if(port_in_use()).alias("in_use"))
+    used = wanted.join(usage, DEVICE, "left")
+    groups = used.where(F.col("stated") > 0).groupBy("nap", "bocas").agg(F.sum("in_use").alias("ocupacion"))
+    naps = lookup(used.where("is_nap"), groups.drop("bocas"), ["nap"], "left", skewed_like=wanted)
+    naps = materialize(naps.fillna({"ocupacion": 0}))
+    return union_all([ports_of(naps, ports), naps.where(F.isnull("stated"))]).select(INVENTORY_COLUMNS)
 
 
 def _device_usage(device_ports: DataFrame) -> DataFrame:
