@@ -16,6 +16,9 @@ from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import replace_slice, union_all, update_by_key
 from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
 
+CUSTOMER_RUN = ["codigo_cliente", "fecha", "tenant"]
+FLAG_COLUMNS = ["cambio_tecnologia", "fecha_cambio_tec"]
+
 
 def contract_snapshot(customers: DataFrame, accounts: DataFrame, contracts: DataFrame, run_date: date) -> DataFrame:
     """Return a row per account of the customers, contract and category, with nulls where it has none.
@@ -27,7 +30,7 @@ def contract_snapshot(customers: DataFrame, accounts: DataFrame, contracts: Data
     )
     terms = contracts.select(*ACCOUNT, "from_date", "status", contract_end().alias("end"))
     # Accounts without contracts get an empty one. The join can then start from the contracts, where keys are hot.
-    contractless = accounts.select(*ACCOUNT).join(contracts.select(*ACCOUNT).distinct(), ACCOUNT, "left_anti")
+    contractless = holders.select(*ACCOUNT).join(contracts.select(*ACCOUNT).distinct(), ACCOUNT, "left_anti")
     return lookup(union_all([terms, contractless]), holders, ACCOUNT, skewed_like=contracts).select(
         F.lit(run_date).alias("fecha"),
         "tenant",
@@ -67,9 +70,30 @@ def tech_changes(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def flag_tech_change(history: DataFrame, changes: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def flag_tech_change(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Write `tech_changes` to the customers' rows of every month."""
-    return update_by_key(history, ["codigo_cliente"], changes, skewed_like=skewed_like)
+    return update_by_key(history, ["codigo_cliente"], changes)
+
+
+def outdated_flags(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return each of the `tech_changes` with every run date and tenant in which it would alter a row."""
+    stored = history.select(*CUSTOMER_RUN, F.struct(*FLAG_COLUMNS).alias("stored"))
+    met = lookup(stored, changes, ["codigo_cliente"])
+    return met.where(F.col("stored") != F.struct(*FLAG_COLUMNS)).drop("stored").distinct()
+
+
+def changed_flags(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return the rows of one history whose flags differ in a later one, with those as `old_` and `new_` columns.
+
+    Rows have no key, but a run flags all rows of a customer alike. Where they still differ, it has left them alone.
+    """
+    flags = F.struct(*FLAG_COLUMNS)
+    ranges = after.groupBy(*CUSTOMER_RUN).agg(F.min(flags).alias("new"), F.max(flags).alias("greatest"))
+    changed = lookup(before, ranges.where(F.col("new") == F.col("greatest")), CUSTOMER_RUN).where(flags != F.col("new"))
+    return changed.select(
+        *(F.col(column).alias(f"old_{column}") if column in FLAG_COLUMNS else column for column in before.columns),
+        *(F.col("new")[column].alias(f"new_{column}") for column in FLAG_COLUMNS),
+    )
 
 
 def amount_changes(totals: DataFrame) -> DataFrame:

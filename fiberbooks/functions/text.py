@@ -1,5 +1,6 @@
 """Tests and clean-ups for hand-typed text and missing values."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -23,6 +24,13 @@ def all_present(*columns: str) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where one of the conditions is. They form a balanced tree, so there may be thousands of them."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
+
+
 def is_digits(text: ColumnOrName) -> Column:
     """True for one or more ASCII digits and nothing else."""
     return as_column(text).rlike(_ALL_DIGITS)

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -22,11 +22,13 @@ class Locations:
     """Where a job finds its extracts and the previous state, and where it publishes.
 
     Without `previous`, a job carries on from the latest release of `output`, and from nothing if there is none.
+    With it, a job refuses to discard what other runs have published in `output`, unless told to `start_over`.
     """
 
     source: str
     output: str
     previous: str | None = None
+    start_over: bool = False
 
 
 class JobFailed(Exception):
@@ -39,7 +41,15 @@ class Rehearsal:
     def __init__(self) -> None:
         self.tables: dict[Table, DataFrame] = {}
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def has(self, table: Table) -> bool:
+        """Tell whether the table has been noted."""
+        return table in self.tables
+
+    def lies_in_folders(self, table: Table) -> bool:
+        """Never, so that jobs hand over whole tables for the next job to read."""
+        return False
+
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Note the rows as the whole table."""
         self.tables[table] = table.conform(rows)
         return self.tables[table]
@@ -48,8 +58,8 @@ class Rehearsal:
         """Note several tables."""
         return [self.replace(table, rows) for table, rows in tables.items()]
 
-    def replace_partition(self, table: Table, rows: DataFrame, partition: Mapping[str, object]) -> None:
-        """Note the rows as the whole table."""
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Note the new content of the partitions."""
         self.replace(table, rows)
 
 
@@ -91,6 +101,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, locations: Locations, dry_run: bool = False):
         self.spark = spark
         self.dry_run = dry_run
+        self._start_over = locations.start_over
         self.output = Store(spark, locations.output)
         self._previous = Store(spark, locations.previous) if locations.previous else self.output
         self.extracts = Store(spark, locations.source)
@@ -123,6 +134,7 @@ class Workspace:
 
     def run(self, job: Job) -> JobResult:
         """Publish the job's tables in one release, or rehearse that in a dry run. An error publishes no table."""
+        self.protect_output(job.name, job.run_date)
         run = job.run_date and job.run_date.isoformat()
         try:
             result = self._rehearse(job, run) if self.dry_run else self._publish(job, run)
@@ -131,6 +143,16 @@ class Workspace:
         log.info("%s %s: %s", job.name, "rehearsed" if self.dry_run else "published", result.outcome.counts)
         return result
 
+    def protect_output(self, job: str, run_date: date | None) -> None:
+        """Raise `SourceError` if this run would put the previous state in place of the work of other runs."""
+        this_run = (job, run_date and run_date.isoformat())
+        others = [done.job for done in self.output.outcomes.values() if done.succeeded and (done.job, done.run) != this_run]
+        if others and self.starts_elsewhere() and not (self._start_over or self.dry_run):
+            raise SourceError(
+                f"{self.output.folder.uri} holds the work of {', '.join(others)}. "
+                "Leave out the previous state to carry on from there, or ask to start over."
+            )
+
     def record_failure(self, job: str, run: str | None, error: Exception) -> Outcome:
         """Note in the output that a job failed, leaving all tables as they are."""
         outcome = Outcome(job, run, error=f"{type(error).__name__}: {error}")

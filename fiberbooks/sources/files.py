@@ -29,6 +29,10 @@ class Folder:
         """Tell whether an existing name is a file rather than a folder."""
         return self._fs.getFileStatus(self._at(name)).isFile()
 
+    def modified(self, name: str) -> int:
+        """Return when an existing file or folder last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def glob(self, pattern: str) -> list[str]:
         """Return the sorted names that match a pattern."""
         matches = self._fs.globStatus(self._at(pattern)) or []

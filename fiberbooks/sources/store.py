@@ -2,6 +2,7 @@
 
     <root>/<table>.parquet                 a table put there by hand or by another tool
     <root>/<table>/write=<id>/...          files written by a job, always into a new folder
+    <root>/<table>/write=<id>-<n>/...      the same, for rows that compaction has merged n times
     <root>/_releases/<number>.json         which folders make up each table, and how each job last ended
 
 A job writes its tables first and one small release file last. Readers follow the latest release, so they never
@@ -10,10 +11,14 @@ lets a job write to the store it reads from. A store takes one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,6 +27,8 @@ from fiberbooks.concurrency import concurrently
 from fiberbooks.sources.files import Folder
 from fiberbooks.sources.tables import Table
 
+_WRITTEN = re.compile(r".+/write=[0-9a-f]{32}(-(?P<merges>[0-9]+))?(/[^/]+=[^/]*)*")
+
 
 class SourceError(Exception):
     """A table or column that a job needs is missing, or has the wrong type."""
@@ -43,16 +50,40 @@ class Outcome:
 
 
 class Store:
-    """The tables of a folder as of its latest release. Later releases do not change an opened store."""
+    """The tables of a folder as of a release, by default its latest. Later releases do not change an opened store."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
-        latest = self.folder.last_match("_releases/*.json")
-        release = json.loads(self.folder.read_text(latest)) if latest else {}
-        self.release: int = release.get("number", 0)
-        self.parts: dict[str, list[str]] = release.get("tables", {})
-        self.outcomes = {outcome["job"]: Outcome(**outcome) for outcome in release.get("outcomes", [])}
+        self.release = _latest_release(self.folder) if release is None else release
+        listing = json.loads(self.folder.read_text(_release_name(self.release))) if self.release else {}
+        self.parts: dict[str, list[str]] = listing.get("tables", {})
+        self.outcomes = {outcome["job"]: Outcome(**outcome) for outcome in listing.get("outcomes", [])}
+
+    def as_left_by(self, job: str) -> "Store":
+        """Return the store as of the release that recorded the job's latest outcome."""
+        store = self
+        while (earlier := Store(self.spark, self.folder.uri, store.release - 1)).outcomes.get(job) == self.outcomes[job]:
+            store = earlier
+        return store
+
+    def superseded(self, kept_releases: int) -> list[str]:
+        """Return the folders that are older than the last `kept_releases` releases and part of none of them.
+
+        They can be removed once no reader, and no store that took this one as its previous state, still needs them.
+        """
+        if kept_releases < 1:
+            raise ValueError("The latest release must be kept.")
+        if not self.release:
+            return []
+        numbers = range(max(1, self.release - kept_releases + 1), self.release + 1)
+        listings = (Store(self.spark, self.folder.uri, number).parts.values() for number in numbers)
+        kept = {part for listing in listings for parts in listing for part in parts}
+        depths = {"/".join(part.split("/")[:2]): len(_partition_of(part)) for part in kept}
+        horizon = self.folder.modified(_release_name(numbers[0]))
+        writes = (write for write in self.folder.glob("*/write=*") if self.folder.modified(write) <= horizon)
+        parts = (part for write in writes for part in self.folder.glob(write + "/*=*" * depths.get(write, 0)))
+        return [self.folder.path(part) for part in parts if part not in kept]
 
     def has(self, table: Table) -> bool:
         """Tell whether the store holds the table, with or without rows."""
@@ -68,6 +99,12 @@ class Store:
         """Read a table with its declared schema; raise `SourceError` if it or one of its columns is missing."""
         return _scan(self.spark, table, self.paths(table))
 
+    def read_partitions(self, table: Table, column: str, values: Iterable[object]) -> DataFrame:
+        """Read the folders with the given values of a partition column. The other folders are not even listed."""
+        wanted = {f"{column}={value}" for value in values}
+        parts = [part for part in self.parts.get(table.name, []) if not wanted.isdisjoint(_partition_of(part))]
+        return _scan(self.spark, table, [self.folder.path(part) for part in parts])
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table that no run may have written yet."""
         return self.read(table) if self.has(table) else table.empty(self.spark)
@@ -108,9 +145,17 @@ class Draft:
         """Drop the records of earlier jobs, because the tables no longer hold their work."""
         self._outcomes.clear()
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def has(self, table: Table) -> bool:
+        """Tell whether the release would hold the table as it stands."""
+        return table.name in self._parts or self.store.has(table)
+
+    def lies_in_folders(self, table: Table) -> bool:
+        """Tell whether a table's partitions can be replaced one by one, which is not so if it was put there by hand."""
+        return not self.has(table) or all(map(_is_written, self._parts.get(table.name, [_plain_name(table)])))
+
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
-        return self._write(table, rows, keep=[])
+        return self._write(table, rows, keep=[], rebalance=rebalance)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
@@ -120,28 +165,28 @@ class Draft:
         """Add rows to a table that this store's jobs wrote, and return them as written."""
         return self._write(table, rows, keep=self._parts.get(table.name, []))
 
-    def replace_partition(self, table: Table, rows: DataFrame, partition: Mapping[str, object]) -> None:
-        """Make the rows the whole table, given that they differ from it in one partition only.
-
-        Only that partition is written if the table already lies in this store's partition folders.
-        """
-        parts = self._parts.get(table.name)
-        if not parts or not all(part.startswith(f"{table.name}/write=") for part in parts):
-            self.replace(table, rows)
-            return
-        for column, value in partition.items():
-            rows = rows.where(rows[column] == value)
-        replaced = tuple(f"{column}={partition[column]}" for column in table.partition_by)
-        self._write(table, rows, keep=[part for part in parts if _partition_of(part) != replaced])
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Make the rows, unshuffled, the content of some partitions. The folders of all others stay as they are."""
+        if not self.lies_in_folders(table):
+            raise ValueError(f"Table {table.name} does not lie in partition folders yet, so it must be replaced whole.")
+        replaced = {tuple(f"{column}={values[column]}" for column in table.partition_by) for values in partitions}
+        kept = [part for part in self._parts.get(table.name, []) if _partition_of(part) not in replaced]
+        self._write(table, rows, kept, rebalance=False)
 
     def compact(self, table: Table, max_folders: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite, through `combine` if given, each partition that appends have spread over too many folders."""
-        parts = self._parts[table.name]
-        folders = Counter(_partition_of(part) for part in parts)
-        crowded = [part for part in parts if folders[_partition_of(part)] > max_folders]
-        if crowded:
+        """Merge, through `combine` if given, the folders of a partition once too many have been merged equally often.
+
+        A row is thus rewritten once each time that the number of appends grows by a factor of over `max_folders`.
+        """
+        for merges in count():
+            parts = self._parts[table.name]
+            peers = [part for part in parts if _merges_of(part) == merges]
+            folders = Counter(map(_partition_of, peers))
+            crowded = [part for part in peers if folders[_partition_of(part)] > max_folders]
+            if not crowded:
+                return
             rows = self._read(table, crowded)
-            self._write(table, combine(rows) if combine else rows, keep=sorted(set(parts) - set(crowded)))
+            self._write(table, combine(rows) if combine else rows, sorted(set(parts) - set(crowded)), merges=merges + 1)
 
     def publish(self, outcome: Outcome) -> Store:
         """Make everything written visible at once; raise `FileExistsError` if another writer came first."""
@@ -150,15 +195,17 @@ class Draft:
         release = {"number": number, "tables": self._parts, "outcomes": [asdict(o) for o in outcomes.values()]}
         pending = f"_releases/{uuid.uuid4().hex}.pending"
         self._folder.create_text(pending, json.dumps(release, indent=1))
-        self._folder.rename(pending, f"_releases/{number:012d}.json")
-        return Store(self.store.spark, self._folder.uri)
+        self._folder.rename(pending, _release_name(number))
+        return Store(self.store.spark, self._folder.uri, number)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
-        name = f"{table.name}/write={uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True, merges: int = 0) -> DataFrame:
+        name = f"{table.name}/write={uuid.uuid4().hex}" + (f"-{merges}" if merges else "")
         rows = table.conform(rows)
-        if table.partition_by:
+        if table.partition_by and rebalance:
             # Rebalancing gives each folder few files, and still divides a large folder among many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, table.sort_by)
         rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(name))
         written = self._folder.glob(name + "".join(f"/{column}=*" for column in table.partition_by))
         self._parts[table.name] = keep + written
@@ -210,17 +257,42 @@ def _plain_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
+def _release_name(number: int) -> str:
+    return f"_releases/{number:012d}.json"
+
+
+def _latest_release(folder: Folder) -> int:
+    """Releases are numbered without gaps, so doubling and bisecting finds the last without listing them."""
+    beyond = 1
+    while folder.exists(_release_name(beyond)):
+        beyond *= 2
+    return bisect(range(beyond), False, beyond // 2 + 1, key=lambda number: not folder.exists(_release_name(number))) - 1
+
+
+def _is_written(part: str) -> bool:
+    return _WRITTEN.fullmatch(part) is not None
+
+
 def _partition_of(part: str) -> tuple[str, ...]:
     """Return the `column=value` folders that follow `<table>/write=<id>`."""
-    return tuple(part.split("/")[2:])
+    return tuple(part.rpartition("/write=")[2].split("/")[1:])
+
+
+def _merges_of(part: str) -> int:
+    return int(_WRITTEN.fullmatch(part)["merges"] or 0)
 
 
 def _scan(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     if not paths:
         return table.empty(spark)
-    reader = spark.read.schema(table.ddl)
-    if paths[0].endswith(_plain_name(table)):
+    if not _is_written(paths[0]):
         check_schema(table, spark.read.parquet(*paths).schema)
     elif table.partition_by:
-        reader = spark.read.schema(f"{table.ddl}, write string").option("basePath", paths[0].rpartition("/write=")[0])
-    return reader.parquet(*paths).selectExpr(*table.columns)
+        # Folders that were taken over from a previous state lie under another base.
+        by_base = defaultdict(list)
+        for path in paths:
+            by_base[path.rpartition("/write=")[0]].append(path)
+        schema = f"{table.ddl}, write string"
+        scans = (spark.read.schema(schema).option("basePath", base).parquet(*own) for base, own in by_base.items())
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+    return spark.read.schema(table.ddl).parquet(*paths).selectExpr(*table.columns)

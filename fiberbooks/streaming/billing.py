@@ -14,10 +14,9 @@ from fiberbooks.functions.billing import (
     money_sum_or_null,
     paid_amount,
 )
-from fiberbooks.operators.joins import lookup
-from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNTS, CUSTOMER, LEDGER, PORTS, declare
+from fiberbooks.streaming.accounts import AccountIndex
 from fiberbooks.streaming.sinks import Feed, RollingTable, append
 
 MAX_DAYS_LATE = 30
@@ -71,13 +70,13 @@ def follow_customer_totals(feed: Feed) -> StreamingQuery:
     """Keep what each fiber customer was billed and paid since its first port was activated."""
     activated = customer_ports(feed.at_rest(PORTS), "fecha_alta").dropna()
     customers = activated.groupBy(*CUSTOMER).agg(F.min("fecha_alta").alias("fecha_alta"))
-    starts = materialize(customer_accounts(feed.at_rest(ACCOUNTS), customers))
+    starts = AccountIndex(customer_accounts(feed.at_rest(ACCOUNTS), customers))
     entries = feed.stream(LEDGER).select(
         *ACCOUNT, "entry_date", paid_amount().alias("pagado"), billed_amount().alias("facturado")
     )
 
     def absorb(batch: DataFrame, draft: Draft) -> None:
-        counted = lookup(batch, starts, ACCOUNT).where(F.col("entry_date") >= F.col("fecha_alta"))
+        counted = starts.join(batch).where(F.col("entry_date") >= F.col("fecha_alta"))
         CUSTOMER_TOTALS.upsert(draft, counted.withColumn("entries", F.lit(1)))
 
     return feed.start("customer-totals", entries, absorb)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fiberbooks.customers.accounts import account_codes
 from fiberbooks.customers.history import latest_ticket, resolved_tickets
 from fiberbooks.functions.billing import is_fiber_move
-from fiberbooks.network.activation import activation_dates, latest_activation
+from fiberbooks.network.activation import fiber_moves, latest_activation
 from fiberbooks.operators.merge import latest_version
 from fiberbooks.rates.quotes import REJECTED_RESPONSES, latest_quotes, rejected_responses, valid_quotes
 from fiberbooks.sources.store import Draft
@@ -19,6 +20,7 @@ from fiberbooks.sources.tables import (
     TICKETS,
     declare,
 )
+from fiberbooks.streaming.accounts import AccountIndex
 from fiberbooks.streaming.sinks import Feed, RollingTable, append
 from fiberbooks.works.descriptions import finished_versions
 
@@ -53,10 +55,10 @@ def follow_descriptions(feed: Feed) -> StreamingQuery:
 
 def follow_activation_dates(feed: Feed) -> StreamingQuery:
     """Keep the day of each customer's latest move to fiber."""
-    accounts = feed.at_rest(ACCOUNTS)
+    codes = AccountIndex(account_codes(feed.at_rest(ACCOUNTS)))
 
     def absorb(moves: DataFrame, draft: Draft) -> None:
-        ACTIVATION_DATES.upsert(draft, activation_dates(accounts, moves))
+        ACTIVATION_DATES.upsert(draft, codes.join(fiber_moves(moves)))
 
     return feed.start("activation-dates", feed.stream(ACCOUNT_LOG).where(is_fiber_move()), absorb)
 

@@ -1,6 +1,6 @@
 """Streams of log rows and tickets, in which an event may be delivered twice and any time late.
 
-Each keeps the distinct events it has seen in monthly folders. A batch is compared only with the months it touches.
+Each keeps the distinct events it has seen in monthly folders. A batch is compared only with the times it touches.
 """
 
 from datetime import timedelta
@@ -12,22 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from fiberbooks.customers.accounts import account_codes
 from fiberbooks.functions.billing import is_fiber_move, is_resolved_tech_change
 from fiberbooks.functions.dates import month_start
-from fiberbooks.operators.joins import lookup, pair_join
+from fiberbooks.operators.joins import pair_join
 from fiberbooks.operators.merge import union_all
+from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft, Store
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNT_LOG, ACCOUNTS, CUSTOMER, TICKETS, declare
-from fiberbooks.streaming.sinks import MONTH, Feed, RollingTable, append, append_unseen, stored_months
+from fiberbooks.streaming.accounts import AccountIndex
+from fiberbooks.streaming.sinks import MONTH, Feed, RollingTable, append, append_unseen, stored_near
 
 MATCH_WINDOW = timedelta(days=14)
 EPISODE_GAP = timedelta(days=7)
 _MATCH_BUCKET_DAYS = 7
 _CALLER = ["codigo_cliente", "tenant"]
 
-LANDED_LOG = declare("landed_log", partition_by=("tenant", MONTH), **ACCOUNT_LOG.types, month_start="date")
+LANDED_LOG = declare(
+    "landed_log", partition_by=("tenant", MONTH), sort_by="logged_at", **ACCOUNT_LOG.types, month_start="date"
+)
 REJECTED_LOG = declare("rejected_log", **ACCOUNT_LOG.types, reason="string")
 FIBER_EVENTS = declare(
     "fiber_events",
     partition_by=(MONTH,),
+    sort_by="moment",
     tenant="string",
     code="bigint",
     is_ticket="boolean",
@@ -40,6 +45,7 @@ TICKET_MATCHES = declare(
 TICKET_OPENINGS = declare(
     "ticket_openings",
     partition_by=(MONTH,),
+    sort_by="fecha_apertura",
     tenant="string",
     codigo_cliente="bigint",
     fecha_apertura="timestamp_ntz",
@@ -76,7 +82,7 @@ def follow_ticket_matches(feed: Feed) -> StreamingQuery:
 
     A pair is written by the batch that brings the later-arriving of its two events, and so exactly once.
     """
-    codes = account_codes(feed.at_rest(ACCOUNTS))
+    codes = AccountIndex(account_codes(feed.at_rest(ACCOUNTS)))
     tickets = (
         feed.stream(TICKETS)
         .where(is_resolved_tech_change() & F.isnotnull("codigo_cliente"))
@@ -86,11 +92,11 @@ def follow_ticket_matches(feed: Feed) -> StreamingQuery:
     arrivals = union_all([tickets.withColumn("is_ticket", F.lit(True)), moves.withColumn("is_ticket", F.lit(False))])
 
     def absorb(batch: DataFrame, draft: Draft) -> None:
-        coded_moves = lookup(batch.where(~F.col("is_ticket")).drop("code"), codes, ACCOUNT)
-        new = append_unseen(draft, FIBER_EVENTS, union_all([batch.where("is_ticket"), coded_moves]))
+        coded_moves = codes.join(batch.where(~F.col("is_ticket")).drop("code"))
+        new = append_unseen(draft, FIBER_EVENTS, materialize(union_all([batch.where("is_ticket"), coded_moves])))
         matches = [_matches(new, new)]
         if draft.store.has(FIBER_EVENTS):
-            earlier = stored_months(draft.store, FIBER_EVENTS, new, margin=1)
+            earlier = stored_near(draft.store, FIBER_EVENTS, new, CUSTOMER, MATCH_WINDOW)
             matches += [_matches(new, earlier), _matches(earlier, new)]
         append(draft, TICKET_MATCHES, union_all(matches))
 

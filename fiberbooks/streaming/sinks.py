@@ -1,17 +1,21 @@
-"""Exactly-once sinks on a store, whose cost per batch follows the batch rather than the table."""
+"""Exactly-once sinks on a store. A row is written once, and then merged a logarithmic number of times."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fiberbooks.functions.dates import month_start
+from fiberbooks.functions.text import any_of
+from fiberbooks.operators.skew import fits_broadcast
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import Table
 
 MONTH = "month_start"
-# Each batch adds a folder to the partitions it touches. Beyond this many, a partition is rewritten as one.
+# Each batch adds a folder to the partitions it touches. Beyond this many of a size, they are merged into one.
 MAX_FOLDERS = 16
 
 
@@ -52,7 +56,10 @@ class Feed:
             draft = Draft(Store(self.spark, self.output))
             last = draft.store.outcomes.get(name)
             if last is None or int(last.run) < number:
-                absorb(batch, draft)
+                try:
+                    absorb(batch.persist(), draft)
+                finally:
+                    batch.unpersist()
                 draft.publish(Outcome(name, str(number)))
 
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
@@ -91,16 +98,32 @@ def append(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Add, once each, the rows that the table does not hold yet, and return those. Null equals null."""
-    store = draft.store
-    stored = stored_months(store, table, rows) if MONTH in table.partition_by else store.read_or_empty(table)
-    return append(draft, table, table.conform(rows).subtract(stored))
+    rows = table.conform(rows)
+    return append(draft, table, rows.subtract(stored_near(draft.store, table, rows, table.columns)))
 
 
-def stored_months(store: Store, table: Table, rows: DataFrame, margin: int = 0) -> DataFrame:
-    """Read only the table's folders of the months that the rows fall in, and of `margin` months around them."""
-    stored = store.read_or_empty(table)
+def stored_near(
+    store: Store, table: Table, rows: DataFrame, keys: Sequence[str], margin: timedelta = timedelta(0)
+) -> DataFrame:
+    """Return at least the stored rows that have the keys of a given row, and a time within `margin` of its time.
+
+    Of a table by month only the months in question are listed, and its files, sorted by time, are skipped outside
+    the rows' times. If the rows are few enough to broadcast, stored rows with other keys never reach a shuffle.
+    """
     if not store.has(table):
+        return table.empty(store.spark)
+    stored = _stored_times(store, table, rows, margin) if MONTH in table.partition_by else store.read(table)
+    if not fits_broadcast(rows):
         return stored
-    around = F.array(*(F.add_months(MONTH, shift) for shift in range(-margin, margin + 1)))
-    months = rows.select(MONTH).distinct().select(F.explode(around)).collect()
-    return stored.where(F.col(MONTH).isin(sorted({month for (month,) in months})))
+    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+    return stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def _stored_times(store: Store, table: Table, rows: DataFrame, margin: timedelta) -> DataFrame:
+    moment = F.col(table.sort_by)
+    first, last = F.min(moment) - margin, F.max(moment) + margin
+    months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
+    # Times travel as text, which no time zone can shift.
+    spans = rows.groupBy(MONTH).agg(months.alias("months"), F.array(first, last).cast("array<string>").alias("ends")).collect()
+    stored = store.read_partitions(table, MONTH, (month for span in spans for month in span.months))
+    return stored.where(any_of([moment.between(*(F.lit(end).cast("timestamp_ntz") for end in span.ends)) for span in spans]))

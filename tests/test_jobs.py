@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -165,14 +166,40 @@ def test_a_repeated_snapshot_rewrites_only_its_own_folder(spark, locations):
     assert_matches_sql(again.read(tables.HISTORY), statement("append_contract_history"), locations.source)
 
 
-def test_starting_over_from_the_previous_state_forgets_which_jobs_were_done(spark, locations):
+def test_a_run_from_the_previous_state_discards_other_work_only_when_asked_to_start_over(spark, locations):
     run(spark, locations, SnapshotLoad, "main", RUN_DATE)
-    run_daily_rate(spark, locations, RUN_DATE)
+    for job in (run_daily_rate, run_monthly_close):
+        with pytest.raises(SourceError, match="holds the work of snapshot-main"):
+            job(spark, locations, RUN_DATE)
+    assert Store(spark, locations.output).release == 1
+
+    run_daily_rate(spark, replace(locations, start_over=True), RUN_DATE)
     restarted = Store(spark, locations.output)
     assert restarted.paths(tables.HISTORY) == Store(spark, locations.previous).paths(tables.HISTORY)
     assert list(restarted.outcomes) == ["daily-rate"]
 
 
+def test_a_contract_run_rewrites_only_the_folders_in_which_something_changes(spark, tmp_path):
+    november, december, closed = date(2023, 11, 28), date(2023, 12, 28), datetime(2023, 12, 1)
+    history = [(november, "main", "6"), (november, "bwa", "5"), (december, "main", "5"), (december, "main", "6")]
+    ports = [{"id": "1", "precinto": "seal", "codigo_cliente": "5"}]
+    folder = extracts(tmp_path / "source", {tables.PORTS: ports, tables.HISTORY: history, tables.ACCOUNTS: [(1, "main", 5)]})
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    run_contracts(spark, Locations(folder, first, previous=folder), "main", RUN_DATE)
+
+    def rewritten(tenant: str, previous: str) -> set[str]:
+        before = Store(spark, previous).paths(tables.HISTORY)
+        run_contracts(spark, Locations(folder, second, previous), tenant, RUN_DATE)
+        return {path.partition("/fecha=")[2] for path in Store(spark, second).paths(tables.HISTORY) if path not in before}
+
+    add_file(folder, tables.TICKETS, [(5, "main", 137, "cerrado (resuelto)", None, closed)])
+    assert rewritten("main", first) == {"2023-11-28/tenant=bwa", "2023-12-28/tenant=main", "2024-01-28/tenant=main"}
+    assert rewritten("main", second) == {"2024-01-28/tenant=main"}
+    assert rewritten("bwa", second) == set()
+    flags = bag(read_table(spark, second, tables.HISTORY), "codigo_cliente", "fecha_cambio_tec")
+    assert flags == {("5", closed): 3, ("6", None): 2}
+
+
 def test_a_tenant_without_customers_changes_nothing(spark, tmp_path):
     entries = [(1, "bwa", kind, 1, None, RUN_DATE, Decimal(9), datetime(2024, 1, 28)) for kind in ("bill", "payment")]
     rows = {

@@ -1,8 +1,10 @@
 """Declared schemas, all-or-nothing releases, and scratch space."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fiberbooks.sources.files import Folder
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import declare
@@ -71,7 +73,7 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, south):
     before = publish(spark, tmp_path, ("north", 1), ("south", 2))
     draft = Draft(before)
-    draft.replace_partition(SALES, frame(SALES, ("north", 1), *south), {"region": "south"})
+    draft.replace_partitions(SALES, frame(SALES, *south), [{"region": "south"}])
     after = draft.publish(Outcome("test"))
     assert bag(after.read(SALES)) == bag([("north", 1), *south])
     assert before.paths(SALES)[0] in after.paths(SALES)
@@ -87,6 +89,35 @@ def test_compaction_rewrites_only_crowded_partitions(spark, tmp_path):
     assert len(after.paths(SALES)) == 2 and before.paths(SALES)[0] in after.paths(SALES)
 
 
+def test_a_hundred_appends_rewrite_each_row_a_logarithmic_number_of_times(spark, tmp_path):
+    numbers, draft = declare("numbers", id="bigint"), Draft(Store(spark, tmp_path))
+    for batch in range(100):
+        draft.append(numbers, spark.range(batch, batch + 1, 1, 1))
+        draft.compact(numbers, max_folders=9)
+    store = draft.publish(Outcome("test"))
+    assert bag(store.read(numbers), "id") == bag(range(100))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 3 * 100
+
+
+def test_the_latest_release_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "glob")
+    monkeypatch.delattr(Folder, "last_match")
+    for published in range(20):
+        store = Store(spark, tmp_path)
+        assert store.release == published
+        Draft(store).publish(Outcome("test"))
+
+
+def test_superseded_folders_are_those_of_no_kept_release_and_no_running_job(spark, tmp_path):
+    first, second = publish(spark, tmp_path, ("east", 0)), publish(spark, tmp_path, ("north", 1), ("south", 2))
+    draft = Draft(second)
+    draft.replace_partitions(SALES, frame(SALES, ("south", 3)), [{"region": "south"}])
+    latest = draft.publish(Outcome("test"))
+    Draft(latest).replace(SALES, frame(SALES, ("west", 4)))
+    first_write = first.paths(SALES)[0].removesuffix("/region=east")
+    assert [bag(latest.superseded(kept)) for kept in (3, 2, 1)] == [{}, bag([first_write]), bag([first_write, second.paths(SALES)[1]])]
+
+
 def test_filters_prune_partition_folders(spark, tmp_path):
     north = publish(spark, tmp_path, ("north", 1), ("south", 2)).read(SALES).where("region = 'north'")
     assert "PartitionFilters: [isnotnull(region" in physical_plan(north)

@@ -1,7 +1,7 @@
 """Arrival order, batch boundaries, compaction and restarts do not change what a stream ends up with."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,8 +12,9 @@ from fiberbooks.sources import tables
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store, read_table
 from fiberbooks.statements import statement
 from fiberbooks.streaming import billing, current, events, sinks
+from fiberbooks.streaming.accounts import AccountIndex
 from tests.awkward import AwkwardTables
-from tests.builders import add_file, bag
+from tests.builders import add_file, bag, frame, physical_plan
 from tests.compare import assert_matches_sql, connect
 
 STREAMS = {
@@ -124,6 +125,31 @@ def test_a_late_ticket_unites_two_episodes_in_a_running_stream(spark, tmp_path):
         query.stop()
 
 
+def test_a_batch_meets_only_the_stored_rows_of_its_months_and_keys(spark, tmp_path):
+    def opening(code: int, month: int, day: int) -> tuple:
+        return "main", code, datetime(2023, month, day), date(2023, month, 1)
+
+    table, draft = events.TICKET_OPENINGS, Draft(Store(spark, tmp_path))
+    draft.append(table, frame(table, opening(5, 1, 1), opening(5, 2, 1), opening(5, 2, 27), opening(6, 3, 2)))
+    batch = frame(table, opening(5, 3, 2))
+    near = sinks.stored_near(draft.publish(Outcome("test")), table, batch, ["codigo_cliente"], timedelta(days=3))
+    assert bag(near) == bag([opening(5, 2, 27)])
+    assert not any("month_start=2023-01-01" in path for path in near.inputFiles())
+
+
+def test_a_small_batch_pushes_its_ids_into_the_scan_of_a_large_table_of_accounts(no_broadcast):
+    index = AccountIndex(frame("customer_id bigint, tenant string, code bigint", *((n, "main", -n) for n in range(50))))
+    joined = index.join(frame("customer_id bigint, tenant string", (7, "main"), (7, "bwa"), (None, "main")))
+    assert "EqualTo(customer_id,7)" in physical_plan(joined)
+    assert bag(joined) == bag([(7, "main", -7)])
+
+
+def test_the_files_of_a_batch_are_read_once(spark, small_data, tmp_path):
+    query = billing.follow_daily_totals(sinks.Feed(spark, small_data, str(tmp_path)))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == read_table(spark, small_data, tables.LEDGER).count()
+
+
 def test_a_stream_refuses_to_extend_tables_whose_checkpoint_is_gone(spark, small_data, tmp_path):
     Draft(Store(spark, tmp_path)).publish(Outcome("tech-changes", "3"))
     with pytest.raises(SourceError, match="cannot tell what is new"):
