@@ -14,10 +14,7 @@ from fiberbooks.functions.billing import contract_end, is_resolved_tech_change
 from fiberbooks.functions.text import as_text
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import replace_slice, union_all, update_by_key
-from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
-
-CUSTOMER_RUN = ["codigo_cliente", "fecha", "tenant"]
-FLAG_COLUMNS = ["cambio_tecnologia", "fecha_cambio_tec"]
+from fiberbooks.sources.tables import ACCOUNT, CUSTOMER, CUSTOMER_RUN, FLAG_COLUMNS
 
 
 def contract_snapshot(customers: DataFrame, accounts: DataFrame, contracts: DataFrame, run_date: date) -> DataFrame:

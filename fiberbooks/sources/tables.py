@@ -15,6 +15,9 @@ from fiberbooks.functions.billing import MONEY, RATE
 # The tenant comes second because Spark sorts fastest when the first key already tells most rows apart.
 ACCOUNT = ["customer_id", "tenant"]
 CUSTOMER = ["code", "tenant"]
+# A customer's rows of one run in the history, and the only columns of them that later runs change.
+CUSTOMER_RUN = ["codigo_cliente", "fecha", "tenant"]
+FLAG_COLUMNS = ["cambio_tecnologia", "fecha_cambio_tec"]
 
 
 @dataclass(frozen=True, eq=False)
