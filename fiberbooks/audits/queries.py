@@ -4,10 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiberbooks.audits import labels, ports
+from fiberbooks.audits import coverage, labels, ports
 from fiberbooks.rules import DEFAULT_RUN_DATE
 from fiberbooks.sources.store import read_tables
-from fiberbooks.sources.tables import ACCOUNTS, CONTRACTS, DEVICE_PORTS, DEVICES, HISTORY, LEDGER, PORTS, TASK_EXPORTS
+from fiberbooks.sources.tables import (
+    ACCOUNT_LOG,
+    ACCOUNTS,
+    CONTRACTS,
+    DEVICE_PORTS,
+    DEVICES,
+    HISTORY,
+    LEDGER,
+    PORTS,
+    TASK_EXPORTS,
+)
 from fiberbooks.works.descriptions import describe_works
 
 
@@ -41,3 +51,8 @@ def unbilled_ports(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
 def cross_tenant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes on ports that exist in both tenants."""
     return ports.cross_tenant_codes(*read_tables(spark, data_dir, PORTS, ACCOUNTS, HISTORY))
+
+
+def fiber_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each account that moved to fiber whether the contract run follows it, why not, and what it paid since."""
+    return coverage.fiber_coverage(*read_tables(spark, data_dir, ACCOUNTS, ACCOUNT_LOG, PORTS, DEVICE_PORTS, LEDGER))

@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 
 from fiberbooks import rules
 from fiberbooks.catalog import named_queries
-from fiberbooks.plans import intake, loads, modelling
+from fiberbooks.plans import history_repair, intake, loads, modelling
 from fiberbooks.plans.contract_run import ContractRun, SnapshotLoad
 from fiberbooks.plans.database_close import run_database_close
 from fiberbooks.plans.dollar_rate import DailyRate, RateBackfill
 from fiberbooks.plans.jobs import JobResult, Locations, Workspace
-from fiberbooks.plans.monthly_close import run_monthly_close
+from fiberbooks.plans.monthly_close import CLOSE_JOBS, run_monthly_close
 from fiberbooks.plans.rollout import run_rollout
 from fiberbooks.session import build_session
 from fiberbooks.sources.jdbc import load_databases
-from fiberbooks.sources.store import SourceError
+from fiberbooks.sources.store import SourceError, Store
 from fiberbooks.streaming import billing, current, events
 from fiberbooks.streaming.sinks import Feed
 
@@ -34,6 +34,8 @@ JOBS = {
     "ports": loads.PortLoad,
     "work-occupancy": loads.WorkOccupancyLoad,
     "snapshot": SnapshotLoad,
+    "adopt-history": history_repair.HistoryAdoption,
+    "totals-backfill": history_repair.TotalsBackfill,
     "land-ledger": intake.LedgerLanding,
     "task-records": intake.TaskRecordLoad,
     "source-audit": intake.SourceAudit,
@@ -57,7 +59,12 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder with the extracts"},
     "output": {"required": True, "help": "folder to publish to"},
     "previous": {"help": "folder with the previous state (default: the latest release of --output)"},
+    "start_over": {"action": "store_true", "help": "with --previous: discard what other runs published in --output"},
     "run_date": {"required": True, "type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
+    "first_day": {"required": True, "type": date.fromisoformat, "help": "first closing day, as YYYY-MM-DD"},
+    "last_day": {"required": True, "type": date.fromisoformat, "help": "last closing day, as YYYY-MM-DD"},
+    "only": {"nargs": "+", "choices": list(CLOSE_JOBS), "default": (), "help": "run and publish just these jobs"},
+    "keep_releases": {"type": int, "default": 10, "help": "spare what this many latest releases list (default: 10)"},
     "tenant": {"required": True, "choices": rules.TENANTS},
     "dry_run": {"action": "store_true", "help": "show the pending rows and publish nothing"},
     "review": {"help": "with --dry-run: new folder that receives all pending rows"},
@@ -65,7 +72,8 @@ _OPTIONS = {
     "files_per_batch": {"type": int, "help": "most files in one batch (default: all that are there)"},
     "poll_seconds": {"type": int, "help": "keep running and look for files this often (default: stop when done)"},
 }
-_JOB_OPTIONS = ("source", "output", "previous", "dry_run", "review")
+_JOB_OPTIONS = ("source", "output", "previous", "start_over", "dry_run", "review")
+_SETTINGS = ("tenant", "run_date", "first_day", "last_day")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -93,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("monthly-close", "Runs works, both tenants' contracts and the dollar rate.", _close, *_JOB_OPTIONS, "run_date")
-    from_databases = ("databases", "source", "output", "run_date", "dry_run", "review")
+    from_databases = ("databases", "source", "output", "run_date", "only", "dry_run", "review")
     add("database-close", "Extracts the databases, runs the close and publishes it.", _database_close, *from_databases)
     add("rollout", "Registers finished works and updates their ports.", _rollout, *_JOB_OPTIONS, "run_date")
     for name, job in JOBS.items():
@@ -102,11 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     query = add("query", "Shows or saves a named query.", _query, "source", optional=("output", "run_date", "tenant"))
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    add("superseded", "Lists the folders that no kept release needs.", _superseded, "output", "keep_releases")
     return parser
 
 
 def _settings_of(target: Callable) -> list[str]:
-    return [name for name in ("tenant", "run_date") if name in inspect.signature(target).parameters]
+    return [name for name in _SETTINGS if name in inspect.signature(target).parameters]
 
 
 def _given(target: Callable, options: argparse.Namespace) -> dict[str, object]:
@@ -114,7 +123,7 @@ def _given(target: Callable, options: argparse.Namespace) -> dict[str, object]:
 
 
 def _locations(options: argparse.Namespace) -> Locations:
-    return Locations(options.source, options.output, options.previous)
+    return Locations(options.source, options.output, options.previous, options.start_over)
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -127,7 +136,8 @@ def _rollout(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _database_close(spark: SparkSession, options: argparse.Namespace) -> int:
     databases = load_databases(options.databases)
-    results = run_database_close(spark, databases, options.source, options.output, options.run_date, options.dry_run)
+    folders = options.source, options.output
+    results = run_database_close(spark, databases, *folders, options.run_date, options.dry_run, options.only)
     return _finish(results, options)
 
 
@@ -152,6 +162,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
+    for folder in Store(spark, options.output).superseded(options.keep_releases):
+        print(folder)
+    return 0
+
+
 def _finish(results: Sequence[JobResult], options: argparse.Namespace) -> int:
     for result in results:
         for step, pending in result.pending.items():

@@ -5,15 +5,28 @@ code; a missing date yields to the other. Pairing those rows would explode for a
 contracts, so both functions work from each side's earliest dates instead.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes
-from fiberbooks.functions.billing import billed_amount, is_bill, is_payment, money_sum, money_sum_or_null, paid_amount
+from fiberbooks.functions.billing import (
+    billed_amount,
+    is_bill,
+    is_payment,
+    money,
+    money_sum,
+    money_sum_or_null,
+    paid_amount,
+)
+from fiberbooks.functions.dates import closing_month, day_of_month_number, month_number
 from fiberbooks.functions.ports import port_code
 from fiberbooks.ledger.entries import entries_since
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.merge import union_all
+from fiberbooks.rules import CLOSING_DAY
+from fiberbooks.sources.tables import CUSTOMER
 
 
 def effective_starts(ports: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,6 +86,37 @@ def account_totals(ledger: DataFrame, accounts: DataFrame, starts: DataFrame) ->
     return totals.where((F.col("bills") > 0) & (F.col("payments") > 0)).drop("bills", "payments")
 
 
+def totals_by_closing_day(ledger: DataFrame, accounts: DataFrame, starts: DataFrame, first: date, last: date) -> DataFrame:
+    """Return the `account_totals` as the ledger stood on the closing day, `fecha`, of each month from first to last.
+
+    An entry is known from the day it was recorded. Entries are summed per month before the running sums, which
+    bounds the window by the calendar.
+    """
+    known_from = F.greatest(closing_month(F.col("recorded_at").cast("date")), month_number(first))
+    entries = rows_since(ledger.drop("entry_id"), accounts, starts).withColumn("month", known_from)
+    sums = {
+        "bills": F.count_if(is_bill()),
+        "payments": F.count_if(is_payment()),
+        "monto_abonado": money_sum(paid_amount()),
+        "monto_facturado": money_sum_or_null(billed_amount()),
+    }
+    monthly = entries.where(F.col("month") <= month_number(last)).groupBy(*CUSTOMER, "month")
+    so_far = Window.partitionBy(*CUSTOMER).orderBy("month")
+    until = F.coalesce(F.lead("month").over(so_far) - 1, month_number(last))
+    return (
+        monthly.agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumns({"until": until, **{name: F.sum(name).over(so_far) for name in sums}})
+        .where((F.col("bills") > 0) & (F.col("payments") > 0))
+        .withColumn("month", F.explode(F.sequence("month", "until")))
+        .select(
+            day_of_month_number("month", CLOSING_DAY).alias("fecha"),
+            "tenant",
+            "code",
+            *(money(amount).alias(amount) for amount in ("monto_abonado", "monto_facturado")),
+        )
+    )
+
+
 def _dates_by_code(ports: DataFrame, history: DataFrame) -> DataFrame:
     activations = ports.select("codigo_cliente", F.col("fecha_alta").alias("day"), F.lit(True).alias("on_port"))
     contracts = history.select("codigo_cliente", F.col("inicio_contrato").alias("day"), F.lit(False).alias("on_port"))

@@ -46,6 +46,11 @@ def digits_as_number(text: ColumnOrName) -> Column:
     return digits_or_null(text).try_cast("bigint")
 
 
+def plain_digits(text: ColumnOrName) -> Column:
+    """All-digit text without its leading zeros, which compares like a number of any length; else null."""
+    return F.regexp_replace(digits_or_null(text), r"\A0+(?=.)", "")
+
+
 def as_text(value: ColumnOrName) -> Column:
     """An id, date or decimal in its plain text form."""
     return as_column(value).cast("string")

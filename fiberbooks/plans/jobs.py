@@ -194,4 +194,6 @@ class Workspace:
         job.write(rehearsal)
         self._rehearsed.update(rehearsal.tables)
         whole_tables = {table.name: PendingRows(rows, table.columns) for table, rows in rehearsal.tables.items()}
-        return JobResult(Outcome(job.name, run, count_each(job.tallies())), self, job.pending() or whole_tables)
+        pending = job.pending() or whole_tables
+        counts = count_each({**job.tallies(), **{f"{step}_pending": each.rows for step, each in pending.items()}})
+        return JobResult(Outcome(job.name, run, counts), self, pending)

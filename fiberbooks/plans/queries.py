@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberbooks.concurrency import concurrently
+from fiberbooks.customers.history import changed_flags
 from fiberbooks.operators.merge import union_all
-from fiberbooks.plans import intake, loads, modelling
+from fiberbooks.plans import history_repair, intake, loads, modelling
 from fiberbooks.plans.contract_run import ContractRun, SnapshotLoad, run_contracts
 from fiberbooks.plans.dollar_rate import RateBackfill, run_daily_rate
 from fiberbooks.plans.jobs import Job, JobResult, Locations, Workspace
 from fiberbooks.plans.monthly_close import run_monthly_close
 from fiberbooks.plans.rollout import Rollout, run_rollout
-from fiberbooks.rules import BWA, DEFAULT_RUN_DATE, MAIN, TENANTS
+from fiberbooks.rules import BWA, CLOSING_DAY, DEFAULT_RUN_DATE, FIRST_REPORTED_MONTH, MAIN, TENANTS
 from fiberbooks.sources.scratch import scratch_path
+from fiberbooks.sources.store import read_table
 from fiberbooks.sources.tables import CARDS, DESCRIPTIONS, HISTORY, PORTS, RATES, WORK_NAPS
 
 
@@ -47,6 +49,12 @@ def work_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, loads.WorkOccupancyLoad).read(WORK_NAPS)
 
 
+def work_occupancy_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rows that the occupancy refresh of the access points per work would submit."""
+    workspace = Workspace(spark, _trial(spark, data_dir), dry_run=True)
+    return workspace.run(loads.WorkOccupancyLoad(workspace)).pending["work_occupancy"].rows
+
+
 def sync_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each finished work once and return the cards."""
     return _run(spark, data_dir, loads.CardLoad).read(CARDS)
@@ -103,6 +111,24 @@ def monthly_close_job(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return run_monthly_close(spark, _trial(spark, data_dir), run_date)[-1].read(HISTORY)
 
 
+def history_release_diff(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Do the monthly close and show the history rows of earlier months whose technology flags it changed."""
+    earlier = F.col("fecha") < run_date
+    before, after = read_table(spark, data_dir, HISTORY), monthly_close_job(spark, data_dir, run_date)
+    return changed_flags(before.where(earlier), after.where(earlier))
+
+
+def adopt_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the history as one without tenants; return each row with the tenant found for it, and how."""
+    return _run(spark, data_dir, history_repair.HistoryAdoption).read(history_repair.HISTORY_PLACEMENT)
+
+
+def backfill_monthly_totals(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rebuild each fiber customer's totals as the ledger stood on the closing day of every reported month."""
+    first, last = (day.replace(day=CLOSING_DAY) for day in (FIRST_REPORTED_MONTH, run_date))
+    return _run(spark, data_dir, history_repair.TotalsBackfill, first, last).read(history_repair.MONTHLY_TOTALS)
+
+
 def land_ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ledger by tenant and month and return the control totals."""
     return _run(spark, data_dir, intake.LedgerLanding).read(intake.LEDGER_CONTROL_TOTALS)

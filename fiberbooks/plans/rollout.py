@@ -73,17 +73,17 @@ class Rollout(Job):
         self._reserved = materialize(wholesale.apply_reservations(self._synced, self._registrations))
         self._decisions = activation.activation_decisions(self._reserved, dates)
         self._links = ports.card_changes(self._reserved, self._descriptions)
+        self._registered = work_naps.register_work_naps(self._stored[WORK_NAPS], self._versions)
 
     def write(self, draft: Draft | Rehearsal) -> None:
         """Write the four tables."""
         dated = update_by_key(self._reserved, _BY_CODE, activation.activation_changes(self._decisions))
-        registered = work_naps.register_work_naps(self._stored[WORK_NAPS], self._versions)
         draft.replace_all(
             {
                 CARDS: descriptions.sync_cards(self._stored[CARDS], self._versions),
                 DESCRIPTIONS: self._descriptions,
                 PORTS: update_by_key(dated, _BY_NAP, self._links, self._occupancy, skewed_like=self._reserved),
-                WORK_NAPS: work_naps.refresh_work_occupancy(registered, self._totals),
+                WORK_NAPS: work_naps.refresh_work_occupancy(self._registered, self._totals),
             }
         )
 
@@ -104,6 +104,7 @@ class Rollout(Job):
             "descriptions": PendingRows(descriptions.latest_descriptions(self._versions), ["card_id"]),
             **self._port_steps,
             "new_work_naps": PendingRows(new_naps, _BY_NAP),
+            "work_occupancy": PendingRows(work_naps.occupancy_updates(self._registered, *self._network), _BY_NAP),
         }
 
     def preview(self) -> DataFrame:

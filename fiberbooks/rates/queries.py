@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiberbooks.rates import quotes
-from fiberbooks.sources.store import read_table
-from fiberbooks.sources.tables import RATE_RESPONSES
+from fiberbooks.rates import gaps, quotes
+from fiberbooks.sources.store import read_table, read_tables
+from fiberbooks.sources.tables import LEDGER, RATE_RESPONSES
 
 
 def read_fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the rate service finally answered for each day it was asked about, or why it gave no quote."""
     return quotes.outcomes(read_table(spark, data_dir, RATE_RESPONSES))
+
+
+def fx_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of days without a valid quote, and the ledger amounts that were converted at a stale rate."""
+    return gaps.quote_gaps(*read_tables(spark, data_dir, RATE_RESPONSES, LEDGER))
