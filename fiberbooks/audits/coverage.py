@@ -33,12 +33,18 @@ def fiber_coverage(
         .otherwise("no_port")
     )
     found = lookup(moved, _carriers(ports, device_ports), ["code"], "left").join(paid, ACCOUNT, "left")
-    return found.select("tenant", "customer_id", "code", "moved_on", finding.alias("finding"), or_zero("paid").alias("paid"))
+    return found.select(
+        "tenant", "customer_id", "code", "moved_on", finding.alias("finding"), or_zero("paid").alias("paid")
+    )
 
 
 def _carriers(ports: DataFrame, device_ports: DataFrame) -> DataFrame:
     """Per code on any port: the tenants of its ports in either table, and whether one has no seal."""
     tables = {"stored_for": ports, "in_inventory_for": device_ports}
-    coded = [rows.select(port_code().alias("code"), port_tenant().alias(name), "precinto") for name, rows in tables.items()]
+    coded = [
+        rows.select(port_code().alias("code"), port_tenant().alias(name), "precinto") for name, rows in tables.items()
+    ]
     per_code = union_all(coded).where(F.isnotnull("code")).groupBy("code")
-    return per_code.agg(*(F.collect_set(name).alias(name) for name in tables), F.bool_or(F.isnull("precinto")).alias("unsealed"))
+    return per_code.agg(
+        *(F.collect_set(name).alias(name) for name in tables), F.bool_or(F.isnull("precinto")).alias("unsealed")
+    )

@@ -54,5 +54,5 @@ def cross_tenant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiber_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each account that moved to fiber whether the contract run follows it, why not, and what it paid since."""
+    """Tell for each account that moved to fiber whether the contract run follows it, why not, and what it paid."""
     return coverage.fiber_coverage(*read_tables(spark, data_dir, ACCOUNTS, ACCOUNT_LOG, PORTS, DEVICE_PORTS, LEDGER))

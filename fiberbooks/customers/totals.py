@@ -86,7 +86,9 @@ def account_totals(ledger: DataFrame, accounts: DataFrame, starts: DataFrame) ->
     return totals.where((F.col("bills") > 0) & (F.col("payments") > 0)).drop("bills", "payments")
 
 
-def totals_by_closing_day(ledger: DataFrame, accounts: DataFrame, starts: DataFrame, first: date, last: date) -> DataFrame:
+def totals_by_closing_day(
+    ledger: DataFrame, accounts: DataFrame, starts: DataFrame, first: date, last: date
+) -> DataFrame:
     """Return the `account_totals` as the ledger stood on the closing day, `fecha`, of each month from first to last.
 
     An entry is known from the day it was recorded. Entries are summed per month before the running sums, which

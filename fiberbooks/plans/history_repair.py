@@ -28,7 +28,9 @@ MONTHLY_TOTALS = declare(
 )
 
 
-def run_history_adoption(spark: SparkSession, legacy: str, source: str, output: str, dry_run: bool = False) -> JobResult:
+def run_history_adoption(
+    spark: SparkSession, legacy: str, source: str, output: str, dry_run: bool = False
+) -> JobResult:
     """Take over the `stored_history` of the folder `legacy`, so that the jobs can carry on from `output`."""
     workspace = Workspace(spark, Locations(source, output, previous=legacy), dry_run)
     return workspace.run(HistoryAdoption(workspace))

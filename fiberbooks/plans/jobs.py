@@ -146,7 +146,9 @@ class Workspace:
     def protect_output(self, job: str, run_date: date | None) -> None:
         """Raise `SourceError` if this run would put the previous state in place of the work of other runs."""
         this_run = (job, run_date and run_date.isoformat())
-        others = [done.job for done in self.output.outcomes.values() if done.succeeded and (done.job, done.run) != this_run]
+        others = [
+            done.job for done in self.output.outcomes.values() if done.succeeded and (done.job, done.run) != this_run
+        ]
         if others and self.starts_elsewhere() and not (self._start_over or self.dry_run):
             raise SourceError(
                 f"{self.output.folder.uri} holds the work of {', '.join(others)}. "

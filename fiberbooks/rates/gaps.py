@@ -19,7 +19,9 @@ def quote_gaps(responses: DataFrame, ledger: DataFrame) -> DataFrame:
     rates = materialize(rate_series(responses))
     quotes, stale = positive_quotes(rates), materialize(_stale_totals(ledger, rates))
     ends = stale.select(F.explode(F.array("first_entry", "last_entry")))
-    days = union_all([one.toDF("day") for one in (quotes.select("quote_date"), responses.select("requested_for"), ends)])
+    days = union_all(
+        [one.toDF("day") for one in (quotes.select("quote_date"), responses.select("requested_for"), ends)]
+    )
     first, last = (days.select(extreme("day")).scalar() for extreme in (F.min, F.max))
     # A row without a quote stands for the time before the first one.
     spans = union_all([quotes, quotes.sparkSession.range(1).select()]).select(

@@ -62,8 +62,8 @@ class Store:
 
     def as_left_by(self, job: str) -> "Store":
         """Return the store as of the release that recorded the job's latest outcome."""
-        store = self
-        while (earlier := Store(self.spark, self.folder.uri, store.release - 1)).outcomes.get(job) == self.outcomes[job]:
+        store, outcome = self, self.outcomes[job]
+        while (earlier := Store(self.spark, self.folder.uri, store.release - 1)).outcomes.get(job) == outcome:
             store = earlier
         return store
 
@@ -198,7 +198,9 @@ class Draft:
         self._folder.rename(pending, _release_name(number))
         return Store(self.store.spark, self._folder.uri, number)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True, merges: int = 0) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True, merges: int = 0
+    ) -> DataFrame:
         name = f"{table.name}/write={uuid.uuid4().hex}" + (f"-{merges}" if merges else "")
         rows = table.conform(rows)
         if table.partition_by and rebalance:
@@ -263,10 +265,14 @@ def _release_name(number: int) -> str:
 
 def _latest_release(folder: Folder) -> int:
     """Releases are numbered without gaps, so doubling and bisecting finds the last without listing them."""
+
+    def is_missing(number: int) -> bool:
+        return not folder.exists(_release_name(number))
+
     beyond = 1
-    while folder.exists(_release_name(beyond)):
+    while not is_missing(beyond):
         beyond *= 2
-    return bisect(range(beyond), False, beyond // 2 + 1, key=lambda number: not folder.exists(_release_name(number))) - 1
+    return bisect(range(beyond), False, beyond // 2 + 1, key=is_missing) - 1
 
 
 def _is_written(part: str) -> bool:

@@ -124,6 +124,8 @@ def _stored_times(store: Store, table: Table, rows: DataFrame, margin: timedelta
     first, last = F.min(moment) - margin, F.max(moment) + margin
     months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
     # Times travel as text, which no time zone can shift.
-    spans = rows.groupBy(MONTH).agg(months.alias("months"), F.array(first, last).cast("array<string>").alias("ends")).collect()
+    ends = F.array(first, last).cast("array<string>")
+    spans = rows.groupBy(MONTH).agg(months.alias("months"), ends.alias("ends")).collect()
     stored = store.read_partitions(table, MONTH, (month for span in spans for month in span.months))
-    return stored.where(any_of([moment.between(*(F.lit(end).cast("timestamp_ntz") for end in span.ends)) for span in spans]))
+    within = [moment.between(*(F.lit(end).cast("timestamp_ntz") for end in span.ends)) for span in spans]
+    return stored.where(any_of(within))

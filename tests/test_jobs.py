@@ -183,14 +183,18 @@ def test_a_contract_run_rewrites_only_the_folders_in_which_something_changes(spa
     november, december, closed = date(2023, 11, 28), date(2023, 12, 28), datetime(2023, 12, 1)
     history = [(november, "main", "6"), (november, "bwa", "5"), (december, "main", "5"), (december, "main", "6")]
     ports = [{"id": "1", "precinto": "seal", "codigo_cliente": "5"}]
-    folder = extracts(tmp_path / "source", {tables.PORTS: ports, tables.HISTORY: history, tables.ACCOUNTS: [(1, "main", 5)]})
+    folder = extracts(
+        tmp_path / "source", {tables.PORTS: ports, tables.HISTORY: history, tables.ACCOUNTS: [(1, "main", 5)]}
+    )
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     run_contracts(spark, Locations(folder, first, previous=folder), "main", RUN_DATE)
 
     def rewritten(tenant: str, previous: str) -> set[str]:
         before = Store(spark, previous).paths(tables.HISTORY)
         run_contracts(spark, Locations(folder, second, previous), tenant, RUN_DATE)
-        return {path.partition("/fecha=")[2] for path in Store(spark, second).paths(tables.HISTORY) if path not in before}
+        return {
+            path.partition("/fecha=")[2] for path in Store(spark, second).paths(tables.HISTORY) if path not in before
+        }
 
     add_file(folder, tables.TICKETS, [(5, "main", 137, "cerrado (resuelto)", None, closed)])
     assert rewritten("main", first) == {"2023-11-28/tenant=bwa", "2023-12-28/tenant=main", "2024-01-28/tenant=main"}

@@ -107,6 +107,12 @@ def test_a_day_without_a_valid_answer_is_shown_with_its_last_reason():
 
 
 def test_after_their_sample_statements_read_the_ledger_once_and_settlements_twice(spark, data_root, no_broadcast):
-    reports = (query(spark, str(data_root / "sf0.01")) for query in (queries.account_running_balance, queries.bill_settlement_dates))
-    scans = [[line for line in executed_nodes(rows).splitlines() if "FileScan" in line and "amount" in line] for rows in reports]
+    reports = (
+        query(spark, str(data_root / "sf0.01"))
+        for query in (queries.account_running_balance, queries.bill_settlement_dates)
+    )
+    scans = [
+        [line for line in executed_nodes(rows).splitlines() if "FileScan" in line and "amount" in line]
+        for rows in reports
+    ]
     assert list(map(len, scans)) == [1, 2]

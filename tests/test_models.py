@@ -112,8 +112,14 @@ def test_points_that_lie_close_together_still_fill_four_segments():
 def test_the_forecast_learns_any_factor():
     days = [date(2023, month, 1) for month in range(4, 12)]
     amounts = {"bill": Decimal(10_000), "payment": Decimal("71234.56")}
-    rows = [(n, "main", kind, 1, None, day, amounts[kind], datetime(2023, 1, 1)) for n, day in enumerate(days) for kind in amounts]
-    assert forecast.forecast_collections(frame(LEDGER, *rows), DECEMBER).first().predicted_paid == pytest.approx(71234.56)
+    rows = [
+        (n, "main", kind, 1, None, day, amounts[kind], datetime(2023, 1, 1))
+        for n, day in enumerate(days)
+        for kind in amounts
+    ]
+    assert forecast.forecast_collections(frame(LEDGER, *rows), DECEMBER).first().predicted_paid == pytest.approx(
+        71234.56
+    )
 
 
 def test_the_forecast_beats_repeating_the_previous_month(run, sample):

@@ -115,7 +115,11 @@ def test_superseded_folders_are_those_of_no_kept_release_and_no_running_job(spar
     latest = draft.publish(Outcome("test"))
     Draft(latest).replace(SALES, frame(SALES, ("west", 4)))
     first_write = first.paths(SALES)[0].removesuffix("/region=east")
-    assert [bag(latest.superseded(kept)) for kept in (3, 2, 1)] == [{}, bag([first_write]), bag([first_write, second.paths(SALES)[1]])]
+    assert [bag(latest.superseded(kept)) for kept in (3, 2, 1)] == [
+        {},
+        bag([first_write]),
+        bag([first_write, second.paths(SALES)[1]]),
+    ]
 
 
 def test_filters_prune_partition_folders(spark, tmp_path):
