@@ -55,8 +55,11 @@ def _key() -> Column:
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """Return each row's `key` and `digest`, and for each digest the `first` key and the size of its class."""
-    utf8 = whole_text().cast("binary")
-    buckets = python_column(docs.sparkSession, lambda: lambda text: method.buckets(word_hashes(text)), utf8, "array<bigint>")
+
+    def sketch(text: bytes) -> np.ndarray:
+        return method.buckets(word_hashes(text))
+
+    buckets = python_column(docs.sparkSession, lambda: sketch, whole_text().cast("binary"), "array<bigint>")
     rows = materialize(docs.select(_key().alias("key"), buckets.alias("buckets"))).select("*", "key.digest")
     texts = materialize(
         rows.groupBy("digest").agg(
@@ -67,8 +70,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
     near_pivots = connected_components(_verify(_pivot_pairs(candidates, method), candidates, method))
     unlabelled = candidates.drop("words").withColumn("label", F.col("node"))
     labelled = materialize(relabel(unlabelled, ["label"], near_pivots))
-    further_links = _verify(_remaining_pairs(labelled, candidates, method), candidates, method)
-    members = materialize(relabel(labelled.select("key", "copies", "label"), ["label"], connected_components(further_links)))
+    across_classes = connected_components(_verify(_remaining_pairs(labelled, candidates, method), candidates, method))
+    members = materialize(relabel(labelled.select("key", "copies", "label"), ["label"], across_classes))
     totals = members.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("class_size"))
     linked = lookup(members.select("key.digest", "label"), totals, ["label"])
     classes = texts.join(linked, "digest", "left").select(
@@ -96,7 +99,8 @@ def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
     nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()).drop("met"))
     with_texts = join_rows(docs.select("doc_id", "text"), _key(), nodes).dropDuplicates(["key"])
     utf8, returns = whole_text("row.text").cast("binary"), "words binary, size bigint, parity array<bigint>"
-    return materialize(with_fields(with_texts, python_column(docs.sparkSession, lambda: describe, utf8, returns)).drop("row"))
+    described = with_fields(with_texts, python_column(docs.sparkSession, lambda: describe, utf8, returns))
+    return materialize(described.drop("row"))
 
 
 def _pivot_pairs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -124,7 +128,9 @@ def _remaining_pairs(labelled: DataFrame, candidates: DataFrame, method: OrderMi
     hopeful = materialize(
         unsettled.join(private, "node", "left")
         .where(shareable >= method.overlap_needed(F.col("size") + smallest_partner))
-        .select("bucket", "largest", F.struct("node", "label", "size", shareable.alias("shareable"), "parity").alias("own"))
+        .select(
+            "bucket", "largest", F.struct("node", "label", "size", shareable.alias("shareable"), "parity").alias("own")
+        )
     )
     outsiders = hopeful.where(F.col("own.label") != F.col("largest"))
     met = pair_join(outsiders, hopeful.select("bucket", F.col("own").alias("other")), ["bucket"])
@@ -150,9 +156,10 @@ def _worth_verifying(met: DataFrame, method: OrderMinHash) -> DataFrame:
     flips = (F.bit_count(own.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
     joint_size = own["size"] + other["size"]
     needed = method.overlap_needed(joint_size)
-    possible = (F.least(own.shareable, other.shareable) >= needed) & (joint_size - reduce(operator.add, flips) >= 2 * needed)
-    pairs = met.where((own.label != other.label) & possible)
-    return pairs.select("own.node", other.node.alias("partner"), own.label.alias("a"), other.label.alias("b")).distinct()
+    enough_shareable = F.least(own.shareable, other.shareable) >= needed
+    few_differences = joint_size - reduce(operator.add, flips) >= 2 * needed
+    pairs = met.where((own.label != other.label) & enough_shareable & few_differences)
+    return pairs.select(own.node, other.node, own.label, other.label).toDF("node", "partner", "a", "b").distinct()
 
 
 def _verify(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -154,6 +154,8 @@ def _calibrate(scored: DataFrame) -> dict[str, float]:
     levels = scored.where(~F.col("base")).groupBy("kind", F.round("score", 3).alias("score")).agg(gain.alias("gain"))
     downwards = Window.partitionBy("kind").orderBy(F.desc("score"))
     midway = (F.col("score") + F.lead("score", 1, 0.0).over(downwards)) / 2
-    choices = levels.select("kind", F.struct(F.sum("gain").over(downwards).alias("gain"), midway.alias("at")).alias("cut"))
+    choices = levels.select(
+        "kind", F.struct(F.sum("gain").over(downwards).alias("gain"), midway.alias("at")).alias("cut")
+    )
     best = choices.groupBy("kind").agg(F.max("cut").alias("cut")).collect()
     return {kind: cut.at if cut.gain > 0 else 1.0 for kind, cut in best}

@@ -33,7 +33,9 @@ GENERATORS = {
     r"@|(?i:dot|at[\])])": (
         # A match starts where a run of address characters does, or where the match before it ended.
         Generator("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True),
-        Generator("email", rf"(?i)(?<!{_ANY_LOCAL}){_ANY_LOCAL}{{1,64}}+{_AT}{_ANY_LABEL}(?:{_DOT}{_ANY_LABEL}){{1,4}}"),
+        Generator(
+            "email", rf"(?i)(?<!{_ANY_LOCAL}){_ANY_LOCAL}{{1,64}}+{_AT}{_ANY_LABEL}(?:{_DOT}{_ANY_LABEL}){{1,4}}"
+        ),
     ),
     "[0-9]": (
         Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", base=True),
@@ -108,7 +110,9 @@ def _matches(text: Column, generator: Generator) -> Column:
 
 def _described(match: Column) -> Column:
     kind, value, before = match.kind, match.value, match.before
-    announced = F.coalesce(*(F.when(kind == name, before.rlike(rf"(?iU)\b(?:{cues})\b")) for name, cues in CUES.items()))
+    announced = F.coalesce(
+        *(F.when(kind == name, before.rlike(rf"(?iU)\b(?:{cues})\b")) for name, cues in CUES.items())
+    )
     counts = [F.regexp_count(value, F.lit(pattern)) for pattern in (r"\d", r"[ ./:-]", r"[+(\[@]", r"(?i)\bdot\b")]
     context = [
         announced,

@@ -27,7 +27,11 @@ _ACCOUNTS = ("DE** #### #### #### #### ##", "ES**####################", "FR** ##
 _RECIPES = (
     ("email", ("????.??@?????.example", "???ü@???é.example", "????? @ ????.example"), (*_PLAIN, "mail ")),
     ("email", ("???? [at] ???? [dot] example", "???(at)????.example", "???? at ???? dot example"), (*_PLAIN, "write ")),
-    ("ip", ("%#.1##.%#.#", "2001:db8::^^^^", "2001:db8:^^^^:^^:^^^^:^^^:^^^^:^^^^", "fe80::^^:^^^"), (*_PLAIN, "host ")),
+    (
+        "ip",
+        ("%#.1##.%#.#", "2001:db8::^^^^", "2001:db8:^^^^:^^:^^^^:^^^:^^^^:^^^^", "fe80::^^:^^^"),
+        (*_PLAIN, "host "),
+    ),
     ("card", _CARDS, (*_PLAIN, "card ", "room 12 ", "555-0100 ")),
     ("card", tuple(shape.replace("*", "#") for shape in _CARDS), ("card number ", "Visa ", "tarjeta: ")),
     ("phone", _SURE_PHONES, (*_PLAIN, *_PHONE)),
@@ -63,7 +67,9 @@ def synthetic_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0
     chosen = spark.range(0, count, 1, 1).select("id", F.inline(F.array(pick(recipes, F.lit("recipe")))))
     draft = F.array_join(F.transform(F.split(pick(F.col("shapes"), F.lit("shape")), ""), fill), "")
     drafts = chosen.withColumns({"draft": draft, "lead": pick(F.col("leads"), F.lit("lead"))})
-    completions = F.transform(F.sequence(F.lit(2), F.when(F.col("kind") == "card", 19).otherwise(98)), with_check_digits)
+    completions = F.transform(
+        F.sequence(F.lit(2), F.when(F.col("kind") == "card", 19).otherwise(98)), with_check_digits
+    )
     valid = F.get(F.filter(completions, lambda value: is_well_formed(F.col("kind"), value)), 0)
     values = drafts.withColumn("value", F.when(F.col("draft").contains("**"), valid).otherwise(F.col("draft")))
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))

@@ -59,7 +59,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _texts(spark, folder)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,28 @@ from fiberbooks.llm.tasks import tokenizer_file
 from tests.builders import bag, frame, mapping
 from tests.llm.texts import ODD_TEXTS, numbered, prose
 
-FRAGMENTS = ["a", "aa", "b", "the", "ing", " ", " ", "  ", "\n", "'", "'s", "l", "re", "0", "00", "é", "😀", "=", "-", "中"]
+FRAGMENTS = [
+    "a",
+    "aa",
+    "b",
+    "the",
+    "ing",
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "'",
+    "'s",
+    "l",
+    "re",
+    "0",
+    "00",
+    "é",
+    "😀",
+    "=",
+    "-",
+    "中",
+]
 
 
 def jumble(rng: random.Random, most: int) -> str:
@@ -22,7 +43,9 @@ def jumble(rng: random.Random, most: int) -> str:
 
 def library_encoder(vocabulary):
     pattern = byte_bpe.PIECE.pattern
-    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +75,9 @@ def test_edits_and_appends_equal_encoding_afresh(vocabulary):
     changed = byte_bpe.edit(stored, vocabulary, F.col("start"), F.col("end"), F.col("new"))
     result = mapping(byte_bpe.append(changed, vocabulary, F.col("tail")), "doc_id", "text", "ids", "last_tokens")
     texts = [text[:start] + new + text[end:] + tail for _, text, start, end, new, tail in rows]
-    tables, encode = mapping(byte_bpe.encode_editable(numbered(texts), vocabulary), "doc_id", "last_tokens"), library_encoder(vocabulary)
+    tables, encode = mapping(
+        byte_bpe.encode_editable(numbered(texts), vocabulary), "doc_id", "last_tokens"
+    ), library_encoder(vocabulary)
     assert result == {number: (text, encode(text), tables[number]) for number, text in enumerate(texts)}
 
 

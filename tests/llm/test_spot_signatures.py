@@ -37,7 +37,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains_or_zero_below_the_floo
 
 
 def test_a_frame_without_anchors_leaves_the_fingerprint_alone():
-    prints = mapping(with_fingerprints(numbered([prose(1), f"Home | Shop | Login\n{prose(1)}", None])), "doc_id", "fingerprint")
+    prints = mapping(
+        with_fingerprints(numbered([prose(1), f"Home | Shop | Login\n{prose(1)}", None])), "doc_id", "fingerprint"
+    )
     assert prints[0] == prints[1] != prints[2] == ""
 
 

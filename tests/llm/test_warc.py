@@ -27,20 +27,38 @@ def round_trip(pages, folder: Path, min_revisit_bytes=0):
 def test_pages_come_back_whole_and_equal_payloads_become_revisits(tmp_path, no_broadcast):
     # These pages are made up to confuse a parser: they hold record boundaries, headers and line breaks.
     tricky = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    rows = [(7, "http://a.example/ü x", tricky), (-3, "http://b.example/\r\nWARC-Type: revisit", tricky), (5, None, None)]
+    rows = [
+        (7, "http://a.example/ü x", tricky),
+        (-3, "http://b.example/\r\nWARC-Type: revisit", tricky),
+        (5, None, None),
+    ]
     rows += [(6, "", ""), (8, "http://c.example/", "<p>long</p>" * 300_000), *((n, "u", "same") for n in range(10, 40))]
     firsts = {html or "": page_id for page_id, _, html in sorted(rows, reverse=True)}
     expected = {}
     for page_id, _, html in rows:
         payload, first = (html or "").encode(), firsts[html or ""]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id] = (payload, len(payload), digest, *(("response", None) if first == page_id else ("revisit", first)))
+        expected[page_id] = (
+            payload,
+            len(payload),
+            digest,
+            *(("response", None) if first == page_id else ("revisit", first)),
+        )
     read = round_trip(frame(PAGES, *rows), tmp_path)
-    assert mapping(read, "page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+    assert mapping(
+        read, "page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    ) == expected
 
 
 def test_small_payloads_repeated_rows_null_ids_and_clashing_columns(tmp_path):
-    rows = [(1, "u", "ab", 0), (2, "u", "ab", 0), (3, "u", "abc", 0), (3, "u", "abc", 0), (4, "u", "abc", 0), (None, "u", "x", 0)]
+    rows = [
+        (1, "u", "ab", 0),
+        (2, "u", "ab", 0),
+        (3, "u", "abc", 0),
+        (3, "u", "abc", 0),
+        (4, "u", "abc", 0),
+        (None, "u", "x", 0),
+    ]
     read = round_trip(frame(f"{PAGES}, payload int", *rows), tmp_path, min_revisit_bytes=3)
     assert bag(read, "page_id", "refers_to") == bag([(1, None), (2, None), (3, None), (3, None), (4, 3), (None, None)])
 
