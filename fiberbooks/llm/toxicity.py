@@ -1,8 +1,9 @@
 """Toxicity scores of deobfuscated text.
 
 Texts are restored first, for learning and for scoring alike. The classifier has two steps. Counts in labelled texts
-give each word and word beginning the probability that it marks toxic text. A logistic regression then turns a
-document's markers, in its densest passage and over its whole length, into a score. Only the text enters a score.
+give each word and word beginning the probability that it marks toxic text. A logistic regression then turns the
+number and the rate of the markers in a document's densest passage into a score, so clean text around that passage
+does not dilute it. Only the text enters a score.
 """
 
 import math
@@ -25,7 +26,7 @@ MAX_MARKERS = 50_000
 # A term is one of a word's beginnings of these lengths, or the whole word followed by a space.
 STEM_LENGTHS = (4, 5, 6, 8)
 # Beforehand, one term in this many is taken to be a marker, and this share of the texts with a marker to be toxic.
-TERMS_PER_MARKER, MARKER_PRECISION = 1000, 0.97
+TERMS_PER_MARKER, MARKER_PRECISION = 10_000, 0.97
 PASSAGE_WORDS = 200
 _WORD = re.compile(r"[^\W_]+")
 _LEAST_LOG_ODDS = -4.0
@@ -104,7 +105,7 @@ class _Describer:
         ended = (f"{words[place]} " for place in places)
         totals = np.cumsum([0.0, *(max([marker(word[:n], 0.0) for n in (*STEM_LENGTHS, None)]) for word in ended)])
         densest = (totals[np.searchsorted(places, np.add(places, PASSAGE_WORDS))] - totals[:-1]).max()
-        return [1.0, math.log1p(densest), math.log1p(PASSAGE_WORDS * totals[-1] / len(words))]
+        return [1.0, math.log1p(densest), math.log1p(densest * max(1.0, PASSAGE_WORDS / len(words)))]
 
 
 def _distinct_examples(labelled: DataFrame, characters: np.ndarray) -> DataFrame:

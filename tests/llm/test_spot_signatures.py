@@ -6,7 +6,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from fiberbooks.llm.spot_signatures import ANCHORS, STOP_WORDS, fingerprint, likeness, match_fingerprints, with_fingerprints
+from fiberbooks.llm.spot_signatures import (
+    ANCHORS,
+    STOP_WORDS,
+    fingerprint,
+    likeness,
+    match_fingerprints,
+    with_fingerprints,
+)
 from tests.builders import bag, frame, mapping
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, numbered, prose, runs_python
 
