@@ -13,7 +13,6 @@ import gzip
 import hashlib
 import json
 import posixpath
-import shutil
 import sys
 import uuid
 import zlib
@@ -22,7 +21,6 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from io import BytesIO
 from itertools import chain, groupby
-from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -53,6 +51,7 @@ ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 4 << 20
 GZIP_LEVEL = 3
 _MAX_HEADER_BYTES = 16 << 20
+_MAX_PENDING_BYTES = 2 << 20
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _END = b"\r\n\r\n"
 
@@ -120,11 +119,13 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = GZIP_LEVEL
     """Rewrite the archive at each distinct `path` into `folder`, with a gzip member per record and an index beside it.
 
     Records keep their bytes and their order, whatever members the input has, and pass through in chunks of bounded
-    size. A damaged archive keeps the records before the damage. A retry writes the same files again.
+    size. Of a damaged archive, the records before the damage are kept and indexed. A retry writes the same files again.
 
     Returns per archive its `source`, new `path`, number of `records`, and the `error` that ended it early, if any.
     """
     target = Folder(archives.sparkSession, folder).uri
+    files, directory = _locate(target)
+    files.create_dir(directory)
     paths = archives.select("path").dropna().distinct().repartition(shuffle_tasks(archives))
     returns = "source string, path string, records bigint, error string"
     return materialize(_map_rows(paths, lambda rows: (_normalise(row["path"], target, level) for row in rows), returns))
@@ -132,12 +133,9 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = GZIP_LEVEL
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Return the sidecar entries of a folder of normalised archives, each with its archive's `path`."""
-    root = Folder(spark, folder)
-    if root.exists(""):
-        entries = spark.read.json(root.uri, INDEX_COLUMNS, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
-    else:
-        entries = spark.createDataFrame([], INDEX_COLUMNS)
-    return entries.withColumn("path", F.concat(F.lit(f"{root.uri}/"), "archive"))
+    root = Folder(spark, folder).uri
+    entries = spark.read.json(root, INDEX_COLUMNS, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    return entries.withColumn("path", F.concat(F.lit(f"{root}/"), "archive"))
 
 
 def read_records(index: DataFrame, with_payloads: bool = True) -> DataFrame:
@@ -195,17 +193,19 @@ def _normalise(source: str, folder: str, level: int) -> dict:
 
 
 def _copy_record(head: bytes, length: int, source: BinaryIO, target: BinaryIO, level: int) -> None:
-    """Append a record as one member, or nothing if it is cut off. Only a large member waits on disk meanwhile."""
-    with SpooledTemporaryFile(16 * SLICE_BYTES) as pending:
-        with _member(pending, level) as member:
-            member.write(head)
-            while length > 0 and (chunk := source.read(min(length, SLICE_BYTES))):
-                length -= member.write(chunk)
-            if length or source.read(len(_END)) != _END:
-                raise ValueError("A record does not end where its Content-Length says.")
-            member.write(_END)
-        pending.seek(0)
-        shutil.copyfileobj(pending, target)
+    """Append a record as one member. Unless it is very large, nothing is written before it has proved complete."""
+    pending = BytesIO()
+    with _member(pending, level) as member:
+        member.write(head)
+        while length > 0 and (chunk := source.read(min(length, SLICE_BYTES))):
+            length -= member.write(chunk)
+            if pending.tell() > _MAX_PENDING_BYTES:
+                target.write(pending.getvalue())
+                pending.truncate(pending.seek(0))
+        if length or source.read(len(_END)) != _END:
+            raise ValueError("A record does not end where its Content-Length says.")
+        member.write(_END)
+    target.write(pending.getvalue())
 
 
 def _read_head(stream: BinaryIO) -> bytes:
