@@ -2,8 +2,12 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given.
+
+    python corpus_pipeline.py SOURCE OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from fiberbooks.llm.near_dedup import drop_near_duplicates
 from fiberbooks.llm.quality import keep_good_documents
 from fiberbooks.llm.queries import BPE_RANKS, production_mix
 from fiberbooks.llm.tasks import tokenizer_file
+from fiberbooks.session import build_session
 from fiberbooks.sources.scratch import materialize
 
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
