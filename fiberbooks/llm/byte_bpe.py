@@ -11,30 +11,32 @@ shuffled, and repeated rows get equal ids. A null text is empty and has no token
 
 import base64
 import math
+from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, lru_cache
 from itertools import accumulate
 from pathlib import Path
-from struct import pack
-from typing import Any
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fiberbooks.llm.corpus import valid_text, with_fields
-from fiberbooks.llm.tasks import python_column
+from fiberbooks.llm.segments import BATCH_BYTES, Segments, binary_array, common_prefix, offsets_and_bytes
+from fiberbooks.llm.tasks import arrow_column, python_column
 
 # The split pattern of the rank files. Its matches, the pieces, are encoded separately.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A piece always ends where white space begins, and neither side affects how the other is split.
 _NEXT_CUT = regex.compile(r"\S\s")
 _PREVIOUS_CUT = regex.compile(r"\S\s", regex.REVERSE)
-# Each task remembers this many short pieces and token pairs, in about 100 MB.
-_REMEMBERED = 1 << 18
-_REMEMBERED_CHARS = 32
-_ID_TYPE = "<i4"
+_WHITE_SPACE = regex.findall(r"\s", "".join(map(chr, range(0x3001))))
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class Vocabulary:
@@ -87,36 +89,34 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the token `ids` of each text and their number, `n_tokens`."""
-
-    def encode_text(coder: _Coder, text: str) -> tuple:
-        ids = np.frombuffer(coder.packed_ids(text), _ID_TYPE)
-        return ids, len(ids)
-
-    return _with_coder(docs, vocabulary, encode_text, valid_text(), "ids array<int>, n_tokens bigint")
+    encoded = _with_coder(docs, vocabulary, lambda coder, texts: [coder.encode(texts)], valid_text(), "ids array<int>")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `decoded` bytes of each row's `ids`: empty for a null list, null if an id is null or unknown."""
-    return _with_coder(rows, vocabulary, lambda coder, ids: (coder.decode(ids or []),), F.col("ids"), "decoded binary")
+    ids = F.coalesce("ids", F.array()).cast("array<bigint>")
+    return _with_coder(rows, vocabulary, lambda coder, lists: [coder.decode(lists)], ids, "decoded binary")
 
 
 def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Like `encode`, but decode the ids in the same pass, and tell in `round_trips` whether that gives the text."""
 
-    def encode_text(coder: _Coder, text: str) -> tuple:
-        ids = np.frombuffer(coder.packed_ids(text), _ID_TYPE)
-        return ids, len(ids), coder.decode(ids.tolist()) == text.encode()
+    def encode_and_compare(coder: _Coder, texts: pa.Array) -> list[pa.Array]:
+        ids = coder.encode(texts)
+        return [ids, pc.equal(coder.decode(ids), texts.cast(pa.binary()))]
 
-    returns = "ids array<int>, n_tokens bigint, round_trips boolean"
-    return _with_coder(docs, vocabulary, encode_text, valid_text(), returns)
+    encoded = _with_coder(docs, vocabulary, encode_and_compare, valid_text(), "ids array<int>, round_trips boolean")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode in one pass: add `packed_ids` (little-endian, 32 bits each) and their `decoded` bytes."""
 
-    def there_and_back(coder: _Coder, text: str) -> tuple:
-        packed = coder.packed_ids(text)
-        return packed, coder.decode(np.frombuffer(packed, _ID_TYPE).tolist())
+    def there_and_back(coder: _Coder, texts: pa.Array) -> list[pa.Array]:
+        ids = coder.encode(texts)
+        packed = ids.values.to_numpy().astype("<i4", copy=False)
+        return [binary_array(packed.itemsize * ids.offsets.to_numpy(), packed), coder.decode(ids)]
 
     return _with_coder(docs, vocabulary, there_and_back, valid_text(), "packed_ids binary, decoded binary")
 
@@ -145,18 +145,28 @@ class _Coder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._can_follow = lru_cache(_REMEMBERED // 2)(vocabulary.can_follow)
-        self._known: dict[str, bytes] = {}
-
-    def packed_ids(self, text: str) -> bytes:
-        known = self._known.get
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in PIECE.findall(text)])
-
-    def decode(self, ids: Sequence[int]) -> bytes | None:
-        try:
-            return b"".join(map(self._vocabulary.tokens.__getitem__, ids))
-        except KeyError:
-            return None
+        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(vocabulary.can_follow)
+        self._tokens = pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 1)), pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Encode each distinct word once. In sorted order, a piece is an append to a prefix of the one before it."""
+        words = Segments(texts, lambda data: _piece_borders()[data[:-1], data[1:]])
+        previous, table, encoded = b"", [], []
+        for word in words.distinct:
+            ids = array("i")
+            for piece in map(str.encode, PIECE.findall(word)):
+                del table[common_prefix(previous, piece) :]
+                ids.fromlist(self._read_backwards(self._extend(piece, table)))
+                previous = piece
+            encoded.append(ids.tobytes())
+        offsets, data = offsets_and_bytes(words.joined(encoded))
+        return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(pc.if_else(known, ids, None))), b"")
 
     def splice(self, text: str, table: list[int] | None, start: int, end: int, new: str) -> tuple:
         """Return an edited text with its ids and its table, of which only the words around the edit are redone."""
@@ -176,15 +186,6 @@ class _Coder:
         result += table[bounds[-1] :]
         return edited, self._read_backwards(result), result
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = self._read_backwards(self._extend(piece.encode(), []))
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _REMEMBERED_CHARS:
-            if len(self._known) == _REMEMBERED:
-                self._known.clear()
-            self._known[piece] = packed
-        return packed
-
     def _extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Given the last tokens of the first prefixes of a piece, add those of all longer prefixes."""
         rank_of, longest, can_follow = self._vocabulary.ranks.get, self._vocabulary.longest_ending_in, self._can_follow
@@ -215,17 +216,37 @@ def _spliced(
         F.greatest(F.least(end.cast("bigint"), F.length(text)), start).alias("end"),
         F.coalesce(new, F.lit("")).alias("new"),
     )
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def prepare() -> Callable[[dict], tuple]:
+        coder = _Coder(shared.value)
+        return lambda fields: coder.splice(**fields)
+
     returns = "text string, ids array<int>, last_tokens array<int>"
-    return _with_coder(rows, vocabulary, lambda coder, fields: coder.splice(**fields), change, returns)
+    return with_fields(rows, python_column(rows.sparkSession, prepare, change, returns))
 
 
 def _with_coder(
-    rows: DataFrame, vocabulary: Vocabulary, compute: Callable[[_Coder, Any], tuple], value: Column, returns: str
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    compute: Callable[[_Coder, pa.Array], list[pa.Array]],
+    value: Column,
+    returns: str,
 ) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, names = rows.sparkSession.sparkContext.broadcast(vocabulary), StructType.fromDDL(returns).names
 
-    def prepare() -> Callable[[Any], tuple]:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
         coder = _Coder(shared.value)
-        return lambda item: compute(coder, item)
+        return lambda values: pa.StructArray.from_arrays(compute(coder, values), names)
 
-    return with_fields(rows, python_column(rows.sparkSession, prepare, value, returns))
+    return with_fields(rows, arrow_column(rows.sparkSession, prepare, value, returns, BATCH_BYTES))
+
+
+@cache
+def _piece_borders() -> np.ndarray:
+    """Tell for any two bytes whether they alone show that a piece ends between them."""
+    codes = np.arange(256)
+    letter = np.isin(codes, list(ascii_letters.encode()))
+    may_end_white_space = np.isin(codes, [character.encode()[-1] for character in _WHITE_SPACE])
+    is_ascii = codes < 128
+    return np.outer(letter, is_ascii & ~letter) | np.outer(~may_end_white_space, is_ascii & may_end_white_space)
