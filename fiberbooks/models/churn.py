@@ -16,7 +16,7 @@ from fiberbooks.functions.billing import contract_end, is_ordinary_bill, is_paym
 from fiberbooks.functions.dates import shift_months
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups
-from fiberbooks.sources.scratch import materialize_all
+from fiberbooks.sources.scratch import materialize, materialize_all
 from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
 
 HORIZON_MONTHS = 6
@@ -61,7 +61,7 @@ def quality(scored: DataFrame) -> DataFrame:
     levels = scored.groupBy(F.lit(0).alias("all"), "risk").agg(
         F.count_if("churned").alias("lost"), F.count_if(~F.col("churned")).alias("kept")
     )
-    ranked = OrderedGroups(levels, ["all"], ["risk"]).running_sums(kept_so_far=F.col("kept"))
+    ranked = OrderedGroups(materialize(levels), ["all"], ["risk"]).running_sums(kept_so_far=F.col("kept"))
     outranked = F.col("kept_so_far") - F.col("kept") / 2
     lost, kept = or_zero(F.sum("lost")), or_zero(F.sum("kept"))
     return ranked.withColumn("wins", F.col("lost") * outranked).agg(

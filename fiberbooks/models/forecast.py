@@ -1,8 +1,8 @@
 """What each account will pay next month.
 
 The forecast is an account's usual amount times a factor learned from accounts that behave alike. The factor is
-the median of what such accounts paid in the last known month relative to their usual amount before it. A median
-minimizes the absolute error, and hundredfold amounts do not move it.
+the median of what such accounts paid in the last known month relative to their usual amount before it, weighted by
+that amount. This minimizes the absolute error, and hundredfold payments do not move it.
 """
 
 from datetime import date
@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.functions.billing import is_bill, is_ordinary_bill, is_payment, money_sum
+from fiberbooks.functions.billing import is_bill, is_ordinary_bill, is_payment, money, money_sum
 from fiberbooks.functions.dates import month_number, shift_months
+from fiberbooks.operators.ordered import OrderedGroups
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import ACCOUNT
 
@@ -19,6 +20,8 @@ RECENT_MONTHS = 3
 HABIT_MONTHS = 6
 # From this many payments a month, their total is steady enough to serve as the usual amount itself.
 BUSY_PAYMENTS = 10
+# The median of fewer accounts can be a single odd one. Such accounts are expected to pay their usual amount.
+MIN_ACCOUNTS = 3
 _BEHAVIOUR = ["busy", "just_billed", "just_paid", "habit"]
 
 
@@ -29,9 +32,7 @@ def forecast_collections(ledger: DataFrame, month: date) -> DataFrame:
     has for the month, and `previous_paid` what was known of the month before.
     """
     accounts = materialize(_monthly_sums(ledger, month))
-    training = _situations(accounts, months_ago=1).where(F.col("usual") > 0)
-    ratio = F.col("paid_1") / F.col("usual")
-    factors = training.groupBy(*_BEHAVIOUR).agg(F.percentile_approx(ratio, 0.5).alias("factor"))
+    factors = _median_factors(_situations(accounts, months_ago=1).where(F.col("usual") > 0))
     return (
         # Three flags and four habits make at most 32 factors.
         _situations(accounts, months_ago=0)
@@ -55,6 +56,17 @@ def quality(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _median_factors(training: DataFrame) -> DataFrame:
+    """Return the exact weighted median `factor` of each behaviour that is common enough to learn one for."""
+    ratios = training.groupBy(*_BEHAVIOUR, (F.col("paid_1") / F.col("usual")).alias("ratio"))
+    weights = materialize(ratios.agg(F.sum(money("usual")).alias("weight"), F.count("*").alias("accounts")))
+    ordered = OrderedGroups(weights, _BEHAVIOUR, ["ratio"])
+    total = F.when(F.sum("accounts") >= MIN_ACCOUNTS, F.sum("weight"))
+    totals = weights.groupBy(*_BEHAVIOUR).agg(total.alias("total"))
+    reached = ordered.attach(ordered.running_sums(so_far=F.col("weight")), totals)
+    return reached.where(2 * F.col("so_far") >= F.col("total")).groupBy(*_BEHAVIOUR).agg(F.min("ratio").alias("factor"))
+
+
 def _monthly_sums(ledger: DataFrame, month: date) -> DataFrame:
     """Return a row per account with columns such as `paid_2`, for the second month before the forecast one."""
     day, ago = F.col("entry_date"), F.col("ago")
