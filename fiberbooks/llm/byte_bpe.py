@@ -99,14 +99,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _with_coder(rows, vocabulary, lambda coder, lists: [coder.decode(lists)], ids, "decoded binary")
 
 
-def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Like `encode`, but decode the ids in the same pass, and tell in `round_trips` whether that gives the text."""
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Like `encode`, but decode the ids in the same pass, and tell in `round_trips` whether that gives the text.
+
+    Smaller batches need less memory, and more time because fewer words repeat within them.
+    """
 
     def encode_and_compare(coder: _Coder, texts: pa.Array) -> list[pa.Array]:
         ids = coder.encode(texts)
         return [ids, pc.equal(coder.decode(ids), texts.cast(pa.binary()))]
 
-    encoded = _with_coder(docs, vocabulary, encode_and_compare, valid_text(), "ids array<int>, round_trips boolean")
+    returns = "ids array<int>, round_trips boolean"
+    encoded = _with_coder(docs, vocabulary, encode_and_compare, valid_text(), returns, batch_bytes)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
@@ -232,6 +236,7 @@ def _with_coder(
     compute: Callable[[_Coder, pa.Array], list[pa.Array]],
     value: Column,
     returns: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     shared, names = rows.sparkSession.sparkContext.broadcast(vocabulary), StructType.fromDDL(returns).names
 
@@ -239,7 +244,7 @@ def _with_coder(
         coder = _Coder(shared.value)
         return lambda values: pa.StructArray.from_arrays(compute(coder, values), names)
 
-    return with_fields(rows, arrow_column(rows.sparkSession, prepare, value, returns, BATCH_BYTES))
+    return with_fields(rows, arrow_column(rows.sparkSession, prepare, value, returns, batch_bytes))
 
 
 @cache
