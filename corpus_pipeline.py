@@ -22,6 +22,9 @@ from fiberbooks.llm.tasks import tokenizer_file
 from fiberbooks.session import build_session
 from fiberbooks.sources.scratch import materialize
 
+# By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
+TOKENIZER_BATCH_BYTES = 6 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
@@ -50,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return per row its token `ids`, their number, and whether they decode to the text again."""
-    coded = byte_bpe.encode_checked(docs, byte_bpe.load_vocabulary(tokenizer_file(BPE_RANKS)))
+    coded = byte_bpe.encode_checked(docs, byte_bpe.load_vocabulary(tokenizer_file(BPE_RANKS)), TOKENIZER_BATCH_BYTES)
     return coded.select("doc_id", "source", "n_tokens", "ids", "round_trips")
 
 
