@@ -19,6 +19,7 @@ from fiberbooks.llm.corpus import bounded_sample, valid_text, with_fields
 from fiberbooks.llm.deobfuscation import Restorer, fit_character_model
 from fiberbooks.llm.order_minhash import OrderMinHash, word_hashes
 from fiberbooks.llm.tasks import python_column
+from fiberbooks.operators.merge import pick_winner
 from fiberbooks.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -45,14 +46,15 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn the character model from all `docs`, and the classifier from at most `max_examples` labelled ones.
 
-    `labels` has `doc_id` and `toxic`, 0 or 1. Rows with a null are ignored, and of repeated labels the greater counts.
-    Of near copies one example stays, or all their rare words would look like markers. Without examples of both
-    kinds there are no markers, and every text gets the same score.
+    `labels` has `doc_id` and `toxic`, 0 or 1. Labels with a null are ignored; where an id repeats, its greatest
+    label and text count. Of near copies one example stays, or all their rare words would look like markers. Without
+    examples of both kinds there are no markers, and every text gets the same score.
     """
     characters = fit_character_model(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = F.broadcast(bounded_sample(materialize(known), max_examples, "doc_id"))
-    examples = _distinct_examples(docs.select("doc_id", "text").join(chosen, "doc_id"), characters)
+    labelled = pick_winner(docs.select("doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["text"])
+    examples = _distinct_examples(labelled, characters)
     rows = _marker_odds(examples).collect()
     markers, as_toxic, as_clean = (
         {row.term: _sigmoid(row[column]) for row in rows} for column in ("log_odds", "less_toxic", "less_clean")
