@@ -3,19 +3,21 @@
 Each document becomes a sequence of line ids. In the suffix array, all occurrences of a run of `depth` lines stand
 side by side: they are an interval within which the longest common prefix is at least `depth`. The occurrence that
 comes first in the corpus stays and the others go. A line that occurs once can be in no repeat, so only the
-stretches between such lines are indexed.
+stretches between such lines are indexed, and each distinct stretch only once however many documents hold it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiberbooks.llm.corpus import WHITE_SPACE, join_rows, let, text_digest, unpack_rows, whole_text
-from fiberbooks.llm.suffix_array import SUFFIX_ORDER, suffix_array
+from fiberbooks.functions.text import any_of
+from fiberbooks.llm.corpus import WHITE_SPACE, WORD, join_rows, let, unpack_rows, whole_text
+from fiberbooks.llm.suffix_array import POSITION, SUFFIX_ORDER, suffix_array
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups
 from fiberbooks.sources.scratch import materialize
 
 MIN_RUN_CHARS = 50
+_DIGEST = ["high", "low"]
 _RUNS = "array<struct<first_line:int,last_line:int>>"
 
 
@@ -33,12 +35,14 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     """
     if min_chars < 1:
         raise ValueError("A run must have at least one character.")
-    suffixes = materialize(suffix_array(_stretches(_repeated_lines(docs), min_chars)))
-    findings = _longest_repeats(suffixes).join(_maximal_runs(_later_copies(suffixes)), "key", "left")
+    stretches = materialize(_stretches(_repeated_lines(docs)))
+    sequences = materialize(_distinct_stretches(stretches))
+    suffixes = materialize(_with_depths(suffix_array(_symbols(sequences)), min_chars))
+    findings = _per_document(stretches, sequences.join(_repeats(suffixes), "sequence", "left"), min_chars)
     runs = F.coalesce("runs", F.array().cast(_RUNS))
     return unpack_rows(
         join_rows(docs, _key(), materialize(findings), "left"),
-        text=F.when(F.isnull("runs"), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("runs"))),
+        text=F.when(F.size(runs) > 0, _without(F.col("row.text"), runs)).otherwise(F.col("row.text")),
         removed_runs=runs,
         n_removed_lines=F.aggregate(runs, F.lit(0), lambda total, run: total + run.last_line - run.first_line + 1),
         longest_repeat=F.coalesce("longest_repeat", F.lit(0)),
@@ -49,75 +53,119 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def _digest(value: Column | str) -> list[Column]:
+    """128 bits that stand for a value, as two numbers, which Spark groups and sorts far faster than bytes."""
+    return [F.xxhash64(F.lit(half), value).alias(half) for half in _DIGEST]
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """Return the lines that occur twice or more: their id as `symbol`, and their `number` among non-blank lines."""
-    trimmed = F.transform(
-        F.split(whole_text(), "\n"),
-        lambda line, index: F.struct(index.alias("line"), F.btrim(line, F.lit(WHITE_SPACE)).alias("content")),
+    numbered = F.transform(
+        F.split(whole_text(), "\n"), lambda raw, line: F.struct(line.alias("line"), raw.alias("raw"))
+    )
+    filled = docs.select(_key().alias("key"), F.filter(numbered, lambda line: line.raw.rlike(WORD)).alias("lines"))
+    entries = filled.select("key", F.posexplode_outer("lines").alias("number", "entry")).where(F.isnotnull("number"))
+    raw = F.col("entry.raw")
+    padded = any_of([test(space) for space in WHITE_SPACE for test in (raw.startswith, raw.endswith)])
+    contents = entries.withColumn("content", F.when(padded, F.btrim(raw, F.lit(WHITE_SPACE))).otherwise(raw))
+    chars = F.length("content").alias("chars")
+    lines = materialize(contents.select("key.*", "number", "entry.line", chars, *_digest("content")))
+    repeated = lines.groupBy(*_DIGEST).count().where(F.col("count") > 1)
+    ids = materialize(repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol")))
+    return lookup(lines, ids, _DIGEST).drop(*_DIGEST)
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Gather each stretch of adjacent repeated lines into a row, which is bounded by its document."""
+    document = ["doc_id", "text_hash"]
+    in_order = Window.partitionBy(*document).orderBy("number")
+    placed = lines.withColumns(
+        {"stretch": F.col("number") - F.dense_rank().over(in_order), "before": F.lag("number", 1, -1).over(in_order)}
+    )
+    once = placed.where(F.col("before") != F.col("number"))
+    entries = F.sort_array(F.collect_list(F.struct("line", "symbol", "chars"))).alias("entries")
+    return once.groupBy(*document, "stretch").agg(entries).select(
+        *document,
+        "stretch",
+        F.col("entries.line").alias("lines"),
+        F.col("entries.symbol").alias("symbols"),
+        "entries.chars",
+        *_digest("entries.symbol"),
     )
-    filled = docs.select(_key().alias("key"), F.filter(trimmed, lambda line: line.content != "").alias("lines"))
-    content = F.col("entry.content")
-    lines = materialize(
-        filled.select("key", F.posexplode_outer("lines").alias("number", "entry"))
-        .where(F.isnotnull("number"))
-        .select("key", "number", "entry.line", F.length(content).alias("chars"), text_digest(content).alias("digest"))
+
+
+def _distinct_stretches(stretches: DataFrame) -> DataFrame:
+    """Number the distinct stretches, as `sequence`, in the order in which each `first` occurs."""
+    distinct = stretches.groupBy(*_DIGEST, "symbols", "chars").agg(
+        F.min(_place()).alias("first"), F.count("*").alias("copies")
     )
-    repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
-    ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    return lookup(lines, ids, ["digest"]).drop("digest")
+    return distinct.orderBy("first.doc_id", "first").withColumn("sequence", F.monotonically_increasing_id())
+
+
+def _place() -> Column:
+    return F.struct("doc_id", "text_hash", "stretch")
 
 
-def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Make a sequence of each stretch of adjacent repeated lines, and list the `runs` to look up from each line.
+def _symbols(sequences: DataFrame) -> DataFrame:
+    symbols = sequences.select("sequence", F.posexplode(F.arrays_zip("symbols", "chars")).alias("offset", "line"))
+    return symbols.select(*POSITION, F.col("line.symbols").alias("symbol"), "line.chars")
+
+
+def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
+    """List for each suffix the `depths`, in lines, of the runs to look up.
 
     Those are the runs that reach `min_chars` but would not without their first line, or without their last. Any
     long enough run is covered by such runs within it, and there are at most twice as many of them as lines.
     """
-    in_order = Window.partitionBy("key").orderBy("number")
-    placed = lines.withColumns(
-        {"stretch": F.col("number") - F.row_number().over(in_order), "total": F.sum("chars").over(in_order)}
-    )
-    along = Window.partitionBy("key", "stretch").orderBy("number")
-    ahead = F.collect_list(F.struct("number", "line", "chars", "total")).over(along.rowsBetween(0, min_chars - 1))
+    along = Window.partitionBy("sequence").orderBy("offset")
+    ahead = F.collect_list(F.struct("offset", "chars", "total")).over(along.rowsBetween(0, min_chars - 1))
 
     def just_enough(last: Column) -> Column:
         spare = last.total - F.col("total") + F.col("chars") - min_chars
         return (spare >= 0) & (spare < F.greatest(last.chars, "chars"))
 
-    runs = F.transform(
-        F.filter("ahead", just_enough),
-        lambda last: F.struct((last.number - F.col("number") + 1).alias("depth"), last.line.alias("last_line")),
-    )
-    return placed.withColumns({"ahead": ahead, "offset": F.row_number().over(along) - 1}).select(
-        F.struct("key", "stretch").alias("sequence"), "offset", "symbol", "number", "line", runs.alias("runs")
-    )
+    depths = F.transform(F.filter("ahead", just_enough), lambda last: last.offset - F.col("offset") + 1)
+    measured = suffixes.withColumn("total", F.sum("chars").over(along)).withColumn("ahead", ahead)
+    return measured.select(*suffixes.columns, depths.alias("depths"))
+
+
+def _repeats(suffixes: DataFrame) -> DataFrame:
+    """Return per `sequence` the lines of its `longest` repeat, and the maximal `later` copies in it, by offset."""
+    holders = F.explode(F.array("sequence", "previous.sequence")).alias("sequence")
+    shared = suffixes.where(F.col("lcp") > 0).select(holders, "lcp")
+    longest = shared.groupBy("sequence").agg(F.max("lcp").alias("longest"))
+    in_order, end = Window.partitionBy("sequence").orderBy("offset", "depth"), F.col("offset") + F.col("depth")
+    apart = F.col("offset") > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = _later_copies(suffixes).withColumn("apart", apart).withColumn("part", F.count_if("apart").over(in_order))
+    run = F.struct(F.min("offset").alias("start"), F.max(end).alias("end")).alias("run")
+    later = marked.groupBy("sequence", "part").agg(run).groupBy("sequence").agg(F.collect_list("run").alias("later"))
+    return longest.join(later, "sequence", "left")
 
 
 def _later_copies(suffixes: DataFrame) -> DataFrame:
-    """Return the place of every run but the earliest in its interval of the suffix array."""
-    runs = suffixes.select("symbol", *SUFFIX_ORDER, "lcp", "number", "line", F.inline("runs"))
+    """Return the position and `depth` of every run but the earliest in its interval of the suffix array."""
+    runs = suffixes.select("symbol", *SUFFIX_ORDER, "lcp", F.explode("depths").alias("depth"))
     opens_interval = (F.col("lcp") < F.col("depth")).cast("int")
     intervals = OrderedGroups(runs, ["symbol", "depth"], SUFFIX_ORDER).running_sums(interval=opens_interval)
-    place = F.struct("sequence.key", "number", "depth", "line", "last_line")
-    earliest = intervals.groupBy("symbol", "depth", "interval").agg(F.min(place).alias("place"))
-    # Joined by place and not by interval, a run that a third of all documents hold is no hot key.
-    return runs.select(place.alias("place")).join(earliest, "place", "left_anti").select("place.*")
-
-
-def _maximal_runs(copies: DataFrame) -> DataFrame:
-    """Merge each document's overlapping and adjacent runs into one ordered list."""
-    in_order = Window.partitionBy("key").orderBy("number", "depth")
-    reached = F.max(F.col("number") + F.col("depth")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = copies.withColumn("apart", F.col("number") > reached).withColumn("part", F.count_if("apart").over(in_order))
-    run = F.struct(F.min("line").alias("first_line"), F.max("last_line").alias("last_line"))
-    runs = marked.groupBy("key", "part").agg(run.alias("run"))
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list("run")).alias("runs"))
-
-
-def _longest_repeats(suffixes: DataFrame) -> DataFrame:
-    holders = F.explode(F.array("sequence.key", "previous.sequence.key")).alias("key")
-    repeats = suffixes.where(F.col("lcp") > 0).select(holders, "lcp")
-    return repeats.groupBy("key").agg(F.max("lcp").alias("longest_repeat"))
+    earliest = intervals.groupBy("symbol", "depth", "interval").agg(F.min(F.struct(*POSITION)).alias("at"))
+    # Joined by position and not by interval, a run that a third of all sequences hold is no hot key.
+    return runs.join(earliest.select("at.*", "depth"), [*POSITION, "depth"], "left_anti")
+
+
+def _per_document(stretches: DataFrame, sequences: DataFrame, min_chars: int) -> DataFrame:
+    """Carry the findings from each sequence to its stretches. All but the first are later copies as a whole."""
+    length, chars = F.size("lines"), F.aggregate("chars", F.lit(0), lambda total, line: total + line)
+    whole = F.when(chars >= min_chars, F.array(F.struct(F.lit(0).alias("start"), length.alias("end"))))
+    runs = F.transform(
+        F.when(_place() == F.col("first"), F.col("later")).otherwise(whole),
+        lambda run: F.struct(F.col("lines")[run.start], F.col("lines")[run.end - 1]),
+    )
+    found = lookup(stretches, sequences.drop("symbols", "chars"), _DIGEST).withColumn("runs", runs.cast(_RUNS))
+    totals = found.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
+        F.max(F.when(F.col("copies") > 1, length).otherwise(F.col("longest"))).alias("longest_repeat"),
+    )
+    return totals.select(F.struct("doc_id", "text_hash").alias("key"), "runs", "longest_repeat")
 
 
 def _without(text: Column, runs: Column) -> Column:

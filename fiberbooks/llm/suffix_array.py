@@ -82,8 +82,8 @@ def _compare(bounded: DataFrame) -> DataFrame:
     step = F.explode(F.sequence("at_least", 2 * F.col("at_least") - 1)).alias("step")
     probes = bounded.where(F.isnotnull("at_least")).select(*POSITION, "previous", step)
     for side, prefix in (("own", ""), ("other", "previous.")):
-        place = F.struct(f"{prefix}sequence", (F.col(f"{prefix}offset") + F.col("step")).alias("offset"))
-        symbols = bounded.select(F.struct(*POSITION).alias("place"), F.col("symbol").alias(side))
-        probes = probes.withColumn("place", place).join(symbols, "place", "left")
+        place = {"within": F.col(f"{prefix}sequence"), "at": F.col(f"{prefix}offset") + F.col("step")}
+        symbols = bounded.select(*POSITION, "symbol").toDF(*place, side)
+        probes = probes.withColumns(place).join(symbols, list(place), "left")
     agree = F.coalesce(F.col("own") == F.col("other"), F.lit(False))
     return probes.where(~agree).groupBy(*POSITION).agg(F.min("step").alias("compared"))
