@@ -22,12 +22,13 @@ from fiberbooks.llm.tasks import tokenizer_file
 from fiberbooks.session import build_session
 from fiberbooks.sources.scratch import materialize
 
-# By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
-TOKENIZER_BATCH_BYTES = 6 << 20
+# The shuffles grow the executors' heaps to their limit, which leaves Arrow and Python little room beside them.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    _use_small_batches(spark)
     return keep_good_documents(docs)
 
 
@@ -43,6 +44,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of near duplicates."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,10 +55,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return per row its token `ids`, their number, and whether they decode to the text again."""
-    coded = byte_bpe.encode_checked(docs, byte_bpe.load_vocabulary(tokenizer_file(BPE_RANKS)), TOKENIZER_BATCH_BYTES)
+    _use_small_batches(spark)
+    coded = byte_bpe.encode_checked(docs, byte_bpe.load_vocabulary(tokenizer_file(BPE_RANKS)))
     return coded.select("doc_id", "source", "n_tokens", "ids", "round_trips")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("line_dedup", dedup_lines),
