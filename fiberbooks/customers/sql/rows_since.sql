@@ -1,9 +1,4 @@
-WITH starts AS (
-    SELECT try_cast(codigo_cliente AS BIGINT) AS code, min(fecha_inicio) AS fecha_inicio
-    FROM (${effective_starts})
-    WHERE regexp_full_match(codigo_cliente, '[0-9]+')
-    GROUP BY ALL
-)
+WITH starts AS (${earliest_starts})
 SELECT tenant, code, fecha_inicio, kind, entry_id, bill_type_id, entry_date, amount
 FROM starts JOIN billing_customer USING (code) JOIN billing_ledger USING (tenant, customer_id)
 WHERE entry_date >= fecha_inicio

@@ -1,7 +1,9 @@
 WITH closings AS (
     SELECT unnest(generate_series(DATE '2021-01-28', DATE '2024-01-28', INTERVAL 1 MONTH))::DATE AS fecha
-), entries AS (
-    SELECT e.*, code FROM (${ledger_effects}) e JOIN (${rows_since}) USING (tenant, kind, entry_id)
+), entries AS MATERIALIZED (
+    SELECT tenant, code, kind, signed, recorded_at
+    FROM (${earliest_starts}) JOIN billing_customer USING (code) JOIN (${ledger_effects}) USING (tenant, customer_id)
+    WHERE entry_date >= fecha_inicio
 )
 SELECT
     fecha, tenant, code,

@@ -12,7 +12,7 @@ from fiberbooks.sources.tables import EXTRACTS, HISTORY, PORTS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return a connection with a view per table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "max_temp_directory_size": "0B"})
     for table in (*EXTRACTS, PORTS, HISTORY):
         path = Path(data_dir, f"{table.name}.parquet")
         if path.exists():
