@@ -1,7 +1,7 @@
 WITH changes AS (
     SELECT tenant, codigo_cliente AS code, max(fecha_cambio_tec)::DATE AS changed_on
     FROM (${resolved_tickets})
-    WHERE fecha_cambio_tec IS NOT NULL
+    WHERE fecha_cambio_tec IS NOT NULL AND codigo_cliente IS NOT NULL
     GROUP BY ALL
 ), entries AS (
     SELECT *, entry_date - changed_on AS days
