@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.functions.text import any_of
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.skew import fits_broadcast
 from fiberbooks.sources.scratch import materialize
@@ -23,7 +22,7 @@ class AccountIndex:
         """Inner-join a batch by its accounts."""
         accounts = self._stored
         if not fits_broadcast(accounts):
-            ids = batch.select("customer_id").distinct().take(_MOST_PROBES + 1)
+            ids = batch.select("customer_id").dropna().distinct().take(_MOST_PROBES + 1)
             if len(ids) <= _MOST_PROBES:
-                accounts = accounts.where(any_of([F.col("customer_id") == number for (number,) in ids]))
+                accounts = accounts.where(F.col("customer_id").isin([number for (number,) in ids]))
         return lookup(batch, accounts, ACCOUNT)

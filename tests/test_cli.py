@@ -42,3 +42,18 @@ def test_a_stream_takes_in_what_is_there_and_stops(run, spark, small_data, tmp_p
 def test_a_query_takes_another_run_date(run, spark, tmp_path):
     assert run("query", "active_contracts_by_month", "--run-date", "2021-03-28") == 0
     assert spark.read.parquet(str(tmp_path / "output")).count() == 2 * 3
+
+
+def test_superseded_folders_are_listed_and_left_in_place(run, tmp_path, capsys):
+    for _ in range(2):
+        assert run("daily-rate", "--run-date", "2024-01-28") == 0
+    assert cli.main(["superseded", "--output", str(tmp_path / "output"), "--keep-releases", "1"]) == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert listed in [f"file:{folder}" for folder in tmp_path.glob("output/dollar_rates/write=*")]
+
+
+def test_totals_are_rebuilt_between_two_closing_days(run, spark, small_data, tmp_path):
+    assert run(
+        "totals-backfill", "--previous", small_data, "--first-day", "2023-11-28", "--last-day", "2023-12-28"
+    ) == 0
+    assert len(Store(spark, tmp_path / "output").parts["monthly_totals"]) == 2 * 2
