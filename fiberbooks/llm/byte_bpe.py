@@ -6,7 +6,8 @@ it. With that token stored for each byte, the encoding of any prefix is read bac
 costs only its own bytes, and an edit costs only the words around it.
 
 The ids are those of the tiktoken library without special tokens. Every row is encoded on its own, so nothing is
-shuffled, and repeated rows get equal ids. A null text is empty and has no tokens.
+shuffled, and repeated rows get equal ids. A null text is empty and has no tokens. Letters that only a
+newer Unicode version than tiktoken's knows are split as letters here.
 """
 
 import base64

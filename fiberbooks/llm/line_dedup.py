@@ -14,6 +14,7 @@ from fiberbooks.llm.corpus import WHITE_SPACE, WORD, join_rows, let, unpack_rows
 from fiberbooks.llm.suffix_array import POSITION, SUFFIX_ORDER, suffix_array
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups
+from fiberbooks.operators.skew import find_hot_keys
 from fiberbooks.sources.scratch import materialize
 
 MIN_RUN_CHARS = 50
@@ -72,11 +73,13 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(contents.select("key.*", "number", "entry.line", chars, *_digest("content")))
     repeated = lines.groupBy(*_DIGEST).count().where(F.col("count") > 1)
     ids = materialize(repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol")))
-    return lookup(lines, ids, _DIGEST).drop(*_DIGEST)
+    found = lookup(lines, ids, _DIGEST).drop(*_DIGEST)
+    # The lines of equal rows meet in one task next, so they are thinned out here if there are very many.
+    return found.distinct() if find_hot_keys(docs, ["doc_id"]) else found
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
-    """Gather each stretch of adjacent repeated lines into a row, which is bounded by its document."""
+    """Gather each stretch of adjacent repeated lines into a row, bounded by its document. Equal rows count once."""
     document = ["doc_id", "text_hash"]
     in_order = Window.partitionBy(*document).orderBy("number")
     placed = lines.withColumns(

@@ -52,13 +52,13 @@ def test_random_documents_with_a_hot_line_lose_what_brute_force_deletes(no_broad
     assert not runs_python(result)
 
 
-def test_a_short_line_goes_only_within_a_run_and_odd_rows_pass_through():
+def test_a_short_line_goes_only_within_a_run_and_odd_rows_pass_through(no_broadcast):
     first, later = (None, "long enough\n}", "k", 1), (2, "}\nnew\nlong enough\n\n}\nend", None, 2)
-    docs = frame(f"{DOCS}, key string, runs int", later, first, later, (2, "other", "k", 3), (3, None, "k", 4))
+    docs = frame(f"{DOCS}, key string, runs int", *[later] * 2000, first, (2, "other", "k", 3), (3, None, "k", 4))
     result = delete_repeated_runs(docs, min_chars=10).collect()
     assert bag((*row[:4], tuple(row.removed_runs), row.longest_repeat) for row in result) == {
         (*first, (), 2): 1,
-        (2, "}\nnew\nend", None, 2, ((2, 4),), 2): 2,
+        (2, "}\nnew\nend", None, 2, ((2, 4),), 2): 2000,
         (2, "other", "k", 3, (), 0): 1,
         (3, None, "k", 4, (), 0): 1,
     }

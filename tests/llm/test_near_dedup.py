@@ -72,9 +72,9 @@ def test_large_groups_chains_and_shared_passages_are_classified_as_by_all_pairs(
     assert result == classified_naively(dict(enumerate(texts)))
 
 
-def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_columns():
+def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_columns(no_broadcast):
     kept = [(1, prose(1), "k", 1), (1, prose(2), None, 2), (None, prose(3), "k", 3), (5, None, "k", 4)]
-    gone = [kept[0], (2, f"{prose(1)} more", "k", 5), (0, prose(3), "k", 6), (6, " ", "k", 7)]
+    gone = [*[kept[0]] * 2000, (2, f"{prose(1)} more", "k", 5), (0, prose(3), "k", 6), (6, " ", "k", 7)]
     assert bag(drop_near_duplicates(frame(f"{DOCS}, key string, row int", *gone, *kept))) == bag(kept)
 
 
