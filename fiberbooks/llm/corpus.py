@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberbooks.operators.joins import lookup
+from fiberbooks.operators.skew import find_hot_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -75,9 +76,11 @@ def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
 def join_rows(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table that has one row per `key` to a caller's rows, which are kept apart in the struct `row`.
 
-    No column of the caller can then clash with one of the table. `unpack_rows` restores them.
+    No column of the caller can then clash with one of the table. `unpack_rows` restores them. A key includes the
+    `doc_id`, so the texts are read once more to find hot keys only if some id is frequent.
     """
-    return lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), table, ["key"], how)
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    return lookup(keyed, table, ["key"], how, skewed_like=keyed if find_hot_keys(rows, ["doc_id"]) else keyed.limit(0))
 
 
 def unpack_rows(joined: DataFrame, **results: Column) -> DataFrame:
