@@ -145,15 +145,17 @@ class Workspace:
 
     def protect_output(self, job: str, run_date: date | None) -> None:
         """Raise `SourceError` if this run would put the previous state in place of the work of other runs."""
+        if self._start_over or self.dry_run or not self.starts_elsewhere():
+            return
         this_run = (job, run_date and run_date.isoformat())
-        others = [
-            done.job for done in self.output.outcomes.values() if done.succeeded and (done.job, done.run) != this_run
-        ]
-        if others and self.starts_elsewhere() and not (self._start_over or self.dry_run):
-            raise SourceError(
-                f"{self.output.folder.uri} holds the work of {', '.join(others)}. "
-                "Leave out the previous state to carry on from there, or ask to start over."
-            )
+        # A release shows only each job's last run, so repeats of this one may hide earlier work.
+        for number in range(self.output.release, 0, -1):
+            outcomes = Store(self.spark, self.output.folder.uri, number).outcomes.values()
+            if others := [done.job for done in outcomes if done.succeeded and (done.job, done.run) != this_run]:
+                raise SourceError(
+                    f"{self.output.folder.uri} holds the work of {', '.join(others)}. "
+                    "Leave out the previous state to carry on from there, or ask to start over."
+                )
 
     def record_failure(self, job: str, run: str | None, error: Exception) -> Outcome:
         """Note in the output that a job failed, leaving all tables as they are."""

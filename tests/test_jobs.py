@@ -179,6 +179,13 @@ def test_a_run_from_the_previous_state_discards_other_work_only_when_asked_to_st
     assert list(restarted.outcomes) == ["daily-rate"]
 
 
+def test_repeating_the_last_run_from_the_previous_state_does_not_discard_earlier_days(spark, locations):
+    run_daily_rate(spark, locations, date(2024, 1, 27))
+    run_daily_rate(spark, Locations(locations.source, locations.output), RUN_DATE)
+    with pytest.raises(SourceError, match="holds the work of daily-rate"):
+        run_daily_rate(spark, locations, RUN_DATE)
+
+
 def test_a_contract_run_rewrites_only_the_folders_in_which_something_changes(spark, tmp_path):
     november, december, closed = date(2023, 11, 28), date(2023, 12, 28), datetime(2023, 12, 1)
     history = [(november, "main", "6"), (november, "bwa", "5"), (december, "main", "5"), (december, "main", "6")]
