@@ -1,13 +1,11 @@
 """Finding the rate in force on a day, without sorting the rows that need it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.operators.joins import lookup
-from fiberbooks.operators.ordered import with_sorted_count
-
-# The days of a leap year, and the quote that is carried into it.
-_MOST_QUOTES_IN_A_YEAR = 367
 
 
 def positive_quotes(rates: DataFrame) -> DataFrame:
@@ -18,16 +16,17 @@ def positive_quotes(rates: DataFrame) -> DataFrame:
 def with_rate(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
     """Add `quote_date` and `venta` of the latest positive quote on or before the day; null if there is none.
 
-    Each row is joined to the sorted quotes in force during its year, and searches those. That table is hardly larger
-    than the series, however far apart its dates are, and is broadcast if the size of the series allows.
+    Two equality joins stand in for "latest before": quotes are filled in by day up to the end of their own year, and
+    by year from then on. Both tables stay small however far apart the dates are, and are broadcast if the size of
+    the series allows.
     """
-    quotes = positive_quotes(rates)
-    until = F.coalesce(F.lead("quote_date").over(Window.orderBy("quote_date")), "quote_date")
-    years = F.explode(F.sequence(F.year("quote_date"), F.year("until"))).alias("_year")
-    in_force = quotes.withColumn("until", until).select(years, F.struct("quote_date", "venta").alias("quote"))
-    yearly = in_force.groupBy("_year").agg(F.sort_array(F.collect_list("quote")).alias("_quotes"))
-    latest = quotes.select(F.max("quote_date")).scalar()
-    joined = lookup(rows.withColumn("_year", F.year(F.least(day, latest))), yearly, ["_year"], "left")
-    found = with_sorted_count(joined, "_past", "_quotes", lambda quote: quote.quote_date <= day, _MOST_QUOTES_IN_A_YEAR)
-    quote = F.get("_quotes", F.col("_past") - 1)
-    return found.select(*rows.columns, quote.quote_date.alias("quote_date"), quote.venta.alias("venta"))
+    last_day = F.coalesce(F.date_sub(F.lead("quote_date").over(Window.orderBy("quote_date")), 1), F.lit(date.max))
+    spans, quote = positive_quotes(rates).withColumn("last_day", last_day), F.struct("quote_date", "venta")
+    days = F.sequence("quote_date", F.least("last_day", F.make_date(F.year("quote_date"), F.lit(12), F.lit(31))))
+    later_years = F.array_remove(F.sequence(F.year("quote_date"), F.year("last_day")), F.year("quote_date"))
+    by_day = spans.select(F.explode(days).alias("_day"), quote.alias("_of_day"))
+    by_year = spans.select(F.explode(later_years).alias("_year"), quote.alias("_of_year"))
+    dated = rows.withColumns({"_day": day, "_year": F.year(day)})
+    joined = lookup(lookup(dated, by_day, ["_day"], "left"), by_year, ["_year"], "left", skewed_like=dated)
+    in_force = (F.coalesce(f"_of_day.{name}", f"_of_year.{name}").alias(name) for name in ("quote_date", "venta"))
+    return joined.select(*rows.columns, *in_force)

@@ -14,6 +14,7 @@ from fiberbooks.functions.billing import (
     money_sum_or_null,
     paid_amount,
 )
+from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNTS, CUSTOMER, LEDGER, PORTS, declare
 from fiberbooks.streaming.accounts import AccountIndex
@@ -31,8 +32,8 @@ def _add_customer_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_daily_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("tenant", "entry_date").agg(
+def _add_daily_totals(rows: DataFrame, *apart_by: str) -> DataFrame:
+    return rows.groupBy("tenant", "entry_date", *apart_by).agg(
         *(F.sum(count).alias(count) for count in ("bills", "payments", "late_entries")),
         *(money_sum(amount).alias(amount) for amount in ("billed", "paid")),
     )
@@ -91,17 +92,20 @@ def follow_daily_totals(feed: Feed) -> StreamingQuery:
     late = F.datediff(F.col("recorded_at").cast("date"), "entry_date") > MAX_DAYS_LATE
 
     def absorb(batch: DataFrame, draft: Draft) -> None:
-        contributions = batch.where(~undated).select(
+        contributions = batch.select(
             "tenant",
             "entry_date",
             (~late & is_bill()).cast("int").alias("bills"),
             F.when(~late, billed_amount()).alias("billed"),
             (~late & is_payment()).cast("int").alias("payments"),
             F.when(~late, paid_amount()).alias("paid"),
-            late.cast("int").alias("late_entries"),
+            (undated | late).cast("int").alias("late_entries"),
+            F.when(undated | late, F.struct(*LEDGER.columns)).alias("aside"),
         )
-        DAILY_TOTALS.upsert(draft, contributions)
-        reason = F.when(undated, "no date").otherwise("late")
-        append(draft, SET_ASIDE_ENTRIES, batch.where(undated | late).withColumn("reason", reason))
+        # The few rows to set aside stay groups of their own, so one pass over the batch serves both tables.
+        sums = materialize(_add_daily_totals(contributions, "aside"))
+        DAILY_TOTALS.upsert(draft, sums.where(~undated))
+        aside = sums.select(F.inline(F.array_repeat("aside", F.col("late_entries").cast("int"))))
+        append(draft, SET_ASIDE_ENTRIES, aside.withColumn("reason", F.when(undated, "no date").otherwise("late")))
 
-    return feed.start("daily-totals", feed.stream(LEDGER), absorb)
+    return feed.start("daily-totals", feed.stream(LEDGER), absorb, reread=False)

@@ -50,7 +50,9 @@ def follow_rates(feed: Feed) -> StreamingQuery:
 def follow_descriptions(feed: Feed) -> StreamingQuery:
     """Keep each work's description from its latest export, in whatever order the exports arrive."""
     versions = finished_versions(feed.stream(TASK_EXPORTS)).where("described")
-    return feed.start("descriptions", versions, lambda batch, draft: CURRENT_DESCRIPTIONS.upsert(draft, batch))
+    return feed.start(
+        "descriptions", versions, lambda batch, draft: CURRENT_DESCRIPTIONS.upsert(draft, batch), reread=False
+    )
 
 
 def follow_activation_dates(feed: Feed) -> StreamingQuery:
@@ -66,4 +68,4 @@ def follow_activation_dates(feed: Feed) -> StreamingQuery:
 def follow_tech_changes(feed: Feed) -> StreamingQuery:
     """Keep each customer's latest resolved technology change."""
     resolved = resolved_tickets(feed.stream(TICKETS))
-    return feed.start("tech-changes", resolved, lambda batch, draft: TECH_CHANGES.upsert(draft, batch))
+    return feed.start("tech-changes", resolved, lambda batch, draft: TECH_CHANGES.upsert(draft, batch), reread=False)

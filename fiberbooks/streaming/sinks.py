@@ -41,11 +41,13 @@ class Feed:
         """Return a source table as it is when the stream starts."""
         return Store(self.spark, self.source).read(table)
 
-    def start(self, name: str, rows: DataFrame, absorb: Callable[[DataFrame, Draft], None]) -> StreamingQuery:
+    def start(
+        self, name: str, rows: DataFrame, absorb: Callable[[DataFrame, Draft], None], reread: bool = True
+    ) -> StreamingQuery:
         """Start a stream that hands each batch to `absorb` and publishes what that writes.
 
         A batch's number is part of its release. A batch that is replayed after a stop is thus either skipped or
-        has left nothing visible.
+        has left nothing visible. A batch that `absorb` may `reread` is persisted, so its files are read once.
         """
         store = Store(self.spark, self.output)
         checkpoint = f"_checkpoints/{name}"
@@ -57,7 +59,7 @@ class Feed:
             last = draft.store.outcomes.get(name)
             if last is None or int(last.run) < number:
                 try:
-                    absorb(batch.persist(), draft)
+                    absorb(batch.persist() if reread else batch, draft)
                 finally:
                     batch.unpersist()
                 draft.publish(Outcome(name, str(number)))
