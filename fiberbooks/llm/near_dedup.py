@@ -108,12 +108,12 @@ def _pivot_pairs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     own = F.struct("node", F.col("node").alias("label"), "size", F.col("size").alias("shareable"), "parity")
     members = candidates.select(F.explode("buckets").alias("bucket"), own.alias("own"))
     pivots = members.groupBy("bucket").agg(F.max("own").alias("other"))
-    return _worth_verifying(lookup(members, pivots, ["bucket"]), method)
+    return _pairs(lookup(members, pivots, ["bucket"]).where(_may_be_alike(method))).distinct()
 
 
 def _remaining_pairs(labelled: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair the texts of different classes in each bucket. The texts of its largest class never meet each other."""
-    members = labelled.select(F.explode("buckets").alias("bucket"), "node", "label", "size", "parity")
+    """Pair texts of different classes in their first shared bucket. Those of its largest class never meet."""
+    members = labelled.select(F.explode("buckets").alias("bucket"), "node", "label", "size", "parity", "buckets")
     classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
     buckets = classes.groupBy("bucket").agg(
         # In a bucket of two, the only pair has been verified already.
@@ -125,17 +125,17 @@ def _remaining_pairs(labelled: DataFrame, candidates: DataFrame, method: OrderMi
     private = _private_kmers(candidates.join(unsettled, "node", "left_semi"), method)
     shareable = F.col("size") - F.coalesce("private", F.lit(0))
     smallest_partner = F.greatest("least_size", method.threshold * F.col("size"))
+    own = F.struct("node", "label", "size", shareable.alias("shareable"), "parity", "buckets")
     hopeful = materialize(
         unsettled.join(private, "node", "left")
         .where(shareable >= method.overlap_needed(F.col("size") + smallest_partner))
-        .select(
-            "bucket", "largest", F.struct("node", "label", "size", shareable.alias("shareable"), "parity").alias("own")
-        )
+        .select("bucket", "largest", own.alias("own"))
     )
     outsiders = hopeful.where(F.col("own.label") != F.col("largest"))
     met = pair_join(outsiders, hopeful.select("bucket", F.col("own").alias("other")), ["bucket"])
-    once = (F.col("other.label") == F.col("largest")) | (F.col("own.node") < F.col("other.node"))
-    return _worth_verifying(met.where(once), method)
+    one_way = (F.col("other.label") == F.col("largest")) | (F.col("own.node") < F.col("other.node"))
+    first_shared = F.array_min(F.array_intersect("own.buckets", "other.buckets")) == F.col("bucket")
+    return _pairs(met.where(one_way & _may_be_alike(method) & first_shared))
 
 
 def _private_kmers(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -150,16 +150,19 @@ def _private_kmers(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     return holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
 
 
-def _worth_verifying(met: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Keep the pairs that the bounds cannot rule out. Spark tests them inside the join, so no others are formed."""
+def _may_be_alike(method: OrderMinHash) -> Column:
+    """True for texts of two classes that the bounds cannot rule out. Spark tests it before a pair leaves the join."""
     own, other = F.col("own"), F.col("other")
     flips = (F.bit_count(own.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
     joint_size = own["size"] + other["size"]
     needed = method.overlap_needed(joint_size)
     enough_shareable = F.least(own.shareable, other.shareable) >= needed
     few_differences = joint_size - reduce(operator.add, flips) >= 2 * needed
-    pairs = met.where((own.label != other.label) & enough_shareable & few_differences)
-    return pairs.select(own.node, other.node, own.label, other.label).toDF("node", "partner", "a", "b").distinct()
+    return (own.label != other.label) & enough_shareable & few_differences
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select("own.node", "other.node", "own.label", "other.label").toDF("node", "partner", "a", "b")
 
 
 def _verify(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
