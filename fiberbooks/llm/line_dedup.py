@@ -18,7 +18,8 @@ from fiberbooks.operators.skew import find_hot_keys
 from fiberbooks.sources.scratch import materialize
 
 MIN_RUN_CHARS = 50
-_DIGEST = ["high", "low"]
+_LINE_DIGEST = ["line_high", "line_low"]
+_STRETCH_DIGEST = ["stretch_high", "stretch_low"]
 _RUNS = "array<struct<first_line:int,last_line:int>>"
 
 
@@ -54,9 +55,9 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def _digest(value: Column | str) -> list[Column]:
+def _digest(value: str, halves: list[str]) -> list[Column]:
     """128 bits that stand for a value, as two numbers, which Spark groups and sorts far faster than bytes."""
-    return [F.xxhash64(F.lit(half), value).alias(half) for half in _DIGEST]
+    return [F.xxhash64(F.lit(half), value).alias(half) for half in halves]
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -70,10 +71,10 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     padded = any_of([test(space) for space in WHITE_SPACE for test in (raw.startswith, raw.endswith)])
     contents = entries.withColumn("content", F.when(padded, F.btrim(raw, F.lit(WHITE_SPACE))).otherwise(raw))
     chars = F.length("content").alias("chars")
-    lines = materialize(contents.select("key.*", "number", "entry.line", chars, *_digest("content")))
-    repeated = lines.groupBy(*_DIGEST).count().where(F.col("count") > 1)
-    ids = materialize(repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol")))
-    found = lookup(lines, ids, _DIGEST).drop(*_DIGEST)
+    lines = materialize(contents.select("key.*", "number", "entry.line", chars, *_digest("content", _LINE_DIGEST)))
+    repeated = lines.groupBy(*_LINE_DIGEST).count().where(F.col("count") > 1)
+    ids = materialize(repeated.select(*_LINE_DIGEST, F.monotonically_increasing_id().alias("symbol")))
+    found = lookup(lines, ids, _LINE_DIGEST).drop(*_LINE_DIGEST)
     # The lines of equal rows meet in one task next, so they are thinned out here if there are very many.
     return found.distinct() if find_hot_keys(docs, ["doc_id"]) else found
 
@@ -93,13 +94,13 @@ def _stretches(lines: DataFrame) -> DataFrame:
         F.col("entries.line").alias("lines"),
         F.col("entries.symbol").alias("symbols"),
         "entries.chars",
-        *_digest("entries.symbol"),
+        *_digest("entries.symbol", _STRETCH_DIGEST),
     )
 
 
 def _distinct_stretches(stretches: DataFrame) -> DataFrame:
     """Number the distinct stretches, as `sequence`, in the order in which each `first` occurs."""
-    distinct = stretches.groupBy(*_DIGEST, "symbols", "chars").agg(
+    distinct = stretches.groupBy(*_STRETCH_DIGEST, "symbols", "chars").agg(
         F.min(_place()).alias("first"), F.count("*").alias("copies")
     )
     return distinct.orderBy("first.doc_id", "first").withColumn("sequence", F.monotonically_increasing_id())
@@ -163,7 +164,7 @@ def _per_document(stretches: DataFrame, sequences: DataFrame, min_chars: int) ->
         F.when(_place() == F.col("first"), F.col("later")).otherwise(whole),
         lambda run: F.struct(F.col("lines")[run.start], F.col("lines")[run.end - 1]),
     )
-    found = lookup(stretches, sequences.drop("symbols", "chars"), _DIGEST).withColumn("runs", runs.cast(_RUNS))
+    found = lookup(stretches, sequences.drop("symbols", "chars"), _STRETCH_DIGEST).withColumn("runs", runs.cast(_RUNS))
     totals = found.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
         F.max(F.when(F.col("copies") > 1, length).otherwise(F.col("longest"))).alias("longest_repeat"),
