@@ -30,7 +30,7 @@ _ANY_LOCAL, _ANY_LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 # Generators by what a text must hold for them to run at all.
 GENERATORS = {
-    r"@|(?i:dot|at[\])])": (
+    f"(?i){_AT}": (
         # A match starts where a run of address characters does, or where the match before it ended.
         Generator("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True),
         Generator(
@@ -114,6 +114,8 @@ def _described(match: Column) -> Column:
         *(F.when(kind == name, before.rlike(rf"(?iU)\b(?:{cues})\b")) for name, cues in CUES.items())
     )
     counts = [F.regexp_count(value, F.lit(pattern)) for pattern in (r"\d", r"[ ./:-]", r"[+(\[@]", r"(?i)\bdot\b")]
+    # A name in parts tells "jane.doe at example.com" from "found at www.example.com".
+    counts.append(F.regexp_count(value, F.lit(rf"(?i)\A[\p{{L}}\p{{N}}-]++[._+]{_ANY_LOCAL}++{_AT}")))
     context = [
         announced,
         before.rlike(rf"(?iU)\b(?:{COUNTER_CUES})\b"),

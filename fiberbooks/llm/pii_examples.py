@@ -23,10 +23,13 @@ _SURE_PHONES = ("(###) ###-####", "+1 (###) ###-####", "+## ### ### ####", "(0##
 _LIKELY_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##", "0#.##.##.##.##")
 _BARE_NUMBERS = ("##########", "#########", "0### #######", "### ### ###", "0##/########", "############")
 _ACCOUNTS = ("DE** #### #### #### #### ##", "ES**####################", "FR** #### #### #### #### #### ###")
+_SITES = ("look at ?????.example", "found at www.????.example", "available at ????.??????.example", "at ?? at ##.##")
 # The kind, or none for a look-alike; the shapes of the value; the words before it.
 _RECIPES = (
     ("email", ("????.??@?????.example", "???ü@???é.example", "????? @ ????.example"), (*_PLAIN, "mail ")),
     ("email", ("???? [at] ???? [dot] example", "???(at)????.example", "???? at ???? dot example"), (*_PLAIN, "write ")),
+    ("email", ("????.??? at ???.example", "?.????? at ????.?????.example", "???_?? at ??.example"), (*_PLAIN, "mail ")),
+    ("email", ("???? at ?????.example", "?????? at ???.example"), ("mail ", "write to ", "contact ", "e-mail: ")),
     (
         "ip",
         ("%#.1##.%#.#", "2001:db8::^^^^", "2001:db8:^^^^:^^:^^^^:^^^:^^^^:^^^^", "fe80::^^:^^^"),
@@ -46,6 +49,7 @@ _RECIPES = (
     (None, ("##:##:##", "^^:^^:^^:^^:^^:^^", "20##-##-##", "##.###.###", "$#########.##", "19##-20##"), _PLAIN),
     (None, ("^^a##########f^^^", "^^^e#########b", "#########c^^^", "?=##########", "9##.#.##.####"), _PLAIN),
     (None, ("look at ?????.example, not the dot", "meet at ##.## on the dot", "0.#########", "/##########/"), _PLAIN),
+    (None, _SITES, _PLAIN),
 )
 
 

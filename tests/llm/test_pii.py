@@ -76,6 +76,17 @@ def test_format_and_context_decide_what_is_redacted(model):
     assert not runs_python(result) and "Exchange" not in physical_plan(result)
 
 
+def test_a_spelled_out_at_needs_no_other_sign_of_an_address(model):
+    expected = {
+        "jane.doe at example.com": "<email>",
+        "Ask JANE.DOE AT EXAMPLE.COM today": "Ask <email> today",
+        "Write to jane at mail.example.": "Write to <email>.",
+    }
+    expected |= {text: text for text in ("Have a look at example.com", "Hosted at www.example.com", "Lunch at 12.30")}
+    result = redact(find_personal_data(materialize(numbered(expected)), model))
+    assert mapping(result, "doc_id", "text") == dict(enumerate(expected.values()))
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     rows = find_personal_data(materialize(synthetic_examples(spark, 1500, seed=1)), model).collect()
     true, found = ({(n, *span[:3]) for n, row in enumerate(rows) for span in row[name]} for name in ("truth", "spans"))
