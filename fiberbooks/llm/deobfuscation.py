@@ -2,8 +2,10 @@
 
 A writer who dodges a filter passes words through a channel that swaps letters for look-alikes, spaces them out or
 repeats them. Each written character thus has a few readings, which form a lattice. Viterbi decoding finds the path
-that is most likely under the channel and a character language model of the corpus. Outside suspect stretches the
-lattice has one path, so only those are decoded.
+that is most likely under the channel and a character language model of the corpus.
+
+Stretches that are suspect by their form are decoded first. Any gap between words might also split one, and any double
+letter might be single, so the model weighs each of those, and the words around the doubtful ones are decoded next.
 """
 
 import re
@@ -28,6 +30,8 @@ LOOK_ALIKES = {
 SPACERS = " ._*-"
 # Log probabilities with which the channel uses a look-alike, inserts a spacer, and repeats a character.
 SWAP_SCORE, SPACER_SCORE, REPEAT_SCORE = -1.5, -0.5, -1.0
+# Those with which it splits a word that is not spelled out, and doubles a letter. Honest text is full of both forms.
+SPLIT_SCORE, DOUBLE_SCORE = -6.0, -5.0
 
 # The model sees 26 letters without accents and four classes, so its size is the same for any corpus.
 _SPACE, _OTHER_LETTER, _DIGIT, _SIGN = 0, 27, 28, 29
@@ -37,8 +41,11 @@ _CONTEXTS = _CLASSES ** (_ORDER - 1)
 # Exclamation marks at the end of a word are punctuation.
 _SWAPPED = rf"(?:[{re.escape(''.join(LOOK_ALIKES).replace('!', ''))}]|!{{1,3}}(?=[^\W_]))"
 _PART = rf"(?:[^\W_]|{_SWAPPED})"
+_GAP = rf"[{re.escape(SPACERS)}]++"
+_UNIT = re.compile(rf"{_GAP}|.", re.DOTALL)
+_IS_SPACER = np.array([chr(code) in SPACERS for code in range(128)])
 _SUSPECT = re.compile(
-    rf"(?<![^\W_])(?:{_PART}(?:[{re.escape(SPACERS)}](?:{_PART}|!)(?!{_PART})){{2,}}+"
+    rf"(?<![^\W_])(?:{_PART}(?:{_GAP}(?:{_PART}|!)(?!{_PART})){{2,}}+"
     rf"|[^\W_]*?(?:{_SWAPPED}|([^\W_])\1\1){_PART}*+)"
 )
 _REMEMBERED_STRETCHES = 1 << 16
@@ -68,30 +75,36 @@ class Restorer:
     """Returns a text in lower case with its disguised words restored."""
 
     def __init__(self, character_model: np.ndarray):
+        self._model = character_model
         self._log_probability = memoryview(character_model)
         self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._decode)
 
     def __call__(self, text: str) -> str:
-        return _SUSPECT.sub(self._restore, text.lower())
+        text = _SUSPECT.sub(lambda match: self._restore(match[0], SPACER_SCORE), text.lower())
+        pieces, done = [], 0
+        for start, end in _doubtful_stretches(text, self._model):
+            pieces += text[done:start], self._restore(text[start:end], SPLIT_SCORE)
+            done = end
+        return "".join([*pieces, text[done:]])
 
-    def _restore(self, match: re.Match) -> str:
-        return self._remembered(match[0]) if len(match[0]) <= _REMEMBERED_CHARS else self._decode(match[0])
+    def _restore(self, written: str, gap_score: float) -> str:
+        return (self._remembered if len(written) <= _REMEMBERED_CHARS else self._decode)(written, gap_score)
 
-    def _decode(self, written: str) -> str:
+    def _decode(self, written: str, gap_score: float) -> str:
         """Keep, for each context of the model, the best path that ends in it. Numbers are left alone."""
         if not any(map(str.isalpha, written)):
             return written
         model = self._log_probability
         paths: dict[int, tuple[float, tuple | None]] = {_SPACE: (0.0, None)}
-        for readings in _lattice(written):
+        for readings in _lattice(written, gap_score):
             longer: dict[int, tuple[float, tuple | None]] = {}
             for context, (score, trail) in paths.items():
-                for character, kind, channel_score in readings:
-                    gram, total = context, score + channel_score
-                    if character:
-                        gram = context * _CLASSES + kind
+                for character, kinds, channel_score in readings:
+                    state, total = context, score + channel_score
+                    for kind in kinds:
+                        gram = state * _CLASSES + kind
                         total += model[gram]
-                    state = _SPACE if character and kind == _SPACE else gram % _CONTEXTS
+                        state = _SPACE if kind == _SPACE else gram % _CONTEXTS
                     if state not in longer or total > longer[state][0]:
                         longer[state] = total, (character, trail)
             paths = longer
@@ -103,20 +116,69 @@ class Restorer:
         return "".join(reversed(restored))
 
 
-def _lattice(written: str) -> Iterator[list[tuple[str, int, float]]]:
-    """For each written character, what may have been meant, its class and its score; empty if it was inserted."""
-    for place, character in enumerate(written):
-        in_long_run = character * 3 in written[max(0, place - 2) : place + 2]
-        yield _readings(character, in_long_run)
+def _doubtful_stretches(text: str, model: np.ndarray) -> list[tuple[int, int]]:
+    """Return the start and end of the stretches of words that may be one split word or hold a doubled letter.
+
+    A gap or a letter is doubtful if the text without it gains half of what the channel charges, since the gain may
+    be greater together with its neighbours. For that reason a stretch also takes in one more word on each side.
+    """
+    reach = _ORDER - 1
+    codes = _code_points(" " * (reach + 1) + text + " " * reach)
+    classes = _class_table().take(codes, mode="clip")
+    contexts, classes, codes = _contexts(classes), classes[reach:], codes[reach:]
+    letters = (classes != _SPACE) & (classes <= _OTHER_LETTER)
+    starts, ends = (np.flatnonzero(letters[1:] != letters[:-1]) + 1).reshape(-1, 2).T
+    others = np.cumsum(~_IS_SPACER.take(codes, mode="clip"))
+    joinable = others[starts[1:] - 1] == others[ends[:-1] - 1]
+    gaps, doubles = np.flatnonzero(joinable), np.flatnonzero(letters[1:] & (codes[1:] == codes[:-1])) + 1
+
+    first, after = np.concatenate([ends[gaps], doubles]), np.concatenate([starts[gaps + 1], doubles + 1])
+    totals = np.cumsum(model.take(contexts * _CLASSES + classes), dtype=float)
+    gains, context = totals[first - 1] - totals[after + reach - 1], contexts[first]
+    for step in range(reach):
+        kind = classes[after + step]
+        gram = context * _CLASSES + kind
+        gains += model.take(gram)
+        context = gram % _CONTEXTS * (kind != _SPACE)
+    splits = gaps[gains[: len(gaps)] > -SPLIT_SCORE * _gap_weight(starts[gaps + 1] - ends[gaps]) / 2]
+    doubled = doubles[gains[len(gaps) :] > -DOUBLE_SCORE / 2]
+    if not len(splits) and not len(doubled):
+        return []
+
+    doubtful = np.zeros(len(starts), bool)
+    doubtful[np.concatenate([splits, splits + 1, np.searchsorted(starts, doubled) - 1])] = True
+    tied = np.concatenate([[False], joinable & (doubtful[:-1] | doubtful[1:]), [False]])
+    within = doubtful | tied[:-1] | tied[1:]
+    return list(zip((starts[within & ~tied[:-1]] - 1).tolist(), (ends[within & ~tied[1:]] - 1).tolist()))
+
+
+def _gap_weight(spacers: int | np.ndarray) -> float | np.ndarray:
+    """Each further spacer makes a gap less likely to be inserted, or the ends of sentences would pass for splits."""
+    return 1 + (spacers - 1) / 4
+
+
+def _lattice(written: str, gap_score: float) -> Iterator[list[tuple[str, list[int], float]]]:
+    """For each written character or gap, what may have been meant, its classes and its score; empty if inserted."""
+    place = 0
+    for unit in _UNIT.findall(written):
+        if unit[0] in SPACERS:
+            yield _readings(unit, gap_score * _gap_weight(len(unit)))
+        elif unit * 3 in written[max(0, place - 2) : place + 2]:
+            yield _readings(unit, REPEAT_SCORE)
+        else:
+            yield _readings(unit, DOUBLE_SCORE if written[place - 1 : place] == unit else None)
+        place += len(unit)
 
 
 @lru_cache(1 << 12)
-def _readings(character: str, repeats: bool) -> list[tuple[str, int, float]]:
-    meant = [(character, 0.0), *((letter, SWAP_SCORE) for letter in LOOK_ALIKES.get(character, ""))]
-    readings = [(reading, _class_of(reading), score) for reading, score in meant]
-    if repeats or character in SPACERS:
-        readings.append(("", _SPACE, REPEAT_SCORE if repeats else SPACER_SCORE))
-    return readings
+def _readings(unit: str, inserted_score: float | None) -> list[tuple[str, list[int], float]]:
+    meant = [(unit, 0.0), *((letter, SWAP_SCORE) for letter in LOOK_ALIKES.get(unit, ""))]
+    if inserted_score is not None:
+        meant.append(("", inserted_score))
+    # Without this reading, an unusual gap between two whole words would be likelier dropped than kept.
+    if unit[0] in SPACERS and unit != " ":
+        meant.append((" ", SPLIT_SCORE))
+    return [(reading, list(map(_class_of, reading)), score) for reading, score in meant]
 
 
 def _class_of(character: str) -> int:
@@ -130,15 +192,24 @@ def _class_table() -> np.ndarray:
     return np.array([_class_of(chr(code)) for code in range(1 << 16)], np.int32)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _contexts(classes: np.ndarray) -> np.ndarray:
+    """Return the context of each character that has a full one before it."""
+    # A context reaches back to the start of its word and no further, so that words can be decoded one by one.
+    context = np.zeros(len(classes) - _ORDER + 1, np.int32)
+    for shift in range(_ORDER - 1):
+        latest = classes[shift : shift + len(context)]
+        context = (context * _CLASSES + latest) * (latest != _SPACE)
+    return context
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_CLASSES**_ORDER, np.int64)
     for part in slices(batches):
         joined = " " * (_ORDER - 1) + " ".join(part.column(0).to_pylist()) + " "
-        classes = _class_table().take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
-        # A context reaches back to the start of its word and no further, so that words can be decoded one by one.
-        context = np.zeros(len(classes) - _ORDER + 1, np.int32)
-        for shift in range(_ORDER - 1):
-            latest = classes[shift : shift + len(context)]
-            context = (context * _CLASSES + latest) * (latest != _SPACE)
-        counts += np.bincount(context * _CLASSES + classes[_ORDER - 1 :], minlength=len(counts))
+        classes = _class_table().take(_code_points(joined), mode="clip")
+        counts += np.bincount(_contexts(classes) * _CLASSES + classes[_ORDER - 1 :], minlength=len(counts))
     yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
