@@ -20,8 +20,6 @@ RECENT_MONTHS = 3
 HABIT_MONTHS = 6
 # From this many payments a month, their total is steady enough to serve as the usual amount itself.
 BUSY_PAYMENTS = 10
-# The median of fewer accounts can be a single odd one. Such accounts are expected to pay their usual amount.
-MIN_ACCOUNTS = 3
 _BEHAVIOUR = ["busy", "just_billed", "just_paid", "habit"]
 
 
@@ -57,12 +55,11 @@ def quality(forecast: DataFrame) -> DataFrame:
 
 
 def _median_factors(training: DataFrame) -> DataFrame:
-    """Return the exact weighted median `factor` of each behaviour that is common enough to learn one for."""
+    """Return the exact weighted median `factor` of each behaviour that some account showed."""
     ratios = training.groupBy(*_BEHAVIOUR, (F.col("paid_1") / F.col("usual")).alias("ratio"))
-    weights = materialize(ratios.agg(F.sum(money("usual")).alias("weight"), F.count("*").alias("accounts")))
+    weights = materialize(ratios.agg(F.sum(money("usual")).alias("weight")))
     ordered = OrderedGroups(weights, _BEHAVIOUR, ["ratio"])
-    total = F.when(F.sum("accounts") >= MIN_ACCOUNTS, F.sum("weight"))
-    totals = weights.groupBy(*_BEHAVIOUR).agg(total.alias("total"))
+    totals = weights.groupBy(*_BEHAVIOUR).agg(F.sum("weight").alias("total"))
     reached = ordered.attach(ordered.running_sums(so_far=F.col("weight")), totals)
     return reached.where(2 * F.col("so_far") >= F.col("total")).groupBy(*_BEHAVIOUR).agg(F.min("ratio").alias("factor"))
 
