@@ -1,11 +1,13 @@
 """Joins in which one key, or the null key, may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.skew import HotKeys, find_hot_keys, find_hot_pairs, fits_broadcast, shuffle_tasks
+from fiberbooks.operators.bloom import BloomFilter, bloom_filter
+from fiberbooks.operators.skew import find_hot_keys, find_hot_pairs, fits_broadcast, shuffle_tasks
 from fiberbooks.sources.scratch import materialize, require_scratch
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -39,9 +41,40 @@ def lookup(
     return salted_join(rows, table, keys, how, skewed_like=skewed_like)
 
 
+class KeySet:
+    """The distinct keys of a table, to restrict other tables to. They are never collected.
+
+    Keys that are small enough are broadcast. Otherwise a Bloom filter of them is, which turns away most unwanted rows
+    where they are read, so that only the others are shuffled for the exact join.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        require_scratch(wanted.sparkSession)
+        self._keys = list(keys)
+        self._distinct = wanted.select(*keys).distinct()
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is in the set; a null key is not."""
+        wanted, candidates = self._distinct, rows
+        if not fits_broadcast(wanted) and not fits_broadcast(rows):
+            wanted = self._stored
+            if not fits_broadcast(wanted) and self._filter:
+                _require_same_types(rows, wanted, self._keys)
+                candidates = self._filter.candidates(rows)
+        return lookup(candidates, wanted, self._keys, "left_semi", skewed_like=rows).select(rows.columns)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._distinct)
+
+    @cached_property
+    def _filter(self) -> BloomFilter | None:
+        return bloom_filter(self._stored)
+
+
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in `wanted`, however often it does. The keys are never collected."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+    """Keep the rows whose key occurs in `wanted`, however often it does."""
+    return KeySet(wanted, keys).restrict(rows)
 
 
 def exclude_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +100,7 @@ def salted_join(
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(partners, list(keys), how)
-    return _spread(rows, hot, "_salt").join(_copied(partners, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    return hot.spread(rows, "_salt").join(hot.copied(partners, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,23 +113,13 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     if not across:
         return left.join(right, list(keys))
     salted_keys = [*keys, "_left_salt", "_right_salt"]
-    left = _copied(_spread(left, across, "_left_salt"), down, "_right_salt")
-    right = _copied(_spread(right, down, "_right_salt"), across, "_left_salt")
+    left = down.copied(across.spread(left, "_left_salt"), "_right_salt")
+    right = across.copied(down.spread(right, "_right_salt"), "_left_salt")
     # The pairs can far outnumber the rows, so Spark must not merge tasks by the size of their input.
     left, right = (side.repartition(shuffle_tasks(side), *salted_keys) for side in (left, right))
     return left.join(right, salted_keys).drop("_left_salt", "_right_salt")
 
 
-def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    # The salt does not depend on row order, so a retried task repeats it. The partition id parts equal rows.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.piece_count()))
-
-
-def _copied(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-
-
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Hot keys are recognized by their hash, which differs between types."""
     if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):

@@ -25,7 +25,7 @@ class HotKeys:
 
     keys: Sequence[str]
     pieces: Mapping[int, int]
-    estimated_rows: float
+    estimated_rows: float = 0.0
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -42,6 +42,16 @@ class HotKeys:
             count = F.when(F.xxhash64(*self.keys).isin(hashes), number).otherwise(count)
         return count
 
+    def spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Deal each row into one of its key's pieces, whose number becomes the column `salt`."""
+        # The salt does not depend on row order, so a retried task repeats it. The partition id parts equal rows.
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), self.piece_count()))
+
+    def copied(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for every piece of its key, whose number becomes the column `salt`."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.piece_count() - 1)))
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Return the number of tasks that a shuffle of the rows has."""
