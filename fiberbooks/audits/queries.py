@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiberbooks.audits import coverage, labels, ports
+from fiberbooks.audits import coverage, holders, labels, ports, properties
 from fiberbooks.rules import DEFAULT_RUN_DATE
-from fiberbooks.sources.store import read_tables
+from fiberbooks.sources.store import read_table, read_tables
 from fiberbooks.sources.tables import (
     ACCOUNT_LOG,
     ACCOUNTS,
@@ -16,6 +16,7 @@ from fiberbooks.sources.tables import (
     HISTORY,
     LEDGER,
     PORTS,
+    REGISTRATIONS,
     TASK_EXPORTS,
 )
 from fiberbooks.works.descriptions import describe_works
@@ -33,6 +34,16 @@ def nap_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_suggestions(describe_works(exports), devices)
 
 
+def work_property_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain for each attribute of each finished work whether and why it is missing or doubtful."""
+    return properties.property_findings(read_table(spark, data_dir, TASK_EXPORTS))
+
+
+def port_holder_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Find leased ports that the occupancy misses, ports with two holders, and ports in use with none."""
+    return holders.holder_findings(*read_tables(spark, data_dir, DEVICE_PORTS, DEVICES, REGISTRATIONS), run_date)
+
+
 def port_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ports that changed in the inventory since the port table was written."""
     return ports.state_changes(*read_tables(spark, data_dir, PORTS, DEVICE_PORTS, DEVICES))

@@ -17,7 +17,7 @@ from fiberbooks.sources.tables import DESCRIPTIONS
 from fiberbooks.works import records
 
 # Each description column, the label of the property that fills it, and how the property's value reads as text.
-_PROPERTY_COLUMNS = {
+PROPERTY_COLUMNS = {
     "tipo_obra": (rules.WORK_TYPE_LABEL, lambda p: F.coalesce(p["selection_label"], p["value_text"])),
     "geo": (rules.COORDINATES_LABEL, lambda p: p["value_text"]),
     "posteo": (rules.PERMIT_LABEL, lambda p: as_text(p["value_boolean"].cast("int"))),
@@ -35,14 +35,14 @@ def finished_versions(exports: DataFrame) -> DataFrame:
     A row describes its work if it has a usable property. Where a label repeats, the greatest value wins,
     compared as text. Repeated export rows stay repeated.
     """
-    labels = F.transform("properties", lambda prop: F.when(_is_usable(prop), F.lower(prop["prop_label"])))
+    labels = F.transform("properties", lambda prop: F.when(is_usable(prop), F.lower(prop["prop_label"])))
     finished = records.finished_records(exports).withColumn("usable_labels", labels)
     return finished.select(
         "exported_on",
         records.card_id(),
         F.col("task_name").alias("nombre_obra"),
-        F.exists("properties", _is_usable).eqNullSafe(True).alias("described"),
-        *(_greatest_value(label, text).alias(column) for column, (label, text) in _PROPERTY_COLUMNS.items()),
+        F.exists("properties", is_usable).eqNullSafe(True).alias("described"),
+        *(_greatest_value(label, text).alias(column) for column, (label, text) in PROPERTY_COLUMNS.items()),
         *(as_text(F.lit(None)).alias(column) for column in _UNFILLED_COLUMNS),
     )
 
@@ -98,7 +98,8 @@ def listed_naps(descriptions: DataFrame, *columns: str) -> DataFrame:
     return descriptions.select("card_id", *columns, F.explode(nap_labels()).alias("nap"))
 
 
-def _is_usable(prop: Column) -> Column:
+def is_usable(prop: Column) -> Column:
+    """True for a property that has a type and is no separator; never true for a null one."""
     return ~equals_ignoring_case(prop["prop_type"], rules.SEPARATOR_PROPERTY_TYPE)
 
 
