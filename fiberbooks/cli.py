@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +13,11 @@ from fiberbooks.catalog import named_queries
 from fiberbooks.plans import history_repair, intake, loads, modelling
 from fiberbooks.plans.contract_run import ContractRun, SnapshotLoad
 from fiberbooks.plans.database_close import run_database_close
-from fiberbooks.plans.dollar_rate import DailyRate, RateBackfill
+from fiberbooks.plans.dollar_rate import DailyRate, RateBackfill, ResponseLanding
 from fiberbooks.plans.jobs import JobResult, Locations, Workspace
+from fiberbooks.plans.ledger_copy import run_ledger_copy
 from fiberbooks.plans.monthly_close import CLOSE_JOBS, run_monthly_close
+from fiberbooks.plans.pruned_extract import PrunedExtract
 from fiberbooks.plans.rollout import run_rollout
 from fiberbooks.session import build_session
 from fiberbooks.sources.jdbc import load_databases
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 
 JOBS = {
     "contracts": ContractRun,
+    "pruned-extract": PrunedExtract,
+    "land-responses": ResponseLanding,
     "daily-rate": DailyRate,
     "rate-backfill": RateBackfill,
     "cards": loads.CardLoad,
@@ -61,19 +65,23 @@ _OPTIONS = {
     "previous": {"help": "folder with the previous state (default: the latest release of --output)"},
     "start_over": {"action": "store_true", "help": "with --previous: discard what other runs published in --output"},
     "run_date": {"required": True, "type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
-    "first_day": {"required": True, "type": date.fromisoformat, "help": "first closing day, as YYYY-MM-DD"},
-    "last_day": {"required": True, "type": date.fromisoformat, "help": "last closing day, as YYYY-MM-DD"},
+    "first_day": {"required": True, "type": date.fromisoformat, "help": "first day of the range, as YYYY-MM-DD"},
+    "last_day": {"required": True, "type": date.fromisoformat, "help": "last day of the range, as YYYY-MM-DD"},
     "only": {"nargs": "+", "choices": list(CLOSE_JOBS), "default": (), "help": "run and publish just these jobs"},
     "keep_releases": {"type": int, "default": 10, "help": "spare what this many latest releases list (default: 10)"},
     "tenant": {"required": True, "choices": rules.TENANTS},
     "dry_run": {"action": "store_true", "help": "show the pending rows and publish nothing"},
     "review": {"help": "with --dry-run: new folder that receives all pending rows"},
-    "databases": {"required": True, "help": "JSON file with a JDBC database per role"},
+    "databases": {"required": True, "type": load_databases, "help": "JSON file with a JDBC database per role"},
+    "whole_extracts": {"action": "store_true", "help": "also extract the rows that only reports need"},
+    "collation": {"help": "Spark collation that compares labels and states, such as UNICODE_CI_AI to ignore accents"},
+    "cut": {"type": datetime.fromisoformat, "help": "take rows recorded up to this time (default: all that are there)"},
+    "buckets": {"type": int, "help": "on the first run: keep the copy in this many buckets by account"},
     "files_per_batch": {"type": int, "help": "most files in one batch (default: all that are there)"},
     "poll_seconds": {"type": int, "help": "keep running and look for files this often (default: stop when done)"},
 }
-_JOB_OPTIONS = ("source", "output", "previous", "start_over", "dry_run", "review")
-_SETTINGS = ("tenant", "run_date", "first_day", "last_day")
+_JOB_OPTIONS = ("source", "output", "previous", "start_over", "collation", "dry_run", "review")
+_SETTINGS = ("tenant", "run_date", "first_day", "last_day", "databases")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -101,11 +109,17 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("monthly-close", "Runs works, both tenants' contracts and the dollar rate.", _close, *_JOB_OPTIONS, "run_date")
-    from_databases = ("databases", "source", "output", "run_date", "only", "dry_run", "review")
-    add("database-close", "Extracts the databases, runs the close and publishes it.", _database_close, *from_databases)
+    from_databases = ("databases", "source", "output", "run_date", "only", "whole_extracts", "collation")
+    database_close = "Extracts the databases, runs the close and publishes it."
+    add("database-close", database_close, _database_close, *from_databases, "dry_run", "review")
+    copy_ledger = "Adds the bills and payments that have arrived since the last run to a copy."
+    add("copy-ledger", copy_ledger, _copy_ledger, "source", "output", "cut", "buckets", optional=["databases"])
     add("rollout", "Registers finished works and updates their ports.", _rollout, *_JOB_OPTIONS, "run_date")
     for name, job in JOBS.items():
-        add(name, inspect.getdoc(job).splitlines()[0], _job, *_JOB_OPTIONS, *_settings_of(job))
+        parameters = inspect.signature(job).parameters
+        optional = [setting for setting in _settings_of(job) if parameters[setting].default is None]
+        required = [setting for setting in _settings_of(job) if setting not in optional]
+        add(name, inspect.getdoc(job).splitlines()[0], _job, *_JOB_OPTIONS, *required, optional=optional)
     stream = add("stream", "Keeps a table current.", _stream, "source", "output", "files_per_batch", "poll_seconds")
     stream.add_argument("name", choices=STREAMS)
     query = add("query", "Shows or saves a named query.", _query, "source", optional=("output", "run_date", "tenant"))
@@ -123,7 +137,7 @@ def _given(target: Callable, options: argparse.Namespace) -> dict[str, object]:
 
 
 def _locations(options: argparse.Namespace) -> Locations:
-    return Locations(options.source, options.output, options.previous, options.start_over)
+    return Locations(options.source, options.output, options.previous, options.start_over, options.collation)
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -135,10 +149,14 @@ def _rollout(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _database_close(spark: SparkSession, options: argparse.Namespace) -> int:
-    databases = load_databases(options.databases)
-    folders = options.source, options.output
-    results = run_database_close(spark, databases, *folders, options.run_date, options.dry_run, options.only)
-    return _finish(results, options)
+    where = options.databases, options.source, options.output
+    how = {"whole_extracts": options.whole_extracts, "collation": options.collation}
+    return _finish(run_database_close(spark, *where, options.run_date, options.dry_run, options.only, **how), options)
+
+
+def _copy_ledger(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = run_ledger_copy(spark, options.source, options.output, options.cut, options.buckets, options.databases)
+    return _finish([result], options)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiberbooks.concurrency import concurrently
 from fiberbooks.customers import accounts, history, retention, totals, trends
 from fiberbooks.functions.billing import contract_end, last_service_end
 from fiberbooks.rates.quotes import rate_series
 from fiberbooks.rules import DEFAULT_RUN_DATE, FIRST_REPORTED_MONTH, MAIN
-from fiberbooks.sources.store import read_table, read_tables
+from fiberbooks.sources.store import Store, read_table, read_tables
 from fiberbooks.sources.tables import ACCOUNT_LOG, ACCOUNTS, CONTRACTS, HISTORY, LEDGER, PORTS, RATE_RESPONSES, TICKETS
 
 
@@ -128,5 +129,6 @@ def fiber_cohort_retention(spark: SparkSession, data_dir: str, run_date: date =
 
 
 def _ledger_accounts_starts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ledger, billing, ports, stored = read_tables(spark, data_dir, LEDGER, ACCOUNTS, PORTS, HISTORY)
+    read = Store(spark, data_dir).read_for_joins
+    ledger, billing, ports, stored = concurrently(spark, read, (LEDGER, ACCOUNTS, PORTS, HISTORY))
     return ledger, billing, totals.earliest_starts(ports, stored)

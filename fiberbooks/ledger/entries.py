@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.functions.billing import effect, money_sum
 from fiberbooks.operators.joins import lookup
+from fiberbooks.sources.buckets import bucket_join, is_bucketed_by
 from fiberbooks.sources.tables import ACCOUNT
 
 
@@ -14,7 +15,9 @@ def account_balances(ledger: DataFrame) -> DataFrame:
 
 
 def entries_of(ledger: DataFrame, per_account: DataFrame) -> DataFrame:
-    """Join the ledger with a table that has one row per wanted account."""
+    """Join the ledger with a table that has one row per wanted account. A ledger in buckets stays where it is."""
+    if is_bucketed_by(ledger, ACCOUNT):
+        return bucket_join(ledger, per_account)
     return lookup(ledger, per_account, ACCOUNT, measure=True)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiberbooks.concurrency import concurrently
 from fiberbooks.operators.preview import PendingRows, count_each
+from fiberbooks.sources.buckets import Bucketing
+from fiberbooks.sources.collation import respelled
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import HISTORY, PORTS, STATE_TABLES, Table
@@ -23,12 +25,14 @@ class Locations:
 
     Without `previous`, a job carries on from the latest release of `output`, and from nothing if there is none.
     With it, a job refuses to discard what other runs have published in `output`, unless told to `start_over`.
+    A `collation`, such as `UNICODE_CI_AI`, tells which spellings of a label or state the source regards as equal.
     """
 
     source: str
     output: str
     previous: str | None = None
     start_over: bool = False
+    collation: str | None = None
 
 
 class JobFailed(Exception):
@@ -58,6 +62,10 @@ class Rehearsal:
         """Note several tables."""
         return [self.replace(table, rows) for table, rows in tables.items()]
 
+    def append(self, table: Table, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
+        """Note the rows that would be added."""
+        return self.replace(table, rows)
+
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Mapping[str, object]]) -> None:
         """Note the new content of the partitions."""
         self.replace(table, rows)
@@ -101,11 +109,13 @@ class Workspace:
     def __init__(self, spark: SparkSession, locations: Locations, dry_run: bool = False):
         self.spark = spark
         self.dry_run = dry_run
+        self.collation = locations.collation
         self._start_over = locations.start_over
         self.output = Store(spark, locations.output)
         self._previous = Store(spark, locations.previous) if locations.previous else self.output
         self.extracts = Store(spark, locations.source)
         self._opened: dict[Table, DataFrame] = {}
+        self._passed_on: list[Table] = []
         self._rehearsed: dict[Table, DataFrame] = {}
         if self.starts_elsewhere() and not self._previous.folder.exists(""):
             raise SourceError(f"The previous state {self._previous.folder.uri} does not exist")
@@ -113,13 +123,22 @@ class Workspace:
     def source(self, table: Table) -> DataFrame:
         """Return an extract, checked against its declared schema."""
         if table not in self._opened:
-            self._opened[table] = self.extracts.read(table)
+            self._opened[table] = respelled(table, self.extracts.read(table), self.collation)
         return self._opened[table]
 
     def sources(self, *tables: Table) -> list[DataFrame]:
         """Return several extracts, in the order given."""
         return concurrently(self.spark, self.source, tables)
 
+    def pass_on(self, *tables: Table) -> None:
+        """Let the output point at those of these extracts that the source has, without opening them."""
+        self._passed_on += tables
+
+    def require_own_output(self) -> None:
+        """Raise `SourceError` if the output is the source, whose extracts a job that writes some would hide."""
+        if self.output.folder.uri == self.extracts.folder.uri:
+            raise SourceError(f"This job writes extracts, so its output cannot be its source {self.output.folder.uri}")
+
     def state(self, table: Table, required: bool = False) -> DataFrame:
         """Return a table as the previous job left it; empty if no job has written it yet and it is not required.
 
@@ -183,7 +202,7 @@ class Workspace:
     def _publish(self, job: Job, run: str | None) -> JobResult:
         draft = Draft(self.output)
         # The release also points at the extracts it was made from, so reports find everything in one store.
-        draft.carry_over(self.extracts, self._opened)
+        draft.carry_over(self.extracts, [*self._opened, *self._passed_on])
         draft.carry_over(self._previous, STATE_TABLES)
         if self.starts_elsewhere():
             draft.forget_outcomes()

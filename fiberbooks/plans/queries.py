@@ -3,21 +3,27 @@ returns its main table as written. The folder itself is never changed."""
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiberbooks.audits.origins import amount_origins
 from fiberbooks.concurrency import concurrently
 from fiberbooks.customers.history import changed_flags
+from fiberbooks.customers.queries import account_totals
+from fiberbooks.functions.dates import shift_months
 from fiberbooks.operators.merge import union_all
 from fiberbooks.plans import history_repair, intake, loads, modelling
 from fiberbooks.plans.contract_run import ContractRun, SnapshotLoad, run_contracts
 from fiberbooks.plans.dollar_rate import RateBackfill, run_daily_rate
 from fiberbooks.plans.jobs import Job, JobResult, Locations, Workspace
+from fiberbooks.plans.ledger_copy import LEDGER_RUN_LOG, LedgerCopy, run_ledger_copy
 from fiberbooks.plans.monthly_close import run_monthly_close
+from fiberbooks.plans.pruned_extract import EXTRACT_MANIFEST, run_pruned_extract
 from fiberbooks.plans.rollout import Rollout, run_rollout
 from fiberbooks.rules import BWA, CLOSING_DAY, DEFAULT_RUN_DATE, FIRST_REPORTED_MONTH, MAIN, TENANTS
+from fiberbooks.sources.collation import ACCENT_BLIND
 from fiberbooks.sources.scratch import scratch_path
 from fiberbooks.sources.store import read_table
 from fiberbooks.sources.tables import CARDS, DESCRIPTIONS, HISTORY, PORTS, RATES, WORK_NAPS
@@ -65,6 +71,12 @@ def sync_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, loads.DescriptionLoad).read(DESCRIPTIONS)
 
 
+def accent_blind_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `sync_descriptions`, but a property also counts if its label is typed with other accents or none."""
+    workspace = Workspace(spark, replace(_trial(spark, data_dir), collation=ACCENT_BLIND))
+    return workspace.run(loads.DescriptionLoad(workspace)).read(DESCRIPTIONS)
+
+
 def sync_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the inventory into the port table and return it."""
     return _run(spark, data_dir, loads.PortLoad).read(PORTS)
@@ -118,6 +130,45 @@ def history_release_diff(spark: SparkSession, data_dir: str, run_date: date = DE
     return changed_flags(before.where(earlier), after.where(earlier))
 
 
+def history_amount_origins(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Do the close's works and contract runs, and tell for each customer which step its amounts come from."""
+    workspace, totals = Workspace(spark, _trial(spark, data_dir)), {}
+    workspace.run(Rollout(workspace, run_date))
+    for tenant in TENANTS:
+        run = ContractRun(workspace, tenant, run_date)
+        workspace.run(run)
+        if run.active:
+            totals[tenant] = run.totals
+    return amount_origins(workspace.state(HISTORY), run_date, totals)
+
+
+def pruned_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract only the source rows that the close can use; return their numbers per table, tenant and key."""
+    return run_pruned_extract(spark, _trial(spark, data_dir)).read(EXTRACT_MANIFEST)
+
+
+def close_from_pruned_extract(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Extract only the source rows that the close can use, do the monthly close on those, and return the history."""
+    pruning = _trial(spark, data_dir)
+    run_pruned_extract(spark, pruning)
+    return monthly_close_job(spark, pruning.output, run_date)
+
+
+def incremental_ledger_extract(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Copy the ledger as four monthly runs would have, the last taking all that is left, and return their log."""
+    output = scratch_path(spark, "output")
+    for months_ago in (3, 2, 1):
+        run_ledger_copy(spark, data_dir, output, datetime.combine(shift_months(run_date, -months_ago), time.max))
+    return run_ledger_copy(spark, data_dir, output).read(LEDGER_RUN_LOG).drop("cut", "last_id")
+
+
+def bucketed_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the ledger into buckets by account, and total each fiber customer from there without shuffling it again."""
+    workspace = Workspace(spark, locations := _trial(spark, data_dir))
+    workspace.run(LedgerCopy(workspace, buckets=int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return account_totals(spark, locations.output)
+
+
 def adopt_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the history as one without tenants; return each row with the tenant found for it, and how."""
     return _run(spark, data_dir, history_repair.HistoryAdoption).read(history_repair.HISTORY_PLACEMENT)

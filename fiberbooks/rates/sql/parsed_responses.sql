@@ -5,6 +5,8 @@ WITH answered AS (
 SELECT
     requested_for,
     fetched_at,
+    http_status,
+    payload,
     CASE WHEN regexp_full_match(doc ->> 'fecha', '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(doc ->> 'fecha' AS DATE) END
         AS fecha,
     CASE WHEN json_type(doc, 'compra') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try_cast(doc ->> 'compra' AS DECIMAL(18, 4)) END

@@ -18,6 +18,7 @@ PERMIT_LABEL = "Permisos OK"
 QUOTE_DATE_LABEL = "Fecha solicitud cotización"
 BUDGET_LABEL = "Cotización OBRA USD:"
 NAP_LIST_LABEL = "Nomenclatura NAPs"
+PROPERTY_LABELS = (WORK_TYPE_LABEL, COORDINATES_LABEL, PERMIT_LABEL, QUOTE_DATE_LABEL, BUDGET_LABEL, NAP_LIST_LABEL)
 
 # Inventory: the device type of an access point (NAP), and the states of a port that is in use.
 NAP_DEVICE_TYPE = 3

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark keeps only average block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A bucket that is one sorted file needs no sort before a join, which Spark believes only if told to.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # No session here adds jars of its own, and isolating them makes executors look up classes remotely when compiling.
     "spark.sql.artifact.isolation.enabled": "false",
     # The close repeats stages, such as one tenant's for the other, beyond the default 100 compiled classes.

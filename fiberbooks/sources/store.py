@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fiberbooks.concurrency import concurrently
+from fiberbooks.sources.buckets import Bucketing, bucketing_of
 from fiberbooks.sources.files import Folder
 from fiberbooks.sources.tables import Table
 
@@ -60,13 +61,6 @@ class Store:
         self.parts: dict[str, list[str]] = listing.get("tables", {})
         self.outcomes = {outcome["job"]: Outcome(**outcome) for outcome in listing.get("outcomes", [])}
 
-    def as_left_by(self, job: str) -> "Store":
-        """Return the store as of the release that recorded the job's latest outcome."""
-        store, outcome = self, self.outcomes[job]
-        while (earlier := Store(self.spark, self.folder.uri, store.release - 1)).outcomes.get(job) == outcome:
-            store = earlier
-        return store
-
     def superseded(self, kept_releases: int) -> list[str]:
         """Return the folders that are older than the last `kept_releases` releases and part of none of them.
 
@@ -105,6 +99,16 @@ class Store:
         parts = [part for part in self.parts.get(table.name, []) if not wanted.isdisjoint(_partition_of(part))]
         return _scan(self.spark, table, [self.folder.path(part) for part in parts])
 
+    def bucketing(self, table: Table) -> Bucketing | None:
+        """Return the buckets that the table lies in, if it does."""
+        paths = self.paths(table)
+        return bucketing_of(self.spark, paths) if all(map(_is_written, paths)) else None
+
+    def read_for_joins(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that lies in buckets is opened as such, for `bucket_join`."""
+        bucketing = self.bucketing(table)
+        return bucketing.read(self.spark, table.ddl, self.paths(table)) if bucketing else self.read(table)
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table that no run may have written yet."""
         return self.read(table) if self.has(table) else table.empty(self.spark)
@@ -141,6 +145,10 @@ class Draft:
             if previous.has(table):
                 self._parts[table.name] = [self._folder.relative(path) for path in previous.paths(table)]
 
+    def keep_as(self, table: Table, other: Table) -> None:
+        """Let another table name the present files of this one, which later writes to this one leave alone."""
+        self._parts[other.name] = self._parts[table.name]
+
     def forget_outcomes(self) -> None:
         """Drop the records of earlier jobs, because the tables no longer hold their work."""
         self._outcomes.clear()
@@ -161,9 +169,9 @@ class Draft:
         """Replace several tables side by side."""
         return concurrently(self.store.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
         """Add rows to a table that this store's jobs wrote, and return them as written."""
-        return self._write(table, rows, keep=self._parts.get(table.name, []))
+        return self._write(table, rows, keep=self._parts.get(table.name, []), bucketing=bucketing)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Mapping[str, object]]) -> None:
         """Make the rows, unshuffled, the content of some partitions. The folders of all others stay as they are."""
@@ -199,7 +207,13 @@ class Draft:
         return Store(self.store.spark, self._folder.uri, number)
 
     def _write(
-        self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True, merges: int = 0
+        self,
+        table: Table,
+        rows: DataFrame,
+        keep: list[str],
+        rebalance: bool = True,
+        merges: int = 0,
+        bucketing: Bucketing | None = None,
     ) -> DataFrame:
         name = f"{table.name}/write={uuid.uuid4().hex}" + (f"-{merges}" if merges else "")
         rows = table.conform(rows)
@@ -208,7 +222,10 @@ class Draft:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, table.sort_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(name))
+        if bucketing:
+            bucketing.write(rows, self._folder.path(name))
+        else:
+            rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(name))
         written = self._folder.glob(name + "".join(f"/{column}=*" for column in table.partition_by))
         self._parts[table.name] = keep + written
         self.written[table] = self._read(table, written)

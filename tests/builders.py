@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fiberbooks import rules
+from fiberbooks.concurrency import concurrently
+from fiberbooks.sources.jdbc import Database
+from fiberbooks.sources.operational import System
 from fiberbooks.sources.tables import Table
 
 RUN_DATE = date(2024, 1, 28)
@@ -40,6 +43,17 @@ def add_file(folder: Path | str, table: Table, rows: Iterable[Mapping | tuple])
     (path / f".{name}").rename(path / name)
 
 
+def add_rows(database: Database, system: System, **rows: list) -> None:
+    """Add rows to a system's tables, which are all created if need be."""
+    frames = {table: frame(table, *rows.get(table.name, [])) for table in system.tables}
+    concurrently(SparkSession.active(), lambda table: database.insert(table, frames[table]), frames)
+
+
+def table_names(spark: SparkSession, database: Database) -> set[str]:
+    listing = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names"
+    return {name for (name,) in spark.read.jdbc(database.url, listing).collect()}
+
+
 def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
     """Return rows as a multiset of tuples, or of values if one column is named."""
     if not isinstance(rows, DataFrame):

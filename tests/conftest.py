@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,10 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fiberbooks.session import build_session
+from fiberbooks.sources.jdbc import Database
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -20,6 +22,7 @@ def spark() -> SparkSession:
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
@@ -46,3 +49,12 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def empty_database(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Database:
+    """A new Derby database, embedded in the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.getbasetemp() / "derby.log"))
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    database.execute(spark, [])
+    return database
