@@ -166,7 +166,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     feed = Feed(spark, options.source, options.output, options.files_per_batch, options.poll_seconds)
-    STREAMS[options.name](feed).awaitTermination()
+    feed.start(STREAMS[options.name]).wait()
     return 0
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +14,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A bucket that is one sorted file needs no sort before a join, which Spark believes only if told to.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # The streams' state never expires, so it is kept off the heap, and a batch checkpoints only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No session here adds jars of its own, and isolating them makes executors look up classes remotely when compiling.
     "spark.sql.artifact.isolation.enabled": "false",
     # The close repeats stages, such as one tenant's for the other, beyond the default 100 compiled classes.

@@ -2,7 +2,6 @@
 
     <root>/<table>.parquet                 a table put there by hand or by another tool
     <root>/<table>/write=<id>/...          files written by a job, always into a new folder
-    <root>/<table>/write=<id>-<n>/...      the same, for rows that compaction has merged n times
     <root>/_releases/<number>.json         which folders make up each table, and how each job last ended
 
 A job writes its tables first and one small release file last. Readers follow the latest release, so they never
@@ -14,11 +13,10 @@ import json
 import re
 import uuid
 from bisect import bisect
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,7 +26,7 @@ from fiberbooks.sources.buckets import Bucketing, bucketing_of
 from fiberbooks.sources.files import Folder
 from fiberbooks.sources.tables import Table
 
-_WRITTEN = re.compile(r".+/write=[0-9a-f]{32}(-(?P<merges>[0-9]+))?(/[^/]+=[^/]*)*")
+_WRITTEN = re.compile(r".+/write=[0-9a-f]{32}(/[^/]+=[^/]*)*")
 
 
 class SourceError(Exception):
@@ -93,12 +91,6 @@ class Store:
         """Read a table with its declared schema; raise `SourceError` if it or one of its columns is missing."""
         return _scan(self.spark, table, self.paths(table))
 
-    def read_partitions(self, table: Table, column: str, values: Iterable[object]) -> DataFrame:
-        """Read the folders with the given values of a partition column. The other folders are not even listed."""
-        wanted = {f"{column}={value}" for value in values}
-        parts = [part for part in self.parts.get(table.name, []) if not wanted.isdisjoint(_partition_of(part))]
-        return _scan(self.spark, table, [self.folder.path(part) for part in parts])
-
     def bucketing(self, table: Table) -> Bucketing | None:
         """Return the buckets that the table lies in, if it does."""
         paths = self.paths(table)
@@ -181,21 +173,6 @@ class Draft:
         kept = [part for part in self._parts.get(table.name, []) if _partition_of(part) not in replaced]
         self._write(table, rows, kept, rebalance=False)
 
-    def compact(self, table: Table, max_folders: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge, through `combine` if given, the folders of a partition once too many have been merged equally often.
-
-        A row is thus rewritten once each time that the number of appends grows by a factor of over `max_folders`.
-        """
-        for merges in count():
-            parts = self._parts[table.name]
-            peers = [part for part in parts if _merges_of(part) == merges]
-            folders = Counter(map(_partition_of, peers))
-            crowded = [part for part in peers if folders[_partition_of(part)] > max_folders]
-            if not crowded:
-                return
-            rows = self._read(table, crowded)
-            self._write(table, combine(rows) if combine else rows, sorted(set(parts) - set(crowded)), merges=merges + 1)
-
     def publish(self, outcome: Outcome) -> Store:
         """Make everything written visible at once; raise `FileExistsError` if another writer came first."""
         number = self.store.release + 1
@@ -207,33 +184,22 @@ class Draft:
         return Store(self.store.spark, self._folder.uri, number)
 
     def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keep: list[str],
-        rebalance: bool = True,
-        merges: int = 0,
-        bucketing: Bucketing | None = None,
+        self, table: Table, rows: DataFrame, keep: list[str], rebalance: bool = True, bucketing: Bucketing | None = None
     ) -> DataFrame:
-        name = f"{table.name}/write={uuid.uuid4().hex}" + (f"-{merges}" if merges else "")
+        name = f"{table.name}/write={uuid.uuid4().hex}"
         rows = table.conform(rows)
         if table.partition_by and rebalance:
             # Rebalancing gives each folder few files, and still divides a large folder among many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, table.sort_by)
         if bucketing:
             bucketing.write(rows, self._folder.path(name))
         else:
             rows.write.partitionBy(*table.partition_by).parquet(self._folder.path(name))
         written = self._folder.glob(name + "".join(f"/{column}=*" for column in table.partition_by))
         self._parts[table.name] = keep + written
-        self.written[table] = self._read(table, written)
+        self.written[table] = _scan(self.store.spark, table, [self._folder.path(part) for part in written])
         return self.written[table]
 
-    def _read(self, table: Table, parts: list[str]) -> DataFrame:
-        return _scan(self.store.spark, table, [self._folder.path(part) for part in parts])
-
 
 def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
     """Read several tables of one folder, in the order given."""
@@ -301,10 +267,6 @@ def _partition_of(part: str) -> tuple[str, ...]:
     return tuple(part.rpartition("/write=")[2].split("/")[1:])
 
 
-def _merges_of(part: str) -> int:
-    return int(_WRITTEN.fullmatch(part)["merges"] or 0)
-
-
 def _scan(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     if not paths:
         return table.empty(spark)

@@ -22,12 +22,11 @@ FLAG_COLUMNS = ["cambio_tecnologia", "fecha_cambio_tec"]
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types, the columns that divide it into folders, and the one that orders its files."""
+    """A table's name and column types, and the columns that divide it into folders."""
 
     name: str
     types: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
-    sort_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -48,9 +47,9 @@ class Table:
         return self.conform(spark.range(0).withColumns(dict.fromkeys(self.types, F.lit(None)))).limit(0)
 
 
-def declare(name: str, /, partition_by: tuple[str, ...] = (), sort_by: str | None = None, **types: str) -> Table:
+def declare(name: str, /, partition_by: tuple[str, ...] = (), **types: str) -> Table:
     """Declare a table by giving each column's type as a keyword."""
-    return Table(name, types, partition_by, sort_by)
+    return Table(name, types, partition_by)
 
 
 def tenant_first(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Keeping tables current between monthly runs, from files that keep arriving.
 
-Late rows always count here, so no watermark could ever release state. The streams therefore keep none in the
-executors: what they have seen lies in their output tables, which each batch extends in one release.
+Sums, latest values, seen events and join partners are all held by Spark's own stateful operators. Late rows always
+count here, so there is no watermark and no state expires; `build_session` therefore keeps it in RocksDB, off the heap.
 """

@@ -1,28 +1,22 @@
-"""Joining the batches of a stream to a table of accounts, without reading all of it for a small batch."""
+"""Joining a stream to a table of accounts that is at rest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiberbooks.operators.joins import lookup
-from fiberbooks.operators.skew import fits_broadcast
+from fiberbooks.operators.skew import find_hot_keys, fits_broadcast
+from fiberbooks.sources.buckets import PIECE, materialize_in_buckets
 from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import ACCOUNT
 
-# A batch with more accounts than this touches a good part of the table anyway, and is joined to all of it.
-_MOST_PROBES = 1000
 
+def with_accounts(arrivals: DataFrame, per_account: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Inner-join a stream to a table with one row per account, which is computed and stored once per run.
 
-class AccountIndex:
-    """A table with one row per account, stored once in the order of the ids so that Parquet can skip by id."""
-
-    def __init__(self, per_account: DataFrame):
-        self._stored = materialize(per_account.orderBy("customer_id"))
-
-    def join(self, batch: DataFrame) -> DataFrame:
-        """Inner-join a batch by its accounts."""
-        accounts = self._stored
-        if not fits_broadcast(accounts):
-            ids = batch.select("customer_id").dropna().distinct().take(_MOST_PROBES + 1)
-            if len(ids) <= _MOST_PROBES:
-                accounts = accounts.where(F.col("customer_id").isin([number for (number,) in ids]))
-        return lookup(batch, accounts, ACCOUNT)
+    A table too large to broadcast is stored in buckets, so a batch shuffles only its own rows. Those of the accounts
+    that are hot in `skewed_like`, some rows at rest, are spread over several tasks.
+    """
+    stored = materialize(per_account)
+    if fits_broadcast(stored):
+        return arrivals.join(F.broadcast(stored), ACCOUNT)
+    hot, keys = find_hot_keys(skewed_like, ACCOUNT), [*ACCOUNT, PIECE]
+    return hot.spread(arrivals, PIECE).join(materialize_in_buckets(hot.copied(stored, PIECE), keys), keys).drop(PIECE)

@@ -1,45 +1,35 @@
-"""Streams that add up the ledger. Each batch is totalled on its own, and the totals are added to the table."""
+"""Streams that add up the ledger. Each task totals its own rows first, so a house account is no hot key of the state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fiberbooks.customers.accounts import customer_accounts, customer_ports
 from fiberbooks.functions.billing import (
     MONEY,
     billed_amount,
+    from_cents,
     is_bill,
     is_payment,
-    money_sum,
-    money_sum_or_null,
+    or_zero,
     paid_amount,
+    to_cents,
 )
-from fiberbooks.sources.scratch import materialize
-from fiberbooks.sources.store import Draft
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNTS, CUSTOMER, LEDGER, PORTS, declare
-from fiberbooks.streaming.accounts import AccountIndex
-from fiberbooks.streaming.sinks import Feed, RollingTable, append
+from fiberbooks.streaming.accounts import with_accounts
+from fiberbooks.streaming.sinks import Feed, Flows, KeyedTable
 
 MAX_DAYS_LATE = 30
 
 
-def _add_customer_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CUSTOMER).agg(
-        F.min("fecha_alta").alias("fecha_alta"),
-        F.sum("entries").alias("entries"),
-        money_sum("pagado").alias("pagado"),
-        money_sum_or_null("facturado").alias("facturado"),
-    )
+def _customer_amounts(sums: DataFrame) -> DataFrame:
+    return sums.withColumns({"pagado": from_cents(or_zero("paid_cents")), "facturado": from_cents("billed_cents")})
 
 
-def _add_daily_totals(rows: DataFrame, *apart_by: str) -> DataFrame:
-    return rows.groupBy("tenant", "entry_date", *apart_by).agg(
-        *(F.sum(count).alias(count) for count in ("bills", "payments", "late_entries")),
-        *(money_sum(amount).alias(amount) for amount in ("billed", "paid")),
-    )
+def _daily_amounts(sums: DataFrame) -> DataFrame:
+    return sums.withColumns({amount: from_cents(or_zero(f"{amount}_cents")) for amount in ("billed", "paid")})
 
 
-CUSTOMER_TOTALS = RollingTable(
+CUSTOMER_TOTALS = KeyedTable(
     declare(
         "customer_totals",
         tenant="string",
@@ -49,9 +39,11 @@ CUSTOMER_TOTALS = RollingTable(
         pagado=MONEY,
         facturado=MONEY,
     ),
-    _add_customer_totals,
+    CUSTOMER,
+    {"fecha_alta": F.min, "entries": F.sum, "paid_cents": F.sum, "billed_cents": F.sum},
+    _customer_amounts,
 )
-DAILY_TOTALS = RollingTable(
+DAILY_TOTALS = KeyedTable(
     declare(
         "daily_totals",
         tenant="string",
@@ -62,50 +54,41 @@ DAILY_TOTALS = RollingTable(
         paid=MONEY,
         late_entries="bigint",
     ),
-    _add_daily_totals,
+    ["entry_date", "tenant"],
+    dict.fromkeys(["bills", "billed_cents", "payments", "paid_cents", "late_entries"], F.sum),
+    _daily_amounts,
 )
 SET_ASIDE_ENTRIES = declare("set_aside_entries", **LEDGER.types, reason="string")
 
 
-def follow_customer_totals(feed: Feed) -> StreamingQuery:
-    """Keep what each fiber customer was billed and paid since its first port was activated."""
+def follow_customer_totals(feed: Feed) -> Flows:
+    """Keep what each fiber customer was billed and paid since its first port was activated.
+
+    Ports and accounts are read when a run starts. A change to them holds for the rows that arrive from then on.
+    """
     activated = customer_ports(feed.at_rest(PORTS), "fecha_alta").dropna()
     customers = activated.groupBy(*CUSTOMER).agg(F.min("fecha_alta").alias("fecha_alta"))
-    starts = AccountIndex(customer_accounts(feed.at_rest(ACCOUNTS), customers))
-    entries = feed.stream(LEDGER).select(
-        *ACCOUNT, "entry_date", paid_amount().alias("pagado"), billed_amount().alias("facturado")
-    )
+    cents = {"paid_cents": to_cents(paid_amount()), "billed_cents": to_cents(billed_amount())}
+    entries = feed.stream(LEDGER).withColumns(cents).select(*ACCOUNT, "entry_date", *cents, F.lit(1).alias("entries"))
+    owned = with_accounts(entries, customer_accounts(feed.at_rest(ACCOUNTS), customers), feed.some_arrivals(LEDGER))
+    return {CUSTOMER_TOTALS: owned.where(F.col("entry_date") >= F.col("fecha_alta"))}
 
-    def absorb(batch: DataFrame, draft: Draft) -> None:
-        counted = starts.join(batch).where(F.col("entry_date") >= F.col("fecha_alta"))
-        CUSTOMER_TOTALS.upsert(draft, counted.withColumn("entries", F.lit(1)))
 
-    return feed.start("customer-totals", entries, absorb)
-
-
-def follow_daily_totals(feed: Feed) -> StreamingQuery:
+def follow_daily_totals(feed: Feed) -> Flows:
     """Keep each day's billing and collections. Rows that are undated or over 30 days late go to a side table.
 
     Lateness is judged by the row's own arrival time rather than a watermark, so a replay gives the same totals.
     """
-    undated = F.isnull("entry_date")
+    ledger, undated = feed.stream(LEDGER), F.isnull("entry_date")
     late = F.datediff(F.col("recorded_at").cast("date"), "entry_date") > MAX_DAYS_LATE
-
-    def absorb(batch: DataFrame, draft: Draft) -> None:
-        contributions = batch.select(
-            "tenant",
-            "entry_date",
-            (~late & is_bill()).cast("int").alias("bills"),
-            F.when(~late, billed_amount()).alias("billed"),
-            (~late & is_payment()).cast("int").alias("payments"),
-            F.when(~late, paid_amount()).alias("paid"),
-            (undated | late).cast("int").alias("late_entries"),
-            F.when(undated | late, F.struct(*LEDGER.columns)).alias("aside"),
-        )
-        # The few rows to set aside stay groups of their own, so one pass over the batch serves both tables.
-        sums = materialize(_add_daily_totals(contributions, "aside"))
-        DAILY_TOTALS.upsert(draft, sums.where(~undated))
-        aside = sums.select(F.inline(F.array_repeat("aside", F.col("late_entries").cast("int"))))
-        append(draft, SET_ASIDE_ENTRIES, aside.withColumn("reason", F.when(undated, "no date").otherwise("late")))
-
-    return feed.start("daily-totals", feed.stream(LEDGER), absorb, reread=False)
+    contributions = ledger.where(~undated).select(
+        "tenant",
+        "entry_date",
+        (~late & is_bill()).cast("int").alias("bills"),
+        to_cents(F.when(~late, billed_amount())).alias("billed_cents"),
+        (~late & is_payment()).cast("int").alias("payments"),
+        to_cents(F.when(~late, paid_amount())).alias("paid_cents"),
+        late.cast("int").alias("late_entries"),
+    )
+    aside = ledger.where(undated | late).withColumn("reason", F.when(undated, "no date").otherwise("late"))
+    return {DAILY_TOTALS: contributions, SET_ASIDE_ENTRIES: aside}

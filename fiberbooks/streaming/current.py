@@ -1,18 +1,17 @@
 """Streams that keep the latest value per key: rates, descriptions, activation dates and technology changes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes
-from fiberbooks.customers.history import latest_ticket, resolved_tickets
+from fiberbooks.customers.history import resolved_tickets
 from fiberbooks.functions.billing import is_fiber_move
-from fiberbooks.network.activation import fiber_moves, latest_activation
-from fiberbooks.operators.merge import latest_version
-from fiberbooks.rates.quotes import REJECTED_RESPONSES, latest_quotes, rejected_responses, valid_quotes
-from fiberbooks.sources.store import Draft
+from fiberbooks.rates.quotes import PRECEDENCE, REJECTED_RESPONSES, rejected_responses, valid_quotes
 from fiberbooks.sources.tables import (
+    ACCOUNT,
     ACCOUNT_LOG,
     ACCOUNTS,
+    CUSTOMER,
     DESCRIPTIONS,
     RATE_RESPONSES,
     RATES,
@@ -20,52 +19,62 @@ from fiberbooks.sources.tables import (
     TICKETS,
     declare,
 )
-from fiberbooks.streaming.accounts import AccountIndex
-from fiberbooks.streaming.sinks import Feed, RollingTable, append
+from fiberbooks.streaming.accounts import with_accounts
+from fiberbooks.streaming.sinks import Feed, Flows, KeyedTable
 from fiberbooks.works.descriptions import finished_versions
 
-CURRENT_RATES = RollingTable(declare("current_rates", **RATES.types, fetched_at="timestamp_ntz"), latest_quotes)
-CURRENT_DESCRIPTIONS = RollingTable(
+
+def _unpack_latest(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "latest.*")
+
+
+def _undated_wins(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fecha_cambio_tec", F.when(~F.col("undated"), F.col("fecha_cambio_tec")))
+
+
+CURRENT_RATES = KeyedTable(
+    declare("current_rates", **RATES.types, fetched_at="timestamp_ntz"), ["fecha"], {"latest": F.max}, _unpack_latest
+)
+CURRENT_DESCRIPTIONS = KeyedTable(
     declare("current_descriptions", **DESCRIPTIONS.types, exported_on="date"),
-    lambda versions: latest_version(versions, ["card_id"], "exported_on"),
+    ["card_id"],
+    {"latest": F.max},
+    _unpack_latest,
 )
-ACTIVATION_DATES = RollingTable(
-    declare("activation_dates", tenant="string", code="bigint", fecha_alta="date"), latest_activation
+ACTIVATION_DATES = KeyedTable(
+    declare("activation_dates", tenant="string", code="bigint", fecha_alta="date"), CUSTOMER, {"fecha_alta": F.max}
 )
-TECH_CHANGES = RollingTable(
-    declare("tech_changes", tenant="string", codigo_cliente="bigint", fecha_cambio_tec="timestamp_ntz"), latest_ticket
+TECH_CHANGES = KeyedTable(
+    declare("tech_changes", tenant="string", codigo_cliente="bigint", fecha_cambio_tec="timestamp_ntz"),
+    ["codigo_cliente", "tenant"],
+    {"undated": F.max, "fecha_cambio_tec": F.max},
+    _undated_wins,
 )
 
 
-def follow_rates(feed: Feed) -> StreamingQuery:
+def follow_rates(feed: Feed) -> Flows:
     """Keep the last fetched quote of each date, and quarantine invalid responses."""
-
-    def absorb(responses: DataFrame, draft: Draft) -> None:
-        CURRENT_RATES.upsert(draft, valid_quotes(responses))
-        append(draft, REJECTED_RESPONSES, rejected_responses(responses))
-
-    return feed.start("rates", feed.stream(RATE_RESPONSES), absorb)
+    responses = feed.stream(RATE_RESPONSES)
+    quotes = valid_quotes(responses).select("fecha", F.struct(*PRECEDENCE).alias("latest"))
+    return {CURRENT_RATES: quotes, REJECTED_RESPONSES: rejected_responses(responses)}
 
 
-def follow_descriptions(feed: Feed) -> StreamingQuery:
+def follow_descriptions(feed: Feed) -> Flows:
     """Keep each work's description from its latest export, in whatever order the exports arrive."""
     versions = finished_versions(feed.stream(TASK_EXPORTS)).where("described")
-    return feed.start(
-        "descriptions", versions, lambda batch, draft: CURRENT_DESCRIPTIONS.upsert(draft, batch), reread=False
-    )
+    version = F.struct("exported_on", *(column for column in DESCRIPTIONS.columns if column != "card_id"))
+    return {CURRENT_DESCRIPTIONS: versions.select("card_id", version.alias("latest"))}
 
 
-def follow_activation_dates(feed: Feed) -> StreamingQuery:
+def follow_activation_dates(feed: Feed) -> Flows:
     """Keep the day of each customer's latest move to fiber."""
-    codes = AccountIndex(account_codes(feed.at_rest(ACCOUNTS)))
-
-    def absorb(moves: DataFrame, draft: Draft) -> None:
-        ACTIVATION_DATES.upsert(draft, codes.join(fiber_moves(moves)))
-
-    return feed.start("activation-dates", feed.stream(ACCOUNT_LOG).where(is_fiber_move()), absorb)
+    day = F.col("logged_at").cast("date").alias("fecha_alta")
+    moves = feed.stream(ACCOUNT_LOG).where(is_fiber_move()).select(*ACCOUNT, day)
+    earlier_moves = feed.some_arrivals(ACCOUNT_LOG).where(is_fiber_move())
+    return {ACTIVATION_DATES: with_accounts(moves, account_codes(feed.at_rest(ACCOUNTS)), earlier_moves)}
 
 
-def follow_tech_changes(feed: Feed) -> StreamingQuery:
-    """Keep each customer's latest resolved technology change."""
-    resolved = resolved_tickets(feed.stream(TICKETS))
-    return feed.start("tech-changes", resolved, lambda batch, draft: TECH_CHANGES.upsert(draft, batch), reread=False)
+def follow_tech_changes(feed: Feed) -> Flows:
+    """Keep each customer's latest resolved technology change. One without a close time counts as the latest."""
+    resolved = resolved_tickets(feed.stream(TICKETS)).where(F.isnotnull("codigo_cliente"))
+    return {TECH_CHANGES: resolved.withColumn("undated", F.isnull("fecha_cambio_tec"))}

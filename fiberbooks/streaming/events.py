@@ -1,169 +1,120 @@
 """Streams of log rows and tickets, in which an event may be delivered twice and any time late.
 
-Each keeps the distinct events it has seen in monthly folders. A batch is compared only with the times it touches.
+Spark's state therefore holds a short key of every distinct event that has been seen.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fiberbooks.customers.accounts import account_codes
 from fiberbooks.functions.billing import is_fiber_move, is_resolved_tech_change
 from fiberbooks.functions.dates import month_start
-from fiberbooks.operators.joins import pair_join
-from fiberbooks.operators.merge import union_all
-from fiberbooks.sources.scratch import materialize
-from fiberbooks.sources.store import Draft, Store
+from fiberbooks.functions.text import all_present
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNT_LOG, ACCOUNTS, CUSTOMER, TICKETS, declare
-from fiberbooks.streaming.accounts import AccountIndex
-from fiberbooks.streaming.sinks import MONTH, Feed, RollingTable, append, append_unseen, stored_near
+from fiberbooks.streaming.accounts import with_accounts
+from fiberbooks.streaming.sinks import Feed, Flows, KeyedTable
 
 MATCH_WINDOW = timedelta(days=14)
 EPISODE_GAP = timedelta(days=7)
 _MATCH_BUCKET_DAYS = 7
 _CALLER = ["codigo_cliente", "tenant"]
+_TICKET_SERIES = {"first_opened": F.min, "last_opened": F.max, "tickets": F.sum}
 
-LANDED_LOG = declare(
-    "landed_log", partition_by=("tenant", MONTH), sort_by="logged_at", **ACCOUNT_LOG.types, month_start="date"
-)
+LANDED_LOG = declare("landed_log", partition_by=("tenant", "month_start"), **ACCOUNT_LOG.types, month_start="date")
 REJECTED_LOG = declare("rejected_log", **ACCOUNT_LOG.types, reason="string")
-FIBER_EVENTS = declare(
-    "fiber_events",
-    partition_by=(MONTH,),
-    sort_by="moment",
-    tenant="string",
-    code="bigint",
-    is_ticket="boolean",
-    moment="timestamp_ntz",
-    month_start="date",
-)
 TICKET_MATCHES = declare(
     "ticket_matches", tenant="string", code="bigint", fecha_cierre="timestamp_ntz", logged_at="timestamp_ntz"
 )
-TICKET_OPENINGS = declare(
-    "ticket_openings",
-    partition_by=(MONTH,),
-    sort_by="fecha_apertura",
+REPEAT_EPISODES = declare(
+    "repeat_episodes",
     tenant="string",
     codigo_cliente="bigint",
-    fecha_apertura="timestamp_ntz",
-    month_start="date",
+    first_opened="timestamp_ntz",
+    last_opened="timestamp_ntz",
+    tickets="bigint",
 )
 
 
-def follow_account_log(feed: Feed) -> StreamingQuery:
-    """Land each distinct log row once, by tenant and month; rows without account or time are quarantined."""
-    reason = F.when(F.isnull("customer_id"), "no account").when(F.isnull("logged_at"), "no time")
+def follow_account_log(feed: Feed) -> Flows:
+    """Land each distinct log row once, by tenant and month; rows without account or time are quarantined.
 
-    def absorb(batch: DataFrame, draft: Draft) -> None:
-        append_unseen(draft, LANDED_LOG, batch.where(reason.isNull()).withColumn(MONTH, month_start("logged_at")))
-        append_unseen(draft, REJECTED_LOG, batch.where(reason.isNotNull()).withColumn("reason", reason))
-
-    return feed.start("account-log", feed.stream(ACCOUNT_LOG), absorb)
+    A row's texts may be long, so the state holds their digests.
+    """
+    reason = F.when(F.isnull("customer_id"), "no account").when(F.isnull("logged_at"), "no time")
+    digests = {f"{text}_digest": F.unhex(F.sha2(text, 256)) for text in ("log_action", "new_value")}
+    log, identity = feed.stream(ACCOUNT_LOG).withColumns(digests), [*ACCOUNT, "logged_at", *digests]
+    landed, rejected = (log.where(side).dropDuplicates(identity) for side in (reason.isNull(), reason.isNotNull()))
+    return {
+        LANDED_LOG: landed.withColumn("month_start", month_start("logged_at")),
+        REJECTED_LOG: rejected.withColumn("reason", reason),
+    }
 
 
-def landed_log_summary(store: Store) -> DataFrame:
+def landed_log_summary(landed: DataFrame) -> DataFrame:
     """Return per tenant and month the landed rows, their accounts, and the latest time."""
-    return (
-        store.read_or_empty(LANDED_LOG)
-        .groupBy("tenant", MONTH)
-        .agg(
-            F.count("*").alias("log_rows"),
-            F.count_distinct("customer_id").alias("accounts"),
-            F.max("logged_at").alias("last_logged"),
-        )
+    return landed.groupBy(*LANDED_LOG.partition_by).agg(
+        F.count("*").alias("log_rows"),
+        F.count_distinct("customer_id").alias("accounts"),
+        F.max("logged_at").alias("last_logged"),
     )
 
 
-def follow_ticket_matches(feed: Feed) -> StreamingQuery:
+def follow_ticket_matches(feed: Feed) -> Flows:
     """Pair resolved technology changes with the customer's moves to fiber within 14 days either way.
 
-    A pair is written by the batch that brings the later-arriving of its two events, and so exactly once.
+    The two streams are joined on customer and week. That divides a house code among many tasks, and its tickets
+    meet only the moves close to them in time. A pair is written when the later-arriving of its events comes in.
     """
-    codes = AccountIndex(account_codes(feed.at_rest(ACCOUNTS)))
-    tickets = (
-        feed.stream(TICKETS)
-        .where(is_resolved_tech_change() & F.isnotnull("codigo_cliente"))
-        .select("tenant", F.col("codigo_cliente").alias("code"), F.col("fecha_cierre").alias("moment"))
-    )
-    moves = feed.stream(ACCOUNT_LOG).where(is_fiber_move()).select(*ACCOUNT, F.col("logged_at").alias("moment"))
-    arrivals = union_all([tickets.withColumn("is_ticket", F.lit(True)), moves.withColumn("is_ticket", F.lit(False))])
-
-    def absorb(batch: DataFrame, draft: Draft) -> None:
-        coded_moves = codes.join(batch.where(~F.col("is_ticket")).drop("code"))
-        new = append_unseen(draft, FIBER_EVENTS, materialize(union_all([batch.where("is_ticket"), coded_moves])))
-        matches = [_matches(new, new)]
-        if draft.store.has(FIBER_EVENTS):
-            earlier = stored_near(draft.store, FIBER_EVENTS, new, CUSTOMER, MATCH_WINDOW)
-            matches += [_matches(new, earlier), _matches(earlier, new)]
-        append(draft, TICKET_MATCHES, union_all(matches))
-
-    timed = arrivals.where(F.isnotnull("moment")).withColumn(MONTH, month_start("moment"))
-    return feed.start("ticket-matches", timed, absorb)
-
-
-def _matches(ticket_side: DataFrame, move_side: DataFrame) -> DataFrame:
-    """Join on customer and week, so that a house code's tickets meet only the moves close to them in time."""
 
     def week(moment: Column) -> Column:
         return F.floor(F.unix_date(moment.cast("date")) / _MATCH_BUCKET_DAYS)
 
-    moment, closed = F.col("moment"), F.col("fecha_cierre")
-    weeks = F.explode(F.sequence(week(moment - MATCH_WINDOW), week(moment + MATCH_WINDOW)))
-    tickets = ticket_side.where("is_ticket").select(*CUSTOMER, weeks.alias("week"), moment.alias("fecha_cierre"))
-    moves = move_side.where("not is_ticket").select(*CUSTOMER, week(moment).alias("week"), moment.alias("logged_at"))
-    close_enough = F.col("logged_at").between(closed - MATCH_WINDOW, closed + MATCH_WINDOW)
-    return pair_join(moves, tickets, [*CUSTOMER, "week"]).where(close_enough)
-
+    closed, logged = F.col("fecha_cierre"), F.col("logged_at")
+    tickets = (
+        feed.stream(TICKETS)
+        .where(is_resolved_tech_change() & all_present("codigo_cliente", "fecha_cierre"))
+        .select("tenant", F.col("codigo_cliente").alias("code"), closed)
+        .dropDuplicates()
+        .withColumn("week", F.explode(F.sequence(week(closed - MATCH_WINDOW), week(closed + MATCH_WINDOW))))
+    )
+    timed_moves = feed.stream(ACCOUNT_LOG).where(is_fiber_move() & logged.isNotNull()).select(*ACCOUNT, logged)
+    earlier_moves = feed.some_arrivals(ACCOUNT_LOG).where(is_fiber_move())
+    coded = with_accounts(timed_moves, account_codes(feed.at_rest(ACCOUNTS)), earlier_moves)
+    moves = coded.select(*CUSTOMER, logged).dropDuplicates().withColumn("week", week(logged))
+    close_enough = logged.between(closed - MATCH_WINDOW, closed + MATCH_WINDOW)
+    return {TICKET_MATCHES: tickets.join(moves, [*CUSTOMER, "week"]).where(close_enough)}
 
-def merge_episodes(pieces: DataFrame) -> DataFrame:
-    """Unite a customer's tickets or episodes wherever less than seven days lie between them.
 
-    Pieces that start on one day always unite. Doing that first bounds the window by the calendar.
-    """
-    totals = [
-        F.min("first_opened").alias("first_opened"),
-        F.max("last_opened").alias("last_opened"),
-        F.sum("tickets").alias("tickets"),
-    ]
-    daily = pieces.groupBy(*_CALLER, F.col("first_opened").cast("date").alias("day")).agg(*totals)
+def repeat_episodes(days: DataFrame) -> DataFrame:
+    """Unite a customer's days of tickets wherever less than seven days lie between; keep those of several tickets."""
     in_order = Window.partitionBy(*_CALLER).orderBy("day")
-    reached = F.max("last_opened").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        daily.withColumn("after_gap", F.col("first_opened") >= reached + EPISODE_GAP)
+        days.withColumn("after_gap", F.col("first_opened") >= F.lag("last_opened").over(in_order) + EPISODE_GAP)
         .withColumn("episode", F.count_if("after_gap").over(in_order))
         .groupBy(*_CALLER, "episode")
-        .agg(*totals)
+        .agg(*(fold(column).alias(column) for column, fold in _TICKET_SERIES.items()))
+        .where(F.col("tickets") > 1)
+        .select(REPEAT_EPISODES.columns)
     )
 
 
-EPISODES = RollingTable(
-    declare(
-        "ticket_episodes",
-        tenant="string",
-        codigo_cliente="bigint",
-        first_opened="timestamp_ntz",
-        last_opened="timestamp_ntz",
-        tickets="bigint",
-    ),
-    merge_episodes,
+TICKET_DAYS = KeyedTable(
+    declare("ticket_days", **REPEAT_EPISODES.types, day="date"),
+    [*_CALLER, "day"],
+    _TICKET_SERIES,
+    reports={REPEAT_EPISODES: repeat_episodes},
 )
 
 
-def follow_ticket_episodes(feed: Feed) -> StreamingQuery:
-    """Keep each customer's episodes of tickets. Lone tickets are kept too, since a late one may join them."""
-    opened = F.col("fecha_apertura")
-    openings = feed.stream(TICKETS).select(*_CALLER, opened, month_start(opened).alias(MONTH)).dropna()
-
-    def absorb(batch: DataFrame, draft: Draft) -> None:
-        new = append_unseen(draft, TICKET_OPENINGS, batch)
-        EPISODES.upsert(draft, new.withColumns({"first_opened": opened, "last_opened": opened, "tickets": F.lit(1)}))
-
-    return feed.start("ticket-episodes", openings, absorb)
+def follow_ticket_episodes(feed: Feed) -> Flows:
+    """Keep each customer's distinct tickets per day, and publish the episodes that they make up.
 
-
-def repeat_episodes(store: Store) -> DataFrame:
-    """Return the episodes of two or more tickets."""
-    return EPISODES.read(store).where(F.col("tickets") > 1)
+    Tickets of one day always belong together, whereas a late one may unite any two episodes. Days are also what
+    bounds a house code by the calendar, which a session window would send to one task ticket by ticket.
+    """
+    opened = F.col("fecha_apertura")
+    openings = feed.stream(TICKETS).select(*_CALLER, opened).dropna().dropDuplicates()
+    series = {"day": opened.cast("date"), "first_opened": opened, "last_opened": opened, "tickets": F.lit(1)}
+    return {TICKET_DAYS: openings.withColumns(series)}

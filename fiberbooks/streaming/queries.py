@@ -1,62 +1,60 @@
 """The streams as queries: each takes in all files of one folder, writes to scratch space, and returns its table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from fiberbooks.sources.scratch import scratch_path
-from fiberbooks.sources.store import Store
+from fiberbooks.sources.store import read_table
 from fiberbooks.streaming import billing, current, events
-from fiberbooks.streaming.sinks import Feed
+from fiberbooks.streaming.sinks import Feed, Stream, read_appended
 
 
 def stream_fx_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dollar rate table current as responses and corrections arrive."""
-    return current.CURRENT_RATES.read(_drain(spark, data_dir, current.follow_rates))
+    return read_table(spark, _drain(spark, data_dir, current.follow_rates), current.CURRENT_RATES.table)
 
 
 def stream_work_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the descriptions of finished works current as exports arrive."""
-    return current.CURRENT_DESCRIPTIONS.read(_drain(spark, data_dir, current.follow_descriptions))
+    return read_table(spark, _drain(spark, data_dir, current.follow_descriptions), current.CURRENT_DESCRIPTIONS.table)
 
 
 def stream_activation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's activation date current from the account log."""
-    return current.ACTIVATION_DATES.read(_drain(spark, data_dir, current.follow_activation_dates))
+    return read_table(spark, _drain(spark, data_dir, current.follow_activation_dates), current.ACTIVATION_DATES.table)
 
 
 def stream_tech_change_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's latest technology change current from the tickets."""
-    return current.TECH_CHANGES.read(_drain(spark, data_dir, current.follow_tech_changes))
+    return read_table(spark, _drain(spark, data_dir, current.follow_tech_changes), current.TECH_CHANGES.table)
 
 
 def stream_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep fiber customers' billed and paid totals current as ledger rows arrive."""
-    return billing.CUSTOMER_TOTALS.read(_drain(spark, data_dir, billing.follow_customer_totals))
+    return read_table(spark, _drain(spark, data_dir, billing.follow_customer_totals), billing.CUSTOMER_TOTALS.table)
 
 
 def stream_daily_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily billing and collection totals current, setting very late rows aside."""
-    return billing.DAILY_TOTALS.read(_drain(spark, data_dir, billing.follow_daily_totals))
+    return read_table(spark, _drain(spark, data_dir, billing.follow_daily_totals), billing.DAILY_TOTALS.table)
 
 
 def stream_ticket_activation_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match technology-change tickets with moves to fiber as both arrive."""
-    return _drain(spark, data_dir, events.follow_ticket_matches).read_or_empty(events.TICKET_MATCHES)
+    return read_appended(spark, _drain(spark, data_dir, events.follow_ticket_matches), events.TICKET_MATCHES)
 
 
 def stream_repeat_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect customers who open several tickets in quick succession."""
-    return events.repeat_episodes(_drain(spark, data_dir, events.follow_ticket_episodes))
+    return read_table(spark, _drain(spark, data_dir, events.follow_ticket_episodes), events.REPEAT_EPISODES)
 
 
 def stream_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the account log by tenant and month, each row once, and summarize what was landed."""
-    return events.landed_log_summary(_drain(spark, data_dir, events.follow_account_log))
+    output = _drain(spark, data_dir, events.follow_account_log)
+    return events.landed_log_summary(read_appended(spark, output, events.LANDED_LOG))
 
 
-def _drain(spark: SparkSession, data_dir: str, follow: Callable[[Feed], StreamingQuery]) -> Store:
+def _drain(spark: SparkSession, data_dir: str, stream: Stream) -> str:
     feed = Feed(spark, data_dir, scratch_path(spark, "stream"))
-    follow(feed).awaitTermination()
-    return Store(spark, feed.output)
+    feed.start(stream).wait()
+    return feed.output

@@ -1,22 +1,28 @@
-"""Exactly-once sinks on a store. A row is written once, and then merged a logarithmic number of times."""
+"""Running streams whose state Spark keeps and whose output is plain Parquet.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+    <output>/_checkpoints/<table>/           Spark's offsets and state
+    <output>/<table>.parquet/                a table that is only added to, by Spark's exactly-once file sink
+    <output>/<table>_updates/batch=<n>/      the rows of a keyed table that a batch changed, with their new values
 
-from pyspark.sql import DataFrame, SparkSession
+A batch thus writes what it changes and nothing else. A run that has caught up and stops also publishes its keyed
+tables whole, as any job does.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fiberbooks.functions.dates import month_start
-from fiberbooks.functions.text import any_of
-from fiberbooks.operators.skew import fits_broadcast
+from fiberbooks.sources.files import Folder
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import Table
 
-MONTH = "month_start"
-# Each batch adds a folder to the partitions it touches. Beyond this many of a size, they are merged into one.
-MAX_FOLDERS = 16
+_SAMPLED_FILES = 32
+_WAIT_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -41,93 +47,137 @@ class Feed:
         """Return a source table as it is when the stream starts."""
         return Store(self.spark, self.source).read(table)
 
-    def start(
-        self, name: str, rows: DataFrame, absorb: Callable[[DataFrame, Draft], None], reread: bool = True
-    ) -> StreamingQuery:
-        """Start a stream that hands each batch to `absorb` and publishes what that writes.
-
-        A batch's number is part of its release. A batch that is replayed after a stop is thus either skipped or
-        has left nothing visible. A batch that `absorb` may `reread` is persisted, so its files are read once.
-        """
-        store = Store(self.spark, self.output)
-        checkpoint = f"_checkpoints/{name}"
-        if name in store.outcomes and not store.folder.exists(checkpoint):
-            raise SourceError(f"{store.folder.path(checkpoint)} is missing, so stream {name} cannot tell what is new")
-
-        def commit(batch: DataFrame, number: int) -> None:
-            draft = Draft(Store(self.spark, self.output))
-            last = draft.store.outcomes.get(name)
-            if last is None or int(last.run) < number:
-                try:
-                    absorb(batch.persist() if reread else batch, draft)
-                finally:
-                    batch.unpersist()
-                draft.publish(Outcome(name, str(number)))
-
-        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(commit).trigger(**trigger)
-        return writer.option("checkpointLocation", store.folder.path(checkpoint)).start()
+    def some_arrivals(self, table: Table) -> DataFrame:
+        """Return a few dozen of the files that have arrived so far, to tell which of the stream's keys are hot."""
+        arrived = _plain_table(self.spark, self.source, table)
+        step = math.ceil(len(arrived.inputFiles()) / _SAMPLED_FILES)
+        return arrived.where(F.xxhash64("_metadata.file_path") % max(step, 1) == 0)
 
+    def start(self, stream: "Stream") -> "Running":
+        """Start, or resume, a query for each table that the stream keeps."""
+        return Running(self, stream(self))
 
-@dataclass(frozen=True)
-class RollingTable:
-    """A keyed table that is upserted by appending. `combine` reduces any of its rows to one per key.
 
-    `combine` must give the same result however the rows are split up first, as maxima and sums do. That also
-    makes the table independent of arrival order and batch boundaries.
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    """A table with one row per key, kept by a streaming aggregation in update mode.
+
+    Each of the `folds` is a column's `min`, `max` or whole-number `sum`. These depend on neither arrival order nor
+    batch boundaries, and their state is their result. `finish` turns them into the table's columns, row by row.
+    `reports` are further tables that are published with this one.
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
-
-    def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Merge rows into the table."""
-        draft.append(self.table, self.combine(rows))
-        draft.compact(self.table, MAX_FOLDERS, self.combine)
-
-    def read(self, store: Store) -> DataFrame:
-        """Return the table with one row per key."""
-        rows = store.read_or_empty(self.table)
-        return self.table.conform(self.combine(rows)) if len(store.parts.get(self.table.name, [])) > 1 else rows
-
-
-def append(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Add rows to a table, and return them as written."""
-    written = draft.append(table, rows)
-    draft.compact(table, MAX_FOLDERS)
-    return written
-
-
-def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Add, once each, the rows that the table does not hold yet, and return those. Null equals null."""
-    rows = table.conform(rows)
-    return append(draft, table, rows.subtract(stored_near(draft.store, table, rows, table.columns)))
-
-
-def stored_near(
-    store: Store, table: Table, rows: DataFrame, keys: Sequence[str], margin: timedelta = timedelta(0)
-) -> DataFrame:
-    """Return at least the stored rows that have the keys of a given row, and a time within `margin` of its time.
-
-    Of a table by month only the months in question are listed, and its files, sorted by time, are skipped outside
-    the rows' times. If the rows are few enough to broadcast, stored rows with other keys never reach a shuffle.
-    """
-    if not store.has(table):
-        return table.empty(store.spark)
-    stored = _stored_times(store, table, rows, margin) if MONTH in table.partition_by else store.read(table)
-    if not fits_broadcast(rows):
-        return stored
-    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
-    return stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
-def _stored_times(store: Store, table: Table, rows: DataFrame, margin: timedelta) -> DataFrame:
-    moment = F.col(table.sort_by)
-    first, last = F.min(moment) - margin, F.max(moment) + margin
-    months = F.sequence(month_start(first), month_start(last), F.make_ym_interval(months=F.lit(1)))
-    # Times travel as text, which no time zone can shift.
-    ends = F.array(first, last).cast("array<string>")
-    spans = rows.groupBy(MONTH).agg(months.alias("months"), ends.alias("ends")).collect()
-    stored = store.read_partitions(table, MONTH, (month for span in spans for month in span.months))
-    within = [moment.between(*(F.lit(end).cast("timestamp_ntz") for end in span.ends)) for span in spans]
-    return stored.where(any_of(within))
+    keys: Sequence[str]
+    folds: Mapping[str, Callable[[str], Column]]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    reports: Mapping[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        """The table's name."""
+        return self.table.name
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """Return the table as of the last finished batch, from Spark's state. The stream may be running."""
+        folder = Folder(spark, output)
+        if not folder.last_match(f"{_checkpoint(self)}/commits/[0-9]*"):
+            return self.table.empty(spark)
+        state = spark.read.format("statestore").load(folder.path(_checkpoint(self)))
+        held = zip(self.folds, state.schema["value"].dataType, strict=True)
+        named = F.col("value").cast(T.StructType([T.StructField(name, value.dataType) for name, value in held]))
+        return self._finished(state.withColumn("value", named).select("key.*", "value.*"))
+
+    def updates(self, spark: SparkSession, output: str) -> DataFrame:
+        """Return the rows that each `batch` changed. Nothing depends on them, so old batches may be removed."""
+        return spark.read.schema(f"{self.table.ddl}, batch bigint").parquet(Folder(spark, output).path(_folder(self)))
+
+    def writer(self, rows: DataFrame, output: Folder) -> DataStreamWriter:
+        """Return the writer that folds a stream into the table and records each batch's updates."""
+
+        def record(updated: DataFrame, batch: int) -> None:
+            name = f"{_folder(self)}/batch={batch}"
+            # A batch that is replayed after its write must still be computed, to bring the state forward.
+            written = output.exists(f"{name}/_SUCCESS")
+            self._finished(updated).write.save(output.path(name), "noop" if written else "parquet", "append")
+
+        folded = rows.groupBy(*self.keys).agg(*(fold(column).alias(column) for column, fold in self.folds.items()))
+        return folded.writeStream.outputMode("update").foreachBatch(record)
+
+    def _finished(self, folded: DataFrame) -> DataFrame:
+        return self.table.conform(self.finish(folded))
+
+
+# A stream says which rows go to each of its tables. A plain table is added to, and a keyed one folds them.
+Flows = Mapping[Table | KeyedTable, DataFrame]
+Stream = Callable[[Feed], Flows]
+
+
+class Running:
+    """The queries of a stream, one per table. Each has a checkpoint of its own and so resumes on its own."""
+
+    def __init__(self, feed: Feed, flows: Flows):
+        self._feed, self._output = feed, Folder(feed.spark, feed.output)
+        self._keyed = [table for table in flows if isinstance(table, KeyedTable)]
+        self.queries: list[StreamingQuery] = []
+        writers = [self._writer(table, rows) for table, rows in flows.items()]
+        try:
+            for writer in writers:
+                self.queries.append(writer.start())
+        except Exception:
+            self.stop()
+            raise
+
+    def wait(self) -> None:
+        """Wait until all queries have ended, and `publish`. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(_WAIT_SECONDS) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+        self.publish()
+
+    def stop(self) -> None:
+        """Stop all queries. A batch that is cut short is replayed by the next run."""
+        for query in self.queries:
+            query.stop()
+
+    def publish(self) -> None:
+        """Write the keyed tables, as they stand, and their reports as one release of the output."""
+        spark, output, tables = self._feed.spark, self._feed.output, {}
+        for keyed in self._keyed:
+            rows = keyed.read(spark, output)
+            tables |= {keyed.table: rows, **{table: report(rows) for table, report in keyed.reports.items()}}
+        if tables:
+            draft = Draft(Store(spark, output))
+            draft.replace_all(tables)
+            draft.publish(Outcome("-".join(["stream", *(keyed.name for keyed in self._keyed)])))
+
+    def _writer(self, table: Table | KeyedTable, rows: DataFrame) -> DataStreamWriter:
+        checkpoint, seconds = self._output.path(_checkpoint(table)), self._feed.poll_seconds
+        if self._output.exists(_folder(table)) and not self._output.exists(checkpoint):
+            raise SourceError(f"{checkpoint} is missing, so the stream cannot tell what is new")
+        if isinstance(table, KeyedTable):
+            writer = table.writer(rows, self._output)
+        else:
+            writer = table.conform(rows).writeStream.format("parquet").partitionBy(*table.partition_by)
+            writer = writer.option("path", self._output.path(_folder(table)))
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint)
+
+
+def read_appended(spark: SparkSession, output: str, table: Table) -> DataFrame:
+    """Return the rows that finished batches have added to a plain table, be they none."""
+    return _plain_table(spark, output, table).select(table.columns)
+
+
+def _plain_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(Folder(spark, root).path(_folder(table)))
+
+
+def _folder(table: Table | KeyedTable) -> str:
+    return f"{table.name}_updates" if isinstance(table, KeyedTable) else f"{table.name}.parquet"
+
+
+def _checkpoint(table: Table | KeyedTable) -> str:
+    return f"_checkpoints/{table.name}"

@@ -4,7 +4,7 @@ import pytest
 
 from fiberbooks import cli
 from fiberbooks.sources.store import Store
-from fiberbooks.sources.tables import RATES
+from fiberbooks.sources.tables import LEDGER, RATES
 from fiberbooks.statements import statement
 from fiberbooks.streaming.current import TECH_CHANGES
 from tests.compare import assert_matches_sql
@@ -36,7 +36,20 @@ def test_a_dry_run_shows_or_saves_its_pending_rows(run, spark, small_data, tmp_p
 
 def test_a_stream_takes_in_what_is_there_and_stops(run, spark, small_data, tmp_path):
     assert run("stream", "tech-changes") == 0
-    assert_matches_sql(TECH_CHANGES.read(Store(spark, tmp_path / "output")), statement("latest_ticket"), small_data)
+    published = Store(spark, tmp_path / "output").read(TECH_CHANGES.table)
+    assert_matches_sql(published, statement("latest_ticket"), small_data)
+
+
+def test_the_ledger_is_copied_up_to_a_cut_and_into_buckets(run, spark, tmp_path):
+    assert run("copy-ledger", "--cut", "2021-03-01T12:00", "--buckets", "2") == 0
+    copy = Store(spark, tmp_path / "output")
+    assert copy.bucketing(LEDGER).buckets == 2
+    assert copy.read(LEDGER).selectExpr("max(recorded_at) <= timestamp_ntz'2021-03-01 12:00'").first()[0]
+
+
+def test_a_jobs_optional_settings_may_be_left_out(run, spark, tmp_path):
+    assert run("pruned-extract", "--collation", "UNICODE_CI_AI") == 0
+    assert Store(spark, tmp_path / "output").outcomes["pruned-extract"].counts["billing_ledger_written"] > 0
 
 
 def test_a_query_takes_another_run_date(run, spark, tmp_path):

@@ -1,6 +1,5 @@
 """Declared schemas, all-or-nothing releases, and scratch space."""
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,24 +78,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, s
     assert before.paths(SALES)[0] in after.paths(SALES)
 
 
-def test_compaction_rewrites_only_crowded_partitions(spark, tmp_path):
-    before = publish(spark, tmp_path, ("north", 1), ("south", 2))
+def test_appending_leaves_the_earlier_files_and_the_table_kept_under_another_name(spark, tmp_path):
+    before, earlier = publish(spark, tmp_path, ("north", 1)), declare("earlier", ("region",), **SALES.types)
     draft = Draft(before)
-    draft.append(SALES, frame(SALES, ("south", 3)))
-    draft.compact(SALES, max_folders=1)
+    draft.keep_as(SALES, earlier)
+    draft.append(SALES, frame(SALES, ("north", 2)))
     after = draft.publish(Outcome("test"))
-    assert bag(after.read(SALES)) == bag([("north", 1), ("south", 2), ("south", 3)])
-    assert len(after.paths(SALES)) == 2 and before.paths(SALES)[0] in after.paths(SALES)
-
-
-def test_a_hundred_appends_rewrite_each_row_a_logarithmic_number_of_times(spark, tmp_path):
-    numbers, draft = declare("numbers", id="bigint"), Draft(Store(spark, tmp_path))
-    for batch in range(100):
-        draft.append(numbers, spark.range(batch, batch + 1, 1, 1))
-        draft.compact(numbers, max_folders=9)
-    store = draft.publish(Outcome("test"))
-    assert bag(store.read(numbers), "id") == bag(range(100))
-    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 3 * 100
+    assert (bag(after.read(SALES), "amount"), bag(after.read(earlier))) == (bag([1, 2]), bag([("north", 1)]))
+    assert before.paths(SALES)[0] in after.paths(SALES)
 
 
 def test_the_latest_release_is_found_without_listing_them(spark, tmp_path, monkeypatch):

@@ -1,91 +1,121 @@
-"""Arrival order, batch boundaries, compaction and restarts do not change what a stream ends up with."""
+"""Arrival order, batch boundaries and restarts do not change what a stream ends up with."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from fiberbooks.operators.merge import latest_version
 from fiberbooks.rates.quotes import REJECTED_RESPONSES, rejected_responses
 from fiberbooks.sources import tables
-from fiberbooks.sources.store import Draft, Outcome, SourceError, Store, read_table
+from fiberbooks.sources.store import SourceError, read_table
 from fiberbooks.statements import statement
-from fiberbooks.streaming import billing, current, events, sinks
-from fiberbooks.streaming.accounts import AccountIndex
+from fiberbooks.streaming import billing, current, events
+from fiberbooks.streaming.sinks import Feed, KeyedTable, read_appended
 from tests.awkward import AwkwardTables
-from tests.builders import add_file, bag, frame, physical_plan
+from tests.builders import add_file, bag
 from tests.compare import assert_matches_sql, connect
 
 STREAMS = {
-    "stream_fx_quotes": (current.follow_rates, current.CURRENT_RATES.read),
-    "stream_work_descriptions": (current.follow_descriptions, current.CURRENT_DESCRIPTIONS.read),
-    "stream_activation_dates": (current.follow_activation_dates, current.ACTIVATION_DATES.read),
-    "stream_tech_change_tickets": (current.follow_tech_changes, current.TECH_CHANGES.read),
-    "stream_account_totals": (billing.follow_customer_totals, billing.CUSTOMER_TOTALS.read),
-    "stream_daily_billing": (billing.follow_daily_totals, billing.DAILY_TOTALS.read),
-    "stream_ticket_activation_match": (events.follow_ticket_matches, lambda store: store.read(events.TICKET_MATCHES)),
-    "stream_repeat_tickets": (events.follow_ticket_episodes, events.repeat_episodes),
-    "stream_log_landing": (events.follow_account_log, events.landed_log_summary),
+    "stream_fx_quotes": (current.follow_rates, current.CURRENT_RATES),
+    "stream_work_descriptions": (current.follow_descriptions, current.CURRENT_DESCRIPTIONS),
+    "stream_activation_dates": (current.follow_activation_dates, current.ACTIVATION_DATES),
+    "stream_tech_change_tickets": (current.follow_tech_changes, current.TECH_CHANGES),
+    "stream_account_totals": (billing.follow_customer_totals, billing.CUSTOMER_TOTALS),
+    "stream_daily_billing": (billing.follow_daily_totals, billing.DAILY_TOTALS),
+    "stream_ticket_activation_match": (events.follow_ticket_matches, events.TICKET_MATCHES),
+    "stream_repeat_tickets": (events.follow_ticket_episodes, events.TICKET_DAYS),
+    "stream_log_landing": (events.follow_account_log, events.LANDED_LOG),
 }
+KEYED = [name for name, (_, table) in STREAMS.items() if isinstance(table, KeyedTable)]
 AT_REST = (tables.ACCOUNTS, tables.PORTS)
 FILES = 4
 
 
-def publish_with_two_crashes():
-    """Return a `Draft.publish` that fails once just before batch 1 is published, and once just after batch 2."""
-    publish, crashed = Draft.publish, set()
+def result_of(feed: Feed, table):
+    if isinstance(table, KeyedTable):
+        return read_table(feed.spark, feed.output, next(iter(table.reports), table.table))
+    rows = read_appended(feed.spark, feed.output, table)
+    return events.landed_log_summary(rows) if table is events.LANDED_LOG else rows
 
-    def crashing(draft: Draft, outcome: Outcome) -> Store:
-        first_attempt = (outcome.job, outcome.run) not in crashed
-        crashed.add((outcome.job, outcome.run))
-        if first_attempt and outcome.run == "1":
-            raise OSError("made-up crash before publishing")
-        store = publish(draft, outcome)
-        if first_attempt and outcome.run == "2":
-            raise OSError("made-up crash after publishing")
-        return store
+
+def save_with_two_crashes():
+    """Return a `save` that fails once just before the updates of batch 2 are written, and once just after batch 3's."""
+    save, crashed = DataFrameWriter.save, set()
+
+    def crashing(writer: DataFrameWriter, path: str, *arguments: str) -> None:
+        first_attempt = path not in crashed
+        crashed.add(path)
+        if first_attempt and path.endswith("batch=2"):
+            raise OSError("made-up crash before writing")
+        save(writer, path, *arguments)
+        if first_attempt and path.endswith("batch=3"):
+            raise OSError("made-up crash after writing")
 
     return crashing
 
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
-    """Each stream's feed after one run on the first file, and three runs with two crashes on the other files."""
+    """Each stream's feed after one run on the first file, and runs on the other files that end in every kind of crash."""
     rows = AwkwardTables(seed=4).rows()
     folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
 
-    def deliver(source: str, indexes: range) -> None:
+    def deliver(source: str, indexes: range) -> set[Path]:
         for table in rows.keys() - AT_REST:
             for index in indexes:
                 add_file(source, table, rows[table][index::FILES])
+        return set(Path(source).glob("*/*.parquet"))
 
-    def run(name: str) -> sinks.Feed:
-        follow, _ = STREAMS[name]
-        feed = sinks.Feed(spark, str(folders[name] / "source"), str(folders[name] / "output"), files_per_batch=1)
+    def run(name: str) -> Feed:
+        follow, kept = STREAMS[name]
+        feed = Feed(session, str(folders[name] / "source"), str(folders[name] / "output"), files_per_batch=1)
         for table in AT_REST:
             add_file(feed.source, table, rows[table])
-        deliver(feed.source, range(1))
-        follow(feed).awaitTermination()
-        deliver(feed.source, range(1, FILES))
-        for moment in ("before", "after"):
-            with pytest.raises(StreamingQueryException, match=f"crash {moment} publishing"):
-                follow(feed).awaitTermination()
-        follow(feed).awaitTermination()
+        first = deliver(feed.source, range(1))
+        feed.start(follow).wait()
+
+        # The second files are damaged on purpose, so that their batch fails in its tasks.
+        second = {path: path.read_bytes() for path in deliver(feed.source, range(1, 2)) - first}
+        for path, content in second.items():
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+            feed.start(follow).wait()
+        for path, content in second.items():
+            path.write_bytes(content)
+
+        deliver(feed.source, range(2, FILES))
+        for moment in ("before", "after") if isinstance(kept, KeyedTable) else ():
+            with pytest.raises(StreamingQueryException, match=f"crash {moment} writing"):
+                feed.start(follow).wait()
+        feed.start(follow).wait()
         return feed
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(Draft, "publish", publish_with_two_crashes())
-        patch.setattr(sinks, "MAX_FOLDERS", 2)
+        patch.setattr(DataFrameWriter, "save", save_with_two_crashes())
         return {name: pool.submit(run, name) for name in STREAMS}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_an_interrupted_stream_ends_with_the_batch_result(spark, finished, name):
-    feed, (_, read) = finished[name].result(), STREAMS[name]
-    store = Store(spark, feed.output)
-    assert store.release == FILES
-    assert_matches_sql(read(store), statement(name), feed.source)
+def test_an_interrupted_stream_ends_with_the_batch_result(finished, name):
+    feed, (_, table) = finished[name].result(), STREAMS[name]
+    assert len(list(Path(feed.output).glob(f"_checkpoints/{table.name}/commits/[0-9]"))) == FILES
+    assert_matches_sql(result_of(feed, table), statement(name), feed.source)
+
+
+@pytest.mark.parametrize("name", KEYED)
+def test_the_updates_hold_each_key_once_per_batch_and_add_up_to_the_table(spark, finished, name):
+    output, (_, keyed) = finished[name].result().output, STREAMS[name]
+    updates = keyed.updates(spark, output)
+    assert max(bag(updates, *keyed.keys, "batch").values()) == 1
+    assert bag(latest_version(updates, keyed.keys, "batch").drop("batch")) == bag(keyed.read(spark, output))
 
 
 def test_invalid_responses_are_quarantined_exactly_once(spark, finished):
@@ -109,48 +139,53 @@ def test_every_distinct_log_row_is_landed_or_quarantined_once(spark, finished):
 
 def test_a_late_ticket_unites_two_episodes_in_a_running_stream(spark, tmp_path):
     Path(tmp_path, "helpdesk_ticket.parquet").mkdir()
-    feed = sinks.Feed(spark, str(tmp_path), str(tmp_path / "output"), poll_seconds=1)
-    query = events.follow_ticket_episodes(feed)
+    feed = Feed(spark, str(tmp_path), str(tmp_path / "output"), poll_seconds=1)
+    running = feed.start(events.follow_ticket_episodes)
 
     def episodes_after(*days: int):
         add_file(tmp_path, tables.TICKETS, [(5, "main", None, None, datetime(2024, 1, day)) for day in days])
-        query.processAllAvailable()
-        episodes = events.repeat_episodes(Store(spark, feed.output)).collect()
+        running.queries[0].processAllAvailable()
+        episodes = events.repeat_episodes(events.TICKET_DAYS.read(spark, feed.output)).collect()
         return sorted((row.first_opened.day, row.last_opened.day, row.tickets) for row in episodes)
 
     try:
+        assert events.TICKET_DAYS.read(spark, feed.output).isEmpty()
         assert episodes_after(1, 2, 9, 10, 17) == [(1, 2, 2), (9, 10, 2)]
         assert episodes_after(2, 5) == [(1, 10, 5)]
     finally:
-        query.stop()
-
-
-def test_a_batch_meets_only_the_stored_rows_of_its_months_and_keys(spark, tmp_path):
-    def opening(code: int, month: int, day: int) -> tuple:
-        return "main", code, datetime(2023, month, day), date(2023, month, 1)
-
-    table, draft = events.TICKET_OPENINGS, Draft(Store(spark, tmp_path))
-    draft.append(table, frame(table, opening(5, 1, 1), opening(5, 2, 1), opening(5, 2, 27), opening(6, 3, 2)))
-    batch = frame(table, opening(5, 3, 2))
-    near = sinks.stored_near(draft.publish(Outcome("test")), table, batch, ["codigo_cliente"], timedelta(days=3))
-    assert bag(near) == bag([opening(5, 2, 27)])
-    assert not any("month_start=2023-01-01" in path for path in near.inputFiles())
-
-
-def test_a_small_batch_pushes_its_ids_into_the_scan_of_a_large_table_of_accounts(no_broadcast):
-    index = AccountIndex(frame("customer_id bigint, tenant string, code bigint", *((n, "main", -n) for n in range(50))))
-    joined = index.join(frame("customer_id bigint, tenant string", (7, "main"), (7, "bwa"), (None, "main")))
-    assert "EqualTo(customer_id,7)" in physical_plan(joined)
-    assert bag(joined) == bag([(7, "main", -7)])
-
-
-def test_the_files_of_a_batch_are_read_once(spark, small_data, tmp_path):
-    query = billing.follow_daily_totals(sinks.Feed(spark, small_data, str(tmp_path)))
-    query.awaitTermination()
-    assert query.lastProgress.numInputRows == read_table(spark, small_data, tables.LEDGER).count()
+        running.stop()
+
+
+def test_batches_shuffle_no_accounts_write_only_their_keys_and_take_no_scratch_space(spark, tmp_path):
+    session, day, batches = spark.newSession(), date(2023, 1, 1), 12
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    add_file(tmp_path, tables.ACCOUNTS, [(n, "main", n) for n in range(50)])
+    add_file(tmp_path, tables.PORTS, [{"precinto": "", "codigo_cliente": str(n), "fecha_alta": day} for n in range(50)])
+    for batch in range(batches):
+        accounts = [*[0] * 500, batch + 1]
+        add_file(tmp_path, tables.LEDGER, [(1, "main", "bill", n, 1, day, Decimal(at)) for at, n in enumerate(accounts)])
+    feed = Feed(session, str(tmp_path), str(tmp_path / "output"), files_per_batch=1)
+    running = feed.start(billing.follow_customer_totals)
+    scratch = set(tmp_path.glob("scratch/**/*"))
+    running.wait()
+    assert set(tmp_path.glob("scratch/**/*")) == scratch
+    assert bag(billing.CUSTOMER_TOTALS.updates(spark, feed.output), "batch") == dict.fromkeys(range(batches), 2)
+    assert bag(billing.CUSTOMER_TOTALS.read(spark, feed.output), "entries") == {500 * batches: 1, 1: batches}
+    plan = running.queries[0]._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Bucketed: true" in plan and "xxhash64(customer_id" in plan
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+
+
+def test_the_files_of_a_batch_are_read_once_per_table(spark, small_data, tmp_path):
+    running = Feed(spark, small_data, str(tmp_path)).start(billing.follow_daily_totals)
+    running.wait()
+    entries = read_table(spark, small_data, tables.LEDGER).count()
+    assert [query.lastProgress.numInputRows for query in running.queries] == [entries] * 2
 
 
 def test_a_stream_refuses_to_extend_tables_whose_checkpoint_is_gone(spark, small_data, tmp_path):
-    Draft(Store(spark, tmp_path)).publish(Outcome("tech-changes", "3"))
+    Path(tmp_path, "tech_changes_updates", "batch=3").mkdir(parents=True)
     with pytest.raises(SourceError, match="cannot tell what is new"):
-        current.follow_tech_changes(sinks.Feed(spark, small_data, str(tmp_path)))
+        Feed(spark, small_data, str(tmp_path)).start(current.follow_tech_changes)
