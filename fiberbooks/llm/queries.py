@@ -7,16 +7,21 @@ from fiberbooks.llm import byte_bpe, mixing, pii, quality
 from fiberbooks.llm.corpus import read_table
 from fiberbooks.llm.line_dedup import delete_repeated_runs
 from fiberbooks.llm.near_dedup import near_duplicate_classes
+from fiberbooks.llm.pair_index import index_pairs
+from fiberbooks.llm.quality_classifier import fit_quality, score_quality
 from fiberbooks.llm.tasks import tokenizer_file
+from fiberbooks.llm.token_alignment import align_tokens, load_tokenizer_pair
 from fiberbooks.llm.token_counts import count_tokens, load_ranked_pieces
 from fiberbooks.llm.toxicity import fit_toxicity, score_toxicity
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
+BPE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MIX_MAX_COPIES = 2
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +60,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document for toxicity. A third of the ids are `held_out`: their `labels` are not learned from."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = _fold(3) == 1
     docs = _texts(spark, folder)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
@@ -91,5 +96,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, folder))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document for quality. A quarter of the ids are `held_out`: their `labels` are not learned from."""
+    held_out, docs = _fold(4) == 2, _texts(spark, folder)
+    network = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align each document's tokens under two vocabularies, and score its links by how many documents share them."""
+    pair = load_tokenizer_pair(tokenizer_file(BPE_TOKENIZER, tokenizers), tokenizer_file(PIECE_MODEL, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(_texts(spark, folder), pair).withColumn("groups_sha256", digest).drop("text", "groups")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return index_pairs(aligned).scored_rows().select("doc_id", *counts, "groups_sha256")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -32,13 +32,29 @@ def python_column(
 
     `prepare` makes that function once per task, so it may hold caches. A struct is returned as a tuple.
     """
+
+    def prepare_for_lists() -> Callable[[list], list]:
+        function = prepare()
+        return lambda values: [function(item) for item in values]
+
+    return batch_column(spark, prepare_for_lists, value, returns)
+
+
+def batch_column(
+    spark: SparkSession,
+    prepare: Callable[[], Callable[[list], list]],
+    value: Column,
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Like `python_column`, for a function from a list of values, never empty, to the list of their results."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def prepare_for_arrays() -> Callable[[pa.Array], pa.Array]:
         function = prepare()
-        return lambda values: pa.array([function(item) for item in values.to_pylist()], arrow_type)
+        return lambda values: pa.array(function(values.to_pylist()), arrow_type)
 
-    return arrow_column(spark, prepare_for_arrays, value, returns, SLICE_BYTES)
+    return arrow_column(spark, prepare_for_arrays, value, returns, slice_bytes)
 
 
 def arrow_column(
