@@ -24,15 +24,16 @@ class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, which must tell the rows of a group apart.
 
     Results carry helper columns, such as `_block`; apart from those they are the same wherever the cuts happen to fall.
-    All columns of `rows` go through the shuffle, so select the needed ones first.
+    All columns of `rows` go through the shuffle, so select the needed ones first. With a `sampled` fraction of 1, hot
+    groups are found by exact counts, so that none is missed by chance.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sampled: float = SAMPLE_FRACTION):
+        self._keys, self._sampled = list(keys), sampled
         self._position = F.struct(*order)
         self._within_block = Window.partitionBy(_CELL, *keys, BLOCK).orderBy(*order)
-        sample = materialize(rows.select(*keys, *order).sample(SAMPLE_FRACTION, SAMPLE_SEED))
-        self._hot = hot_keys_of_sample(sample, keys)
+        sample = materialize(rows.select(*keys, *order).sample(sampled, SAMPLE_SEED))
+        self._hot = hot_keys_of_sample(sample, keys, sampled)
         # Cuts are drawn at random, so their number varies around the target; twice the target bounds it.
         self._max_cuts = 2 * _BLOCKS_PER_TASK * shuffle_tasks(rows)
         self._cuts = self._draw_cuts(sample) if self._hot else None
@@ -62,7 +63,7 @@ class OrderedGroups:
 
     def _draw_cuts(self, sample: DataFrame) -> DataFrame:
         """Pick rows of the hot groups to start new blocks. They are stored, so every task sees the same ones."""
-        fraction = min(1.0, self._max_cuts / 2 / (self._hot.estimated_rows * SAMPLE_FRACTION))
+        fraction = min(1.0, self._max_cuts / 2 / (self._hot.estimated_rows * self._sampled))
         drawn = sample.sample(fraction, SAMPLE_SEED).where(self._hot.match())
         cuts = drawn.select(F.xxhash64(*self._keys).alias("_group"), self._position.alias("_cut")).limit(self._max_cuts)
         return materialize(cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))

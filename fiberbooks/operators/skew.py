@@ -67,9 +67,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return _sample_once(_Question(key_rows.semanticHash(), tuple(keys), shuffle_tasks(rows), key_rows))
 
 
-def hot_keys_of_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot keys of a table, given `SAMPLE_FRACTION` of its rows."""
-    loads = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).agg((F.count("*") / SAMPLE_FRACTION).alias("load"))
+def hot_keys_of_sample(sample: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION) -> HotKeys:
+    """Find the hot keys of a table, given that fraction of its rows."""
+    loads = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).agg((F.count("*") / fraction).alias("load"))
     heavy, total = _overloads(loads)
     return HotKeys(keys, {row.key_hash: pieces for row, pieces in heavy}, total)
 
