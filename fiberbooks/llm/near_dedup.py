@@ -1,30 +1,38 @@
 """Near-duplicate classes by Order MinHash.
 
-Two texts are linked if they share a sketch and pass verification, and a class is a connected set of linked texts.
-The pairs of a bucket are never listed:
+Two texts are linked if they share a sketch and banded alignment finds them alike, and a class is a connected set of
+linked texts. The pairs of a bucket are never listed:
 
 1. Equal texts become one text.
 2. Each text of a bucket is verified against the bucket's most central text, which joins up most near copies.
-3. Where a bucket still spans several classes, its texts are compared across classes only. Two exact bounds come
-   first: a k-mer that no other text has cannot be shared, and texts whose parities differ much cannot be alike.
+3. Where a bucket still spans several classes, its texts are compared across classes only. If many lie outside its
+   largest class, as templated pages do, only those meet that share one of their rarest words, which any two must
+   that are alike. Texts whose words' parities differ much are never aligned.
 
 The classes are therefore exactly those that verifying every pair of every bucket would give.
 """
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiberbooks.llm.corpus import join_rows, text_digest, unpack_rows, whole_text, with_fields
-from fiberbooks.llm.order_minhash import PARITY_WORDS, OrderMinHash, parity, word_hashes
-from fiberbooks.llm.tasks import python_column
+from fiberbooks.llm.order_minhash import PARITY_WORDS, SLACK, OrderMinHash, labelled, parity, word_hashes
+from fiberbooks.llm.tasks import python_column, slices
+from fiberbooks.operators.bloom import bloom_filter
 from fiberbooks.operators.graphs import connected_components, relabel
 from fiberbooks.operators.joins import lookup, pair_join
 from fiberbooks.sources.scratch import materialize
 
+# Up to this many texts outside a bucket's largest class, meeting them all costs a text less than listing its words.
+MAX_OUTSIDERS = 256
+_COUNTED_CELLS = 1 << 18
+
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Return per row its `doc_id`, the smallest id of its class as `class_id`, the `class_size` in rows, and `kept`.
@@ -33,7 +41,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     k-mer joins only texts of the same words. A null id counts as the smallest. Rows that share an id are told apart
     by their text; rows that agree in both get equal results.
     """
-    rows, classes = _classify(docs, method)
+    rows, classes = _classify(_versions(docs), method)
     return lookup(rows.select("digest", "key"), classes, ["digest"]).select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
@@ -42,15 +50,31 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Return, unchanged, exactly one row of each class of `near_duplicate_classes`: a kept one."""
-    _, classes = _classify(docs, method)
-    kept = classes.where(F.col("first.digest") == F.col("digest")).select(F.col("first").alias("key"))
-    return unpack_rows(join_rows(docs, _key(), kept).dropDuplicates(["key"]))
+def drop_near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """Return, unchanged, exactly one row of each class of `near_duplicate_classes`: a kept one.
+
+    Cleaning can cut out just what made two documents alike. If `earlier` gives the `doc_id` and `text` that some had
+    before, those texts are classified as well, and an id also goes if its earlier text is in the class of a smaller one.
+    """
+    rows, classes = _classify(_versions(docs, earlier), method)
+    firsts = classes.where((F.col("first.digest") == F.col("digest")) & ~F.col("first.earlier"))
+    kept = firsts.select(F.col("first").alias("key"))
+    if earlier is not None:
+        once = lookup(rows.where("key.earlier").select("digest", "key.doc_id").distinct(), classes, ["digest"])
+        copies = once.where(~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select("doc_id")
+        kept = materialize(kept.join(copies, F.col("key.doc_id") == F.col("doc_id"), "left_anti"))
+    return unpack_rows(join_rows(docs, _key(F.lit(False)), kept).dropDuplicates(["key"]))
+
 
+def _versions(docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    present = docs.select("doc_id", "text", F.lit(False).alias("earlier"))
+    return present if earlier is None else present.union(earlier.select("doc_id", "text", F.lit(True)))
 
-def _key() -> Column:
-    return F.struct("doc_id", text_digest(whole_text()).alias("digest"))
+
+def _key(earlier: Column) -> Column:
+    return F.struct("doc_id", earlier.alias("earlier"), text_digest(whole_text()).alias("digest"))
 
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +84,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
         return method.buckets(word_hashes(text))
 
     buckets = python_column(docs.sparkSession, lambda: sketch, whole_text().cast("binary"), "array<bigint>")
-    rows = materialize(docs.select(_key().alias("key"), buckets.alias("buckets"))).select("*", "key.digest")
+    sketched = docs.select(_key(F.col("earlier")).alias("key"), buckets.alias("buckets"))
+    rows = materialize(sketched).select("*", "key.digest")
     texts = materialize(
         rows.groupBy("digest").agg(
             F.min("key").alias("key"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
@@ -69,9 +94,9 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
     candidates = _candidates(docs, texts, method)
     near_pivots = connected_components(_verify(_pivot_pairs(candidates, method), candidates, method))
     unlabelled = candidates.drop("words").withColumn("label", F.col("node"))
-    labelled = materialize(relabel(unlabelled, ["label"], near_pivots))
-    across_classes = connected_components(_verify(_remaining_pairs(labelled, candidates, method), candidates, method))
-    members = materialize(relabel(labelled.select("key", "copies", "label"), ["label"], across_classes))
+    grouped = materialize(relabel(unlabelled, ["label"], near_pivots))
+    across_classes = connected_components(_verify(_remaining_pairs(grouped, candidates, method), candidates, method))
+    members = materialize(relabel(grouped.select("key", "copies", "label"), ["label"], across_classes))
     totals = members.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("class_size"))
     linked = lookup(members.select("key.digest", "label"), totals, ["label"])
     classes = texts.join(linked, "digest", "left").select(
@@ -81,7 +106,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
 
 
 def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Return the texts that share a bucket, with those `buckets`, their `words`, `size` in k-mers and `parity`.
+    """Return the texts that share a bucket, with those `buckets`, their `words`, `size` in words and `parity`.
 
     Their `node` numbers rise with the number of texts that they meet in buckets. The greatest is then the one closest
     to the centre of its group.
@@ -89,15 +114,16 @@ def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
 
     def describe(text: bytes) -> tuple:
         words = word_hashes(text)
-        kmers = method.kmers(words)
-        return words.tobytes(), len(kmers), parity(kmers)
+        return words.tobytes(), len(words), parity(words)
 
     postings = texts.select("key", "copies", F.explode("buckets").alias("bucket"))
     shared = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
     meeting = lookup(postings, shared, ["bucket"]).groupBy("key", "copies")
     ranked = meeting.agg(F.sum("count").alias("met"), F.collect_list("bucket").alias("buckets")).orderBy("met", "key")
     nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()).drop("met"))
-    with_texts = join_rows(docs.select("doc_id", "text"), _key(), nodes).dropDuplicates(["key"])
+    sieve = bloom_filter(nodes.select("key.doc_id"))
+    likely = sieve.candidates(docs) if sieve else docs
+    with_texts = join_rows(likely, _key(F.col("earlier")), nodes).dropDuplicates(["key"])
     utf8, returns = whole_text("row.text").cast("binary"), "words binary, size bigint, parity array<bigint>"
     described = with_fields(with_texts, python_column(docs.sparkSession, lambda: describe, utf8, returns))
     return materialize(described.drop("row"))
@@ -105,60 +131,75 @@ def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
 
 def _pivot_pairs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     """Pair each text with the most central text of each of its buckets."""
-    own = F.struct("node", F.col("node").alias("label"), "size", F.col("size").alias("shareable"), "parity")
+    own = F.struct("node", F.col("node").alias("label"), "size", "parity")
     members = candidates.select(F.explode("buckets").alias("bucket"), own.alias("own"))
     pivots = members.groupBy("bucket").agg(F.max("own").alias("other"))
     return _pairs(lookup(members, pivots, ["bucket"]).where(_may_be_alike(method))).distinct()
 
 
-def _remaining_pairs(labelled: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+def _remaining_pairs(grouped: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     """Pair texts of different classes in their first shared bucket. Those of its largest class never meet."""
-    members = labelled.select(F.explode("buckets").alias("bucket"), "node", "label", "size", "parity", "buckets")
-    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
+    texts = materialize(grouped.select("node", "label", "size", "parity").join(_unsettled_places(grouped), "node"))
+    own = F.struct("node", "label", "size", "parity", F.col("places.bucket").alias("buckets")).alias("own")
+    placed = texts.select("node", own, F.inline("places"))
+    postings = placed.where(~F.col("crowded")).withColumn("word", F.lit(0).cast("bigint"))
+    if not (crowded := placed.where("crowded")).isEmpty():
+        rare = _rarest_words(materialize(candidates.select("node", "words").join(crowded, "node", "left_semi")), method)
+        postings = postings.unionByName(crowded.join(rare, "node").withColumn("word", F.explode("rare")).drop("rare"))
+    others = postings.select("bucket", "word", F.col("own").alias("other"), F.col("outsider").alias("also_outsider"))
+    met = pair_join(postings.where("outsider").select("bucket", "word", "own"), others, ["bucket", "word"])
+    one_way = ~F.col("also_outsider") | (F.col("own.node") < F.col("other.node"))
+    first_shared = F.array_min(F.array_intersect("own.buckets", "other.buckets")) == F.col("bucket")
+    return _pairs(met.where(one_way & _may_be_alike(method) & first_shared)).distinct()
+
+
+def _unsettled_places(grouped: DataFrame) -> DataFrame:
+    """List as each `node`'s `places` its buckets that span classes: if they are `crowded`, and it an `outsider` there."""
+    members = grouped.select(F.explode("buckets").alias("bucket"), "node", "label")
+    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"))
     buckets = classes.groupBy("bucket").agg(
         # In a bucket of two, the only pair has been verified already.
         ((F.count("*") > 1) & (F.sum("texts") > 2)).alias("unsettled"),
         F.max(F.struct("texts", "label"))["label"].alias("largest"),
-        F.min("size").alias("least_size"),
-    )
-    unsettled = materialize(lookup(members, buckets.where("unsettled"), ["bucket"]))
-    private = _private_kmers(candidates.join(unsettled, "node", "left_semi"), method)
-    shareable = F.col("size") - F.coalesce("private", F.lit(0))
-    smallest_partner = F.greatest("least_size", method.threshold * F.col("size"))
-    own = F.struct("node", "label", "size", shareable.alias("shareable"), "parity", "buckets")
-    hopeful = materialize(
-        unsettled.join(private, "node", "left")
-        .where(shareable >= method.overlap_needed(F.col("size") + smallest_partner))
-        .select("bucket", "largest", own.alias("own"))
+        (F.sum("texts") - F.max("texts") > MAX_OUTSIDERS).alias("crowded"),
     )
-    outsiders = hopeful.where(F.col("own.label") != F.col("largest"))
-    met = pair_join(outsiders, hopeful.select("bucket", F.col("own").alias("other")), ["bucket"])
-    one_way = (F.col("other.label") == F.col("largest")) | (F.col("own.node") < F.col("other.node"))
-    first_shared = F.array_min(F.array_intersect("own.buckets", "other.buckets")) == F.col("bucket")
-    return _pairs(met.where(one_way & _may_be_alike(method) & first_shared))
+    place = F.struct("bucket", "crowded", (F.col("label") != F.col("largest")).alias("outsider"))
+    unsettled = lookup(members, buckets.where("unsettled"), ["bucket"])
+    return unsettled.groupBy("node").agg(F.collect_list(place).alias("places"))
+
 
+def _rarest_words(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Return each `node` with its `rare` words. Each task counts words in a table of fixed size, so none is shuffled."""
 
-def _private_kmers(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Count for each `node` the k-mers that none of the other given texts has."""
+    def rarest(words: bytes) -> np.ndarray:
+        return method.rarest(np.frombuffer(words, np.uint32), shared.value)
 
-    def kmers_of(words: bytes) -> np.ndarray:
-        return method.kmers(np.frombuffer(words, np.uint32)).view(np.int64)
+    partial = texts.select("words").mapInArrow(_count_words, "cell bigint, count bigint")
+    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), _COUNTED_CELLS)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    rare = python_column(texts.sparkSession, lambda: rarest, F.col("words"), "array<bigint>")
+    return materialize(texts.select("node", rare.alias("rare")))
 
-    kmers = python_column(candidates.sparkSession, lambda: kmers_of, F.col("words"), "array<bigint>")
-    postings = candidates.select("node", kmers.alias("kmers")).select("node", F.explode("kmers").alias("kmer"))
-    holders = postings.groupBy("kmer").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    return holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_COUNTED_CELLS, np.int64)
+    for part in slices(batches):
+        for words in part["words"].to_pylist():
+            np.add.at(counts, labelled(np.frombuffer(words, np.uint32)) % _COUNTED_CELLS, 1)
+    yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
 def _may_be_alike(method: OrderMinHash) -> Column:
-    """True for texts of two classes that the bounds cannot rule out. Spark tests it before a pair leaves the join."""
+    """True for texts of two classes that their parities cannot rule out. Spark tests it before a pair leaves the join.
+
+    An edit accounts for two unshared words at most, and the edits that make up for a difference in length for one.
+    """
     own, other = F.col("own"), F.col("other")
     flips = (F.bit_count(own.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
-    joint_size = own["size"] + other["size"]
-    needed = method.overlap_needed(joint_size)
-    enough_shareable = F.least(own.shareable, other.shareable) >= needed
-    few_differences = joint_size - reduce(operator.add, flips) >= 2 * needed
-    return (own.label != other.label) & enough_shareable & few_differences
+    excess, longer = F.abs(own["size"] - other["size"]), F.greatest(own["size"], other["size"])
+    band = F.floor((1 - method.threshold) * longer + SLACK)
+    return (own.label != other.label) & (excess <= band) & (reduce(operator.add, flips) + excess <= 2 * band)
 
 
 def _pairs(met: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ _SLIDE_WORDS = 256
 class OrderMinHash:
     """When two texts are near duplicates, and how such texts are found.
 
-    Their labelled k-mers of `kmer_words` lower-case words must have a Jaccard similarity of at least `threshold`,
-    and so must their edit similarity: one minus the edit distance in words over the longer length. Texts just on
-    the default threshold share a sketch of three k-mers half of the time, so 16 sketches miss one pair in 100,000.
+    Their edit similarity must be at least `threshold`: one minus the edit distance in lower-case words over the longer
+    length. Alignment alone decides that. Sketches of k-mers of `kmer_words` words only propose the pairs, and are the
+    less likely to propose one the more evenly its edits are spread: one changed word spoils five k-mers.
     """
 
     kmer_words: int = 5
     threshold: float = 0.8
-    sketches: int = 16
+    sketches: int = 32
     kmers_per_sketch: int = 3
 
     def kmers(self, words: np.ndarray) -> np.ndarray:
@@ -40,10 +40,7 @@ class OrderMinHash:
         hashes = np.zeros(count, np.uint64)
         for shift in range(min(self.kmer_words, len(words))):
             hashes = (hashes + words[shift : shift + count]) * _GOLDEN
-        order = np.argsort(hashes, kind="stable")
-        ordered, occurrence = hashes[order], np.empty(count, np.uint64)
-        occurrence[order] = np.arange(count) - np.searchsorted(ordered, ordered)
-        return _mix(_mix(hashes) + occurrence)
+        return labelled(hashes)
 
     def buckets(self, words: np.ndarray) -> np.ndarray:
         """Return a 64-bit hash of each sketch."""
@@ -58,16 +55,23 @@ class OrderMinHash:
             buckets = (buckets + picked) * _GOLDEN
         return buckets.view(np.int64)
 
+    def band(self, longer: int) -> int:
+        """The most edits between two texts that are alike, given the length of the longer."""
+        return int((1 - self.threshold) * longer + SLACK)
+
     def are_alike(self, words: np.ndarray, others: np.ndarray) -> bool:
-        """Verify a pair of texts."""
-        own, other = self.kmers(words), self.kmers(others)
-        shared = len(np.intersect1d(own, other, assume_unique=True))
-        band = int((1 - self.threshold) * max(len(words), len(others)) + SLACK)
-        return shared >= self.overlap_needed(len(own) + len(other)) and edit_distance(words, others, band) is not None
+        """Verify a pair of texts. Each word of the longer that the other lacks takes an edit, which spares some pairs."""
+        longer = max(len(words), len(others))
+        unmatched = longer - len(np.intersect1d(labelled(words), labelled(others), assume_unique=True))
+        return unmatched <= self.band(longer) and edit_distance(words, others, self.band(longer)) is not None
+
+    def rarest(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Return so many of a text's rarest labelled words that two texts which are alike must share one of them.
 
-    def overlap_needed(self, joint_size):
-        """How many k-mers two texts must share that have so many together; a number or a column."""
-        return self.threshold / (1 + self.threshold) * joint_size - SLACK
+        Words are ordered by their cell of `counts`. Any table gives right results, and a good one gives few pairs.
+        """
+        own = labelled(words)
+        return own[np.lexsort((own, counts[own % len(counts)]))[: self.band(len(own)) + 1]].view(np.int64)
 
     @cached_property
     def _seeds(self) -> np.ndarray:
@@ -80,10 +84,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
 
 
-def parity(kmers: np.ndarray) -> np.ndarray:
-    """Let each k-mer flip one bit. Two sets differ in at least as many k-mers as their parities do in bits."""
+def labelled(hashes: np.ndarray) -> np.ndarray:
+    """Hash each value anew, together with the number of its earlier occurrences. No two results are then equal."""
+    order = np.argsort(hashes, kind="stable")
+    ordered, occurrence = hashes[order], np.empty(len(hashes), np.uint64)
+    occurrence[order] = np.arange(len(hashes)) - np.searchsorted(ordered, ordered)
+    return _mix(_mix(hashes.astype(np.uint64)) + occurrence)
+
+
+def parity(words: np.ndarray) -> np.ndarray:
+    """Let each labelled word flip one bit. Two texts differ in at least as many words as their parities do in bits."""
     bits = 64 * PARITY_WORDS
-    return np.packbits(np.bincount((kmers % bits).astype(np.intp), minlength=bits) % 2).view(np.int64)
+    return np.packbits(np.bincount((labelled(words) % bits).astype(np.intp), minlength=bits) % 2).view(np.int64)
 
 
 def edit_distance(first: np.ndarray, second: np.ndarray, band: int) -> int | None:

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fiberbooks.llm import queries
+from fiberbooks.llm import near_dedup, queries
 from fiberbooks.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from fiberbooks.llm.order_minhash import OrderMinHash, edit_distance, word_hashes
 from tests.builders import bag, frame, mapping
@@ -24,21 +24,38 @@ def plain_distance(first, second) -> int:
     return row[-1]
 
 
-def classified_naively(texts: dict) -> dict:
+def alike_naively(texts: dict) -> set:
+    """All pairs within an edit distance of a fifth of the longer text, whatever their sketches or k-mers."""
     words = {doc_id: words_of((text or "").lower()) for doc_id, text in texts.items()}
-    kmers = {n: Counter(tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))) for n, own in words.items()}
+    counts = {doc_id: Counter(own) for doc_id, own in words.items()}
+
+    def alike(a, b) -> bool:
+        shorter, longer = sorted((len(words[a]), len(words[b])))
+        if 5 * shorter < 4 * longer or 5 * (counts[a] & counts[b]).total() < 4 * longer:
+            return False
+        return words[a] == words[b] or 5 * plain_distance(*(list(map(hash, words[n])) for n in (a, b))) <= longer
+
+    return {pair for pair in combinations(texts, 2) if alike(*pair)}
+
+
+def classified_naively(texts: dict, alike: set) -> dict:
+    """The classes that the pairs give which are alike and share a sketch."""
+    buckets = {n: set(OrderMinHash().buckets(word_hashes((text or "").encode()))) for n, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
-    for a, b in combinations(texts, 2):
-        if classes[a] == classes[b] or kmers[a].keys().isdisjoint(kmers[b].keys()):
-            continue
-        if 5 * (kmers[a] & kmers[b]).total() >= 4 * (kmers[a] | kmers[b]).total():
-            if 5 * plain_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
-                low, high = sorted((classes[a], classes[b]))
-                classes = {doc_id: low if own == high else own for doc_id, own in classes.items()}
+    for a, b in alike:
+        if classes[a] != classes[b] and buckets[a] & buckets[b]:
+            low, high = sorted((classes[a], classes[b]))
+            classes = {doc_id: low if own == high else own for doc_id, own in classes.items()}
     sizes = Counter(classes.values())
     return {doc_id: (own, sizes[own], own == doc_id) for doc_id, own in classes.items()}
 
 
+def assert_classified_as_by_all_pairs(result, texts: dict) -> None:
+    found, alike = mapping(result, "doc_id", "class_id", "class_size", "kept"), alike_naively(texts)
+    assert found == classified_naively(texts, alike)
+    assert np.mean([found[a][0] == found[b][0] for a, b in alike if texts[a] != texts[b]]) >= 0.9
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=14), st.lists(st.integers(0, 2), max_size=14), st.integers(0, 15))
 def test_banded_alignment_is_exact_within_the_band(first, second, band):
@@ -60,16 +77,33 @@ def test_a_pair_exactly_on_the_threshold_is_alike():
     assert [method.are_alike(words, words[:length]) for length in (44, 43)] == [True, False]
 
 
-def test_large_groups_chains_and_shared_passages_are_classified_as_by_all_pairs(no_broadcast):
-    around_the_threshold = [edited(prose("hot", 120), n % 7, n) for n in range(160)]
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 9), min_size=5, max_size=40), st.randoms())
+def test_texts_that_are_alike_share_one_of_their_rarest_words(words, rng):
+    method, counts, changed = OrderMinHash(), np.array([rng.randrange(3) for _ in range(7)]), list(words)
+    for _ in range(method.band(len(words))):
+        place = rng.randrange(len(changed))
+        changed[place : place + 1] = rng.choice([[], [10], [11, changed[place]]])
+    assert set(method.rarest(np.array(words), counts)) & set(method.rarest(np.array(changed), counts))
+
+
+def test_scattered_edits_and_very_long_texts_link():
+    words, long_text = prose(0, 1000).split(), prose(1, 150_000)
+    scattered = " ".join("other" if place % 40 == 7 else word for place, word in enumerate(words))
+    texts = [" ".join(words), scattered, long_text, edited(long_text, 1500, 0), prose(2, 150_000)]
+    assert mapping(near_duplicate_classes(numbered(texts)), "doc_id", "class_id") == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
+def test_large_groups_chains_and_shared_passages_are_classified_as_by_all_pairs(no_broadcast, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_OUTSIDERS", 3)
+    around_the_threshold = [edited(prose("hot", 120), 4 * (n % 7), n) for n in range(160)]
     twins_far_from_the_centre = [edited(text, 1, "twin") for text in around_the_threshold[6::7]]
     chain = [" ".join(prose("chain", 400).split()[start : start + 100]) for start in range(0, 240, 8)]
-    sharing_a_passage = [f"{prose('passage', 70)} {prose(n, 4 + n % 20)}" for n in range(60)]
+    sharing_a_passage = [f"{prose('passage', 70)} {prose(n, 4 + n % 30)}" for n in range(60)]
     texts = [*around_the_threshold, *twins_far_from_the_centre, *chain, *sharing_a_passage, *[prose("copy")] * 140]
     texts += [*ODD_TEXTS, "ONE", "ha " * 50, "ha " * 55, "ha " * 90, prose(9, 6000), edited(prose(9, 6000), 60, 0)]
     random.Random(0).shuffle(texts)
-    result = mapping(near_duplicate_classes(numbered(texts)), "doc_id", "class_id", "class_size", "kept")
-    assert result == classified_naively(dict(enumerate(texts)))
+    assert_classified_as_by_all_pairs(near_duplicate_classes(numbered(texts)), dict(enumerate(texts)))
 
 
 def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_columns(no_broadcast):
@@ -82,7 +116,7 @@ def test_an_empty_table_stays_empty():
     assert near_duplicate_classes(numbered([])).collect() == []
 
 
-def test_the_query_equals_brute_force(spark, small_data):
-    texts = mapping(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")
-    result = mapping(queries.near_duplicates(spark, small_data), "doc_id", "class_id", "class_size", "kept")
-    assert result == classified_naively(texts)
+def test_the_query_equals_brute_force(spark, data_root):
+    folder = data_root / "sf0.01"
+    texts = mapping(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    assert_classified_as_by_all_pairs(queries.near_duplicates(spark, str(folder)), texts)
