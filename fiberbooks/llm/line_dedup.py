@@ -12,24 +12,28 @@ from pyspark.sql import functions as F
 from fiberbooks.functions.text import any_of
 from fiberbooks.llm.corpus import WHITE_SPACE, WORD, join_rows, let, unpack_rows, whole_text
 from fiberbooks.llm.suffix_array import POSITION, SUFFIX_ORDER, suffix_array
-from fiberbooks.operators.joins import lookup
+from fiberbooks.operators.joins import lookup, restrict_to_keys
 from fiberbooks.operators.ordered import OrderedGroups
 from fiberbooks.operators.skew import find_hot_keys
 from fiberbooks.sources.scratch import materialize
 
 MIN_RUN_CHARS = 50
-# A shorter line may recur by chance, but one that this many documents hold is boilerplate.
-MIN_COMMON_DOCS = 10
+# A lone word or sign recurs by chance, but a line of this many words is a phrase that was copied.
+MIN_PHRASE_WORDS = 2
+_WORD_WITH_LETTER = r"\p{L}[^\x20\x09-\x0D]*"
 _LINE_DIGEST = ["line_high", "line_low"]
 _STRETCH_DIGEST = ["stretch_high", "stretch_low"]
 _RUNS = "array<struct<first_line:int,last_line:int>>"
 
 
-def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_docs: int = MIN_COMMON_DOCS) -> DataFrame:
-    """Delete every run of lines that also starts earlier in the corpus, unless it is both short and rare.
+def delete_repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_words: int = MIN_PHRASE_WORDS
+) -> DataFrame:
+    """Delete every run of lines that also starts earlier in the corpus, unless it is trivial.
 
-    A run, be it a single line, goes if it has at least `min_chars` characters or if at least `min_docs` documents hold
-    it. A short line that fewer documents hold goes only as part of a long enough repeat. The corpus is ordered by
+    A run, be it a single line, goes if it has at least `min_chars` characters, or a line of at least `min_words` words
+    that hold a letter. Short footers thus go, and a brace goes only within such a run. The rule looks at the run alone,
+    so it is the same for any size of corpus; with `min_chars` of 1, every repeated line goes. The corpus is ordered by
     `doc_id`, nulls first, and then by line, so repeats within a document count too. Lines are compared and measured
     without the white space around them. Blank lines neither break a run nor count; those between deleted lines go.
 
@@ -40,9 +44,7 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_do
     """
     if min_chars < 1:
         raise ValueError("A run must have at least one character.")
-    if min_docs < 1:
-        raise ValueError("A common line must be in at least one document.")
-    stretches = materialize(_stretches(_repeated_lines(docs, min_chars, min_docs)))
+    stretches = materialize(_stretches(_repeated_lines(docs, min_chars, min_words)))
     sequences = materialize(_distinct_stretches(stretches))
     suffixes = materialize(_with_depths(suffix_array(_symbols(sequences)), min_chars))
     findings = _per_document(stretches, sequences.join(_repeats(suffixes), "sequence", "left"), min_chars)
@@ -56,6 +58,17 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_do
     )
 
 
+def texts_before_deletion(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Return `doc_id` and `text` of those `originals` that are among `docs` with only some of their lines."""
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    now = docs.groupBy("doc_id").agg(F.min(lines).alias("left"))
+    before = originals.select(_key().alias("key"), lines.alias("lines")).select("key.*", "lines")
+    shortened = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
+    keyed = originals.select("doc_id", "text", _key()["text_hash"].alias("text_hash"))
+    found = lookup(before, now, ["doc_id"]).where(shortened)
+    return restrict_to_keys(keyed, found, ["doc_id", "text_hash"]).drop("text_hash")
+
+
 def _key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
@@ -65,10 +78,10 @@ def _digest(value: str, halves: list[str]) -> list[Column]:
     return [F.xxhash64(F.lit(half), value).alias(half) for half in halves]
 
 
-def _repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
     """Return the lines that occur twice or more: their id as `symbol`, and their `number` among non-blank lines.
 
-    A short line is `common` if `min_docs` documents hold it. A short run that so many hold consists of such lines.
+    A phrase counts as at least `min_chars` characters, so that any run with one is long enough.
     """
     numbered = F.transform(
         F.split(whole_text(), "\n"), lambda raw, line: F.struct(line.alias("line"), raw.alias("raw"))
@@ -78,12 +91,12 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame
     raw = F.col("entry.raw")
     padded = any_of([test(space) for space in WHITE_SPACE for test in (raw.startswith, raw.endswith)])
     contents = entries.withColumn("content", F.when(padded, F.btrim(raw, F.lit(WHITE_SPACE))).otherwise(raw))
-    chars = F.length("content").alias("chars")
+    length = F.length("content")
+    is_short_phrase = (length < min_chars) & (F.regexp_count("content", F.lit(_WORD_WITH_LETTER)) >= min_words)
+    chars = F.when(is_short_phrase, min_chars).otherwise(length).alias("chars")
     lines = materialize(contents.select("key.*", "number", "entry.line", chars, *_digest("content", _LINE_DIGEST)))
-    holder = F.when(F.col("chars") < min_chars, F.struct("doc_id", "text_hash"))
-    common = (F.count_distinct(holder) >= min_docs).alias("common")
-    repeated = lines.groupBy(*_LINE_DIGEST).agg(F.count("*").alias("count"), common).where(F.col("count") > 1)
-    ids = materialize(repeated.select(*_LINE_DIGEST, "common", F.monotonically_increasing_id().alias("symbol")))
+    repeated = lines.groupBy(*_LINE_DIGEST).count().where(F.col("count") > 1)
+    ids = materialize(repeated.select(*_LINE_DIGEST, F.monotonically_increasing_id().alias("symbol")))
     found = lookup(lines, ids, _LINE_DIGEST).drop(*_LINE_DIGEST)
     # The lines of equal rows meet in one task next, so they are thinned out here if there are very many.
     return found.distinct() if find_hot_keys(docs, ["doc_id"]) else found
@@ -97,21 +110,20 @@ def _stretches(lines: DataFrame) -> DataFrame:
         {"stretch": F.col("number") - F.dense_rank().over(in_order), "before": F.lag("number", 1, -1).over(in_order)}
     )
     once = placed.where(F.col("before") != F.col("number"))
-    entries = F.sort_array(F.collect_list(F.struct("line", "symbol", "chars", "common"))).alias("entries")
+    entries = F.sort_array(F.collect_list(F.struct("line", "symbol", "chars"))).alias("entries")
     return once.groupBy(*document, "stretch").agg(entries).select(
         *document,
         "stretch",
         F.col("entries.line").alias("lines"),
         F.col("entries.symbol").alias("symbols"),
         "entries.chars",
-        "entries.common",
         *_digest("entries.symbol", _STRETCH_DIGEST),
     )
 
 
 def _distinct_stretches(stretches: DataFrame) -> DataFrame:
     """Number the distinct stretches, as `sequence`, in the order in which each `first` occurs."""
-    distinct = stretches.groupBy(*_STRETCH_DIGEST, "symbols", "chars", "common").agg(
+    distinct = stretches.groupBy(*_STRETCH_DIGEST, "symbols", "chars").agg(
         F.min(_place()).alias("first"), F.count("*").alias("copies")
     )
     return distinct.orderBy("first.doc_id", "first").withColumn("sequence", F.monotonically_increasing_id())
@@ -122,9 +134,9 @@ def _place() -> Column:
 
 
 def _symbols(sequences: DataFrame) -> DataFrame:
-    lines = F.arrays_zip("symbols", "chars", "common")
+    lines = F.arrays_zip("symbols", "chars")
     symbols = sequences.select("sequence", F.posexplode(lines).alias("offset", "line"))
-    return symbols.select(*POSITION, F.col("line.symbols").alias("symbol"), "line.chars", "line.common")
+    return symbols.select(*POSITION, F.col("line.symbols").alias("symbol"), "line.chars")
 
 
 def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
@@ -132,7 +144,6 @@ def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
 
     Those are the runs that reach `min_chars` but would not without their first line, or without their last. Any
     long enough run is covered by such runs within it, and there are at most twice as many of them as lines.
-    A common line is also looked up by itself.
     """
     along = Window.partitionBy("sequence").orderBy("offset")
     ahead = F.collect_list(F.struct("offset", "chars", "total")).over(along.rowsBetween(0, min_chars - 1))
@@ -142,7 +153,6 @@ def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
         return (spare >= 0) & (spare < F.greatest(last.chars, "chars"))
 
     depths = F.transform(F.filter("ahead", just_enough), lambda last: last.offset - F.col("offset") + 1)
-    depths = F.when(F.col("common"), F.array_prepend(depths, 1)).otherwise(depths)
     measured = suffixes.withColumn("total", F.sum("chars").over(along)).withColumn("ahead", ahead)
     return measured.select(*suffixes.columns, depths.alias("depths"))
 
@@ -164,7 +174,8 @@ def _later_copies(suffixes: DataFrame) -> DataFrame:
     """Return the position and `depth` of every run but the earliest in its interval of the suffix array."""
     runs = suffixes.select("symbol", *SUFFIX_ORDER, "lcp", F.explode("depths").alias("depth"))
     opens_interval = (F.col("lcp") < F.col("depth")).cast("int")
-    intervals = OrderedGroups(runs, ["symbol", "depth"], SUFFIX_ORDER).running_sums(interval=opens_interval)
+    in_order = OrderedGroups(runs, ["symbol", "depth"], SUFFIX_ORDER, sampled=1.0)
+    intervals = in_order.running_sums(interval=opens_interval)
     earliest = intervals.groupBy("symbol", "depth", "interval").agg(F.min(F.struct(*POSITION)).alias("at"))
     # Joined by position and not by interval, a run that a third of all sequences hold is no hot key.
     return runs.join(earliest.select("at.*", "depth"), [*POSITION, "depth"], "left_anti")
@@ -175,10 +186,10 @@ def _per_document(stretches: DataFrame, sequences: DataFrame, min_chars: int) ->
     length, chars = F.size("lines"), F.aggregate("chars", F.lit(0), lambda total, line: total + line)
     whole = F.when(chars >= min_chars, F.array(F.struct(F.lit(0).alias("start"), length.alias("end"))))
     runs = F.transform(
-        F.when(_place() == F.col("first"), F.col("later")).otherwise(F.coalesce(whole, _common_runs())),
+        F.when(_place() == F.col("first"), F.col("later")).otherwise(whole),
         lambda run: F.struct(F.col("lines")[run.start], F.col("lines")[run.end - 1]),
     )
-    found = lookup(stretches, sequences.drop("symbols", "chars", "common"), _STRETCH_DIGEST)
+    found = lookup(stretches, sequences.drop("symbols", "chars"), _STRETCH_DIGEST)
     totals = found.withColumn("runs", runs.cast(_RUNS)).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
         F.max(F.when(F.col("copies") > 1, length).otherwise(F.col("longest"))).alias("longest_repeat"),
@@ -186,18 +197,6 @@ def _per_document(stretches: DataFrame, sequences: DataFrame, min_chars: int) ->
     return totals.select(F.struct("doc_id", "text_hash").alias("key"), "runs", "longest_repeat")
 
 
-def _common_runs() -> Column:
-    """The maximal runs of common lines in a stretch, by offset."""
-
-    def is_common(offset: Column) -> Column:
-        return F.coalesce(F.get("common", offset), F.lit(False))
-
-    borders = F.sequence(F.lit(0), F.size("common"))
-    starts = F.filter(borders, lambda offset: is_common(offset) & ~is_common(offset - 1))
-    ends = F.filter(borders, lambda offset: ~is_common(offset) & is_common(offset - 1))
-    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-
-
 def _without(text: Column, runs: Column) -> Column:
     def of_lines(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run.last_line + 1), 0)

@@ -25,7 +25,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     `SUFFIX_ORDER` is the order of the suffix array, and `lcp`, the number of symbols that it shares with the suffix
     before it. Where that is not 0, `previous` holds that suffix's position.
     """
-    neighbours = OrderedGroups(_ranked(symbols), ["symbol"], SUFFIX_ORDER).with_previous("previous")
+    neighbours = OrderedGroups(_ranked(symbols), ["symbol"], SUFFIX_ORDER, sampled=1.0).with_previous("previous")
     return _with_lcp(neighbours).select(*symbols.columns, "ranks", "previous", "lcp")
 
 

@@ -2,28 +2,24 @@
 
 import os
 import random
-from collections import Counter
 
 import pytest
 
-import corpus_pipeline
 from fiberbooks.llm import queries
 from fiberbooks.llm.corpus import WHITE_SPACE
-from fiberbooks.llm.line_dedup import MIN_COMMON_DOCS, MIN_RUN_CHARS, delete_repeated_runs
+from fiberbooks.llm.line_dedup import MIN_PHRASE_WORDS, MIN_RUN_CHARS, delete_repeated_runs
 from fiberbooks.llm.suffix_array import SUFFIX_ORDER, suffix_array
 from tests.builders import bag, frame, mapping
-from tests.llm.texts import DOCS, ODD_TEXTS, numbered, prose, runs_python
+from tests.llm.texts import DOCS, ODD_TEXTS, numbered, prose, runs_python, words_of
 
 
-def runs_of(text: str | None) -> set:
-    filled = tuple(filter(None, (line.strip(WHITE_SPACE) for line in (text or "").split("\n"))))
-    return {filled[start : end + 1] for start in range(len(filled)) for end in range(start, len(filled))}
+def is_phrase(line: str, min_words: int) -> bool:
+    return sum(any(map(str.isalpha, word)) for word in words_of(line)) >= min_words
 
 
-def deleted_naively(texts: dict, min_chars: int, min_docs: int = MIN_COMMON_DOCS) -> dict:
+def deleted_naively(texts: dict, min_chars: int, min_words: int = MIN_PHRASE_WORDS) -> dict:
     """Try every run of every text against all runs that start earlier."""
     seen, result = set(), {}
-    holders = Counter(run for text in texts.values() for run in runs_of(text))
     for doc_id, text in sorted(texts.items()):
         lines, copied = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
@@ -31,7 +27,7 @@ def deleted_naively(texts: dict, min_chars: int, min_docs: int = MIN_COMMON_DOCS
         for start in range(len(filled)):
             for end in range(start, len(filled)):
                 run = filled[start : end + 1]
-                if run in seen and (sum(map(len, run)) >= min_chars or holders[run] >= min_docs):
+                if run in seen and (sum(map(len, run)) >= min_chars or any(is_phrase(own, min_words) for own in run)):
                     copied.update(range(start, end + 1))
                 seen.add(run)
         gone = {number for at in copied for number in range(numbers[at], numbers[at + (at + 1 in copied)] + 1)}
@@ -52,14 +48,15 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact():
     assert [row.lcp for row in result] == [0, *shared]
 
 
-@pytest.mark.parametrize("min_docs", [MIN_COMMON_DOCS, 450, 1000], ids=["many common", "one common", "none common"])
-def test_random_documents_with_a_hot_line_lose_what_brute_force_deletes(no_broadcast, min_docs):
+@pytest.mark.parametrize("min_words", [1, MIN_PHRASE_WORDS, 9], ids=["all phrases", "some phrases", "no phrases"])
+def test_random_documents_with_a_hot_line_lose_what_brute_force_deletes(no_broadcast, min_words):
     rng = random.Random(1)
-    lines = ["a", "bb", " bb\r", "cccc", "", " ", *["a very frequent line"] * 3]
+    lines = ["a", "bb", " bb\r", "cccc", "d d", "} }", "", " ", *["a very frequent line"] * 3]
     texts = ["\n".join(rng.choice([*lines, prose((n, k), 2)]) for k in range(rng.randint(1, 9))) for n in range(900)]
     texts += [*ODD_TEXTS, "x\n" * 14, "y" * 300_000, "y" * 300_000]
-    result = delete_repeated_runs(numbered(texts), min_chars=8, min_docs=min_docs)
-    assert mapping(result, "doc_id", "text", "n_removed_lines") == deleted_naively(dict(enumerate(texts)), 8, min_docs)
+    result = delete_repeated_runs(numbered(texts), min_chars=8, min_words=min_words)
+    expected = deleted_naively(dict(enumerate(texts)), 8, min_words)
+    assert mapping(result, "doc_id", "text", "n_removed_lines") == expected
     assert not runs_python(result)
 
 
@@ -75,12 +72,18 @@ def test_a_short_line_goes_only_within_a_run_and_odd_rows_pass_through(no_broadc
     }
 
 
-def test_short_boilerplate_goes_and_rare_short_repeats_stay_by_default(spark):
-    bodies = [f"{prose(n, 12)}\nYes." if n < 9 else prose(n, 12) for n in range(10)]
-    texts = [f"Home\n{body}\nShare\n\nAll rights reserved." for body in bodies]
-    refrain = "\n".join(f"{prose(('verse', n), 12)}\nOh!" for n in range(12))
-    result = corpus_pipeline.dedup_lines(spark, numbered([*texts, refrain]).selectExpr("*", "0 as n_chars"), "unused")
-    assert mapping(result, "doc_id", "text") == dict(enumerate([texts[0], *bodies[1:], refrain]))
+def test_short_footers_go_and_code_keeps_its_braces_however_many_documents_hold_them():
+    bodies = [f"{prose(n, 12)} {{\n{prose(('inner', n), 12)}\n}}\n{prose(('last', n), 12)}" for n in range(300)]
+    footers = ["\nPrivacy policy"] * 2 + ["\nShare\n\nAll rights reserved."] * 298
+    texts = [body + footer for body, footer in zip(bodies, footers)]
+    result = mapping(delete_repeated_runs(numbered(texts)), "doc_id", "text")
+    assert result == dict(enumerate(bodies)) | {0: texts[0], 2: texts[2]}
+
+
+def test_the_exact_mode_leaves_each_line_once_of_thousands_in_one_text():
+    texts = ["}\n" * 3000 + "a\nb\n" * 1000 + "end", "b\nnew\n}"]
+    result = mapping(delete_repeated_runs(numbered(texts), min_chars=1), "doc_id", "text", "longest_repeat")
+    assert result == {0: ("}\na\nb\nend", 2999), 1: ("new", 1)}
 
 
 def test_an_empty_table_stays_empty():
