@@ -9,6 +9,7 @@ from fiberbooks.llm.line_dedup import delete_repeated_runs
 from fiberbooks.llm.near_dedup import near_duplicate_classes
 from fiberbooks.llm.pair_index import index_pairs
 from fiberbooks.llm.quality_classifier import fit_quality, score_quality
+from fiberbooks.llm.spot_signatures import match_fingerprints, similarity_classes, with_fingerprints
 from fiberbooks.llm.tasks import tokenizer_file
 from fiberbooks.llm.token_alignment import align_tokens, load_tokenizer_pair
 from fiberbooks.llm.token_counts import count_tokens, load_ranked_pieces
@@ -41,6 +42,11 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     )
 
 
+def spot_signature_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Match all fingerprints at a likeness of 0.8; give each document its class and its number of similar ones."""
+    return similarity_classes(*match_fingerprints(with_fingerprints(_texts(spark, folder))))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its size, its source's size and target, and the words that the mix takes from it."""
     plan = production_mix(read_table(spark, folder, "documents"))

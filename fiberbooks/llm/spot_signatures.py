@@ -8,12 +8,15 @@ neighbouring partitions are ever intersected.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.llm.corpus import let, text_digest, whole_text
+from fiberbooks.llm.neighbours import with_next
+from fiberbooks.operators.graphs import connected_components
 from fiberbooks.operators.joins import lookup, pair_join
 from fiberbooks.sources.scratch import materialize
 
@@ -74,13 +77,32 @@ def with_fingerprints(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(whole_text(), spots))
 
 
-def likeness(one: Column, other: Column, floor: float) -> Column:
-    """The Jaccard similarity of two fingerprints if it reaches `floor`, else 0. Equal ones, even empty, have 1."""
+def compare_with_edits(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """Show how well fingerprints tell an edited text from an unrelated one, which is what a threshold must separate.
+
+    `edit` makes the `edited` text from a text and the next document's; see `with_next` for that order, and for nulls
+    and repeated ids. Returns `doc_id`, both texts and their fingerprints, and the exact likeness of the text to the
+    edited one (`near_edited`) and to the next (`near_next`). Other columns are ignored.
+    """
+    paired = with_next(docs, fingerprint=fingerprint(F.col("text")))
+    edited = paired.withColumn("edited", edit(F.col("text"), whole_text("next.text")))
+    prints, own = edited.withColumn("edited_fingerprint", fingerprint(F.col("edited"))), F.col("fingerprint")
+    others = {"near_edited": "edited_fingerprint", "near_next": "next.fingerprint"}
+    return prints.withColumns({name: likeness(own, F.col(other)) for name, other in others.items()}).drop("next")
+
+
+def likeness(one: Column, other: Column, floor: float | None = None) -> Column:
+    """The Jaccard similarity of two fingerprints. Equal ones, even empty, have 1.
+
+    Given a `floor`, anything below it reads as 0, and sets whose lengths rule it out are not even intersected.
+    """
 
     def of_sets(first: Column, second: Column) -> Column:
         sizes = F.size(first), F.size(second)
-        neighbours = F.abs(length_partition(sizes[0], floor) - length_partition(sizes[1], floor)) <= 1
         jaccard = let(F.size(F.array_intersect(first, second)), lambda shared: shared / (sizes[0] + sizes[1] - shared))
+        if floor is None:
+            return jaccard
+        neighbours = F.abs(length_partition(sizes[0], floor) - length_partition(sizes[1], floor)) <= 1
         reached = let(jaccard, lambda value: F.when(value >= floor, value).otherwise(0.0))
         return F.when(neighbours & (F.least(*sizes) >= _overlap_needed(*sizes, floor)), reached).otherwise(0.0)
 
@@ -117,6 +139,23 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFra
     return members.drop("set"), links.where(F.col("likeness") > 0)
 
 
+def similarity_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Sum up what `match_fingerprints` returns, in a row per member.
+
+    `class_id` is the smallest id that links lead to, and `n_links` the number of other rows that it is similar to.
+    """
+    members, links = materialize(members), materialize(links.select("representative", "other"))
+    copies = materialize(members.groupBy("representative").agg(F.count("*").alias("copies")))
+    both_ways = links.union(links.select("other", "representative"))
+    linked = lookup(both_ways, copies.toDF("other", "copies"), ["other"]).select("representative", "copies")
+    degrees = copies.union(linked).groupBy("representative").agg((F.sum("copies") - 1).alias("n_links"))
+    # A component is named after its greatest node, which among complements is the smallest id.
+    components = connected_components(links.select(*map(F.bitwise_not, links.columns)).toDF("a", "b"))
+    firsts = components.select(*map(F.bitwise_not, components.columns)).toDF("representative", "class_id")
+    classes = lookup(members, materialize(degrees.join(firsts, "representative", "left")), ["representative"])
+    return classes.select("doc_id", F.coalesce("class_id", "representative").alias("class_id"), "n_links")
+
+
 def _chains(words: Column, spots: Spots) -> Column:
     """Hash each anchor that a content word follows, together with its chain."""
     common = sorted({*spots.anchors, *spots.stop_words})

@@ -6,9 +6,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from fiberbooks.llm import queries
 from fiberbooks.llm.spot_signatures import (
     ANCHORS,
     STOP_WORDS,
+    compare_with_edits,
     fingerprint,
     likeness,
     match_fingerprints,
@@ -66,3 +68,30 @@ def test_repeated_rows_clashing_columns_and_an_empty_table():
     members, links = match_fingerprints(with_fingerprints(docs))
     assert (bag(members), links.count()) == ({(1, 1): 2}, 0)
     assert [part.count() for part in match_fingerprints(with_fingerprints(numbered([])))] == [0, 0]
+
+
+@pytest.mark.parametrize("size", [0, 1, 400])
+def test_each_text_is_compared_exactly_with_its_edit_and_the_next_despite_odd_ids(size):
+    texts = [None, "", *(f"{prose(n, 150)} {prose('shared', 12)}" for n in range(397)), prose(0, 20_000)]
+    rows = [(n // 2 - 9 if n % 50 else None, text) for n, text in enumerate(texts[:size])]
+    ascending = sorted((doc_id is not None, doc_id or 0, text or "") for doc_id, text in rows)
+    expected = [
+        (doc_id if has_id else None, *(jaccard(signatures(text), signatures(other)) for other in (text + after, after)))
+        for (has_id, doc_id, text), (*_, after) in zip(ascending, ascending[-1:] + ascending)
+    ]
+    result = compare_with_edits(frame(f"{DOCS}, next int, block int", *rows), F.concat)
+    assert bag(result, "doc_id", "near_edited", "near_next") == bag(expected)
+    assert not runs_python(result)
+
+
+def test_the_matching_query_equals_brute_force(spark, data_root):
+    folder = data_root / "sf0.01"
+    texts = mapping(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    sets, classes, links = {n: signatures(text) for n, text in texts.items()}, {n: n for n in texts}, bag([])
+    for a, b in combinations(texts, 2):
+        if not sets[a].isdisjoint(sets[b]) and jaccard(sets[a], sets[b]) >= 0.8:
+            links.update((a, b))
+            low, high = sorted((classes[a], classes[b]))
+            classes = {n: low if own == high else own for n, own in classes.items()}
+    result = mapping(queries.spot_signature_matches(spark, str(folder)), "doc_id", "class_id", "n_links")
+    assert result == {n: (classes[n], links[n]) for n in texts}
