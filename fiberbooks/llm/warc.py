@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import json
 import posixpath
+import shutil
 import sys
 import uuid
 import zlib
@@ -119,7 +120,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = GZIP_LEVEL
     """Rewrite the archive at each distinct `path` into `folder`, with a gzip member per record and an index beside it.
 
     Records keep their bytes and their order, whatever members the input has, and pass through in chunks of bounded
-    size. Of a damaged archive, the records before the damage are kept and indexed. A retry writes the same files again.
+    size. Of a damaged archive, the records before the damage are kept and indexed, and nothing of a broken one,
+    however large. A retry writes the same files again.
 
     Returns per archive its `source`, new `path`, number of `records`, and the `error` that ended it early, if any.
     """
@@ -173,6 +175,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return whole.unionByName(resolved, allowMissingColumns=True)
 
 
+def catalogue(archives: DataFrame, folder: str) -> DataFrame:
+    """Normalise archives into a folder, read every record back through the indexes, and describe it.
+
+    A revisit gets the size of its response. Unlike `normalise_archives`, this raises `ValueError` on any damage.
+    """
+    if damaged := normalise_archives(archives, folder).dropna(subset=["error"]).first():
+        raise ValueError(f"{damaged.source}: {damaged.error}")
+    read = resolve_revisits(read_records(read_index(archives.sparkSession, folder), with_payloads=False))
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _normalise(source: str, folder: str, level: int) -> dict:
     stem = posixpath.basename(source).removesuffix(".warc.gz").lstrip("._")
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
@@ -183,7 +196,9 @@ def _normalise(source: str, folder: str, level: int) -> dict:
         try:
             while head := _read_head(stream):
                 headers, offset = _parse_headers(head), archive.tell()
-                _copy_record(head, int(headers.get("content-length", "")), stream, archive, level)
+                length = int(headers.get("content-length", ""))
+                with _held_back(archive, length, folder) as pending:
+                    _copy_record(head, length, stream, pending, level)
                 entry = {"archive": name, "offset": offset, "length": archive.tell() - offset, **_identity(headers)}
                 index.write(json.dumps(entry).encode() + b"\n")
                 result["records"] += 1
@@ -193,19 +208,32 @@ def _normalise(source: str, folder: str, level: int) -> dict:
 
 
 def _copy_record(head: bytes, length: int, source: BinaryIO, target: BinaryIO, level: int) -> None:
-    """Append a record as one member. Unless it is very large, nothing is written before it has proved complete."""
-    pending = BytesIO()
-    with _member(pending, level) as member:
+    """Write a record as one member."""
+    with _member(target, level) as member:
         member.write(head)
         while length > 0 and (chunk := source.read(min(length, SLICE_BYTES))):
             length -= member.write(chunk)
-            if pending.tell() > _MAX_PENDING_BYTES:
-                target.write(pending.getvalue())
-                pending.truncate(pending.seek(0))
         if length or source.read(len(_END)) != _END:
             raise ValueError("A record does not end where its Content-Length says.")
         member.write(_END)
-    target.write(pending.getvalue())
+
+
+@contextmanager
+def _held_back(target: BinaryIO, size: int, folder: str) -> Iterator[BinaryIO]:
+    """Yield a stream whose bytes reach the target only if all went well. Many wait in a hidden file of the folder."""
+    if size <= _MAX_PENDING_BYTES:
+        yield (pending := BytesIO())
+        target.write(pending.getvalue())
+        return
+    files, spill = _locate(f"{folder}/.{uuid.uuid4().hex}.pending")
+    pending = files.open_output_stream(spill)
+    try:
+        with pending:
+            yield pending
+        with files.open_input_stream(spill) as complete:
+            shutil.copyfileobj(complete, target, SLICE_BYTES)
+    finally:
+        files.delete_file(spill)
 
 
 def _read_head(stream: BinaryIO) -> bytes:

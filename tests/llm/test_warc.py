@@ -7,6 +7,8 @@ import json
 import os
 from pathlib import Path
 
+import pytest
+
 from fiberbooks.llm import warc
 from tests.builders import bag, frame, mapping
 
@@ -86,15 +88,30 @@ def test_each_record_becomes_a_member_at_its_indexed_offset_and_a_rerun_changes_
 
 
 def test_a_damaged_archive_keeps_the_records_before_the_damage(spark, tmp_path):
-    # The damage is made up: a download that broke off, a wrong length, and a file that is no archive.
+    # The damage is made up: downloads that broke off, a wrong length, and a file that is no archive.
     sound = record(0, b"sound")
     damaged = {
         "cut": gzip.compress(sound + record(1, os.urandom(500_000)))[:300_000],
+        "cut_large": gzip.compress(sound + record(1, os.urandom(6 << 20)), 1)[: 5 << 20],
         "length": gzip.compress(sound + record(1, b"12345").replace(b": 5", b": 3")),
         "plain": b"not an archive",
     }
     for name, content in damaged.items():
         (tmp_path / f"{name}.warc.gz").write_bytes(content)
     report = warc.normalise_archives(warc.list_archives(spark, str(tmp_path)), f"{tmp_path}/out").collect()
-    assert [(row.records, bool(row.error)) for row in sorted(report)] == [(1, True), (1, True), (0, True)]
-    assert [gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("out/*.gz"))] == [sound, sound, b""]
+    assert [(row.records, bool(row.error)) for row in sorted(report)] == [*[(1, True)] * 3, (0, True)]
+    assert [gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("out/*.gz"))] == [*[sound] * 3, b""]
+    assert len(list(tmp_path.glob("out/*"))) == 2 * len(damaged)
+    with pytest.raises(ValueError, match="warc.gz"):
+        warc.catalogue(warc.list_archives(spark, str(tmp_path)), f"{tmp_path}/again")
+
+
+def test_the_catalogue_describes_every_page(spark, small_data, tmp_path):
+    pages = spark.read.parquet(f"{small_data}/pages.parquet")
+    payloads = {page_id: html.encode() for page_id, html in mapping(pages, "page_id", "html").items()}
+    firsts, expected = {payload: page_id for page_id, payload in sorted(payloads.items(), reverse=True)}, {}
+    for page_id, payload in payloads.items():
+        kind = ("response", None) if firsts[payload] == page_id else ("revisit", firsts[payload])
+        expected[page_id] = (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
+    result = warc.catalogue(warc.write_archives(warc.plan_records(pages), f"{tmp_path}/raw"), f"{tmp_path}/out")
+    assert mapping(result, *result.columns) == expected
