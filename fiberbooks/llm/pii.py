@@ -1,4 +1,4 @@
-"""Finding and redacting personal data by gradient boosting over candidate spans.
+"""Finding and redacting personal data and secrets by gradient boosting over candidate spans.
 
 Generators propose spans, boosted trees score them by format and context, and a threshold per kind, calibrated on
 held-out examples, selects those to redact. MLlib fits the trees, which are then evaluated by Spark SQL functions.
@@ -6,12 +6,11 @@ Detection is thus one projection: it needs no Python on the executors and no shu
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,16 +18,15 @@ from pyspark.sql import functions as F
 from fiberbooks.llm.corpus import bounded_sample, let, running, uniform, whole_text
 from fiberbooks.llm.pii_candidates import KINDS, candidates
 from fiberbooks.llm.pii_examples import synthetic_examples
-from fiberbooks.sources.scratch import materialize
+from fiberbooks.sources.scratch import materialize, scratch_path
 
 MAX_EXAMPLES = 100_000
 CALIBRATION_SHARE = 0.3
-TREES, DEPTH, STEP_SIZE = 12, 5, 0.3
+TREES, DEPTH, STEP_SIZE = 12, 6, 0.3
 # How many missed spans are as bad as one redaction of harmless text.
 FALSE_ALARM_COST = 2.0
 _EVEN_ODDS = 0.5
 _TREE_TYPE = "array<array<struct<feature int, limit double, left int, right int, value double>>>"
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -69,12 +67,27 @@ def fit_span_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Spa
     training = labelled.where(~F.col("held_out")).select("label", array_to_vector("features").alias("features"))
     if training.isEmpty():
         raise ValueError("The examples hold no candidate span to learn from.")
-    boosted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP_SIZE, seed=0).fit(training)
-    trees = [_nodes(tree.toDebugString, weight) for tree, weight in zip(boosted.trees, boosted.treeWeights)]
+    trees = trees_of(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP_SIZE, seed=0).fit(training))
     scored = labelled.where("held_out").withColumn("score", SpanModel(trees, {}).score(F.col("features")))
     return SpanModel(trees, _calibrate(scored))
 
 
+def trees_of(boosted: GBTClassificationModel) -> list[list[dict[str, float]]]:
+    """Return MLlib's trees in the form of a `SpanModel`, from the table of nodes that it saves."""
+    spark = SparkSession.active()
+    boosted.save(path := scratch_path(spark, "trees"))
+    weights = boosted.treeWeights
+    trees = [[] for _ in weights]
+    for tree, node in spark.read.parquet(f"{path}/data").orderBy("treeID", "nodeData.id").collect():
+        if node.leftChild < 0:
+            branches = {"feature": 0, "limit": 0.0, "left": node.id, "right": node.id}
+        else:
+            feature, (limit,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            branches = {"feature": feature, "limit": limit, "left": node.leftChild, "right": node.rightChild}
+        trees[tree].append({**branches, "value": weights[tree] * node.prediction})
+    return trees
+
+
 @cache
 def default_span_model(spark: SparkSession) -> SpanModel:
     """Return the model that synthetic examples give. It depends on no corpus, so a session fits it once."""
@@ -134,20 +147,6 @@ def _sorted(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     return F.sort_array(F.transform(spans, lambda span: F.struct(F.struct(*keys(span)), span.alias("span"))))["span"]
 
 
-def _nodes(printed_tree: str, weight: float) -> list[dict[str, float]]:
-    """List the nodes of a tree, which MLlib prints with each node before its left and then its right branch."""
-    nodes: list[dict[str, float]] = []
-
-    def read(printed: Iterator[tuple[str, str, str]]) -> int:
-        (feature, limit, value), number = next(printed), len(nodes)
-        nodes.append({"feature": int(feature or 0), "limit": float(limit or 0), "value": weight * float(value or 0)})
-        nodes[number] |= {side: read(printed) if feature else number for side in ("left", "right")}
-        return number
-
-    read(iter(_NODE.findall(printed_tree)))
-    return nodes
-
-
 def _calibrate(scored: DataFrame) -> dict[str, float]:
     """Put each kind's threshold where the errors on held-out candidates cost least, midway between two scores."""
     gain = F.sum(F.when(F.col("label") == 1, 1.0).otherwise(-FALSE_ALARM_COST))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fiberbooks.llm.corpus import let, running
 
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
 CONTEXT_CHARS = 24
 
 
@@ -47,7 +47,11 @@ GENERATORS = {
         Generator("phone", r"(?<!\d)0\d([ .])\d\d(?:\1\d\d){3}(?!\d)"),
         Generator("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
         Generator("ssn", r"(?<!\d)\d{3}([ -]?)\d\d\1\d{4}(?!\d)"),
+        # Any long word with a digit.
+        Generator("secret", r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{8,}+){0,2}={0,2}"),
     ),
+    # Any value that is assigned to something.
+    "[:=]": (Generator("secret", r"""(?<=[:=] ?["']?)[^\s"',;()]{5,200}[^\s"',;().]"""),),
 }
 # Words before a span that announce its kind, and words that announce something else.
 CUES = {
@@ -57,8 +61,11 @@ CUES = {
     "phone": "phone|t[eé]l|telephone|call|mobile|cell|fax|telefon|teléfono|téléphone",
     "iban": "iban|account|bank|compte|konto|cuenta",
     "ssn": "ssn|social security",
+    "secret": r"\w*(?:token|key|secret|passw(?:or[dt]|d)|pwd|contraseña)\w*|bearer",
 }
-COUNTER_CUES = "order|invoice|isbn|sku|serial|part|ref|version|build|ticket|total|tracking|model"
+COUNTER_CUES = "order|invoice|isbn|sku|serial|part|ref|version|build|ticket|total|tracking|model|commit|hash|checksum"
+# How the keys of some widely used services begin, and JSON web tokens.
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|[rs]k[_-]|xox[abps]-|eyJ"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -81,6 +88,7 @@ def is_well_formed(kind: Column, value: Column) -> Column:
         .when(kind == "phone", F.length(digits).between(9, 15))
         .when(kind == "iban", _passes_mod_97(F.replace(value, F.lit(" "))))
         .when(kind == "ssn", ~digits.rlike(r"\A(?:000|666|9|...00|.....0000)"))
+        .when(kind == "secret", value.rlike(rf"\A(?:{_KEY_PREFIXES})"))
         .otherwise(True)
     )
 
@@ -116,7 +124,10 @@ def _described(match: Column) -> Column:
     counts = [F.regexp_count(value, F.lit(pattern)) for pattern in (r"\d", r"[ ./:-]", r"[+(\[@]", r"(?i)\bdot\b")]
     # A name in parts tells "jane.doe at example.com" from "found at www.example.com".
     counts.append(F.regexp_count(value, F.lit(rf"(?i)\A[\p{{L}}\p{{N}}-]++[._+]{_ANY_LOCAL}++{_AT}")))
+    # Random strings change between digits, capitals and small letters far more often than words do.
+    counts.append(F.regexp_count(value, F.lit(r"\d(?=[A-Za-z])|[a-z](?=[A-Z\d])|[A-Z](?=\d)")))
     context = [
+        before.endswith('"') | before.endswith("'"),
         announced,
         before.rlike(rf"(?iU)\b(?:{COUNTER_CUES})\b"),
         before.rlike(r"(?:[\p{L}\p{N}_=/$€#-]|\d[.,])\z") | match.after.rlike(r"\A(?:[\p{L}\p{N}_/-]|[.,]\d)"),

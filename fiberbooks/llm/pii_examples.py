@@ -1,19 +1,27 @@
 """Synthetic supervision for the personal-data model, for teams that have no annotated texts yet.
 
-Each example is a short phrase around one random value: personal data in one of its usual spellings, or a
-look-alike such as an order number or a time. No value is taken from a real person.
+Each example is a short phrase around one random value: personal data or a secret in one of its usual spellings, or a
+look-alike such as an order number, a time or a checksum. No value is taken from a real person or system.
 """
 
 import json
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberbooks.llm.pii_candidates import is_well_formed
 
-EXAMPLES = 6000
+EXAMPLES = 8000
 # In a shape, each of these signs becomes a random one of its characters, and ** becomes two valid check digits.
-_PLACEHOLDERS = {"#": "0123456789", "%": "12345", "?": "abcdefghijklmnopqrstuvwxyz", "^": "0123456789abcdef"}
+_PLACEHOLDERS = {
+    "#": digits,
+    "%": "12345",
+    "?": ascii_lowercase,
+    "^": f"{digits}abcdef",
+    "~": digits + ascii_letters,
+    "&": digits + ascii_uppercase,
+}
 _PLAIN = ("", "see ", "it is ", "and then ", "bitte ", "voici ", "(", "at 12.30 or ")
 _OTHER = ("order ", "invoice no. ", "ISBN ", "SKU: ", "serial ", "part ", "ref. ", "build ", "ticket #", "total: ")
 _PHONE = ("phone: ", "call ", "Tel. ", "mobile ", "fax ", "teléfono ", "call me on ")
@@ -24,6 +32,12 @@ _LIKELY_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##", "0#.##.##.##
 _BARE_NUMBERS = ("##########", "#########", "0### #######", "### ### ###", "0##/########", "############")
 _ACCOUNTS = ("DE** #### #### #### #### ##", "ES**####################", "FR** #### #### #### #### #### ###")
 _SITES = ("look at ?????.example", "found at www.????.example", "available at ????.??????.example", "at ?? at ##.##")
+_KEYS = ("AKIA#" + "&" * 15, "ghp_#" + "~" * 35, "sk-#" + "~" * 31, "AIza#" + "~" * 34, "eyJ#" + ".".join(["~" * 18] * 3))
+_RANDOM_TEXTS = ("^" * 24, "^" * 32, "^" * 40, "^" * 64, "#" + "~" * 17, "#" + "~" * 29, "#" + "~" * 42 + "=")
+_PASSWORDS = ("~~~~~~#~", "??????##", "~~~~#~~~~~~!", "&?????####")
+_NAMED_SECRET = ('token = "', "api_key=", "API_KEY: ", '"secret": "', "password: ", "PASSWORD='", "access_token=")
+_NAMED_OTHER = ('name = "', "id=", "commit ", "checksum: ", '"etag": "', "hash ", "file: ", "Note: ", "request_id=")
+_NAMES = ("????????", "//www.?????.example/????", "??????-????-20##-?????", "????/??????/v#/?????", "????_?????_##.txt")
 # The kind, or none for a look-alike; the shapes of the value; the words before it.
 _RECIPES = (
     ("email", ("????.??@?????.example", "???ü@???é.example", "????? @ ????.example"), (*_PLAIN, "mail ")),
@@ -43,6 +57,11 @@ _RECIPES = (
     ("iban", _ACCOUNTS, (*_PLAIN, "IBAN ", "account: ")),
     ("ssn", ("%##-%#-%###",), (*_PLAIN, "SSN ")),
     ("ssn", ("%##%#%###", "%## %# %###"), ("SSN: ", "social security no. ")),
+    ("secret", _KEYS, (*_PLAIN, *_NAMED_SECRET)),
+    ("secret", _RANDOM_TEXTS, (*_NAMED_SECRET, "Bearer ", "the key is ")),
+    ("secret", _PASSWORDS, _NAMED_SECRET),
+    (None, (*_RANDOM_TEXTS, *_PASSWORDS, *_NAMES), (*_PLAIN, *_NAMED_OTHER)),
+    (None, ("??????", "?????????", "????_?????", "????.??????"), ("the key point: ", "token = ", "sort key: ")),
     (None, (*_LIKELY_PHONES, "###-##-####", "978-#-##-######-#"), _OTHER),
     (None, _BARE_NUMBERS, (*_PLAIN, *_OTHER)),
     (None, ("################", "#### #### #### ####", "AB##CDEF####GH", "XK## #### ####"), (*_PLAIN, *_OTHER)),

@@ -1,17 +1,20 @@
 """Personal data: base spans equal a plain regular-expression version, and the model adds the right others.
 
-Every address and number here is made up for the test.
+Every address, number, key and password here is made up for the test.
 """
 
 import hashlib
 import random
 import re
+from string import ascii_letters, digits
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fiberbooks.llm import queries
-from fiberbooks.llm.pii import default_span_model, find_personal_data, redact
+from fiberbooks.llm.pii import DEPTH, SpanModel, default_span_model, find_personal_data, redact, trees_of
 from fiberbooks.llm.pii_examples import synthetic_examples
 from fiberbooks.sources.scratch import materialize
 from tests.builders import bag, frame, mapping, physical_plan
@@ -93,6 +96,52 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
     assert len(true & found) >= 0.95 * max(len(true), len(found))
 
 
+def test_the_sql_trees_give_the_probabilities_of_mllib(spark):
+    rng = random.Random(0)
+    points = [[rng.random(), float(rng.randrange(4)), rng.random()] for _ in range(400)]
+    rows = frame("values array<double>, label int", *((own, int(own[0] * own[1] > own[2])) for own in points))
+    examples = rows.withColumn("features", array_to_vector("values")).coalesce(1)
+    boosted = GBTClassifier(maxIter=4, maxDepth=DEPTH, seed=0).fit(examples)
+    scores = SpanModel(trees_of(boosted), {}).score(F.col("values")), vector_to_array("probability")[1]
+    own, theirs = zip(*boosted.transform(examples).select(*scores).collect())
+    assert own == pytest.approx(theirs)
+
+
+def test_precision_and_recall_on_values_planted_in_corpus_text_in_forms_never_learned(spark, data_root, model):
+    rng = random.Random(0)
+
+    def drawn(shape: str) -> str:
+        signs = {"9": digits, "x": ascii_letters + digits, "h": "0123456789abcdef"}
+        return "".join(rng.choice(signs.get(sign, sign)) for sign in shape)
+
+    forms = [
+        ("secret", "export DB_PASSWORD=", "x9xxxxxxxxxxxx", ""),
+        ("secret", "client_secret: '", "x9" + "x" * 25, "'"),
+        ("secret", "Authorization: Bearer ", "x9" + "x" * 48, ""),
+        ("secret", "use ", "glpat-9" + "x" * 19, ""),
+        ("phone", "Cell: ", "999 999 9999", ""),
+        ("phone", "Telefon ", "0999/9999999", ""),
+        ("ssn", "Social Security ", "499-19-9991", ""),
+        ("ip", "client ", "2001:db8:h::h:hhhh", ""),
+        ("email", "courriel ", "ana(at)poste(dot)invalid", ""),
+        (None, "tracking ", "9999999999", ""),
+        (None, "revision ", "9" + "h" * 39, ""),
+        (None, "colour: ", "#hhhhhh", ""),
+        (None, "see https:", "//docs.invalid/v9/guide-to-setup", ""),
+        (None, "population ", "999.999.999", ""),
+    ]
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("not text rlike '[0-9@:=]'")
+    texts, true = [], set()
+    for n, (text,) in enumerate(documents.orderBy("doc_id").select("text").collect()):
+        (kind, lead, shape, ending), place = forms[n % len(forms)], text.rfind(" ", 0, len(text) // 2) + 1
+        texts.append(f"{text[:place]}{lead}{drawn(shape)}{ending} {text[place:]}")
+        true |= {(n, kind, place + len(lead), place + len(lead + shape))} if kind else set()
+    spans = mapping(find_personal_data(materialize(numbered(texts)), model), "doc_id", "spans")
+    found = {(n, *span[:3]) for n, own in spans.items() for span in own}
+    print(f"planted {len(true)}, found {len(found)}, right {len(true & found)}")
+    assert len(true & found) >= 0.9 * max(len(true), len(found)), bag(forms[n % len(forms)] for n, *_ in true ^ found)
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(model):
     docs = frame(f"{DOCS}, spans int, kind int, value int", *[(None, "a@b.example", 1, 2, 3)] * 2)
     result = redact(find_personal_data(docs, model)).withColumn("spans", F.size("spans"))
@@ -109,4 +158,8 @@ def test_the_query_digests_the_base_spans_and_leaves_clean_documents_alone(spark
         base = [":".join(map(str, span)) for span in base_spans(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(span.startswith(kind) for span in base) for kind in PLAIN]
-        assert set(base) <= set(row.spans.split(",")) if base else not row.spans
+        tokens = re.finditer(r'(?i)token = "(\w{40})"', texts[row.doc_id])
+        known = {*base, *(f"secret:{token.start(1)}:{token.end(1)}" for token in tokens)}
+        assert known <= set(row.spans.split(","))
+        assert known or re.search(r"\d", texts[row.doc_id]) or not row.spans
+    assert any("secret" in row.spans for row in rows)
