@@ -34,7 +34,8 @@ def plan_mix(
     The sources share those words by their `weight` in `weights`, which has one row per `source`; a source without
     one weighs nothing, and null is a source like any other. No target exceeds `max_copies` times its source's size:
     the excess is shared among the others by weight. The last undecided document of a source is rounded to the
-    nearest copy, so the source misses its target by half that document at most.
+    nearest copy, so the source misses its target by half that document at most. Within a group, larger documents
+    trade first, and those of equal size in the order of their ids.
 
     Returns `doc_id`, `source`, `size` in words, `source_size`, `target`, `copies` and the words `taken`. Rows that
     agree in id, source and text are decided together: they give one result, which counts them in `rows`. A text

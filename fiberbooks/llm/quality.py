@@ -21,6 +21,7 @@ SYMBOLS = b"#*$%&|<>"
 BULLETS = tuple(bullet.encode() for bullet in ("- ", "* ", "•", "‣", "◦"))
 ELLIPSES = (b"...", "…".encode())
 WINDOW_WORDS = 5
+MIN_WORDS = 10
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SAMPLE_ROWS = 2000
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and chr(code) not in WHITE_SPACE)
@@ -73,7 +74,7 @@ Rule = Callable[[Text], bool]
 
 # A rule returns true to reject. The base rules read only measures, so they apply to columns of those as well.
 BASE_RULES: Mapping[str, Rule] = {
-    "too_short": lambda text: text.n_words < 10,
+    "too_short": lambda text: text.n_words < MIN_WORDS,
     "repeated_passages": lambda text: 100 * text.n_repeat_words > 20 * text.n_words,
 }
 RULES: Mapping[str, Rule] = {
