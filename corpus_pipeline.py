@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names, and each takes an empty table.
 
     python corpus_pipeline.py SOURCE OUTPUT
 """
@@ -12,56 +12,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberbooks.llm import byte_bpe
-from fiberbooks.llm.corpus import WORD, read_table
-from fiberbooks.llm.line_dedup import delete_repeated_runs
+from fiberbooks.llm.corpus import read_table
+from fiberbooks.llm.line_dedup import delete_repeated_runs, texts_before_deletion
 from fiberbooks.llm.mixing import apply_mix
 from fiberbooks.llm.near_dedup import drop_near_duplicates
-from fiberbooks.llm.quality import keep_good_documents
+from fiberbooks.llm.quality import MIN_WORDS, keep_good_documents
 from fiberbooks.llm.queries import BPE_RANKS, production_mix
 from fiberbooks.llm.tasks import tokenizer_file
 from fiberbooks.session import build_session
+from fiberbooks.sources.files import Folder
 from fiberbooks.sources.scratch import materialize
 
 # The shuffles grow the executors' heaps to their limit, which leaves Arrow and Python little room beside them.
 ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ENOUGH_WORDS = rf"\A(?:\s*+\S++){{{MIN_WORDS}}}"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     _use_small_batches(spark)
     return keep_good_documents(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs and update `n_chars`. A document that loses all its words goes."""
+    """Delete later copies of repeated line runs and update `n_chars`. A document that is cut down to a stub goes.
+
+    A text that loses nothing stays as it is, be it null, empty or short. Repeated rows are one document and all stay.
+    """
     cut = delete_repeated_runs(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     whole = F.col("n_removed_lines") == 0
     n_chars = F.when(whole, F.col("rest.n_chars")).otherwise(F.length("text"))
     updated = {"text": F.col("text"), "n_chars": n_chars}
     columns = [updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
-    return cut.where(whole | F.col("text").rlike(WORD)).select(*columns)
+    return cut.where(whole | F.col("text").rlike(_ENOUGH_WORDS)).select(*columns)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of near duplicates."""
+    """Keep one row, that with the smallest id, of each class of near duplicates.
+
+    The stage before cuts out of a near copy just the lines that it shares with its original. A document that has lost
+    lines is therefore also compared as it stands in the folder's `documents`, if the folder has that table. Null and
+    blank texts are one class, a null id is the smallest, and of repeated rows one stays.
+    """
     _use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    if not Folder(spark, sf_dir).exists("documents.parquet"):
+        return drop_near_duplicates(docs)
+    earlier = materialize(texts_before_deletion(docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, earlier=earlier)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its target of words. The copies of a document keep its id."""
+    """Drop or repeat documents until each source has its target of words. The copies of a document keep its id.
+
+    Null is a source like any other, a text without words goes, and repeated rows get equally many copies.
+    """
     return apply_mix(docs, production_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return per row its token `ids`, their number, and whether they decode to the text again."""
+    """Return per row, repeated or not, its token `ids`, their number, and whether they decode to the text again.
+
+    A null or empty text has no tokens.
+    """
     _use_small_batches(spark)
     coded = byte_bpe.encode_checked(docs, byte_bpe.load_vocabulary(tokenizer_file(BPE_RANKS)))
     return coded.select("doc_id", "source", "n_tokens", "ids", "round_trips")
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -75,9 +95,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a folder. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, batch_bytes = read_table(spark, sf_dir, "documents"), spark.conf.get(_ARROW_BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(_ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 

@@ -36,6 +36,34 @@ def test_every_decision_takes_effect_on_odd_rows_with_clashing_columns(spark):
     assert bag(after["byte_bpe"].where("round_trips and n_tokens = size(ids)"), "doc_id") == copies
 
 
+def test_a_near_copy_goes_although_line_dedup_has_cut_out_what_made_it_alike(spark, tmp_path):
+    lines = [prose(n, 60) for n in range(6)]
+    texts = {
+        1: "\n".join(lines),
+        2: "\n".join([*lines[:4], *(edited(line, 1, 0) for line in lines[4:])]),
+        3: f"{prose('own', 200)}\n{lines[0]}",
+        4: f"{lines[1]}\nOnly a stub is left.",
+    }
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
+    frame(DOCUMENTS, *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = session.conf.get(setting)
+    assert bag(corpus_pipeline.run(session, str(tmp_path)), "doc_id").keys() == {1, 3}
+    assert session.conf.get(setting) == before
+
+
+def test_each_stage_takes_odd_rows_on_its_own(spark, small_data):
+    rows = [(1, None), (2, ""), (3, " \n"), *[(4, prose(4), None, None, None, 7, 8)] * 2, (None, prose(5))]
+    docs = frame(f"{DOCUMENTS}, key int, earlier int", *rows)
+    after = {name: materialize(stage(spark, docs, small_data)) for name, stage in corpus_pipeline.STAGES}
+    assert all(kept.dtypes == docs.dtypes for name, kept in after.items() if name != "byte_bpe")
+    assert bag(after["quality_rules"], "doc_id") == bag([4, 4, None])
+    assert bag(after["line_dedup"]) == bag(docs)
+    assert bag(after["near_dedup"], "doc_id", "earlier") == bag([(1, None), (4, 8), (None, None)])
+    assert bag(after["source_mix"], "doc_id").keys() == {4, None}
+    assert bag(after["byte_bpe"].where("round_trips and n_tokens = 0"), "doc_id") == bag([1, 2])
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     frame(DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
