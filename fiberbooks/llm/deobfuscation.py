@@ -6,12 +6,15 @@ that is most likely under the channel and a character language model of the corp
 
 Stretches that are suspect by their form are decoded first. Any gap between words might also split one, and any double
 letter might be single, so the model weighs each of those, and the words around the doubtful ones are decoded next.
+Both searches run over many texts at once, as array operations.
 """
 
 import re
+import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, lru_cache
+from itertools import islice
 from string import ascii_lowercase
 
 import numpy as np
@@ -42,8 +45,11 @@ _CONTEXTS = _CLASSES ** (_ORDER - 1)
 _SWAPPED = rf"(?:[{re.escape(''.join(LOOK_ALIKES).replace('!', ''))}]|!{{1,3}}(?=[^\W_]))"
 _PART = rf"(?:[^\W_]|{_SWAPPED})"
 _GAP = rf"[{re.escape(SPACERS)}]++"
-_UNIT = re.compile(rf"{_GAP}|.", re.DOTALL)
+_PLAIN = rf"[^{re.escape(SPACERS + ''.join(LOOK_ALIKES))}]"
+# A gap, a repeated character, a run of characters that have one reading each, or a look-alike.
+_UNIT = re.compile(rf"({_GAP}|(.)\2+|(?:({_PLAIN})(?!\3))+|.)", re.DOTALL)
 _IS_SPACER = np.array([chr(code) in SPACERS for code in range(128)])
+_IS_SWAPPED = np.array([chr(code) in LOOK_ALIKES and chr(code) != "!" for code in range(128)])
 _SUSPECT = re.compile(
     rf"(?<![^\W_])(?:{_PART}(?:{_GAP}(?:{_PART}|!)(?!{_PART})){{2,}}+"
     rf"|[^\W_]*?(?:{_SWAPPED}|([^\W_])\1\1){_PART}*+)"
@@ -51,6 +57,9 @@ _SUSPECT = re.compile(
 _REMEMBERED_STRETCHES = 1 << 16
 _REMEMBERED_CHARS = 64
 
+# What may have been meant, the classes to score, the channel's score, and the context that it is certain to end in.
+_Reading = tuple[str, list[int], float, int | None]
+
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """Count the character 4-grams of all texts; return log probabilities by context and next character.
@@ -72,24 +81,28 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
 
 class Restorer:
-    """Returns a text in lower case with its disguised words restored."""
+    """Returns texts in lower case with their disguised words restored."""
 
     def __init__(self, character_model: np.ndarray):
         self._model = character_model
         self._log_probability = memoryview(character_model)
         self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._decode)
 
-    def __call__(self, text: str) -> str:
-        text = _SUSPECT.sub(lambda match: self._restore(match[0], SPACER_SCORE), text.lower())
+    def __call__(self, texts: Sequence[str]) -> list[str]:
+        # No stretch and no context reaches over a line break.
+        text = "\n".join(texts).lower()
+        text = self._restore(text, _suspect_stretches(text), SPACER_SCORE)
+        lines = iter(self._restore(text, _doubtful_stretches(text, self._model), SPLIT_SCORE).split("\n"))
+        return ["\n".join(islice(lines, written.count("\n") + 1)) for written in texts]
+
+    def _restore(self, text: str, stretches: Iterable[tuple[int, int]], gap_score: float) -> str:
         pieces, done = [], 0
-        for start, end in _doubtful_stretches(text, self._model):
-            pieces += text[done:start], self._restore(text[start:end], SPLIT_SCORE)
+        for start, end in stretches:
+            decode = self._remembered if end - start <= _REMEMBERED_CHARS else self._decode
+            pieces += text[done:start], decode(text[start:end], gap_score)
             done = end
         return "".join([*pieces, text[done:]])
 
-    def _restore(self, written: str, gap_score: float) -> str:
-        return (self._remembered if len(written) <= _REMEMBERED_CHARS else self._decode)(written, gap_score)
-
     def _decode(self, written: str, gap_score: float) -> str:
         """Keep, for each context of the model, the best path that ends in it. Numbers are left alone."""
         if not any(map(str.isalpha, written)):
@@ -99,23 +112,42 @@ class Restorer:
         for readings in _lattice(written, gap_score):
             longer: dict[int, tuple[float, tuple | None]] = {}
             for context, (score, trail) in paths.items():
-                for character, kinds, channel_score in readings:
+                for meant, kinds, channel_score, settled in readings:
                     state, total = context, score + channel_score
                     for kind in kinds:
                         gram = state * _CLASSES + kind
                         total += model[gram]
                         state = _SPACE if kind == _SPACE else gram % _CONTEXTS
+                    if settled is not None:
+                        state = settled
                     if state not in longer or total > longer[state][0]:
-                        longer[state] = total, (character, trail)
+                        longer[state] = total, (meant, trail)
             paths = longer
         trail = paths[max(paths, key=lambda context: paths[context][0] + model[context * _CLASSES + _SPACE])][1]
         restored = []
         while trail:
-            character, trail = trail
-            restored.append(character)
+            meant, trail = trail
+            restored.append(meant)
         return "".join(reversed(restored))
 
 
+def _suspect_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Yield the start and end of each match of `_SUSPECT`, which is tried only where one could start."""
+    codes = _code_points(f"\n{text}\n\n\n")
+    in_word, swapped, marks = _word_table().take(codes), _IS_SWAPPED.take(codes, mode="clip"), codes == ord("!")
+    tripled = in_word[:-3] & (codes[:-3] == codes[1:-2]) & (codes[:-3] == codes[2:-1])
+    inner_marks = marks[:-3] & (in_word[1:-2] | marks[1:-2] & (in_word[2:-1] | marks[2:-1] & in_word[3:]))
+    # The padding shifts all places by one, so that of the character before a word is the word's place in the text.
+    outside = np.flatnonzero(~in_word)
+    starts = ~in_word[:-2] & (in_word | swapped)[1:-1] & _IS_SPACER.take(codes[2:], mode="clip")
+    starts[outside[np.searchsorted(outside, np.flatnonzero(swapped[:-3] | tripled | inner_marks)) - 1]] = True
+    done = 0
+    for start in np.flatnonzero(starts).tolist():
+        if start >= done and (match := _SUSPECT.match(text, start)):
+            done = match.end()
+            yield start, done
+
+
 def _doubtful_stretches(text: str, model: np.ndarray) -> list[tuple[int, int]]:
     """Return the start and end of the stretches of words that may be one split word or hold a doubled letter.
 
@@ -128,7 +160,7 @@ def _doubtful_stretches(text: str, model: np.ndarray) -> list[tuple[int, int]]:
     contexts, classes, codes = _contexts(classes), classes[reach:], codes[reach:]
     letters = (classes != _SPACE) & (classes <= _OTHER_LETTER)
     starts, ends = (np.flatnonzero(letters[1:] != letters[:-1]) + 1).reshape(-1, 2).T
-    others = np.cumsum(~_IS_SPACER.take(codes, mode="clip"))
+    others = np.cumsum(~_IS_SPACER.take(codes, mode="clip"), dtype=np.int32)
     joinable = others[starts[1:] - 1] == others[ends[:-1] - 1]
     gaps, doubles = np.flatnonzero(joinable), np.flatnonzero(letters[1:] & (codes[1:] == codes[:-1])) + 1
 
@@ -157,30 +189,34 @@ def _gap_weight(spacers: int | np.ndarray) -> float | np.ndarray:
     return 1 + (spacers - 1) / 4
 
 
-def _lattice(written: str, gap_score: float) -> Iterator[list[tuple[str, list[int], float]]]:
-    """For each written character or gap, what may have been meant, its classes and its score; empty if inserted."""
-    place = 0
-    for unit in _UNIT.findall(written):
-        if unit[0] in SPACERS:
-            yield _readings(unit, gap_score * _gap_weight(len(unit)))
-        elif unit * 3 in written[max(0, place - 2) : place + 2]:
-            yield _readings(unit, REPEAT_SCORE)
+def _lattice(written: str, gap_score: float) -> Iterator[list[_Reading]]:
+    """Yield the readings of each unit in turn. One that was inserted by the channel reads as empty."""
+    for unit, repeated, _ in _UNIT.findall(written):
+        if repeated:
+            yield _readings(repeated, None)
+            yield from [_readings(repeated, DOUBLE_SCORE if len(unit) == 2 else REPEAT_SCORE)] * (len(unit) - 1)
         else:
-            yield _readings(unit, DOUBLE_SCORE if written[place - 1 : place] == unit else None)
-        place += len(unit)
+            readings = _readings if len(unit) <= _REMEMBERED_CHARS else _readings.__wrapped__
+            yield readings(unit, gap_score * _gap_weight(len(unit)) if unit[0] in SPACERS else None)
 
 
-@lru_cache(1 << 12)
-def _readings(unit: str, inserted_score: float | None) -> list[tuple[str, list[int], float]]:
+@lru_cache(1 << 15)
+def _readings(unit: str, inserted_score: float | None) -> list[_Reading]:
+    reach = _ORDER - 1
+    if inserted_score is None and len(unit) > reach:
+        # A few characters into a plain run all paths share their context, so the rest would score alike for all.
+        ending = sum(_class_of(character) * _CLASSES**age for age, character in enumerate(unit[: -reach - 1 : -1]))
+        return [(unit, list(map(_class_of, unit[:reach])), 0.0, ending)]
     meant = [(unit, 0.0), *((letter, SWAP_SCORE) for letter in LOOK_ALIKES.get(unit, ""))]
     if inserted_score is not None:
         meant.append(("", inserted_score))
     # Without this reading, an unusual gap between two whole words would be likelier dropped than kept.
     if unit[0] in SPACERS and unit != " ":
         meant.append((" ", SPLIT_SCORE))
-    return [(reading, list(map(_class_of, reading)), score) for reading, score in meant]
+    return [(reading, list(map(_class_of, reading)), score, None) for reading, score in meant]
 
 
+@lru_cache(1 << 10)
 def _class_of(character: str) -> int:
     if character.isalpha():
         return ascii_lowercase.find(unicodedata.normalize("NFKD", character).lower()[0]) + 1 or _OTHER_LETTER
@@ -192,6 +228,11 @@ def _class_table() -> np.ndarray:
     return np.array([_class_of(chr(code)) for code in range(1 << 16)], np.int32)
 
 
+@cache
+def _word_table() -> np.ndarray:
+    return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

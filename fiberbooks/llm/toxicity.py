@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from fiberbooks.llm.corpus import bounded_sample, valid_text, with_fields
 from fiberbooks.llm.deobfuscation import Restorer, fit_character_model
 from fiberbooks.llm.order_minhash import OrderMinHash, word_hashes
-from fiberbooks.llm.tasks import python_column
+from fiberbooks.llm.tasks import batch_column, python_column
 from fiberbooks.operators.merge import pick_winner
 from fiberbooks.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_MARKERS = 50_000
 # A term is one of a word's beginnings of these lengths, or the whole word followed by a space.
 STEM_LENGTHS = (4, 5, 6, 8)
 # Beforehand, one term in this many is taken to be a marker, and this share of the texts with a marker to be toxic.
 TERMS_PER_MARKER, MARKER_PRECISION = 10_000, 0.97
 PASSAGE_WORDS = 200
 _WORD = re.compile(r"[^\W_]+")
+# The decoder's arrays for this much text fit the processor's cache.
+_SLICE_BYTES = 64 << 10
 _LEAST_LOG_ODDS = -4.0
 _RIDGE, _NEWTON_STEPS = 0.1, 50
 
@@ -78,18 +79,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def prepare() -> Callable[[str], tuple[float]]:
+    def prepare() -> Callable[[list[str]], list[tuple[float]]]:
         restore, describe = Restorer(shared.value.characters), _Describer(shared.value.markers)
-        return lambda text: (_sigmoid(shared.value.coefficients @ describe(_WORD.findall(restore(text)))),)
+        coefficients = shared.value.coefficients
+        return lambda texts: [(_sigmoid(coefficients @ describe(_WORD.findall(text))),) for text in restore(texts)]
 
-    return with_fields(docs, python_column(docs.sparkSession, prepare, valid_text(), "score double"))
+    return with_fields(docs, _of_texts(docs, prepare, "score double"))
 
 
 def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the `restored` text that a score is based on, for review."""
     shared = docs.sparkSession.sparkContext.broadcast(model.characters)
-    restored = python_column(docs.sparkSession, lambda: Restorer(shared.value), valid_text(), "string")
-    return docs.withColumn("restored", restored)
+    return docs.withColumn("restored", _of_texts(docs, lambda: Restorer(shared.value), "string"))
+
+
+def _of_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[str]], list]], returns: str) -> Column:
+    return batch_column(docs.sparkSession, prepare, valid_text(), returns, _SLICE_BYTES)
 
 
 class _Describer:
@@ -112,18 +117,18 @@ class _Describer:
 
 def _distinct_examples(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
     """Return `toxic` and the restored `words` of the examples that come first in every one of their buckets."""
-    shared, sketcher = labelled.sparkSession.sparkContext.broadcast(characters), OrderMinHash()
+    shared, sketcher = labelled.sparkSession.sparkContext.broadcast(characters), OrderMinHash(sketches=16)
 
-    def prepare() -> Callable[[str], tuple]:
+    def prepare() -> Callable[[list[str]], list[tuple]]:
         restore = Restorer(shared.value)
 
-        def restore_and_sketch(text: str) -> tuple:
-            words = " ".join(_WORD.findall(restore(text)))
-            return words, sketcher.buckets(word_hashes(words.encode()))
+        def restore_and_sketch(texts: list[str]) -> list[tuple]:
+            restored = (" ".join(_WORD.findall(text)) for text in restore(texts))
+            return [(words, sketcher.buckets(word_hashes(words.encode()))) for words in restored]
 
         return restore_and_sketch
 
-    restored = python_column(labelled.sparkSession, prepare, valid_text(), "words string, buckets array<bigint>")
+    restored = _of_texts(labelled, prepare, "words string, buckets array<bigint>")
     numbered = with_fields(labelled, restored).withColumn("number", F.monotonically_increasing_id())
     examples = materialize(numbered.drop("text"))
     postings = examples.select(F.struct("doc_id", "number").alias("example"), "toxic", F.explode("buckets"))
@@ -133,7 +138,7 @@ def _distinct_examples(labelled: DataFrame, characters: np.ndarray) -> DataFrame
 
 
 def _marker_odds(examples: DataFrame) -> DataFrame:
-    """Return the likeliest markers with their `log_odds`, also as they would be with one toxic or clean text less."""
+    """Return the possible markers with their `log_odds`, also as they would be with one toxic or clean text less."""
     toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     rate = min((toxic + 1) / (total + 2), MARKER_PRECISION)
     per_toxic, per_clean = math.log(MARKER_PRECISION / rate), math.log((1 - MARKER_PRECISION) / (1 - rate))
@@ -149,7 +154,7 @@ def _marker_odds(examples: DataFrame) -> DataFrame:
         (log_odds - per_toxic).alias("less_toxic"),
         F.when(F.every("toxic"), log_odds).otherwise(log_odds - per_clean).alias("less_clean"),
     )
-    return counted.where(F.col("less_clean") > _LEAST_LOG_ODDS).orderBy(F.desc("log_odds"), "term").limit(MAX_MARKERS)
+    return counted.where(F.col("less_clean") > _LEAST_LOG_ODDS)
 
 
 def _fit_regression(described: list[tuple[list[float], bool]]) -> np.ndarray:
