@@ -31,6 +31,8 @@ from fiberbooks.sources.scratch import materialize
 
 # Up to this many texts outside a bucket's largest class, meeting them all costs a text less than listing its words.
 MAX_OUTSIDERS = 256
+# Shuffling a text once more, under another word, costs about as much as comparing its parity with this many others.
+POSTING_COST = 50
 _COUNTED_CELLS = 1 << 18
 
 
@@ -56,7 +58,7 @@ def drop_near_duplicates(
     """Return, unchanged, exactly one row of each class of `near_duplicate_classes`: a kept one.
 
     Cleaning can cut out just what made two documents alike. If `earlier` gives the `doc_id` and `text` that some had
-    before, those texts are classified as well, and an id also goes if its earlier text is in the class of a smaller one.
+    before, those texts are classified too, and an id also goes if its earlier text is in the class of a smaller one.
     """
     rows, classes = _classify(_versions(docs, earlier), method)
     firsts = classes.where((F.col("first.digest") == F.col("digest")) & ~F.col("first.earlier"))
@@ -117,7 +119,11 @@ def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
         return words.tobytes(), len(words), parity(words)
 
     postings = texts.select("key", "copies", F.explode("buckets").alias("bucket"))
-    shared = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    # A bucket with just a document and its own earlier text links no two documents.
+    one_id = (F.count("key.doc_id") == 2) & (F.min("key.doc_id") == F.max("key.doc_id"))
+    own_past = (F.count("*") == 2) & one_id & (F.count_if("key.earlier") == 1) & (F.max("copies") == 1)
+    sizes = postings.groupBy("bucket").agg(F.when(~own_past, F.count("*")).alias("count"))
+    shared = materialize(sizes.where(F.col("count") > 1))
     meeting = lookup(postings, shared, ["bucket"]).groupBy("key", "copies")
     ranked = meeting.agg(F.sum("count").alias("met"), F.collect_list("bucket").alias("buckets")).orderBy("met", "key")
     nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()).drop("met"))
@@ -142,10 +148,7 @@ def _remaining_pairs(grouped: DataFrame, candidates: DataFrame, method: OrderMin
     texts = materialize(grouped.select("node", "label", "size", "parity").join(_unsettled_places(grouped), "node"))
     own = F.struct("node", "label", "size", "parity", F.col("places.bucket").alias("buckets")).alias("own")
     placed = texts.select("node", own, F.inline("places"))
-    postings = placed.where(~F.col("crowded")).withColumn("word", F.lit(0).cast("bigint"))
-    if not (crowded := placed.where("crowded")).isEmpty():
-        rare = _rarest_words(materialize(candidates.select("node", "words").join(crowded, "node", "left_semi")), method)
-        postings = postings.unionByName(crowded.join(rare, "node").withColumn("word", F.explode("rare")).drop("rare"))
+    postings = _with_meeting_words(placed, candidates, method)
     others = postings.select("bucket", "word", F.col("own").alias("other"), F.col("outsider").alias("also_outsider"))
     met = pair_join(postings.where("outsider").select("bucket", "word", "own"), others, ["bucket", "word"])
     one_way = ~F.col("also_outsider") | (F.col("own.node") < F.col("other.node"))
@@ -153,23 +156,50 @@ def _remaining_pairs(grouped: DataFrame, candidates: DataFrame, method: OrderMin
     return _pairs(met.where(one_way & _may_be_alike(method) & first_shared)).distinct()
 
 
+def _with_meeting_words(placed: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Add the `word` at which a bucket's texts meet: each of their rarest where that saves work, else one for all.
+
+    It saves none in a family of copies, whose members share their rarest words too, so the meetings are counted first.
+    """
+    at_one_word, crowded = placed.withColumn("word", F.lit(0).cast("bigint")), placed.where(F.isnotnull("crowd"))
+    if crowded.isEmpty():
+        return at_one_word
+    rare = _rarest_words(materialize(candidates.select("node", "words").join(crowded, "node", "left_semi")), method)
+
+    def at_rare_words(rows: DataFrame) -> DataFrame:
+        return rows.join(rare, "node").withColumn("word", F.explode("rare")).drop("rare")
+
+    work = (F.count_if("outsider") + POSTING_COST).cast("double") * F.count("*")
+    per_word = at_rare_words(crowded).groupBy("bucket", "crowd", "word").agg(work.alias("work"))
+    per_bucket = per_word.groupBy("bucket", "crowd").agg(F.sum("work").alias("work"))
+    saving = materialize(per_bucket.where(F.col("work") < F.col("crowd")).select("bucket"))
+    if saving.isEmpty():
+        return at_one_word
+    divided = at_rare_words(lookup(crowded, saving, ["bucket"], "left_semi", skewed_like=placed))
+    return divided.unionByName(lookup(at_one_word, saving, ["bucket"], "left_anti", skewed_like=placed))
+
+
 def _unsettled_places(grouped: DataFrame) -> DataFrame:
-    """List as each `node`'s `places` its buckets that span classes: if they are `crowded`, and it an `outsider` there."""
+    """List as each `node`'s `places` its buckets that span classes, and whether it is an `outsider` of the largest.
+
+    A bucket with many outsiders has a `crowd`: its number of meetings if each met all texts.
+    """
     members = grouped.select(F.explode("buckets").alias("bucket"), "node", "label")
     classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"))
+    outsiders = (F.sum("texts") - F.max("texts")).cast("double")
     buckets = classes.groupBy("bucket").agg(
         # In a bucket of two, the only pair has been verified already.
         ((F.count("*") > 1) & (F.sum("texts") > 2)).alias("unsettled"),
         F.max(F.struct("texts", "label"))["label"].alias("largest"),
-        (F.sum("texts") - F.max("texts") > MAX_OUTSIDERS).alias("crowded"),
+        F.when(outsiders > MAX_OUTSIDERS, outsiders * F.sum("texts")).alias("crowd"),
     )
-    place = F.struct("bucket", "crowded", (F.col("label") != F.col("largest")).alias("outsider"))
+    place = F.struct("bucket", "crowd", (F.col("label") != F.col("largest")).alias("outsider"))
     unsettled = lookup(members, buckets.where("unsettled"), ["bucket"])
     return unsettled.groupBy("node").agg(F.collect_list(place).alias("places"))
 
 
 def _rarest_words(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Return each `node` with its `rare` words. Each task counts words in a table of fixed size, so none is shuffled."""
+    """Return each `node` with its `rare` words. Tasks count words in tables of fixed size, so none is shuffled."""
 
     def rarest(words: bytes) -> np.ndarray:
         return method.rarest(np.frombuffer(words, np.uint32), shared.value)

@@ -95,7 +95,9 @@ def test_scattered_edits_and_very_long_texts_link():
 
 
 def test_large_groups_chains_and_shared_passages_are_classified_as_by_all_pairs(no_broadcast, monkeypatch):
+    # Buckets with few outsiders are paired directly, and all others by their rarest words.
     monkeypatch.setattr(near_dedup, "MAX_OUTSIDERS", 3)
+    monkeypatch.setattr(near_dedup, "POSTING_COST", -1000)
     around_the_threshold = [edited(prose("hot", 120), 4 * (n % 7), n) for n in range(160)]
     twins_far_from_the_centre = [edited(text, 1, "twin") for text in around_the_threshold[6::7]]
     chain = [" ".join(prose("chain", 400).split()[start : start + 100]) for start in range(0, 240, 8)]
