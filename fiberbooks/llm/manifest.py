@@ -78,7 +78,7 @@ class Manifest:
     crowns: DataFrame
 
     def proofs(self) -> DataFrame:
-        """Return each of the `leaves` with `subroot`, `root` and its `proof`: per level, the siblings on either side."""
+        """Return the `leaves` with `subroot`, `root` and their `proof`: per level, the siblings on either side."""
         placed = _with_inner_path(self.leaves, self.tiers[0], self.shape).join(self.crowns, _BLOCK)
         root = F.lit(self.root).cast("string").alias("root")
         return placed.select(*self.leaves.columns, "subroot", root, F.concat("inner", "above").alias("proof"))

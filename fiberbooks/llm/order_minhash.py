@@ -60,7 +60,7 @@ class OrderMinHash:
         return int((1 - self.threshold) * longer + SLACK)
 
     def are_alike(self, words: np.ndarray, others: np.ndarray) -> bool:
-        """Verify a pair of texts. Each word of the longer that the other lacks takes an edit, which spares some pairs."""
+        """Verify a pair. Each word of the longer that the other lacks takes an edit, which spares some pairs."""
         longer = max(len(words), len(others))
         unmatched = longer - len(np.intersect1d(labelled(words), labelled(others), assume_unique=True))
         return unmatched <= self.band(longer) and edit_distance(words, others, self.band(longer)) is not None

@@ -43,7 +43,7 @@ class PairIndex:
     counts: DataFrame
 
     def scored_rows(self) -> DataFrame:
-        """Return every row with `n_best`, its links of a best pair, and `count_sum`, the `documents` of all its links."""
+        """Return every row with `n_best`, its links of a best pair, and `count_sum`, the `documents` of its links."""
         postings = lookup(self.bitmaps.drop("size"), self.counts.select("pair", "documents", "best"), ["pair"])
         partial = _by_part(postings).applyInArrow(_score_part, "number bigint, n_best bigint, count_sum bigint")
         scores = partial.groupBy("number").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))

@@ -32,7 +32,8 @@ _LIKELY_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##", "0#.##.##.##
 _BARE_NUMBERS = ("##########", "#########", "0### #######", "### ### ###", "0##/########", "############")
 _ACCOUNTS = ("DE** #### #### #### #### ##", "ES**####################", "FR** #### #### #### #### #### ###")
 _SITES = ("look at ?????.example", "found at www.????.example", "available at ????.??????.example", "at ?? at ##.##")
-_KEYS = ("AKIA#" + "&" * 15, "ghp_#" + "~" * 35, "sk-#" + "~" * 31, "AIza#" + "~" * 34, "eyJ#" + ".".join(["~" * 18] * 3))
+_WEB_TOKEN = "eyJ#" + ".".join(["~" * 18] * 3)
+_KEYS = ("AKIA#" + "&" * 15, "ghp_#" + "~" * 35, "sk-#" + "~" * 31, "AIza#" + "~" * 34, _WEB_TOKEN)
 _RANDOM_TEXTS = ("^" * 24, "^" * 32, "^" * 40, "^" * 64, "#" + "~" * 17, "#" + "~" * 29, "#" + "~" * 42 + "=")
 _PASSWORDS = ("~~~~~~#~", "??????##", "~~~~#~~~~~~!", "&?????####")
 _NAMED_SECRET = ('token = "', "api_key=", "API_KEY: ", '"secret": "', "password: ", "PASSWORD='", "access_token=")

@@ -132,7 +132,7 @@ class _Aligner:
         return self._known.drop_columns("segment").take(rows)
 
     def _align(self, segments: pa.Array) -> pa.RecordBatch:
-        """Align segments as if they were one text, which each ends a group of. One that is misspelled gets no tokens."""
+        """Align segments as one text, in which each ends a group. One that is misspelled gets no tokens."""
         encoded = [side.ids(segments) for side in self._sides]
         spelled = (pc.equal(side.spelled(ids), segments.view(pa.binary())) for side, ids in zip(self._sides, encoded))
         sound = pc.and_(*spelled)
