@@ -1,4 +1,4 @@
-"""Streams that add up the ledger. Each task totals its own rows first, so a house account is no hot key of the state."""
+"""Streams that add up the ledger. Each task totals its own rows first, so a house account is no hot key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -61,7 +61,7 @@ def save_with_two_crashes():
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
-    """Each stream's feed after one run on the first file, and runs on the other files that end in every kind of crash."""
+    """Each stream's feed after one run on the first file, and runs on the others that end in every kind of crash."""
     rows = AwkwardTables(seed=4).rows()
     folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
     session = spark.newSession()
@@ -164,8 +164,8 @@ def test_batches_shuffle_no_accounts_write_only_their_keys_and_take_no_scratch_s
     add_file(tmp_path, tables.ACCOUNTS, [(n, "main", n) for n in range(50)])
     add_file(tmp_path, tables.PORTS, [{"precinto": "", "codigo_cliente": str(n), "fecha_alta": day} for n in range(50)])
     for batch in range(batches):
-        accounts = [*[0] * 500, batch + 1]
-        add_file(tmp_path, tables.LEDGER, [(1, "main", "bill", n, 1, day, Decimal(at)) for at, n in enumerate(accounts)])
+        accounts = enumerate([*[0] * 500, batch + 1])
+        add_file(tmp_path, tables.LEDGER, [(1, "main", "bill", n, 1, day, Decimal(at)) for at, n in accounts])
     feed = Feed(session, str(tmp_path), str(tmp_path / "output"), files_per_batch=1)
     running = feed.start(billing.follow_customer_totals)
     scratch = set(tmp_path.glob("scratch/**/*"))
