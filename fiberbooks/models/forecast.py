@@ -20,6 +20,8 @@ RECENT_MONTHS = 3
 HABIT_MONTHS = 6
 # From this many payments a month, their total is steady enough to serve as the usual amount itself.
 BUSY_PAYMENTS = 10
+# Every behaviour also counts this many imagined accounts with the factor of all, so one odd account cannot set its own.
+PRIOR_ACCOUNTS = 2
 _BEHAVIOUR = ["busy", "just_billed", "just_paid", "habit"]
 
 
@@ -55,13 +57,21 @@ def quality(forecast: DataFrame) -> DataFrame:
 
 
 def _median_factors(training: DataFrame) -> DataFrame:
-    """Return the exact weighted median `factor` of each behaviour that some account showed."""
-    ratios = training.groupBy(*_BEHAVIOUR, (F.col("paid_1") / F.col("usual")).alias("ratio"))
-    weights = materialize(ratios.agg(F.sum(money("usual")).alias("weight")))
-    ordered = OrderedGroups(weights, _BEHAVIOUR, ["ratio"])
-    totals = weights.groupBy(*_BEHAVIOUR).agg(F.sum("weight").alias("total"))
+    """Return the `factor` of each behaviour that some account showed."""
+    ratio, weight = (F.col("paid_1") / F.col("usual")).alias("ratio"), money("usual").alias("weight")
+    ratios = training.select(*_BEHAVIOUR, ratio, weight)
+    (overall,) = _weighted_medians(ratios.withColumn("all", F.lit(0)), ["all"]).agg(F.min("factor")).first()
+    prior = ratios.groupBy(*_BEHAVIOUR).agg((PRIOR_ACCOUNTS * F.avg("weight")).alias("weight"))
+    return _weighted_medians(ratios.unionByName(prior.withColumn("ratio", F.lit(overall))), _BEHAVIOUR)
+
+
+def _weighted_medians(ratios: DataFrame, keys: list[str]) -> DataFrame:
+    """Return as `factor` the exact median `ratio` of each group, by `weight`."""
+    weights = materialize(ratios.groupBy(*keys, "ratio").agg(F.sum("weight").alias("weight")))
+    ordered = OrderedGroups(weights, keys, ["ratio"])
+    totals = weights.groupBy(*keys).agg(F.sum("weight").alias("total"))
     reached = ordered.attach(ordered.running_sums(so_far=F.col("weight")), totals)
-    return reached.where(2 * F.col("so_far") >= F.col("total")).groupBy(*_BEHAVIOUR).agg(F.min("ratio").alias("factor"))
+    return reached.where(2 * F.col("so_far") >= F.col("total")).groupBy(*keys).agg(F.min("ratio").alias("factor"))
 
 
 def _monthly_sums(ledger: DataFrame, month: date) -> DataFrame:
