@@ -66,8 +66,21 @@ def drop_near_duplicates(
     if earlier is not None:
         once = lookup(rows.where("key.earlier").select("digest", "key.doc_id").distinct(), classes, ["digest"])
         copies = once.where(~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select("doc_id")
-        kept = materialize(kept.join(copies, F.col("key.doc_id") == F.col("doc_id"), "left_anti"))
-    return unpack_rows(join_rows(docs, _key(F.lit(False)), kept).dropDuplicates(["key"]))
+        kept = kept.join(copies, F.col("key.doc_id") == F.col("doc_id"), "left_anti")
+    return _one_row_each(docs, rows.where(~F.col("key.earlier")), kept)
+
+
+def _one_row_each(docs: DataFrame, keys: DataFrame, kept: DataFrame) -> DataFrame:
+    """Return one row for each `kept` one of the documents' `keys`. Texts of ids that lose no row are not shuffled."""
+    fates = keys.groupBy("key").count().join(kept.withColumn("stays", F.lit(True)), "key", "left")
+    losing = materialize(fates.where("stays is null or count > 1").select("key", F.isnull("stays").alias("goes")))
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        staying = join_rows(rows, _key(F.lit(False)), losing, "left").where("goes is not true")
+        return unpack_rows(staying.dropDuplicates(["key"]))
+
+    sieve = bloom_filter(losing.select(F.col("key.doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")))
+    return sieve.strangers(docs).union(thinned(sieve.candidates(docs))) if sieve else thinned(docs)
 
 
 def _versions(docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
