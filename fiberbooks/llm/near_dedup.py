@@ -76,7 +76,7 @@ def _one_row_each(docs: DataFrame, keys: DataFrame, kept: DataFrame) -> DataFram
     losing = materialize(fates.where("stays is null or count > 1").select("key", F.isnull("stays").alias("goes")))
 
     def thinned(rows: DataFrame) -> DataFrame:
-        staying = join_rows(rows, _key(F.lit(False)), losing, "left").where("goes is not true")
+        staying = _with_rows(rows, F.lit(False), losing, "left").where("goes is not true")
         return unpack_rows(staying.dropDuplicates(["key"]))
 
     sieve = bloom_filter(losing.select(F.col("key.doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")))
@@ -92,6 +92,17 @@ def _key(earlier: Column) -> Column:
     return F.struct("doc_id", earlier.alias("earlier"), text_digest(whole_text()).alias("digest"))
 
 
+def _with_rows(docs: DataFrame, earlier: Column, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored table by `key`. A key of just its type lets a grouping by key reuse the shuffle of the join."""
+    return join_rows(docs, _key(earlier).cast(table.schema["key"].dataType), table, how)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, ahead of an exact join with the stored `keys`, most of the rows that it would shuffle in vain."""
+    sieve = bloom_filter(keys)
+    return sieve.candidates(rows) if sieve else rows
+
+
 def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """Return each row's `key` and `digest`, and for each digest the `first` key and the size of its class."""
 
@@ -131,21 +142,24 @@ def _candidates(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
         words = word_hashes(text)
         return words.tobytes(), len(words), parity(words)
 
+    meeting = _shared_postings(texts).groupBy("key", "copies")
+    ranked = meeting.agg(F.sum("count").alias("met"), F.collect_list("bucket").alias("buckets")).orderBy("met", "key")
+    nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()).drop("met"))
+    with_texts = _with_rows(_sifted(docs, nodes.select("key.doc_id")), F.col("earlier"), nodes).dropDuplicates(["key"])
+    utf8, returns = whole_text("row.text").cast("binary"), "words binary, size bigint, parity array<bigint>"
+    described = with_fields(with_texts, python_column(docs.sparkSession, lambda: describe, utf8, returns))
+    return materialize(described.drop("row"))
+
+
+def _shared_postings(texts: DataFrame) -> DataFrame:
+    """Return each text's `key` and `copies` once for each `bucket` that it shares, with that one's `count` of texts."""
     postings = texts.select("key", "copies", F.explode("buckets").alias("bucket"))
     # A bucket with just a document and its own earlier text links no two documents.
     one_id = (F.count("key.doc_id") == 2) & (F.min("key.doc_id") == F.max("key.doc_id"))
     own_past = (F.count("*") == 2) & one_id & (F.count_if("key.earlier") == 1) & (F.max("copies") == 1)
     sizes = postings.groupBy("bucket").agg(F.when(~own_past, F.count("*")).alias("count"))
     shared = materialize(sizes.where(F.col("count") > 1))
-    meeting = lookup(postings, shared, ["bucket"]).groupBy("key", "copies")
-    ranked = meeting.agg(F.sum("count").alias("met"), F.collect_list("bucket").alias("buckets")).orderBy("met", "key")
-    nodes = materialize(ranked.withColumn("node", F.monotonically_increasing_id()).drop("met"))
-    sieve = bloom_filter(nodes.select("key.doc_id"))
-    likely = sieve.candidates(docs) if sieve else docs
-    with_texts = join_rows(likely, _key(F.col("earlier")), nodes).dropDuplicates(["key"])
-    utf8, returns = whole_text("row.text").cast("binary"), "words binary, size bigint, parity array<bigint>"
-    described = with_fields(with_texts, python_column(docs.sparkSession, lambda: describe, utf8, returns))
-    return materialize(described.drop("row"))
+    return lookup(_sifted(postings, shared.select("bucket")), shared, ["bucket"])
 
 
 def _pivot_pairs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -256,6 +270,8 @@ def _verify(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> Da
         return method.are_alike(*(np.frombuffer(words, np.uint32) for words in pair.values()))
 
     pairs, words = materialize(pairs), candidates.select("node", "words")
-    both = lookup(lookup(pairs, words, ["node"]), words.toDF("partner", "others"), ["partner"], skewed_like=pairs)
+    own = _sifted(words, pairs.select("node"))
+    others = _sifted(words.toDF("partner", "others"), pairs.select("partner"))
+    both = lookup(lookup(pairs, own, ["node"]), others, ["partner"], skewed_like=pairs)
     alike = python_column(pairs.sparkSession, lambda: are_alike, F.struct("words", "others"), "boolean")
     return both.withColumn("alike", alike).where("alike").select("a", "b")

@@ -114,6 +114,12 @@ def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_columns(no_bro
     assert bag(drop_near_duplicates(frame(f"{DOCS}, key string, row int", *gone, *kept))) == bag(kept)
 
 
+def test_copies_go_when_the_earlier_texts_have_ids_of_a_wider_type():
+    kept = [(1, prose(1)), (4, prose(4))]
+    docs = frame("doc_id int, text string", *kept, (2, prose(1)), (3, prose(3)))
+    assert bag(drop_near_duplicates(docs, earlier=frame(DOCS, (3, f"{prose(1)} more")))) == bag(kept)
+
+
 def test_an_empty_table_stays_empty():
     assert near_duplicate_classes(numbered([])).collect() == []
 
