@@ -14,7 +14,7 @@ from fiberbooks.sources.tables import (
     WORK_NAPS,
 )
 from fiberbooks.works.descriptions import finished_versions
-from tests.builders import bag, frame, mapping, task
+from tests.builders import bag, executed_nodes, frame, mapping, task
 
 OLD, NEW = date(2020, 1, 1), date(2021, 3, 4)
 
@@ -72,6 +72,15 @@ def test_an_item_match_is_listed_but_changes_no_port_and_nulls_overwrite():
     assert applied == {"1": (None, OLD, None), "2": ("Undated", None, NEW), "03": (None, OLD, None)}
 
 
+def test_reservations_are_matched_without_a_hash_table_of_all_port_ids():
+    stored = frame(PORTS, *({"id": port} for port in ("7", "07", "8", "M-9")))
+    on_both = (1, 7, "Both", "INSTALADA", 8, OLD, [NEW, NEW])
+    others = (2, 7, "By item", "INSTALADA", None), (3, 9, "Unknown", "INSTALADA", 9), (4, None, "None", "INSTALADA")
+    listed = wholesale.installed_reservations(frame(REGISTRATIONS, on_both, on_both, *others), stored)
+    assert "HashJoin" not in executed_nodes(listed)
+    assert bag(listed) == bag([*[(8, OLD, NEW, "Both")] * 4, (None, None, None, "By item")])
+
+
 def test_one_undated_port_dates_every_port_with_the_codes_plain_text():
     stored = [("1", "seal", "007", None), ("2", "BWA", "7", OLD), ("3", None, "7", OLD), ("4", None, "8", None)]
     moves = [("main", 7, datetime(2021, 3, 4, 23)), ("main", 7, datetime(2019, 1, 1))]
