@@ -8,6 +8,7 @@ linked texts. The pairs of a bucket are never listed:
 3. Where a bucket still spans several classes, its texts are compared across classes only. If many lie outside its
    largest class, as templated pages do, only those meet that share one of their rarest words, which any two must
    that are alike. Texts whose words' parities differ much are never aligned.
+4. Those comparisons are made in tiles. A tile aligns its likeliest pairs first, and none whose classes it has joined.
 
 The classes are therefore exactly those that verifying every pair of every bucket would give.
 """
@@ -21,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiberbooks.llm import tiles
 from fiberbooks.llm.corpus import join_rows, text_digest, unpack_rows, whole_text, with_fields
 from fiberbooks.llm.order_minhash import PARITY_WORDS, SLACK, OrderMinHash, labelled, parity, word_hashes
 from fiberbooks.llm.tasks import python_column, slices
 from fiberbooks.operators.bloom import bloom_filter
 from fiberbooks.operators.graphs import connected_components, relabel
-from fiberbooks.operators.joins import lookup, pair_join
+from fiberbooks.operators.joins import lookup
 from fiberbooks.sources.scratch import materialize
 
 # Up to this many texts outside a bucket's largest class, meeting them all costs a text less than listing its words.
@@ -121,7 +123,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
     near_pivots = connected_components(_verify(_pivot_pairs(candidates, method), candidates, method))
     unlabelled = candidates.drop("words").withColumn("label", F.col("node"))
     grouped = materialize(relabel(unlabelled, ["label"], near_pivots))
-    across_classes = connected_components(_verify(_remaining_pairs(grouped, candidates, method), candidates, method))
+    across_classes = connected_components(_remaining_links(grouped, candidates, method))
     members = materialize(relabel(grouped.select("key", "copies", "label"), ["label"], across_classes))
     totals = members.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("class_size"))
     linked = lookup(members.select("key.digest", "label"), totals, ["label"])
@@ -170,17 +172,15 @@ def _pivot_pairs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     return _pairs(lookup(members, pivots, ["bucket"]).where(_may_be_alike(method))).distinct()
 
 
-def _remaining_pairs(grouped: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair texts of different classes in their first shared bucket. Those of its largest class never meet."""
+def _remaining_links(grouped: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Link texts of different classes in their first shared bucket. Those of its largest class never meet."""
     texts = materialize(grouped.select("node", "label", "size", "parity").join(_unsettled_places(grouped), "node"))
-    own = F.struct("node", "label", "size", "parity", F.col("places.bucket").alias("buckets")).alias("own")
-    placed = texts.select("node", own, F.inline("places"))
-    postings = _with_meeting_words(placed, candidates, method)
-    others = postings.select("bucket", "word", F.col("own").alias("other"), F.col("outsider").alias("also_outsider"))
-    met = pair_join(postings.where("outsider").select("bucket", "word", "own"), others, ["bucket", "word"])
-    one_way = ~F.col("also_outsider") | (F.col("own.node") < F.col("other.node"))
-    first_shared = F.array_min(F.array_intersect("own.buckets", "other.buckets")) == F.col("bucket")
-    return _pairs(met.where(one_way & _may_be_alike(method) & first_shared)).distinct()
+    lower = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
+    places = texts.select("*", F.col("places.bucket").alias("buckets"), F.inline("places"))
+    placed = places.withColumn("lower_buckets", lower).drop("places", "buckets")
+    contenders = materialize(tiles.contenders(_with_meeting_words(placed, candidates, method), method))
+    words = _sifted(candidates.select("node", "words"), contenders.select("node"))
+    return tiles.links(lookup(contenders, words, ["node"]), method)
 
 
 def _with_meeting_words(placed: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -191,7 +191,8 @@ def _with_meeting_words(placed: DataFrame, candidates: DataFrame, method: OrderM
     at_one_word, crowded = placed.withColumn("word", F.lit(0).cast("bigint")), placed.where(F.isnotnull("crowd"))
     if crowded.isEmpty():
         return at_one_word
-    rare = _rarest_words(materialize(candidates.select("node", "words").join(crowded, "node", "left_semi")), method)
+    words = _sifted(candidates.select("node", "words"), crowded.select("node"))
+    rare = _rarest_words(materialize(words.join(crowded, "node", "left_semi")), method)
 
     def at_rare_words(rows: DataFrame) -> DataFrame:
         return rows.join(rare, "node").withColumn("word", F.explode("rare")).drop("rare")
@@ -209,20 +210,25 @@ def _with_meeting_words(placed: DataFrame, candidates: DataFrame, method: OrderM
 def _unsettled_places(grouped: DataFrame) -> DataFrame:
     """List as each `node`'s `places` its buckets that span classes, and whether it is an `outsider` of the largest.
 
-    A bucket with many outsiders has a `crowd`: its number of meetings if each met all texts.
+    A bucket with many outsiders has a `crowd`: its number of meetings if each met all texts. A bucket's texts are
+    dealt into blocks by their weight in words.
     """
-    members = grouped.select(F.explode("buckets").alias("bucket"), "node", "label")
-    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"))
+    weight = (F.col("size") + tiles.TEXT_WEIGHT).alias("weight")
+    members = grouped.select(F.explode("buckets").alias("bucket"), "node", "label", weight)
+    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("texts"), F.sum("weight").alias("weight"))
     outsiders = (F.sum("texts") - F.max("texts")).cast("double")
     buckets = classes.groupBy("bucket").agg(
         # In a bucket of two, the only pair has been verified already.
         ((F.count("*") > 1) & (F.sum("texts") > 2)).alias("unsettled"),
-        F.max(F.struct("texts", "label"))["label"].alias("largest"),
+        F.max(F.struct("texts", "label", "weight")).alias("largest"),
+        F.sum("weight").alias("total"),
         F.when(outsiders > MAX_OUTSIDERS, outsiders * F.sum("texts")).alias("crowd"),
     )
-    place = F.struct("bucket", "crowd", (F.col("label") != F.col("largest")).alias("outsider"))
+    block = tiles.dealt(F.col("total") - F.col("largest.weight"), F.col("total"), tiles.BLOCK_WORDS)
+    place = F.struct("bucket", "crowd", "outsider", block.alias("block"))
     unsettled = lookup(members, buckets.where("unsettled"), ["bucket"])
-    return unsettled.groupBy("node").agg(F.collect_list(place).alias("places"))
+    marked = unsettled.withColumn("outsider", F.col("label") != F.col("largest.label"))
+    return marked.groupBy("node").agg(F.collect_list(place).alias("places"))
 
 
 def _rarest_words(texts: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -1,10 +1,11 @@
-"""What near-duplicate detection computes for one text or one pair: Order MinHash sketches and banded alignment.
+"""What near-duplicate detection computes for one text or a few: Order MinHash sketches and banded alignment.
 
 A sketch picks the few k-mers with the smallest hashes, as MinHash does, but keeps them in the order of the text and
 tells repeated k-mers apart by their occurrence. Two texts thus share a sketch only if they share content in the same
 order (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,7 @@ SLACK = 1e-9
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _HASHES_AT_ONCE = 1 << 20
 _SLIDE_WORDS = 256
+_BIT_VECTOR_WORDS = 8192
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,23 @@ class OrderMinHash:
         unmatched = longer - len(np.intersect1d(labelled(words), labelled(others), assume_unique=True))
         return unmatched <= self.band(longer) and edit_distance(words, others, self.band(longer)) is not None
 
+    def links(
+        self, texts: list[np.ndarray], labels: np.ndarray, first: np.ndarray, second: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Yield pairs of labels that connect the same classes as verifying each pair of `first` and `second` would.
+
+        The pairs with most edits to spare come first, and one whose classes are joined by then is passed over.
+        """
+        sizes = np.array([len(words) for words in texts])
+        longer = np.where(sizes[first] < sizes[second], second, first)
+        bands = np.array([self.band(size) for size in sizes.tolist()])[longer]
+        spare, labels = bands - sizes[longer] + shared_words(texts, first, second), labels.copy()
+        for pair in np.argsort(-spare)[: np.count_nonzero(spare >= 0)]:
+            a, b, words, others = labels[first[pair]], labels[second[pair]], texts[first[pair]], texts[second[pair]]
+            if a != b and fewest_edits(words, others) <= bands[pair] and self.are_alike(words, others):
+                labels[labels == a] = b
+                yield a, b
+
     def rarest(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Return so many of a text's rarest labelled words that two texts which are alike must share one of them.
 
@@ -98,6 +117,46 @@ def parity(words: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((labelled(words) % bits).astype(np.intp), minlength=bits) % 2).view(np.int64)
 
 
+def shared_words(texts: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Count the labelled words that each pair of texts shares. A run of pairs with one `first` is counted at once."""
+    vocabulary, numbers = np.unique(np.concatenate([labelled(words) for words in texts]), return_inverse=True)
+    sizes = np.array([len(words) for words in texts])
+    numbered, held = np.split(numbers, np.cumsum(sizes)), np.zeros(len(vocabulary), bool)
+    shared, starts = np.zeros(len(first), np.int64), np.flatnonzero(np.diff(first, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(first)]):
+        own, partners = numbered[first[start]], second[start:end]
+        held[own] = True
+        hits = np.flatnonzero(held[np.concatenate([numbered[partner] for partner in partners.tolist()])])
+        shared[start:end] = np.diff(np.searchsorted(hits, np.cumsum(sizes[partners])), prepend=0)
+        held[own] = False
+    return shared
+
+
+def fewest_edits(first: np.ndarray, second: np.ndarray) -> int:
+    """Bound the edit distance from below, far faster than an alignment can fail in a wide band.
+
+    Between the texts' common ends, bit vectors give it exactly (Myers, 1999). Where those would be too large, the
+    bound is the difference in length.
+    """
+    first, second = sorted((first, second), key=len)
+    start = _common_prefix(first, second)
+    end = _common_prefix(first[start:][::-1], second[start:][::-1])
+    own, others = (words[start : len(words) - end] for words in (first, second))
+    if len(own) > _BIT_VECTOR_WORDS:
+        return len(others) - len(own)
+    places: dict[int, int] = {}
+    for place, word in enumerate(own.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    everywhere = (1 << len(own)) - 1
+    rises, falls = everywhere, 0
+    for word in others.tolist():
+        matches = places.get(word, 0)
+        level = ((matches & rises) + rises) ^ rises | matches | falls
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & everywhere, gains & level & everywhere
+    return len(others) + rises.bit_count() - falls.bit_count()
+
+
 def edit_distance(first: np.ndarray, second: np.ndarray, band: int) -> int | None:
     """Align two sequences within a band around the diagonal; return their edit distance, or None if it is over `band`.
 

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fiberbooks.llm import near_dedup, queries
+from fiberbooks.llm import near_dedup, order_minhash, queries, tiles
 from fiberbooks.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from fiberbooks.llm.order_minhash import OrderMinHash, edit_distance, word_hashes
 from tests.builders import bag, frame, mapping
@@ -108,6 +108,49 @@ def test_large_groups_chains_and_shared_passages_are_classified_as_by_all_pairs(
     assert_classified_as_by_all_pairs(near_duplicate_classes(numbered(texts)), dict(enumerate(texts)))
 
 
+def mostly_one_passage(count: int) -> list[str]:
+    """Made-up texts around the threshold: those with up to 25 words of their own are alike, and a few others."""
+    return [f"{prose(n, 22 + n % 12)} {prose('passage', 100)}" for n in range(count)]
+
+
+def test_texts_that_are_mostly_one_passage_get_no_row_for_each_pair(monkeypatch):
+    texts, stored, materialize = mostly_one_passage(200), [], near_dedup.materialize
+    monkeypatch.setattr(near_dedup, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert_classified_as_by_all_pairs(near_duplicate_classes(numbered(texts)), dict(enumerate(texts)))
+    assert max(table.count() for table in stored) < 10 * len(texts)
+
+
+def test_no_link_is_lost_between_tiles(monkeypatch):
+    monkeypatch.setattr(tiles, "STRIPE_TEXTS", 7)
+    monkeypatch.setattr(tiles, "BLOCK_WORDS", 5000)
+    apart = [f"{prose(n, 32)} {prose('passage', 100)}" for n in range(100, 120)]
+    texts = [*mostly_one_passage(40), *apart, *(f"{edited(text, 4, 0)} {prose('end', 5)}" for text in apart)]
+    texts += [" ".join("x" if at < 32 and at % 4 == 0 else word for at, word in enumerate(t.split())) for t in apart]
+    assert_classified_as_by_all_pairs(near_duplicate_classes(numbered(texts)), dict(enumerate(texts)))
+
+
+def test_a_tile_aligns_fewer_pairs_than_it_has_texts(monkeypatch):
+    texts, aligned = [word_hashes(text.encode()) for text in mostly_one_passage(200)], []
+    monkeypatch.setattr(order_minhash, "edit_distance", lambda *pair: aligned.append(pair) or edit_distance(*pair))
+    links = list(OrderMinHash().links(texts, np.arange(len(texts)), *np.triu_indices(len(texts), 1)))
+    assert len(texts) // 3 <= len(links) <= len(aligned) < len(texts)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.integers(0, 3), max_size=14), st.lists(st.integers(0, 3), max_size=14))
+def test_shared_words_and_fewest_edits_are_exact_for_short_texts(first, second):
+    texts = [np.array(words, np.uint32) for words in (first, second)]
+    (shared,) = order_minhash.shared_words(texts, np.array([0]), np.array([1]))
+    assert shared == (Counter(first) & Counter(second)).total()
+    assert order_minhash.fewest_edits(*texts) == plain_distance(first, second)
+
+
+def test_texts_too_long_for_bit_vectors_link_in_a_tile():
+    text = prose(0, 20_000)
+    texts = [word_hashes(own.encode()) for own in (text, f"start {edited(text, 50, 0)} end")]
+    assert list(OrderMinHash().links(texts, np.array([5, 6]), np.array([0]), np.array([1]))) == [(5, 6)]
+
+
 def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_columns(no_broadcast):
     kept = [(1, prose(1), "k", 1), (1, prose(2), None, 2), (None, prose(3), "k", 3), (5, None, "k", 4)]
     gone = [*[kept[0]] * 2000, (2, f"{prose(1)} more", "k", 5), (0, prose(3), "k", 6), (6, " ", "k", 7)]
