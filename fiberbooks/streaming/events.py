stream_log_landing: land a backlog in few files per month

Symptom: Landing the account log cost 1733 CPU seconds a GB, most of it for writing and reopening tiny files.
Evidence: Deduplication spreads every month over all tasks, so each of the 12 tasks left a file in nearly every one of the 139 folders, and the summary needed 406 tasks to read 645,473 rows back.
Fix: A first run that takes the whole backlog in one batch counts the rows per folder and deals them to equal writing tasks, so a small month gets one file and a crowded month still has many writers. Later batches, the state and existing checkpoints are unchanged. That first run now uses the scratch folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 416 s, shuffle 0.43 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 51 -> 51 MB; at 6 GB of input CPU 1212 -> 842 s, shuffle 2.48 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 835 -> 401 s, shuffle 0.40 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.36 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -14,7 +14,7 @@ from fiberbooks.functions.dates import month_start
 from fiberbooks.functions.text import all_present
 from fiberbooks.sources.tables import ACCOUNT, ACCOUNT_LOG, ACCOUNTS, CUSTOMER, TICKETS, declare
 from fiberbooks.streaming.accounts import with_accounts
-from fiberbooks.streaming.sinks import Feed, Flows, KeyedTable
+from fiberbooks.streaming.sinks import Feed, Flows, KeyedTable, gather_by_folder
 
 MATCH_WINDOW = timedelta(days=14)
 EPISODE_GAP = timedelta(days=7)
@@ -41,15 +41,19 @@ def follow_account_log(feed: Feed) -> Flows:
     """Land each distinct log row once, by tenant and month; rows without account or time are quarantined.
 
     A row's texts may be long, so the state holds their digests.
+
+    A backlog spans all months, and every task would leave a small file in each, so it is gathered by folder first.
+    Later batches touch few months and are spared that shuffle.
     """
     reason = F.when(F.isnull("customer_id"), "no account").when(F.isnull("logged_at"), "no time")
     digests = {f"{text}_digest": F.unhex(F.sha2(text, 256)) for text in ("log_action", "new_value")}
     log, identity = feed.stream(ACCOUNT_LOG).withColumns(digests), [*ACCOUNT, "logged_at", *digests]
     landed, rejected = (log.where(side).dropDuplicates(identity) for side in (reason.isNull(), reason.isNotNull()))
-    return {
-        LANDED_LOG: landed.withColumn("month_start", month_start("logged_at")),
-        REJECTED_LOG: rejected.withColumn("reason", reason),
-    }
+    month = {"month_start": month_start("logged_at")}
+    landed = landed.withColumns(month)
+    if (backlog := feed.backlog(ACCOUNT_LOG, LANDED_LOG)) is not None:
+        landed = gather_by_folder(LANDED_LOG, landed, backlog.where(reason.isNull()).withColumns(month))
+    return {LANDED_LOG: landed, REJECTED_LOG: rejected.withColumn("reason", reason)}
 
 
 def landed_log_summary(landed: DataFrame) -> DataFrame:

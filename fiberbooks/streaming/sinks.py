@@ -12,17 +12,21 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fiberbooks.operators.skew import shuffle_tasks
 from fiberbooks.sources.files import Folder
+from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.store import Draft, Outcome, SourceError, Store
 from fiberbooks.sources.tables import Table
 
 _SAMPLED_FILES = 32
 _WAIT_SECONDS = 1
+# Redelivered rows distort the sizes of folders, so writing tasks are kept several times smaller than a shuffle task.
+_WRITERS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,13 @@ class Feed:
         step = math.ceil(len(arrived.inputFiles()) / _SAMPLED_FILES)
         return arrived.where(F.xxhash64("_metadata.file_path") % max(step, 1) == 0)
 
+    def backlog(self, table: Table, kept: Table) -> DataFrame | None:
+        """Return all of a source table if this run fills `kept` from it in one first batch and stops; else `None`."""
+        resumes = Folder(self.spark, self.output).exists(_checkpoint(kept))
+        if resumes or self.files_per_batch or self.poll_seconds:
+            return None
+        return _plain_table(self.spark, self.source, table)
+
     def start(self, stream: "Stream") -> "Running":
         """Start, or resume, a query for each table that the stream keeps."""
         return Running(self, stream(self))
@@ -166,6 +177,23 @@ class Running:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
+def gather_by_folder(table: Table, rows: DataFrame, expected: DataFrame) -> DataFrame:
+    """Deal rows that a shuffle has spread evenly so that each task writes to few of the table's folders.
+
+    A stream with state cannot rebalance adaptively. The folders are laid end to end instead, each as long as its share
+    of the `expected` rows, and that line is cut into equal tasks. A large folder thus still has many writers.
+    """
+    tasks, folder, size = shuffle_tasks(rows), F.xxhash64(*table.partition_by), F.col("count")
+    sizes = expected.groupBy(folder.alias("_folder")).count()
+    total, before = F.sum(size).over(Window.partitionBy()), F.sum(size).over(Window.orderBy("_folder")) - size
+    spans = materialize(sizes.select("_folder", (before / total).alias("_start"), (size / total).alias("_length")))
+    # There is one span per folder, however many rows there are. A folder that was not expected goes to the first task.
+    spanned = rows.join(F.broadcast(spans), folder == F.col("_folder"), "left")
+    place, writers = F.col("_start") + F.col("_length") * F.spark_partition_id() / tasks, _WRITERS_PER_TASK * tasks
+    placed = spanned.select(*table.columns, (place * writers).cast("int").alias("_writer"))
+    return placed.repartitionById(writers, "_writer")
+
+
 def read_appended(spark: SparkSession, output: str, table: Table) -> DataFrame:
     """Return the rows that finished batches have added to a plain table, be they none."""
     return _plain_table(spark, output, table).select(table.columns)

@@ -1,13 +1,14 @@
 """Arrival order, batch boundaries and restarts do not change what a stream ends up with."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fiberbooks.operators.merge import latest_version
 from fiberbooks.rates.quotes import REJECTED_RESPONSES, rejected_responses
@@ -137,6 +138,40 @@ def test_every_distinct_log_row_is_landed_or_quarantined_once(spark, finished):
     assert stored == bag(connect(feed.source).sql("SELECT DISTINCT * FROM customer_log").fetchall())
 
 
+def test_a_log_backlog_lands_in_few_files_and_no_task_gets_a_crowded_month_whole(spark, tmp_path):
+    months = [datetime(2020 + n // 12, n % 12 + 1, 1) for n in range(48)]
+    rows = [(n, "main", month, "a", "b") for month in months for n in range(500)]
+    rows += [(1, "main", months[0] + timedelta(seconds=n), "a", "c") for n in range(len(rows))]
+    add_file(tmp_path, tables.ACCOUNT_LOG, rows)
+    feed = Feed(spark, str(tmp_path), str(tmp_path / "output"))
+    feed.start(events.follow_account_log).wait()
+    landed = read_appended(spark, feed.output, events.LANDED_LOG)
+    assert bag(landed, *tables.ACCOUNT_LOG.columns) == bag(rows)
+    assert len(landed.inputFiles()) < 2 * len(months)
+    per_task = bag(landed.select(F.substring("_metadata.file_name", 1, len("part-00000")).alias("task")), "task")
+    assert max(per_task.values()) < len(rows) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("first", [0, 40], ids=["empty backlog", "odd backlog"])
+def test_odd_log_rows_are_stored_once_and_only_the_backlog_is_shuffled_again(spark, tmp_path, first):
+    moments, texts = [None, datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)], [None, "", "a", "x" * 100]
+    rows = [(n, "main", at, action, value) for at in moments for n in (1, None) for action in texts for value in texts]
+    rows.append((1, None, moments[1], "a", "a"))
+    Path(tmp_path, "customer_log.parquet").mkdir()
+    feed, gathered = Feed(spark, str(tmp_path), str(tmp_path / "output")), []
+    for delivered in (rows[:first] * 2, rows):
+        if delivered:
+            add_file(tmp_path, tables.ACCOUNT_LOG, delivered)
+        running = feed.start(events.follow_account_log)
+        running.wait()
+        gathered.append(running.queries[0]._jsq.explainInternal(False).count("Exchange shufflepartitionid"))
+    landed, rejected = (read_appended(spark, feed.output, table) for table in (events.LANDED_LOG, events.REJECTED_LOG))
+    complete = bag(row for row in rows if row[0] and row[2])
+    assert bag(landed, *tables.ACCOUNT_LOG.columns) == complete
+    assert bag(rejected, *tables.ACCOUNT_LOG.columns) == bag(rows) - complete
+    assert gathered == [bool(first), 0]
+
+
 def test_a_late_ticket_unites_two_episodes_in_a_running_stream(spark, tmp_path):
     Path(tmp_path, "helpdesk_ticket.parquet").mkdir()
     feed = Feed(spark, str(tmp_path), str(tmp_path / "output"), poll_seconds=1)
