incremental_ledger_extract: reread only the files with new rows

Symptom: Four runs of the ledger copy read 68.8 million rows to copy 6.9 million.
Evidence: Spark pushes no filter on a time without zone down to Parquet, so every run scanned the whole source twice; the last one decoded all columns of 6,884,575 rows to write 354,493. Runs also queried the previous run's log twice.
Fix: The three-column pass that finds the tenants, kinds and cut now also notes which files hold rows up to the cut, and the copy opens only those. The previous run's log is queried once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 417 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.14 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1509 -> 1290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.13 -> 18.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 402 -> 420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.13 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -53,10 +53,11 @@ def run_ledger_copy(
 ) -> JobResult:
     """Do one run. One whose `cut` the copy has already reached is a repeat, and does nothing."""
     workspace = Workspace(spark, Locations(source, output))
-    reached = _cut_of(_last_run(workspace.output))
+    last = _last_run(workspace.output)
+    reached = _cut_of(last)
     if cut and reached and cut <= reached:
         return workspace.skip(workspace.output.outcomes[LedgerCopy.name])
-    return workspace.run(LedgerCopy(workspace, cut, buckets, databases))
+    return workspace.run(LedgerCopy(workspace, cut, buckets, databases, last))
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class LedgerCopy(Job):
     the greatest at the start of the run, and `cut` becomes their `recorded_at`. Either way, a source must not slip
     a row in behind a cut that has been taken.
 
-    The output also points at the source's other extracts, so that jobs can take it as their source.
+    The output also points at the source's other extracts, so that jobs can take it as their source. A caller that has
+    read the log of the `last` run hands it in.
     """
 
     name = "copy-ledger"
@@ -87,13 +89,14 @@ class LedgerCopy(Job):
         cut: datetime | None = None,
         buckets: int | None = None,
         databases: Mapping[str, Database] | None = None,
+        last: list[Row] | None = None,
     ):
         workspace.require_own_output()
         copy = workspace.output
         if copy.has(LEDGER) and not copy.has(LEDGER_RUN_LOG):
             raise SourceError(f"{copy.folder.uri} holds a ledger that this job did not copy, so its cut is unknown")
         self._bucketing = _bucketing(copy, buckets)
-        self._log, self._last = copy.read_or_empty(LEDGER_RUN_LOG), _last_run(copy)
+        self._log, self._last = copy.read_or_empty(LEDGER_RUN_LOG), _last_run(copy) if last is None else last
         if databases:
             self._arrivals = _from_databases(workspace.spark, databases, self._last, cut)
         else:
@@ -123,12 +126,18 @@ class LedgerCopy(Job):
 
 
 def _from_files(ledger: DataFrame, reached: datetime | None, cut: datetime | None) -> _Arrivals:
-    """Both passes filter on the arrival time, so Parquet skips the parts of the ledger that were copied before."""
-    recorded = F.col("recorded_at")
+    """One pass over three columns finds the pairs, the cut and the files with rows to copy. Only those are read again.
+
+    Spark pushes no filter on a time without zone down to Parquet, so the filter alone would skip nothing. Files are
+    told by a hash of their path; if two share one, a file is read in vain and no more.
+    """
+    recorded, file = F.col("recorded_at"), F.xxhash64("_metadata.file_path")
     waiting = ledger.where(recorded > _moment(reached)) if reached else ledger
-    books = materialize(waiting.groupBy(*_BOOK).agg(F.max(recorded).alias("latest")))
-    cut = max(filter(None, [reached, cut or books.agg(F.max("latest")).first()[0]]), default=None)
-    return _Arrivals(waiting.where(recorded <= _moment(cut)), books.drop("latest"), cut)
+    times = F.min(recorded).alias("earliest"), F.max(recorded).alias("latest")
+    seen = materialize(waiting.groupBy(file.alias("file"), *_BOOK).agg(*times))
+    cut = max(filter(None, [reached, cut or seen.agg(F.max("latest")).first()[0]]), default=None)
+    due = {row.file for row in seen.where(F.col("earliest") <= _moment(cut)).select("file").collect()}
+    return _Arrivals(waiting.where(file.isin(due) & (recorded <= _moment(cut))), seen.select(*_BOOK), cut)
 
 
 def _from_databases(
