@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fiberbooks.ledger import anomalies, queries, receivables
 from fiberbooks.rates import quotes
 from fiberbooks.rates.conversion import with_rate
+from fiberbooks.sources.scratch import materialize
 from fiberbooks.sources.tables import LEDGER, RATE_RESPONSES, RATES
 from tests.builders import RUN_DATE, bag, executed_nodes, frame, mapping, physical_plan
 
@@ -50,6 +51,51 @@ def test_age_bands_include_their_bounds():
     assert bag(aged) == bag([("main", 1, 67, 20, 20, 20, 7, ago(91))])
 
 
+def test_aging_counts_repeated_rows_and_those_without_a_kind_and_skips_incomplete_ones():
+    bill = (1, "main", "bill", 1, None, ago(40), Decimal(10))
+    rows = [
+        *[bill] * 3,
+        (2, "main", "bill", 1, 4, ago(1), Decimal(4)),
+        (3, "main", "payment", 1, None, ago(70), Decimal(-5)),
+        (4, "main", None, 1, None, ago(2), Decimal(12)),
+        (5, "main", None, 1, None, ago(3), Decimal(-1)),
+        (6, "main", "bill", 1, None, ago(99), None),
+        (7, "main", "bill", 1, None, None, Decimal(100)),
+        (8, "main", "bill", None, None, ago(1), Decimal(100)),
+        (9, "main", "bill", 2, None, ago(1), Decimal(0)),
+        (10, None, "bill", 1, None, ago(91), Decimal(7)),
+    ]
+    aged = receivables.aging(frame(LEDGER, *rows), RUN_DATE)
+    assert bag(aged) == bag([("main", 1, 20, 1, 19, 0, 0, ago(40)), (None, 1, 7, 0, 0, 0, 7, ago(91))])
+    assert receivables.aging(frame(LEDGER), RUN_DATE).isEmpty()
+
+
+def shuffled_rows(node) -> list[int]:
+    """Return the rows that each shuffle of an executed plan has written, the last shuffle first."""
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [rows for at in range(children.size()) for rows in shuffled_rows(children.apply(at))]
+
+
+def test_aging_shuffles_ordinary_bills_once_and_sums_a_house_account_before_its_window(spark):
+    session, accounts, days = spark.newSession(), 500, 20
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    bills = session.range(0, 2 * accounts * days, numPartitions=2).selectExpr(
+        "id as entry_id",
+        "'main' as tenant",
+        "'bill' as kind",
+        f"if(id % 2 = 0, -1, id div {2 * days}) as customer_id",
+        "1 as bill_type_id",
+        f"date_sub(date'{RUN_DATE}', int(id div 2 % {days})) as entry_date",
+        "1 as amount",
+        "null as recorded_at",
+    )
+    aged = receivables.aging(materialize(LEDGER.conform(bills)), RUN_DATE)
+    assert bag(row.owed for row in aged.collect()) == {days: accounts, accounts * days: 1}
+    to_window, to_sum = shuffled_rows(aged._jdf.queryExecution().executedPlan())
+    assert to_window == (accounts + 1) * days and to_sum <= 2 * days
+
+
 def test_a_double_posting_follows_its_twin_within_fifteen_minutes():
     times = [NOON, NOON, NOON + timedelta(minutes=15), NOON + timedelta(minutes=30, microseconds=1)]
     doubles = anomalies.double_postings(account(*(("bill", 1, 10, time) for time in times), ("bill", 1, 11)))
