receivables_aging: sum bills per day only where it saves rows

Symptom: Aging the debts of a 0.10 GB ledger wrote and read 112 MB of shuffle when all bills were summed per day first.
Evidence: Most accounts have at most one bill a day, so the daily sum saved almost nothing and bills crossed the network twice: 4,673,936 rows (66 MB) into the sum and 3,347,719 (46 MB) into the window.
Fix: Ordinary bills go straight to the window. Payments, credit notes and the bills of accounts that often have several a day are still summed first, as are all bills if such days are common. A sample chooses only the route; every row counts and no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 369 s, shuffle 1.19 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.06 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 307 MB; at 6 GB of input CPU 1411 -> 1277 s, shuffle 8.00 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 6.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 442 MB; with hot keys, at 1 GB of input CPU 353 -> 373 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 1.02 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 274 MB.

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiberbooks.customers.accounts import account_codes, customer_ports
-from fiberbooks.functions.billing import effect, from_cents, is_bill, is_ordinary_bill, money_sum, or_zero, to_cents
+from fiberbooks.functions.billing import effect, from_cents, is_ordinary_bill, money_sum, or_zero, to_cents
 from fiberbooks.functions.text import all_present
 from fiberbooks.ledger.entries import account_balances
 from fiberbooks.operators.joins import lookup
 from fiberbooks.operators.ordered import OrderedGroups, with_sorted_count
-from fiberbooks.operators.skew import find_hot_keys
+from fiberbooks.operators.skew import worth_grouping
 from fiberbooks.sources.tables import ACCOUNT, CUSTOMER
 
 # Within a day bills come before payments, as the kinds do in the alphabet.
@@ -56,15 +56,16 @@ def settlements(ledger: DataFrame) -> DataFrame:
 def aging(ledger: DataFrame, run_date: date) -> DataFrame:
     """Split what each account owes on the run date by the age of the debts that its credits leave uncovered.
 
-    Credits cover the oldest debts, so what is owed belongs to the newest. Payments are summed per account first, and a
-    hot account's debts per day, which bounds its window by the calendar. Other accounts seldom have two bills a day, so
-    their bills go straight to the window and are shuffled only once.
+    Credits cover the oldest debts, so what is owed belongs to the newest. Debts are summed per day and credits per
+    account first, which bounds the window by the calendar. For accounts that seldom have two bills a day that sum would
+    save nothing, so their bills go straight to the window and are shuffled only once.
     """
-    postings = _postings(ledger).where(F.col("entry_date") <= run_date)
-    dated = postings.withColumn("day", F.when(F.col("cents") > 0, F.col("entry_date")))
-    goes_straight = is_bill().eqNullSafe(True) & ~find_hot_keys(postings, ACCOUNT).match()
-    summed = dated.where(~goes_straight).groupBy(*ACCOUNT, "day").agg(F.sum("cents").alias("cents"))
-    amounts = dated.where(goes_straight).select(summed.columns).union(summed)
+    entered = ledger.where(F.col("entry_date") <= run_date)
+    is_busy = worth_grouping(_postings(entered.where(is_ordinary_bill())), ACCOUNT, "entry_date")
+    goes_straight = is_ordinary_bill().eqNullSafe(True) & ~is_busy
+    debt_day = F.when(F.col("cents") > 0, F.col("entry_date")).alias("day")
+    daily = _postings(entered.where(~goes_straight)).groupBy(*ACCOUNT, debt_day).agg(F.sum("cents").alias("cents"))
+    amounts = _postings(entered.where(goes_straight)).select(*ACCOUNT, debt_day, "cents").unionByName(daily)
     # The credits have no day and so come first: the running sum is what remains of the debts up to each day.
     so_far = Window.partitionBy(*ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     uncovered = amounts.withColumn("open", F.least("cents", F.sum("cents").over(so_far))).where(F.col("open") > 0)

@@ -17,6 +17,9 @@ SAMPLE_SEED = 28
 MIN_HOT_ROWS = 400
 # Pieces land on tasks by their hash, so they must be several times smaller than a task's share to even out.
 _PIECES_PER_TASK = 8
+# Repeats count as rare while they add no more than this share to the rows.
+_RARE_REPEATS = 0.05
+_MAX_NAMED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,25 @@ def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tu
     return HotKeys(keys, across, total), HotKeys(keys, down, total)
 
 
+def worth_grouping(rows: DataFrame, keys: Sequence[str], column: str) -> Column:
+    """True for the keys that often repeat a value of `column` in a sample, so that grouping by it shrinks their rows.
+
+    Only so many keys are named. Unless repeats are rare among all the others, this is true for every key.
+    """
+    key_hash, sample = F.xxhash64(*keys), rows.select(*keys, column).sample(SAMPLE_FRACTION, SAMPLE_SEED)
+    counts = sample.groupBy(key_hash.alias("key_hash"), column).count()
+    sums = counts.rollup("key_hash").agg(F.count("*").alias("groups"), F.sum(F.col("count") - 1).alias("repeats"))
+    top = sums.orderBy(F.desc("repeats"), "key_hash").limit(_MAX_NAMED_KEYS + 1).collect()
+    if not top:
+        return F.lit(True)
+    total, named = top[0], [row for row in top[1:] if row.repeats >= MIN_HOT_ROWS * SAMPLE_FRACTION]
+    # A repeat shows only if both of its rows are drawn, so the sample thins repeats out once more than groups.
+    other_repeats = (total.repeats - sum(row.repeats for row in named)) / SAMPLE_FRACTION
+    if other_repeats > _RARE_REPEATS * total.groups:
+        return F.lit(True)
+    return key_hash.isin([row.key_hash for row in named])
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether everything the rows are derived from stays within the session's broadcast threshold.
 

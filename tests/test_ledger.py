@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fiberbooks.ledger import anomalies, queries, receivables
@@ -51,7 +52,8 @@ def test_age_bands_include_their_bounds():
     assert bag(aged) == bag([("main", 1, 67, 20, 20, 20, 7, ago(91))])
 
 
-def test_aging_counts_repeated_rows_and_those_without_a_kind_and_skips_incomplete_ones():
+@pytest.mark.parametrize("others", [0, 2000], ids=["alone", "among accounts with one bill"])
+def test_aging_counts_repeated_rows_and_those_without_a_kind_and_skips_incomplete_ones(others):
     bill = (1, "main", "bill", 1, None, ago(40), Decimal(10))
     rows = [
         *[bill] * 3,
@@ -64,9 +66,11 @@ def test_aging_counts_repeated_rows_and_those_without_a_kind_and_skips_incomplet
         (8, "main", "bill", None, None, ago(1), Decimal(100)),
         (9, "main", "bill", 2, None, ago(1), Decimal(0)),
         (10, None, "bill", 1, None, ago(91), Decimal(7)),
+        *((n, "bwa", "bill", n, None, ago(5), Decimal(1)) for n in range(others)),
     ]
     aged = receivables.aging(frame(LEDGER, *rows), RUN_DATE)
-    assert bag(aged) == bag([("main", 1, 20, 1, 19, 0, 0, ago(40)), (None, 1, 7, 0, 0, 0, 7, ago(91))])
+    plain = bag(("bwa", n, 1, 1, 0, 0, 0, ago(5)) for n in range(others))
+    assert bag(aged) == plain + bag([("main", 1, 20, 1, 19, 0, 0, ago(40)), (None, 1, 7, 0, 0, 0, 7, ago(91))])
     assert receivables.aging(frame(LEDGER), RUN_DATE).isEmpty()
 
 
@@ -77,25 +81,48 @@ def shuffled_rows(node) -> list[int]:
     return own + [rows for at in range(children.size()) for rows in shuffled_rows(children.apply(at))]
 
 
-def test_aging_shuffles_ordinary_bills_once_and_sums_a_house_account_before_its_window(spark):
-    session, accounts, days = spark.newSession(), 500, 20
+def age_bills(spark, count: int, customer_id: str, days_ago: str):
+    """Age bills of 1 whose account and age are SQL over their `id`; return the sums owed and the shuffled rows."""
+    session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    bills = session.range(0, 2 * accounts * days, numPartitions=2).selectExpr(
+    bills = session.range(0, count, numPartitions=2).selectExpr(
         "id as entry_id",
         "'main' as tenant",
         "'bill' as kind",
-        f"if(id % 2 = 0, -1, id div {2 * days}) as customer_id",
+        f"{customer_id} as customer_id",
         "1 as bill_type_id",
-        f"date_sub(date'{RUN_DATE}', int(id div 2 % {days})) as entry_date",
+        f"date_sub(date'{RUN_DATE}', int({days_ago})) as entry_date",
         "1 as amount",
         "null as recorded_at",
     )
     aged = receivables.aging(materialize(LEDGER.conform(bills)), RUN_DATE)
-    assert bag(row.owed for row in aged.collect()) == {days: accounts, accounts * days: 1}
-    to_window, to_sum = shuffled_rows(aged._jdf.queryExecution().executedPlan())
+    return bag(row.owed for row in aged.collect()), shuffled_rows(aged._jdf.queryExecution().executedPlan())
+
+
+def test_aging_shuffles_ordinary_bills_once_and_sums_a_house_account_before_its_window(spark):
+    accounts, days = 500, 20
+    customer_id = f"if(id % 2 = 0, -1, id div {2 * days})"
+    owed, (to_window, to_sum) = age_bills(spark, 2 * accounts * days, customer_id, f"id div 2 % {days}")
+    assert owed == {days: accounts, accounts * days: 1}
     assert to_window == (accounts + 1) * days and to_sum <= 2 * days
 
 
+def test_aging_sums_a_busy_account_before_its_window_though_its_share_is_small(spark):
+    accounts, days, busy = 5000, 20, 3000
+    customer_id = f"least(id div {days}, {accounts})"
+    owed, (to_window, to_sum) = age_bills(spark, accounts * days + busy, customer_id, f"id % {days}")
+    assert owed == {days: accounts, busy: 1}
+    assert to_window == (accounts + 1) * days and to_sum <= 2 * days
+
+
+@pytest.mark.parametrize(("accounts", "a_day"), [(2000, 3), (50, 100)])
+def test_aging_sums_all_bills_first_where_accounts_commonly_have_several_a_day(spark, accounts, a_day):
+    days = 20
+    owed, shuffled = age_bills(spark, accounts * days * a_day, f"id div {days * a_day}", f"id % {days}")
+    assert owed == {days * a_day: accounts}
+    assert shuffled == [accounts * days, accounts * days]
+
+
 def test_a_double_posting_follows_its_twin_within_fifteen_minutes():
     times = [NOON, NOON, NOON + timedelta(minutes=15), NOON + timedelta(minutes=30, microseconds=1)]
     doubles = anomalies.double_postings(account(*(("bill", 1, 10, time) for time in times), ("bill", 1, 11)))
